@@ -1,0 +1,117 @@
+"""What the queries share: a fixed clock, working copies of the tables, and pieces of their SQL."""
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from kilnbook.sources.database import Database
+from kilnbook.sources.datasets import read_dataset
+from kilnbook.sources.tables import Table, customers_table, ensure_table, readings_table
+
+# Queries run at a fixed time, so that their results can be repeated.
+NOW = datetime(2026, 3, 30)
+
+
+def copy_of_readings(spark: SparkSession, data_dir: str, location: str, database: Database | None = None) -> Table:
+    """A new readings table with the rows of ``sensor_readings``, which belong to no run date."""
+    table = ensure_table(readings_table(spark, location, database))
+    table.append(read_dataset(spark, data_dir, "sensor_readings"))
+    return table
+
+
+def copy_of_customers(
+    spark: SparkSession, data_dir: str, location: str, database: Database | None = None, buckets: int | None = None
+) -> Table:
+    """A new customers table with the rows of ``credit_customers``."""
+    table = ensure_table(customers_table(spark, location, database, buckets))
+    table.append(read_dataset(spark, data_dir, "credit_customers"))
+    return table
+
+
+NOW_SQL = f"TIMESTAMP '{NOW}'"
+NORMAL_SQL = "isfinite(temperature) AND temperature < 100"
+ANOMALY_SQL = "isfinite(temperature) AND temperature >= 100"
+MEASURED_SQL = "sensor_id IS NOT NULL AND isfinite(temperature)"
+TIMED_SQL = f"{MEASURED_SQL} AND reading_time IS NOT NULL"
+FITTING_ID_SQL = "coalesce(length(sensor_id), 0) <= 50"
+FAHRENHEIT_SQL = "temperature * 9 / 5 + 32"
+STORED_TEMPERATURES_SQL = f"temperature::FLOAT AS temperature_c, ({FAHRENHEIT_SQL})::FLOAT AS temperature_f"
+
+DRAW_SQL = "(300 + ('0x' || substr(md5('42:score:' || user_id), 1, 8))::BIGINT % 301)::INT"
+SCORE_SQL = f"least(990, {DRAW_SQL} + 10 * floor(income / 1000))::INT"
+SCORABLE_SQL = "income IS NOT NULL AND loan_amt IS NOT NULL"
+
+
+def grade_sql(score: str) -> str:
+    """SQL for the grade of a score."""
+    return f"CASE WHEN {score} >= 800 THEN 'A' WHEN {score} >= 600 THEN 'B' WHEN {score} < 600 THEN 'C' END"
+
+
+SCORE_AND_GRADE_SQL = f"{SCORE_SQL} AS credit_score, {grade_sql(SCORE_SQL)} AS grade"
+
+
+def _amount_sql(column: str) -> str:
+    whole = f"regexp_full_match({column}, ' *[+-]?[0-9]+([.]0+)? *')"
+    number = f"try_cast(split_part({column}, '.', 1) AS INT)"
+    return f"""
+        CASE WHEN {whole} THEN {number} END AS {column}_number,
+        CASE WHEN {column} IS NULL THEN '{column}:missing' WHEN NOT {whole} THEN '{column}:not_integer'
+             WHEN {number} IS NULL THEN '{column}:out_of_range' END AS {column}_fault"""
+
+
+CHECKED_REQUESTS_SQL = f"""
+SELECT *, count(errors) OVER (PARTITION BY batch_id) = 0 AS batch_ok
+FROM (
+    SELECT request_id, batch_id, sent_at, user_id, income_number AS income, loan_amt_number AS loan_amt,
+           nullif(concat_ws(',', user_fault, income_fault, loan_amt_fault), '') AS errors
+    FROM (
+        SELECT request_id, batch_id, sent_at, user_id, {_amount_sql("income")}, {_amount_sql("loan_amt")},
+               CASE WHEN user_id IS NULL THEN 'user_id:missing'
+                    WHEN length(user_id) > 50 THEN 'user_id:too_long' END AS user_fault
+        FROM score_requests
+    )
+)
+"""
+
+CURRENT_LINES_SQL = """
+SELECT user_id, income, loan_amt FROM customer_feed WHERE length(user_id) <= 50
+QUALIFY line_id = max(line_id) OVER (PARTITION BY user_id)
+"""
+
+
+def is_file_time_sql(text: str) -> str:
+    """SQL that tells whether non-null text is a real time as files write it."""
+    pattern = "'%Y-%m-%d %H:%M:%S'"
+    return f"coalesce(strftime(try_strptime({text}, {pattern}), {pattern}) = {text}, false)"
+
+
+# The tables json_elements and json_writes: each element of a landed file, and each write's verdict.
+PARSED_JSON_SQL = f"""
+json_arrays AS (
+    SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*\\[') THEN body END AS elements
+    FROM sensor_files
+),
+json_elements AS (
+    SELECT file_id, json_type(element) = 'OBJECT' AS is_object,
+           element ->> 'sensor_id' AS sensor_id, element ->> 'status' AS status,
+           try_cast(element ->> 'timestamp' AS TIMESTAMP) AS reading_time,
+           try_cast(element ->> 'temperature' AS DOUBLE) AS temperature,
+           coalesce(json_type(element, '$.sensor_id'), 'NULL') IN ('NULL', 'VARCHAR')
+           AND coalesce(json_type(element, '$.status'), 'NULL') IN ('NULL', 'VARCHAR')
+           AND coalesce(json_type(element, '$.temperature'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+           AND ((element ->> 'timestamp') IS NULL OR {is_file_time_sql("(element ->> 'timestamp')")}) AS is_valid
+    FROM (SELECT file_id, unnest(json_extract(elements, '$[*]')) AS element FROM json_arrays)
+),
+json_writes AS (
+    SELECT *, coalesce(file_id = max(file_id) FILTER (verdict = 'good') OVER (PARTITION BY file_path), false) AS is_current
+    FROM (
+        SELECT file_id, file_path, ds,
+               CASE WHEN body IS NULL OR regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'empty'
+                    WHEN elements IS NULL OR file_id IN (SELECT file_id FROM json_elements WHERE is_object IS NOT TRUE)
+                    THEN 'malformed'
+                    WHEN file_id IN (SELECT file_id FROM json_elements WHERE NOT is_valid) THEN 'bad_value'
+                    ELSE 'good' END AS verdict
+        FROM json_arrays
+    )
+)
+"""
