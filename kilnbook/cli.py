@@ -1,0 +1,283 @@
+"""The command line: one subcommand per job, for cron or any other scheduler to call. A failure exits non-zero."""
+
+import argparse
+import inspect
+import json
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kilnbook import queries
+from kilnbook.functions.scoring import DEFAULT_SEED
+from kilnbook.operators.readings import run_dates_of
+from kilnbook.plans.credit import calls, refresh
+from kilnbook.plans.sensors import etl, intake, upkeep
+from kilnbook.session import build_session, shuffle_partitions
+from kilnbook.sources.database import Database
+from kilnbook.sources.datasets import read_dataset, stream_dataset
+from kilnbook.sources.deliveries import read_file_writes
+from kilnbook.sources.folder_table import FolderTable
+from kilnbook.sources.tables import Table, customers_table, readings_table
+from kilnbook.streaming import credit as credit_streams
+from kilnbook.streaming import sensors as sensor_streams
+
+_OPTIONS = {
+    "name": {"help": "a query's name, as shown by the list command"},
+    "--data": {"required": True, "help": "folder that holds the input datasets"},
+    "--files": {"required": True, "help": "folder of delivered files whose names end in their run date, yyyyMMdd"},
+    "--folder": {"required": True, "help": "shared folder for the job's own files, side outputs and progress"},
+    "--table": {"required": True, "help": "the table's folder, or its name in the database"},
+    "--database": {"type": Path, "help": 'JSON file with the "url", and optionally "properties" and "connections"'},
+    "--date": {"type": date.fromisoformat, "action": "append", "help": "a run date; may be repeated; default: all"},
+    "--now": {"type": datetime.fromisoformat, "help": "insert time to record; default: the current time"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "fixes each customer's draw"},
+    "--scorer": {"type": pkgutil.resolve_name, "help": "module:function that scores a pandas batch"},
+    "--every": {"help": 'keep running and look for input this often, such as "1 minute"'},
+    "--output": {"help": "new folder for the result as Parquet; default: print its first rows"},
+}
+_TABLE = ("--table", "--database")
+
+
+class Call:
+    """The options of one invocation, and the inputs and tables that they name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark, self.options = spark, options
+
+    @property
+    def folder(self) -> str:
+        """The job's own folder."""
+        return self.options.folder
+
+    @property
+    def stages(self) -> etl.SensorFolders:
+        """The folders of the sensor ETL."""
+        return etl.SensorFolders.under(self.folder)
+
+    def dataset(self, name: str) -> DataFrame:
+        """An input dataset."""
+        return read_dataset(self.spark, self.options.data, name)
+
+    def stream(self, name: str) -> DataFrame:
+        """An input dataset as a stream."""
+        return stream_dataset(self.spark, self.options.data, name)
+
+    def run_dates(self) -> list[date]:
+        """The run dates asked for, or all that the raw readings have."""
+        return self.options.date or run_dates_of(self.dataset("sensor_raw"))
+
+    def readings(self) -> Table:
+        """The readings table."""
+        return readings_table(self.spark, self.options.table, self._database())
+
+    def customers(self) -> Table:
+        """The customers table."""
+        return customers_table(self.spark, self.options.table, self._database())
+
+    def deliver(self, result: DataFrame) -> None:
+        """Write a result to the output folder, or print its first rows."""
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(truncate=40)
+
+    def _database(self) -> Database | None:
+        settings = self.options.database
+        return Database(self.spark, **json.loads(settings.read_text())) if settings else None
+
+
+Command = Callable[[Call], None]
+_COMMANDS: dict[Command, tuple[str, ...]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[command] = options
+        return command
+
+    return register
+
+
+@_command("--data", "--folder", *_TABLE, "--date", "--now")
+def sensor_etl(call: Call) -> None:
+    """Land, stage and load the readings of some run dates."""
+    etl.sensor_etl(call.dataset("sensor_raw"), call.stages, call.readings(), call.run_dates(), call.options.now)
+
+
+@_command("--data", "--folder", "--date")
+def extract(call: Call) -> None:
+    """Land the raw readings of some run dates as JSON."""
+    etl.extract(call.dataset("sensor_raw"), call.stages.landing, call.run_dates())
+
+
+@_command("--folder")
+def transform(call: Call) -> None:
+    """Stage the newly landed run dates as CSV."""
+    etl.transform(call.spark, call.stages.landing, call.stages.staging)
+
+
+@_command("--folder", *_TABLE, "--now")
+def load(call: Call) -> None:
+    """Load the newly staged run dates into the readings table."""
+    etl.load(call.spark, call.stages.staging, call.readings(), call.stages.quarantine, call.options.now)
+
+
+@_command("--data", "--folder", *_TABLE, "--date", "--now")
+def load_directly(call: Call) -> None:
+    """Load the normal readings of some run dates without files in between."""
+    raw = call.dataset("sensor_raw")
+    etl.load_directly(raw, call.readings(), call.stages.quarantine, call.run_dates(), call.options.now)
+
+
+@_command("--files", "--folder")
+def stage_files(call: Call) -> None:
+    """Check delivered JSON files and stage their normal readings for the load command."""
+    writes = read_file_writes(call.spark, call.options.files, "file_id", "*.json")
+    intake.stage_landed_files(writes, call.stages.staging, f"{call.folder}/rejected_json")
+
+
+@_command("--files", "--folder", *_TABLE, "--now")
+def load_files(call: Call) -> None:
+    """Check delivered CSV files and append each to the readings table once."""
+    writes = read_file_writes(call.spark, call.options.files, "stage_id", "*.csv")
+    intake.load_staged_files(writes, call.readings(), call.folder, call.options.now)
+
+
+@_command("--data", "--folder", *_TABLE, "--now")
+def merge_readings(call: Call) -> None:
+    """Insert the normal readings that the readings table does not hold yet."""
+    upkeep.merge_readings(call.dataset("sensor_raw"), call.readings(), f"{call.folder}/unusable", call.options.now)
+
+
+@_command(*_TABLE)
+def remove_copies(call: Call) -> None:
+    """Remove the copies that repeated loads left in the readings table."""
+    upkeep.remove_reloaded_copies(call.readings())
+
+
+@_command("--folder", *_TABLE)
+def export_readings(call: Call) -> None:
+    """Copy the rows that were not exported yet into folders by day of measurement."""
+    upkeep.export_readings(call.readings().read(), call.folder)
+
+
+@_command("--data", "--folder", "--seed")
+def answer_calls(call: Call) -> None:
+    """Validate scoring calls and store the answers to the valid ones."""
+    calls.answer_calls(call.dataset("score_requests"), call.folder, call.options.seed)
+
+
+@_command("--data", "--folder", *_TABLE, "--seed", "--now", "--scorer")
+def credit_insert(call: Call) -> None:
+    """Score batches of applicants and insert them as new customers."""
+    requests, given = call.dataset("score_requests"), call.options
+    calls.credit_insert(requests, call.customers(), f"{call.folder}/rejected", given.seed, given.now, given.scorer)
+
+
+@_command("--folder", *_TABLE, "--seed", "--scorer")
+def credit_refresh(call: Call) -> None:
+    """Score the customers who have no score."""
+    refresh.credit_refresh(call.customers(), call.folder, call.options.seed, scorer=call.options.scorer)
+
+
+@_command("--data", "--folder", *_TABLE, "--seed", "--now", "--scorer")
+def credit_reload(call: Call) -> None:
+    """Replace all customers from the export, then score them."""
+    feed, given = call.dataset("customer_feed"), call.options
+    refresh.credit_refresh(call.customers(), call.folder, given.seed, feed, given.now, given.scorer)
+
+
+@_command("--data", "--folder", *_TABLE, "--now")
+def merge_feed(call: Call) -> None:
+    """Upsert the export into the customers table, keeping the scores that still hold."""
+    refresh.merge_feed(call.dataset("customer_feed"), call.customers(), call.folder, call.options.now)
+
+
+@_command("--data", "--folder", *_TABLE)
+def apply_responses(call: Call) -> None:
+    """Give each known customer the score of their latest response."""
+    refresh.apply_responses(call.dataset("score_responses"), call.customers(), call.folder)
+
+
+@_command("--data", "--folder", "--every")
+def stream_sensors(call: Call) -> None:
+    """Keep the loaded files, distinct readings, plant windows, board and alerts current."""
+    every = call.options.every
+    sensor_streams.load_new_files(call.stream("sensor_files"), f"{call.folder}/files", every=every)
+    sensor_streams.deduplicate_readings(call.stream("sensor_raw"), f"{call.folder}/distinct", every=every)
+    sensor_streams.plant_windows(call.stream("sensor_raw"), f"{call.folder}/plant", every=every)
+    sensor_streams.sensor_board(call.stream("sensor_raw"), f"{call.folder}/latest", every=every)
+    sensor_streams.overheat_alerts(call.stream("sensor_raw"), f"{call.folder}/overheat", every=every)
+
+
+@_command("--data", "--folder", "--table", "--seed", "--now", "--every")
+def stream_credit(call: Call) -> None:
+    """Score requests, match them with their answers and upsert the answers into a customers folder."""
+    requests, responses, given = call.stream("score_requests"), call.stream("score_responses"), call.options
+    customers = customers_table(call.spark, given.table, buckets=shuffle_partitions(call.spark))
+    credit_streams.score_requests(requests, f"{call.folder}/scoring", given.seed, every=given.every)
+    credit_streams.match_responses(requests, responses, f"{call.folder}/matching", every=given.every)
+    credit_streams.upsert_scores(responses, customers, f"{call.folder}/upserts", given.now, every=given.every)
+
+
+@_command("name", "--data", "--output")
+def query(call: Call) -> None:
+    """Run a report, or rehearse a job, on a data folder."""
+    call.deliver(available_queries()[call.options.name](call.spark, call.options.data))
+
+
+@_command("--table", "--output")
+def read(call: Call) -> None:
+    """Read the current rows of any folder that a job has written."""
+    call.deliver(FolderTable(call.spark, call.options.table).read())
+
+
+@_command("--table")
+def superseded(call: Call) -> None:
+    """List the subfolders of a table that its current version no longer needs."""
+    for path in FolderTable(call.spark, call.options.table).superseded_folders():
+        print(path)
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of a session and a data folder in :mod:`kilnbook.queries`, by name."""
+    modules = [import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kilnbook", description="Oven sensor ETL and credit scoring on Spark.")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        summary = inspect.getdoc(command)
+        subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        subcommand.set_defaults(command=command)
+        for option in options:
+            subcommand.add_argument(option, **_OPTIONS[option])
+    subcommands.add_parser("list", help="List the queries.").set_defaults(command=None)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is None:
+        for name, function in available_queries().items():
+            print(f"{name}: {inspect.getdoc(function)}")
+        return
+    if options.command is query and options.name not in available_queries():
+        parser.error(f"there is no query called {options.name}; see the list command")
+    spark = SparkSession.getActiveSession() or build_session()
+    options.command(Call(spark, options))
+    if getattr(options, "every", None):
+        spark.streams.awaitAnyTermination()

@@ -1,7 +1,5 @@
 """A model of whether a loan will default, to replace the placeholder formula."""
 
-from datetime import date
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,8 @@ def train_default_model(loans: DataFrame, folder: str, test_days: int = 28) -> D
     as reloaded, so what is assessed is what will be served.
     """
     opened = F.col("opened_at").cast("date")
-    last_day = loans.agg(F.max(opened)).first()[0] or date.min
-    is_test = F.datediff(F.lit(last_day), opened) < test_days
+    last_day = loans.agg(F.max(opened)).first()[0]
+    is_test = F.datediff(F.lit(last_day).cast("date"), opened) < test_days
     training, test = keep_labelled(loans).where(~is_test), keep_labelled(loans).where(is_test)
 
     fit_classifier(training, _FEATURES, "defaulted").save(f"{folder}/model")

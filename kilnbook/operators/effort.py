@@ -1,0 +1,21 @@
+"""Two aids for steps that are costly per row, such as parsing and validation."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but each expression is evaluated once per row however its column is used.
+
+    The optimizer copies a plain column's expression into every filter and lambda that mentions it.
+    It does not look through a generator, so the columns come out of one that yields a single row.
+    """
+    together = F.struct(*(value.alias(name) for name, value in columns.items()))
+    generated = rows.withColumn("_once", F.explode(F.array(together)))
+    return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out freshly read rows if their files have too few splits to keep the cores busy. Large inputs stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

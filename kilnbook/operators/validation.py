@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType, StructField, StructType
 
 from kilnbook.functions.text import first_reason, insist, is_too_long, is_whole_number, parse_int
+from kilnbook.operators.effort import evaluate_once
 from kilnbook.schemas import max_length_of
 
 
@@ -23,7 +24,7 @@ def validate_records(records: DataFrame, schema: StructType) -> DataFrame:
         values[field.name], checks = _convert(source, given.get(field.name, field.dataType), field)
         fault = first_reason(missing=source.isNull() & F.lit(not field.nullable), **checks)
         faults.append(F.concat(F.lit(f"{field.name}:"), fault))
-    listed = records.withColumns({**values, "errors": F.concat_ws(",", *faults)})
+    listed = evaluate_once(records, **values, errors=F.concat_ws(",", *faults))
     return listed.withColumn("errors", F.nullif(F.col("errors"), F.lit("")))
 
 

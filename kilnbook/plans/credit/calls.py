@@ -45,7 +45,7 @@ def validate_calls(requests: DataFrame) -> DataFrame:
     """Every request with its amounts as numbers, its ``errors``, and whether its whole call is valid."""
     checked = validate_records(requests, SCORE_REQUEST)
     faulty = invalid_records(checked).select("batch_id").distinct().withColumn("faulty", F.lit(True))
-    marked = balanced_join(checked, faulty, ["batch_id"], "left", spread_by="request_id")
+    marked = salted_join(checked, faulty, ["batch_id"], "left", find_hot_keys(requests, ["batch_id"]), "request_id")
     batch_ok = F.col("faulty").isNull().alias("batch_ok")
     return marked.select("request_id", "batch_id", *SCORE_REQUEST.names, "errors", batch_ok)
 
@@ -57,7 +57,8 @@ def answer_calls(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED) ->
     """
     checked = validate_records(requests, SCORE_REQUEST)
     rejected = store(_rejected_calls(checked), f"{folder}/rejected").read()
-    accepted = balanced_join(valid_records(checked), rejected, ["batch_id"], "left_anti", spread_by="request_id")
+    hot = find_hot_keys(requests, ["batch_id"])
+    accepted = salted_join(valid_records(checked), rejected, ["batch_id"], "left_anti", hot, "request_id")
     answers = add_scores(accepted, seed).select("request_id", "batch_id", "user_id", "draw", "credit_score", "grade")
     return store(enforce_schema(answers, SCORE_RESPONSE), f"{folder}/responses").read()
 

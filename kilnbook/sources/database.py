@@ -27,6 +27,18 @@ _ROW_NUMBER = StructField("staged_row", LongType())
 _MARK_NAME_LENGTH = 700
 _ROWS_PER_EXCHANGE = "10000"
 
+# Derby's defaults suit single-row transactions. These suit bulk loads, and keep its log file out of the
+# working directory; errors still reach the caller.
+_DERBY_SETTINGS = {
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "2000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "16777216",
+    "derby.storage.checkpointInterval": "134217728",
+    "derby.language.sequence.preallocator": "100000",
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+}
+
 
 class Transaction:
     """An open connection for definitions and set-based statements. Table rows never pass through it."""
@@ -98,9 +110,10 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     No other process can open it, so it serves local sessions only. On a cluster, give
     :class:`Database` the URL of a server.
     """
-    location = urlparse(folder).path
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:{location};create=true")
+    system = spark._jvm.java.lang.System
+    for name, value in _DERBY_SETTINGS.items():
+        system.setProperty(name, system.getProperty(name, value))
+    return Database(spark, f"jdbc:derby:{urlparse(folder).path};create=true")
 
 
 class DatabaseTable:

@@ -52,7 +52,7 @@ def by_day_of(column: str) -> Partitioning:
 
 def by_hash_of(column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, so that a change to a few keys rewrites only their buckets."""
-    return Partitioning("bucket", column, f"pmod(xxhash64({column}), {buckets})")
+    return Partitioning("bucket", column, f"pmod(xxhash64(CAST({column} AS STRING)), {buckets})")
 
 
 def by_id_range(column: str, buckets: int) -> Partitioning:
@@ -194,6 +194,8 @@ class FolderTable:
         version = base.version + 1
         write = f"{_write_prefix(version)}-{uuid.uuid4().hex[:8]}"
         dropped, written = set(map(_partition_name, partitions)), self._write_files(rows, write, grouped)
+        if base.version and not (dropped or written or marks):
+            return
         writes = {name: kept for name, kept in base.writes.items() if name not in dropped}
         writes |= {name: [*writes.get(name, []), write] for name in written}
         changed_in = base.changed_in | dict.fromkeys([*dropped, *written], version)
@@ -203,9 +205,11 @@ class FolderTable:
     def superseded_folders(self) -> list[str]:
         """Folders of replaced and failed writes, which a retention policy may remove once readers are done."""
         commit = self.latest()
-        live = {write for writes in commit.writes.values() for write in writes}
-        finished = [write for write in self._folder.matching("write=*") if write < _write_prefix(commit.version + 1)]
-        return [f"{self.path}/{write}" for write in finished if write not in live]
+        live = {folder for partition in commit.writes for folder in self.folders_of(commit, partition)}
+        names = [write for write in self._folder.matching("write=*") if write < _write_prefix(commit.version + 1)]
+        if self.partitioning:
+            names = [f"{write}/{leaf}" for write in names for leaf in self._folder.matching(f"{write}/*=*")]
+        return sorted({f"{self.path}/{name}" for name in names} - live)
 
     def _partition_of_row(self) -> Column:
         value = F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)

@@ -25,6 +25,7 @@ JSON_FILE_BYTES = 16 * 1024 * 1024
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": FILE_TIME_FORMAT,
