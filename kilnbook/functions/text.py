@@ -13,6 +13,11 @@ def is_too_long(text: Column, limit: int) -> Column:
     return text.isNotNull() & (F.length(text) > limit)
 
 
+def folded(key: Column) -> Column:
+    """A key without outer spaces and in upper case, for finding misspellings. Jobs never match on it."""
+    return F.upper(F.trim(key))
+
+
 def is_whole_number(text: Column) -> Column:
     """True for ASCII digits with an optional sign, a zero fraction and outer spaces, such as `` +7200.0``."""
     return text.rlike(_WHOLE_NUMBER)

@@ -20,7 +20,7 @@ _FEATURES = (
 
 
 def predict_overheating(raw: DataFrame, test_days: int = 7) -> DataFrame:
-    """Train on all but the last ``test_days``; return each later sensor and run with its outcome and ``probability``."""
+    """Train on all but the last ``test_days``; return each later case with its outcome and ``probability``."""
     cases = checkpointed(_cases_with_history(raw))
     is_test = F.datediff(F.lit(latest_run_date(raw)).cast("date"), "ds") < test_days
     model = fit_classifier(cases.where(~is_test), _FEATURES, "overheated")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kilnbook.functions.scoring import LOWEST_DRAW, SCORE_CAP, credit_grade
 from kilnbook.operators.scoring import keep_labelled, keep_scorable, select_unscored
-from kilnbook.schemas import SCORE_COLUMNS
+from kilnbook.schemas import SCORE_COLUMNS, one_row
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import FolderTable, store
 from kilnbook.sources.tables import Table
@@ -51,7 +51,7 @@ class Scorecard(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the coefficients as a table of one row."""
-        store(spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in self._asdict().items())), path)
+        store(one_row(spark, **self._asdict()), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":

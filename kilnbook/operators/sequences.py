@@ -6,6 +6,7 @@ edges from one slice to the next.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def with_even_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return checkpointed(rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))
 
 
+def with_absent_dates(rows: DataFrame, keys: Sequence[str], day: str, until: date | None = None) -> DataFrame:
+    """Fill the calendar of each key, from its first ``day`` to its last or to ``until``.
+
+    ``rows`` has one row per key and day. An added row repeats the one before it and has ``absent`` set.
+    """
+    eve_of_next = F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1)
+    spans = rows.withColumn("_last", F.coalesce(eve_of_next, F.greatest(day, F.lit(until).cast("date"))))
+    filled = spans.withColumn("_day", F.explode(F.sequence(day, "_last")))
+    return filled.withColumns({"absent": F.col("_day") != F.col(day), day: F.col("_day")}).drop("_last", "_day")
+
+
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add ``preceding``, the last non-null ``value`` among the key's earlier rows; null for a null key.
 

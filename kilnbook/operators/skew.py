@@ -41,6 +41,8 @@ def salted_join(
     A row's partition also enters its salt: that spreads identical rows too and, unlike a random
     number, comes out the same when a task is run again.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError("Both sides need keys of the same types, or they would disagree on which keys are hot")
     if hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(hot, 8 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")

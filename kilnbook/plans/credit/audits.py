@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import seconds_between
 from kilnbook.functions.scoring import HIGHEST_DRAW, LOWEST_DRAW, SCORE_CAP, credit_grade, credit_score
-from kilnbook.functions.text import first_reason, is_too_long
-from kilnbook.operators.skew import find_hot_keys, salted_join
-from kilnbook.schemas import MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_RESPONSE
+from kilnbook.functions.text import first_reason, folded, is_too_long
+from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.schemas import MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_REQUEST, SCORE_RESPONSE
+from kilnbook.session import checkpointed
 
 
 def faulty_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -46,7 +47,52 @@ def reconcile_calls(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     answered = F.col("answered")
     outcome = first_reason(none=answered == 0, complete=answered == F.col("requests"), partial=F.lit(True))
-    return calls.select("batch_id", "requests", "answered", "answered_again", outcome.alias("outcome"), "max_wait_seconds")
+    return calls.select(
+        "batch_id", "requests", "answered", "answered_again", outcome.alias("outcome"), "max_wait_seconds"
+    )
+
+
+def resent_calls(requests: DataFrame) -> DataFrame:
+    """Calls that repeat an earlier call's records, in any order, under a new id.
+
+    A call is reduced to its size and the sums of two independent hashes of its records. Sums can be
+    formed in any task and in any order, so neither a huge call nor a pair of calls is ever gathered.
+    """
+    record = F.to_json(F.struct(*SCORE_REQUEST.names))
+    hashes = {"first_sum": F.xxhash64(record), "second_sum": F.conv(F.substring(F.md5(record), 1, 16), 16, 10)}
+    content = ["requests", *hashes]
+    calls = checkpointed(
+        requests.groupBy("batch_id").agg(
+            F.min("sent_at").alias("sent_at"),
+            F.count("*").alias("requests"),
+            *(F.sum(value.cast("decimal(28, 0)")).alias(name) for name, value in hashes.items()),
+        )
+    )
+    originals = (
+        calls.groupBy(*content)
+        .agg(F.min(F.struct("sent_at", "batch_id")).alias("original"), F.count("*").alias("sendings"))
+        .where(F.col("sendings") > 1)
+    )
+    paired = balanced_join(calls, originals, content, "inner", spread_by="batch_id")
+    return paired.where(F.col("batch_id") != F.col("original.batch_id")).select(
+        "batch_id",
+        F.col("original.batch_id").alias("original_batch_id"),
+        "requests",
+        seconds_between(F.col("original.sent_at"), F.col("sent_at")).alias("seconds_later"),
+    )
+
+
+def misspelled_keys(responses: DataFrame, customers: DataFrame) -> DataFrame:
+    """Keys whose answers an update ignores, although they match a customer apart from case and outer spaces.
+
+    ``customer_id`` is the first of the ``candidates`` in byte order.
+    """
+    answered = responses.groupBy("user_id").agg(F.count_distinct("response_id").alias("responses"))
+    unknown = answered.join(customers, "user_id", "left_anti").withColumn("folded", folded(F.col("user_id")))
+    known = customers.groupBy(folded(F.col("user_id")).alias("folded")).agg(
+        F.min("user_id").alias("customer_id"), F.count("*").alias("candidates")
+    )
+    return unknown.join(known, "folded").drop("folded")
 
 
 def audit_customers(customers: DataFrame) -> DataFrame:

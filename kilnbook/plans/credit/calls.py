@@ -11,7 +11,7 @@ from kilnbook.operators.admission import outrun_batches
 from kilnbook.operators.scoring import Scorer, add_scores, score_customers
 from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
 from kilnbook.operators.validation import enforce_schema, invalid_records, require_rows, valid_records, validate_records
-from kilnbook.schemas import SCORE_REQUEST, SCORE_RESPONSE
+from kilnbook.schemas import AMOUNT_COLUMNS, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import FolderTable, store
 from kilnbook.sources.tables import Table, ensure_table, insert_keyed
@@ -19,12 +19,12 @@ from kilnbook.sources.tables import Table, ensure_table, insert_keyed
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Validate requests, keeping the amounts as they were sent in ``sent`` so that a fault can be examined."""
-    return validate_records(requests.withColumn("sent", F.struct("income", "loan_amt")), SCORE_REQUEST)
+    return validate_records(requests.withColumn("sent", F.struct(*AMOUNT_COLUMNS)), SCORE_REQUEST)
 
 
 def as_sent(invalid: DataFrame) -> DataFrame:
     """Requests that failed :func:`check_requests`, with their original amounts and the faults as ``reason``."""
-    original = invalid.withColumns({name: F.col("sent")[name] for name in ("income", "loan_amt")})
+    original = invalid.withColumns({name: F.col("sent")[name] for name in AMOUNT_COLUMNS})
     return original.drop("sent").withColumnRenamed("errors", "reason")
 
 
@@ -83,7 +83,7 @@ def credit_insert(
         .agg(
             F.bool_or(F.col("errors").isNotNull()).alias("invalid"),
             (F.count("*") > 1).alias("repeated"),
-            *(F.max(amount).alias(amount) for amount in ("income", "loan_amt")),
+            *(F.max(amount).alias(amount) for amount in AMOUNT_COLUMNS),
         )
     )
     valid_batches = applicants.groupBy("batch_id").agg(F.bool_or("invalid").alias("invalid")).where("NOT invalid")

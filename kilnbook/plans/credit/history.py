@@ -12,6 +12,8 @@ _BIN_WIDTH = 50
 _BINS = range(6, 20)
 _BIN_SMOOTHING = 0.5
 
+_NORMAL_95_PERCENT = 1.96
+
 
 def grade_periods(responses: DataFrame) -> DataFrame:
     """The periods during which each customer held a grade. They leave no gaps, and the last one is open."""
@@ -80,9 +82,29 @@ def score_at_loan_opening(loans: DataFrame, responses: DataFrame) -> DataFrame:
     )
     score = F.struct(F.col("id").alias("response_id"), F.col("time").alias("scored_at"), "credit_score", "grade")
     openings = loans.select(
-        "user_id", F.col("opened_at").alias("time"), F.lit(True).alias("is_loan"), F.col("loan_id").alias("id"), "defaulted"
+        "user_id",
+        F.col("opened_at").alias("time"),
+        F.lit(True).alias("is_loan"),
+        F.col("loan_id").alias("id"),
+        "defaulted",
     )
     timeline = scores.distinct().withColumn("score", score).drop("credit_score", "grade")
     timeline = timeline.unionByName(openings, allowMissingColumns=True)
     looked_back = with_preceding(timeline, "user_id", ["time", "is_loan", "id"], "score").where("is_loan")
     return looked_back.withColumnsRenamed({"id": "loan_id", "time": "opened_at"}).select(*loan_columns, "preceding.*")
+
+
+def default_rates_by_grade(loans: DataFrame, responses: DataFrame) -> DataFrame:
+    """Whether grades mean anything: the default rate by the grade that a loan's score earned when it was opened.
+
+    ``rate_low`` and ``rate_high`` are the 95 percent Wilson interval, which stays honest for small grades.
+    """
+    scored = score_at_loan_opening(loans.where(F.col("defaulted").isin(0, 1)), responses)
+    grade = F.coalesce(credit_grade(F.col("credit_score")), F.lit("unscored"))
+    grades = scored.groupBy(grade.alias("grade")).agg(
+        F.count("*").alias("loans"), F.sum("defaulted").alias("defaults"), F.avg("defaulted").alias("default_rate")
+    )
+    size, defaults, z = F.col("loans"), F.col("defaults"), _NORMAL_95_PERCENT
+    centre = (defaults + z**2 / 2) / (size + z**2)
+    reach = z * F.sqrt(defaults * (1 - F.col("default_rate")) + z**2 / 4) / (size + z**2)
+    return grades.withColumns({"rate_low": centre - reach, "rate_high": centre + reach})

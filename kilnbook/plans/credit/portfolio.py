@@ -8,6 +8,7 @@ from kilnbook.functions.scoring import DEFAULT_SEED, credit_grade, credit_score,
 from kilnbook.functions.text import first_reason
 from kilnbook.operators.scoring import add_scores, keep_labelled
 from kilnbook.operators.skew import balanced_join, totals_from_top
+from kilnbook.schemas import one_row
 from kilnbook.session import checkpointed
 
 # The incomes, both included, that count as the middle band.
@@ -23,16 +24,19 @@ def portfolio_totals(customers: DataFrame) -> DataFrame:
     band = first_reason(
         unknown=income.isNull(), low=income < MIDDLE_INCOME[0], middle=income <= MIDDLE_INCOME[1], high=F.lit(True)
     )
-    sums = {"customers": F.count("*"), "loan_total": F.sum("loan_amt"), "scored": F.count(score), "points": F.sum(score)}
-    cells = customers.groupBy(
-        F.coalesce(credit_grade(score), F.lit("unscored")).alias("grade"), band.alias("income_band")
-    ).agg(*(total.alias(name) for name, total in sums.items()))
+    grade = F.coalesce(credit_grade(score), F.lit("unscored"))
+    cells = customers.groupBy(grade.alias("grade"), band.alias("income_band")).agg(
+        F.count("*").alias("customers"),
+        F.sum("loan_amt").alias("loan_total"),
+        F.count(score).alias("scored"),
+        F.sum(score).alias("points"),
+    )
 
     dimensions = ["grade", "income_band"]
     for dimension in dimensions:
         cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit("all"))))
     # Spark's cube has no rows for an empty table, but the grand total is always reported.
-    grand_total = customers.sparkSession.range(0, 1, 1, 1).select(*(F.lit("all").alias(name) for name in dimensions))
+    grand_total = one_row(customers.sparkSession, grade="all", income_band="all")
     return (
         cells.unionByName(grand_total, allowMissingColumns=True)
         .groupBy(*dimensions)
@@ -89,9 +93,8 @@ def review_sample(customers: DataFrame, one_in: int = 50, seed: int = DEFAULT_SE
     Customers are counted per grade and leading 16 bits of the hash, which gives at most 196,608
     counts to broadcast. Only the hash buckets that reach into the sample are then sorted, each on its own.
     """
-    scored = (
-        customers.where(F.col("credit_score").isNotNull())
-        .select("user_id", "income", "loan_amt", "credit_score", credit_grade(F.col("credit_score")).alias("grade"))
+    scored = customers.where(F.col("credit_score").isNotNull()).select(
+        "user_id", "income", "loan_amt", "credit_score", credit_grade(F.col("credit_score")).alias("grade")
     )
     ticket = F.xxhash64(F.lit(f"{seed}:review"), "user_id")
     drawn = scored.withColumns({"ticket": ticket, "bucket": F.shiftright(ticket, 48)})

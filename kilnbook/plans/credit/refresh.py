@@ -11,7 +11,7 @@ from kilnbook.functions.text import first_reason, is_too_long
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.scoring import DEFAULT_BATCH_SIZE, Scorer, keep_scorable, score_customers, select_unscored
 from kilnbook.operators.validation import invalid_records, require_rows, valid_records, validate_records
-from kilnbook.schemas import MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
+from kilnbook.schemas import AMOUNT_COLUMNS, MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import store
 from kilnbook.sources.tables import Table, ensure_table, full_refresh
@@ -122,11 +122,11 @@ def apply_responses(responses: DataFrame, table: Table, folder: str) -> None:
 
 def _compare_with_feed(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Every key on either side, with the stored row, the ``line`` and their ``difference``, if any."""
-    lines = current_lines(feed).select("user_id", F.struct("income", "loan_amt").alias("line"))
+    lines = current_lines(feed).select("user_id", F.struct(*AMOUNT_COLUMNS).alias("line"))
     difference = first_reason(
         added=F.col("created_at").isNull(),
         removed=F.col("line").isNull(),
-        changed=F.col("line") != F.struct("income", "loan_amt"),
+        changed=F.col("line") != F.struct(*AMOUNT_COLUMNS),
     )
     return customers.join(lines, "user_id", "full").withColumn("difference", difference)
 
@@ -158,7 +158,7 @@ def merge_feed(feed: DataFrame, table: Table, folder: str, now: datetime | None
     merged = checkpointed(
         _compare_with_feed(ensure_table(table).read(), feed).select(
             "user_id",
-            *(F.when(takes_line, F.col("line")[name]).otherwise(F.col(name)).alias(name) for name in ("income", "loan_amt")),
+            *(F.when(takes_line, F.col("line")[name]).otherwise(F.col(name)).alias(name) for name in AMOUNT_COLUMNS),
             *(F.when(takes_line, None).otherwise(F.col(name)).alias(name) for name in SCORE_COLUMNS),
             F.coalesce("created_at", wall_time(now)).alias("created_at"),
             outcome.alias("outcome"),

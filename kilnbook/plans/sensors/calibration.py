@@ -40,7 +40,8 @@ def level_shifts(raw: DataFrame, min_jump: float = 5.0, min_side: int = 3) -> Da
     side, provided the two sides' means differ by more than ``min_jump``. A series has one value per
     run date however many readings there are, so it is small enough to segment inside a task.
     """
-    series = _run_medians(raw).groupBy("sensor_id").agg(F.sort_array(F.collect_list(F.struct("ds", "median"))).alias("runs"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("ds", "median")))
+    series = _run_medians(raw).groupBy("sensor_id").agg(in_date_order.alias("runs"))
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -26,14 +26,9 @@ def reconcile_runs(raw: DataFrame) -> DataFrame:
     counts["repeated_rows"] = F.col("count") - 1
     distinct_rows = raw.groupBy(*raw.columns).count()
     runs = distinct_rows.groupBy("ds").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
-
-    eve_of_next_run = F.coalesce(F.date_sub(F.lead("ds").over(Window.orderBy("ds")), 1), run_date)
-    calendar = runs.withColumn("until", eve_of_next_run).withColumn("date", F.explode(F.sequence("ds", "until")))
-    missed = F.col("date") != run_date
-    return calendar.select(
-        F.col("date").alias("ds"),
-        *(F.when(missed, 0).otherwise(F.col(name)).alias(name) for name in counts),
-        missed.alias("missed"),
+    missed = F.col("absent")
+    return with_absent_dates(runs, [], "ds").select(
+        "ds", *(F.when(missed, 0).otherwise(F.col(name)).alias(name) for name in counts), missed.alias("missed")
     )
 
 

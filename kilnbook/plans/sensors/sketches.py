@@ -40,7 +40,7 @@ def store_activity_sketches(raw: DataFrame, folder: str, run_dates: Iterable[dat
             F.hll_sketch_agg(F.xxhash64("sensor_id", "reading_time"), _DISTINCT_PRECISION).alias("readings"),
         )
     )
-    return overwrite_run_date(sketches, folder, run_dates, grouped=True).read()
+    return overwrite_run_date(sketches, folder, run_dates, gather=False).read()
 
 
 def active_counts(sketches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.functions.temperature import fahrenheit, is_anomaly, is_finite, is_normal
@@ -14,12 +14,11 @@ from kilnbook.operators.readings import (
     keep_normal,
     keep_timed,
     on_run_dates,
-    run_dates_of,
     to_load_shape,
 )
 from kilnbook.operators.skew import balanced_join
 from kilnbook.session import checkpointed
-from kilnbook.sources.folder_table import FolderTable, by_column
+from kilnbook.sources.folder_table import FolderTable, by_column, too_many_per_task
 from kilnbook.sources.tables import Table, append_readings, ensure_table, overwrite_run_date
 
 _BY_READING_DATE = by_column("reading_date")
@@ -35,14 +34,19 @@ def split_off_anomalies(raw: DataFrame, accepted: str, quarantine: str, run_date
         no_temperature=~is_finite(temperature), overheat=is_anomaly(temperature), long_sensor_id=has_long_sensor_id()
     )
     overwrite_run_date(raw.where(reason.isNull()), accepted, run_dates)
-    return overwrite_run_date(raw.where(reason.isNotNull()).withColumn("reason", reason), quarantine, run_dates).read()
+    return _set_aside(raw, reason, quarantine, run_dates).read()
+
+
+def _set_aside(readings: DataFrame, reason: Column, quarantine: str, run_dates: list[date]) -> FolderTable:
+    with_reason = readings.where(reason.isNotNull()).withColumn("reason", reason)
+    return overwrite_run_date(with_reason, quarantine, run_dates, gather=True)
 
 
 def first_loads(readings: DataFrame) -> DataFrame:
-    """Drop the copies that repeated loads appended. Repeats within a reading's first load came from the sensor and stay.
+    """Drop the copies that repeated loads appended.
 
-    Readings are compared as structs, in which null equals null. Only those that were loaded more
-    than once are joined back.
+    Repeats within a reading's first load came from the sensor and stay. Readings are compared as
+    structs, in which null equals null. Only those that were loaded more than once are joined back.
     """
     keyed = readings.withColumn("reading", F.struct("sensor_id", "reading_time", "temperature_c", "temperature_f"))
     loads = keyed.groupBy("reading").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
@@ -60,7 +64,8 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
     """Insert each normal reading that the table does not hold yet, so that resent readings do no harm.
 
     A reading is its sensor, its time and its temperature as the table stores it. Normal readings
-    that cannot be identified in that way go to ``quarantine``.
+    that cannot be identified in that way go to ``quarantine``. Of the table's history, only the
+    days on which the new readings were measured take part in the comparison.
     """
     normal = keep_normal(raw)
     reason = first_reason(
@@ -68,7 +73,9 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
         long_sensor_id=has_long_sensor_id(),
         no_reading_time=F.col("reading_time").isNull(),
     )
-    overwrite_run_date(normal.where(reason.isNotNull()).withColumn("reason", reason), quarantine, run_dates_of(raw))
+    day = F.unix_date(F.col("reading_time").cast("date"))
+    run_dates, days = raw.agg(F.collect_set("ds"), F.collect_set(day)).first()
+    _set_aside(normal, reason, quarantine, run_dates)
 
     identity = ["sensor_id", "reading_time", "temperature_c"]
     candidates = (
@@ -76,8 +83,8 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
         .groupBy(*identity)
         .agg(F.min("temperature_f").alias("temperature_f"), F.min("ds").alias("ds"))
     )
-    held = ensure_table(table).read().select(*identity).distinct()
-    append_readings(candidates.join(held, identity, "left_anti"), table, now)
+    held = ensure_table(table).read().where(day.isin(days)).select(*identity).distinct()
+    append_readings(candidates.join(held, identity, "left_anti"), table, now, gather=too_many_per_task(run_dates))
 
 
 def export_readings(readings: DataFrame, folder: str) -> FolderTable:
@@ -90,8 +97,8 @@ def export_readings(readings: DataFrame, folder: str) -> FolderTable:
     lake = ensure_table(FolderTable(readings.sparkSession, folder, dated.schema, _BY_READING_DATE))
     differing = lake.partitions_of(_day_checksums(dated).subtract(_day_checksums(lake.read())))
     if differing:
-        exported = lake.read(differing).select("id")
-        lake.append(dated.where(lake.in_partitions(differing)).join(exported, "id", "left_anti"))
+        missing = dated.where(lake.in_partitions(differing)).join(lake.read(differing), "id", "left_anti")
+        lake.append(missing, gather=too_many_per_task(differing))
     return lake
 
 
@@ -113,7 +120,7 @@ def merge_daily_summary(raw: DataFrame, folder: str, run_dates: Iterable[date])
         new = checkpointed(_combine_daily_figures(_as_daily_figures(on_run_dates(raw, pending.values()))))
         days = table.partitions_of(new)
         combined = _combine_daily_figures(table.read(days).unionByName(new))
-        table.replace_partitions(combined, days, dict.fromkeys(pending, 1))
+        table.replace_partitions(combined, days, dict.fromkeys(pending, 1), gather=True)
     mean = F.try_divide("sum_c", "normal_readings")
     return table.read().select(
         "sensor_id",

@@ -103,7 +103,8 @@ json_elements AS (
     FROM (SELECT file_id, unnest(json_extract(elements, '$[*]')) AS element FROM json_arrays)
 ),
 json_writes AS (
-    SELECT *, coalesce(file_id = max(file_id) FILTER (verdict = 'good') OVER (PARTITION BY file_path), false) AS is_current
+    SELECT *, coalesce(file_id = max(file_id) FILTER (verdict = 'good') OVER (PARTITION BY file_path), false)
+              AS is_current
     FROM (
         SELECT file_id, file_path, ds,
                CASE WHEN body IS NULL OR regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'empty'

@@ -49,6 +49,36 @@ GROUP BY batch_id
 """
 
 
+def credit_resent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring calls that repeat an earlier one under a new id."""
+    return audits.resent_calls(read_dataset(spark, data_dir, "score_requests"))
+
+
+RESENT_CALLS_SQL = """
+SELECT batch_id, first(batch_id) OVER w AS original_batch_id, len(records) AS requests,
+       (epoch_us(sent_at) - epoch_us(first(sent_at) OVER w)) // 1000000 AS seconds_later
+FROM (
+    SELECT batch_id, min(sent_at) AS sent_at, list_sort(list([user_id, income, loan_amt])) AS records
+    FROM score_requests GROUP BY batch_id
+)
+WINDOW w AS (PARTITION BY records ORDER BY sent_at, batch_id) QUALIFY batch_id <> original_batch_id
+"""
+
+
+def credit_misspelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys in scoring answers that miss a customer only by case or outer spaces."""
+    responses, customers = (read_dataset(spark, data_dir, name) for name in ("score_responses", "credit_customers"))
+    return audits.misspelled_keys(responses, customers)
+
+
+MISSPELLED_KEYS_SQL = """
+SELECT r.user_id, count(DISTINCT response_id) AS responses, min(c.user_id) AS customer_id,
+       count(DISTINCT c.user_id) AS candidates
+FROM (FROM score_responses ANTI JOIN credit_customers USING (user_id)) r
+JOIN credit_customers c ON upper(trim(c.user_id, ' ')) = upper(trim(r.user_id, ' ')) GROUP BY r.user_id
+"""
+
+
 def credit_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers whose score or grade is impossible, or who cannot be scored."""
     return audits.audit_customers(read_dataset(spark, data_dir, "credit_customers"))
@@ -128,7 +158,8 @@ SELECT DISTINCT cutoff, count(*) OVER w AS approved, (sum(loan_amt) OVER w)::BIG
        (sum(defaulted) OVER w)::BIGINT AS approved_defaults, avg(defaulted) OVER w AS default_rate,
        1 - sum(defaulted) OVER w / nullif(sum(defaulted) OVER (), 0) AS defaults_avoided
 FROM (
-    SELECT *, {SCORE_SQL} AS cutoff FROM loan_outcomes WHERE user_id IS NOT NULL AND {SCORABLE_SQL} AND defaulted IN (0, 1)
+    SELECT *, {SCORE_SQL} AS cutoff
+    FROM loan_outcomes WHERE user_id IS NOT NULL AND {SCORABLE_SQL} AND defaulted IN (0, 1)
 )
 WINDOW w AS (ORDER BY cutoff DESC)
 """
@@ -150,7 +181,8 @@ numbered AS (
     FROM counted
 )
 SELECT user_id, min(scored_at) AS valid_from,
-       lead(min(scored_at)) OVER (PARTITION BY user_id ORDER BY min(scored_at)) AS valid_to, grade, count(*) AS responses
+       lead(min(scored_at)) OVER (PARTITION BY user_id ORDER BY min(scored_at)) AS valid_to,
+       grade, count(*) AS responses
 FROM numbered GROUP BY user_id, grade, period
 """
 
@@ -210,3 +242,21 @@ FROM loan_outcomes l
 LEFT JOIN score_responses r ON r.user_id = l.user_id AND scored_at <= opened_at AND credit_score IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY scored_at DESC, response_id DESC) = 1
 """
+
+
+def credit_grade_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often loans defaulted, by the grade that their customer had when they were opened."""
+    loans, responses = (read_dataset(spark, data_dir, name) for name in ("loan_outcomes", "score_responses"))
+    return history.default_rates_by_grade(loans, responses)
+
+
+GRADE_DEFAULT_RATES_SQL = f"""
+SELECT grade, n AS loans, defaults, p AS default_rate,
+       (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS rate_low,
+       (p + z * z / (2 * n) + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS rate_high
+FROM (
+    SELECT coalesce({_GRADE_SQL}, 'unscored') AS grade, count(*) AS n, sum(defaulted)::BIGINT AS defaults,
+           avg(defaulted) AS p, 1.96::DOUBLE AS z
+    FROM ({SCORES_AT_OPENING_SQL}) WHERE defaulted IN (0, 1) GROUP BY 1
+)
+"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnbook.operators.readings import keep_normal, run_dates_of
+from kilnbook.operators.readings import keep_normal, latest_run_date, run_dates_of
 from kilnbook.plans.sensors import etl, intake, upkeep
 from kilnbook.queries.common import (
     FAHRENHEIT_SQL,
@@ -121,6 +121,26 @@ FROM json_writes LEFT JOIN json_elements USING (file_id) GROUP BY file_id, file_
 """
 
 
+def sensor_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run dates for which a site's file is missing or broken."""
+    writes = read_dataset(spark, data_dir, "sensor_files")
+    return intake.missing_deliveries(writes, latest_run_date(writes))
+
+
+MISSING_DELIVERIES_SQL = f"""
+WITH {PARSED_JSON_SQL},
+writes AS (SELECT *, array_to_string(string_split(file_path, '/')[:-2], '/') AS site FROM json_writes),
+calendar AS (
+    SELECT site, unnest(generate_series(min(ds), (SELECT max(ds) FROM writes), INTERVAL 1 DAY))::DATE AS ds
+    FROM writes GROUP BY site
+)
+SELECT site, ds,
+       CASE WHEN count(file_id) = 0 THEN 'missing' WHEN NOT bool_or(verdict = 'good') THEN 'unreadable'
+            WHEN arg_max(verdict, file_id) <> 'good' THEN 'broken_rewrite' END AS problem
+FROM calendar LEFT JOIN writes USING (site, ds) GROUP BY site, ds HAVING problem IS NOT NULL
+"""
+
+
 def sensor_rerun_replace_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all runs, rerun the first with only its normal readings and the last with none; return the folder."""
     raw, root = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnbook.operators.readings import latest_run_date, run_dates_of
-from kilnbook.plans.sensors import calibration, reports, series, sketches
+from kilnbook.plans.sensors import calibration, faults, reports, series, sketches
 from kilnbook.queries.common import ANOMALY_SQL, MEASURED_SQL, NORMAL_SQL, TIMED_SQL
 from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import read_dataset
@@ -24,7 +24,8 @@ WITH calendar AS (SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY
 SELECT day AS ds, count(r.ds) AS raw_rows, count(*) FILTER ({NORMAL_SQL}) AS normal_rows,
        count(*) FILTER ({ANOMALY_SQL}) AS anomaly_rows,
        count(r.ds) FILTER (isfinite(temperature) IS NOT TRUE) AS unreadable_rows,
-       count(*) FILTER (reading_time::DATE < day) AS late_rows, count(*) FILTER (reading_time::DATE > day) AS ahead_rows,
+       count(*) FILTER (reading_time::DATE < day) AS late_rows,
+       count(*) FILTER (reading_time::DATE > day) AS ahead_rows,
        count(r.ds) - count(reading_time) AS untimed_rows,
        count(*) - count(DISTINCT (sensor_id, reading_time, temperature, status)) AS repeated_rows,
        count(r.ds) = 0 AS missed
@@ -67,7 +68,9 @@ def sensor_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIMIT_SWEEP_SQL = f"""
 WITH finite AS (SELECT temperature FROM sensor_raw WHERE isfinite(temperature)),
-sensors AS (SELECT min(temperature) AS low, max(temperature) AS high FROM sensor_raw WHERE {MEASURED_SQL} GROUP BY sensor_id)
+sensors AS (
+    SELECT min(temperature) AS low, max(temperature) AS high FROM sensor_raw WHERE {MEASURED_SQL} GROUP BY sensor_id
+)
 SELECT degrees::INT AS limit_c,
        (SELECT count(*) FROM finite WHERE temperature < degrees) AS kept_rows,
        (SELECT count(*) FROM finite WHERE temperature >= degrees) AS dropped_rows,
@@ -89,7 +92,8 @@ WITH marked AS (
     FROM ({_POINTS_SQL}) WINDOW w AS {_IN_TIME_ORDER_SQL}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER {_IN_TIME_ORDER_SQL} AS episode FROM marked WHERE temperature >= 100
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER {_IN_TIME_ORDER_SQL} AS episode
+    FROM marked WHERE temperature >= 100
 )
 SELECT sensor_id, min(reading_time) AS started_at, max(reading_time) AS ended_at, count(*) AS points,
        max(temperature) AS peak_c,
@@ -187,7 +191,8 @@ grid AS (SELECT DISTINCT sensor_id, date_trunc('hour', time) + to_hours(unnest([
 filled AS (
     SELECT g.sensor_id, grid_time, b.time < grid_time AS interpolated,
            CASE WHEN b.time = grid_time THEN b.degrees
-                ELSE b.degrees + (a.degrees - b.degrees) * epoch(grid_time - b.time) / epoch(a.time - b.time) END AS celsius
+                ELSE b.degrees + (a.degrees - b.degrees) * epoch(grid_time - b.time) / epoch(a.time - b.time)
+           END AS celsius
     FROM grid g
     ASOF JOIN points b ON b.sensor_id = g.sensor_id AND grid_time >= b.time
     ASOF JOIN points a ON a.sensor_id = g.sensor_id AND grid_time <= a.time
@@ -197,6 +202,47 @@ SELECT sensor_id, grid_time, celsius AS temperature_c, celsius * 9 / 5 + 32 AS t
 """
 
 
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which a sensor's clock was ahead or had been reset."""
+    return faults.clock_faults(read_dataset(spark, data_dir, "sensor_raw"))
+
+
+CLOCK_FAULTS_SQL = """
+SELECT sensor_id, ds, count(*) AS readings, count(*) FILTER (reading_time::DATE > ds) AS ahead_readings,
+       max(date_diff('second', ds + 1, reading_time)) FILTER (reading_time::DATE > ds) AS ahead_by_at_least,
+       count(*) FILTER (ds - reading_time::DATE > 30) AS reset_readings
+FROM sensor_raw WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL
+GROUP BY sensor_id, ds HAVING ahead_readings + reset_readings > 0
+"""
+
+
+def sensor_conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds for which a sensor reported different temperatures, or both on and off."""
+    return faults.conflicting_readings(read_dataset(spark, data_dir, "sensor_raw"))
+
+
+CONFLICTING_READINGS_SQL = f"""
+SELECT sensor_id, reading_time, count(*) AS readings, min(temperature) AS min_c, max(temperature) AS max_c,
+       count(DISTINCT state) FILTER (state IN ('on', 'off')) = 2 AS on_and_off,
+       count(DISTINCT temperature < 100) = 2 AS straddles_limit
+FROM (SELECT *, lower(trim(status, ' ')) AS state FROM sensor_raw WHERE {TIMED_SQL})
+GROUP BY sensor_id, reading_time HAVING count(DISTINCT temperature) > 1 OR on_and_off
+"""
+
+
+def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor ids that differ from a more common one only by case or outer spaces."""
+    return faults.id_variants(read_dataset(spark, data_dir, "sensor_raw"))
+
+
+ID_VARIANTS_SQL = """
+SELECT *, first(sensor_id) OVER w AS usual_id, first(readings) OVER w AS usual_readings
+FROM (SELECT sensor_id, count(*) AS readings FROM sensor_raw WHERE sensor_id IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY upper(trim(sensor_id, ' ')) ORDER BY readings DESC, sensor_id)
+QUALIFY sensor_id <> usual_id
+"""
+
+
 def sensor_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each sensor's median temperature creeps up or down."""
     return calibration.drift_trend(read_dataset(spark, data_dir, "sensor_raw"))
@@ -205,7 +251,10 @@ def sensor_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 DRIFT_TREND_SQL = f"""
 SELECT sensor_id, count(*) AS run_dates, avg(middle) AS level_c,
        regr_slope(middle, ds - DATE '1970-01-01') AS slope_c_per_day
-FROM (SELECT sensor_id, ds, median(temperature) AS middle FROM sensor_raw WHERE {MEASURED_SQL} AND temperature < 100 GROUP BY ALL)
+FROM (
+    SELECT sensor_id, ds, median(temperature) AS middle
+    FROM sensor_raw WHERE {MEASURED_SQL} AND temperature < 100 GROUP BY ALL
+)
 GROUP BY sensor_id HAVING count(*) >= 3
 """
 

@@ -53,7 +53,8 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS r
        count(*) FILTER (temperature >= 100) AS anomalies, max(temperature) AS max_c,
        avg(temperature) FILTER (temperature < 100) AS mean_normal_c
 FROM (
-    SELECT temperature, time_bucket(INTERVAL 15 MINUTE, reading_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT temperature,
+           time_bucket(INTERVAL 15 MINUTE, reading_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM sensor_raw WHERE reading_time IS NOT NULL AND isfinite(temperature)
 )
 GROUP BY window_start
@@ -72,7 +73,8 @@ WITH marked AS (
     FROM sensor_raw WHERE {TIMED_SQL} AND temperature >= 100
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY sensor_id ORDER BY reading_time) AS burst FROM marked
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY sensor_id ORDER BY reading_time) AS burst
+    FROM marked
 )
 SELECT sensor_id, min(reading_time) AS started_at, max(reading_time) AS ended_at, count(*) AS anomalies,
        max(temperature) AS peak_c

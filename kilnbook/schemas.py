@@ -82,6 +82,7 @@ SCORE_RESPONSE = StructType(
     ]
 )
 
+AMOUNT_COLUMNS = ("income", "loan_amt")
 SCORE_COLUMNS = ("credit_score", "grade")
 
 
@@ -99,3 +100,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return conform(spark.range(0).drop("id"), schema).limit(0)
+
+
+def one_row(spark: SparkSession, **values: str | float) -> DataFrame:
+    """A single row of constants, made without starting a Python worker."""
+    return spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -110,6 +110,8 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     No other process can open it, so it serves local sessions only. On a cluster, give
     :class:`Database` the URL of a server.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Separate executors cannot reach an embedded database; connect to a server instead")
     system = spark._jvm.java.lang.System
     for name, value in _DERBY_SETTINGS.items():
         system.setProperty(name, system.getProperty(name, value))

@@ -12,7 +12,7 @@ Nothing is overwritten or deleted. A table takes one writer at a time and any nu
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Sized
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -30,6 +30,9 @@ PartitionValue = date | int | str | None
 # Spark's folder name for a null partition value. An undivided table has this one partition.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# A full task can write this many partitions side by side and still make files of several megabytes.
+_PARTITIONS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -63,6 +66,11 @@ def by_id_range(column: str, buckets: int) -> Partitioning:
 BY_RUN_DATE = by_column("ds")
 
 
+def too_many_per_task(partitions: Sized) -> bool:
+    """Whether a bulk write into ``partitions`` must be gathered by partition to avoid tiny files."""
+    return len(partitions) > _PARTITIONS_PER_TASK
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table.
@@ -106,6 +114,8 @@ class FolderTable:
             partitioning = layout["partitioning"] and Partitioning(**layout["partitioning"])
         elif schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
+        elif self._folder.last_matching("{part-*,*.parquet,ds=*}"):
+            raise FileExistsError(f"A new table at {self.path} would hide the data files that are already there")
         self.schema, self.partitioning, self.file_format = schema, partitioning, file_format
 
     def latest(self) -> Commit:
@@ -158,9 +168,9 @@ class FolderTable:
             return self.partitions_of(rows)
         return list(self.latest().writes)
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None, gather: bool = False) -> None:
         """Add rows."""
-        self.replace_partitions(rows, [], marks)
+        self.replace_partitions(rows, [], marks, gather)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from this table."""
@@ -169,12 +179,13 @@ class FolderTable:
     def update(self, updates: DataFrame, key: str, columns: Sequence[str]) -> None:
         """Set ``columns`` in the rows whose key occurs in ``updates``; see :func:`update_by_key`."""
         touched = self.partitions_with_keys(updates, key)
-        self.replace_partitions(update_by_key(self.read(touched), updates, key, columns), touched)
+        self.replace_partitions(update_by_key(self.read(touched), updates, key, columns), touched, gather=True)
 
     def upsert(self, rows: DataFrame, *key: str) -> None:
         """Add rows in place of those with the same key. A key must always fall into the same partition."""
         if touched := self.partitions_of(rows):
-            self.replace_partitions(upsert_by_key(self.read(touched), conform(rows, self.schema), *key), touched)
+            merged = upsert_by_key(self.read(touched), conform(rows, self.schema), *key)
+            self.replace_partitions(merged, touched, gather=True)
         else:
             self.create()
 
@@ -183,17 +194,19 @@ class FolderTable:
         rows: DataFrame,
         partitions: Iterable[PartitionValue],
         marks: Mapping[str, int] | None = None,
-        grouped: bool = False,
+        gather: bool | None = None,
     ) -> None:
         """Drop the rows of ``partitions`` and add ``rows``, in one commit.
 
-        Rows are first gathered by partition into files of even size, a large partition over many
-        tasks. ``grouped`` saves that shuffle when they are read from files that are divided likewise.
+        Each task writes the rows that it has, so a large partition is shared by all tasks. To avoid
+        tiny files, ``gather`` first shuffles the rows by partition, with large ones split by size.
+        Set it for sparse rows; by default it applies when many partitions are replaced.
         """
         base = self.latest()
         version = base.version + 1
         write = f"{_write_prefix(version)}-{uuid.uuid4().hex[:8]}"
-        dropped, written = set(map(_partition_name, partitions)), self._write_files(rows, write, grouped)
+        dropped = set(map(_partition_name, partitions))
+        written = self._write_files(rows, write, too_many_per_task(dropped) if gather is None else gather)
         if base.version and not (dropped or written or marks):
             return
         writes = {name: kept for name, kept in base.writes.items() if name not in dropped}
@@ -215,7 +228,7 @@ class FolderTable:
         value = F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)
         return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))
 
-    def _write_files(self, rows: DataFrame, write: str, grouped: bool) -> list[str]:
+    def _write_files(self, rows: DataFrame, write: str, gather: bool) -> list[str]:
         """Write rows into a new folder and return the partitions that received any."""
         write_files, target = FILE_FORMATS[self.file_format].write, f"{self.path}/{write}"
         rows = conform(rows, self.schema)
@@ -224,7 +237,7 @@ class FolderTable:
             return [_NO_VALUE]
         name = self.partitioning.name
         rows = rows.withColumn(name, F.expr(self.partitioning.expression))
-        write_files(rows if grouped else rows.hint("rebalance", name), target, name)
+        write_files(rows.hint("rebalance", name) if gather else rows, target, name)
         return [folder.removeprefix(f"{name}=") for folder in self._folder.matching(f"{write}/{name}=*")]
 
     def _layout(self) -> dict:

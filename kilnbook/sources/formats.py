@@ -28,10 +28,11 @@ _CSV_DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": FILE_TIME_FORMAT,
 }
+
+# The readers name no time format, because Spark's default parser takes this one too and is faster.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-_JSON_READING = {"multiLine": True, "mode": "FAILFAST", "timestampNTZFormat": FILE_TIME_FORMAT}
+_JSON_READING = {"multiLine": True, "mode": "FAILFAST"}
 
 
 def read_json_batch(spark: SparkSession, paths: Paths, schema: StructType, **options: str) -> DataFrame:
@@ -103,7 +104,7 @@ def read_csv_stage(spark: SparkSession, paths: Paths, schema: StructType, **opti
 
 def write_csv_stage(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows as CSV with a header and RFC 4180 quoting. Empty text and null look the same."""
-    writer = rows.write.options(**_CSV_DIALECT, emptyValue="", lineSep="\n")
+    writer = rows.write.options(**_CSV_DIALECT, emptyValue="", lineSep="\n", timestampNTZFormat=FILE_TIME_FORMAT)
     writer.save(path, format="csv", partitionBy=partition_by)
 
 

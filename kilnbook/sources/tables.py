@@ -56,14 +56,21 @@ def read_table(table: Table) -> DataFrame:
 
 
 def append_readings(
-    readings: DataFrame, table: Table, now: datetime | None = None, marks: Mapping[str, int] | None = None
+    readings: DataFrame,
+    table: Table,
+    now: datetime | None = None,
+    marks: Mapping[str, int] | None = None,
+    gather: bool = False,
 ) -> None:
-    """Add readings, repeats included. Each gets a new ``id`` and, as ``created_at``, ``now`` or the current time."""
+    """Add readings, repeats included. Each gets a new ``id`` and, as ``created_at``, ``now`` or the current time.
+
+    ``gather`` shuffles them by run date before they go into a folder, for when tasks hold many dates each.
+    """
     rows = _with_insert_time(readings.drop("id"), table, now)
     if isinstance(table, DatabaseTable):
         table.append(rows, marks)
     else:
-        _store_with_ids(rows, table, [], marks, grouped=False)
+        _store_with_ids(rows, table, [], marks, gather)
 
 
 def load_run_dates(
@@ -72,18 +79,15 @@ def load_run_dates(
     run_dates: Iterable[date],
     now: datetime | None = None,
     marks: Mapping[str, int] | None = None,
-    grouped: bool = False,
+    gather: bool = False,
 ) -> None:
-    """Like :func:`append_readings`, but in place of what earlier loads of ``run_dates`` put there.
-
-    ``grouped`` says that the readings come from files divided by run date and need no shuffle.
-    """
+    """Like :func:`append_readings`, but in place of what earlier loads of ``run_dates`` put there."""
     run_dates = list(run_dates)
     rows = _with_insert_time(on_run_dates(readings, run_dates).drop("id"), table, now)
     if isinstance(table, DatabaseTable):
         table.replace_partitions(rows, run_dates, marks)
     else:
-        _store_with_ids(rows, table, run_dates, marks, grouped)
+        _store_with_ids(rows, table, run_dates, marks, gather)
 
 
 def insert_keyed(rows: DataFrame, table: Table, key: str, now: datetime | None = None) -> None:
@@ -100,7 +104,11 @@ def full_refresh(rows: DataFrame, table: Table, key: str, now: datetime | None =
 
 
 def overwrite_run_date(
-    rows: DataFrame, root: str, run_dates: date | Iterable[date], file_format: str = "parquet", grouped: bool = False
+    rows: DataFrame,
+    root: str,
+    run_dates: date | Iterable[date],
+    file_format: str = "parquet",
+    gather: bool | None = None,
 ) -> FolderTable:
     """Make ``rows`` the output of one or more run dates in the dated folder ``root``.
 
@@ -109,7 +117,7 @@ def overwrite_run_date(
     """
     run_dates = [run_dates] if isinstance(run_dates, date) else list(run_dates)
     table = FolderTable(rows.sparkSession, root, rows.schema, BY_RUN_DATE, file_format)
-    table.replace_partitions(on_run_dates(rows, run_dates), run_dates, grouped=grouped)
+    table.replace_partitions(on_run_dates(rows, run_dates), run_dates, gather=gather)
     return table
 
 
@@ -130,7 +138,7 @@ def _with_insert_time(rows: DataFrame, table: Table, now: datetime | None) -> Da
 
 
 def _store_with_ids(
-    rows: DataFrame, table: FolderTable, replacing: list[date], marks: Mapping[str, int] | None, grouped: bool
+    rows: DataFrame, table: FolderTable, replacing: list[date], marks: Mapping[str, int] | None, gather: bool
 ) -> None:
     """Number rows above every id that the table has ever held, and commit them.
 
@@ -141,6 +149,6 @@ def _store_with_ids(
     newer = table.read(after_version=table.mark(_HIGHEST_ID_VERSION) or 0).agg(F.max("id")).first()[0]
     highest = max(table.mark(_HIGHEST_ID) or 0, newer or 0)
     marks = {**(marks or {}), _HIGHEST_ID: highest, _HIGHEST_ID_VERSION: table.latest().version}
-    rows = rows if grouped else rows.hint("rebalance", "ds")
+    rows = rows.hint("rebalance", "ds") if gather else rows
     numbered = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(highest + 1))
-    table.replace_partitions(numbered, replacing, marks, grouped=True)
+    table.replace_partitions(numbered, replacing, marks, gather=False)

@@ -23,7 +23,8 @@ def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
     """Append one row to ``answers`` per valid request, and one with a reason to ``invalid`` per other."""
 
     def answer(rows: DataFrame) -> DataFrame:
-        return add_scores(valid_records(rows), seed).select("request_id", "sent_at", *SCORE_REQUEST.names, *SCORE_COLUMNS)
+        scored = add_scores(valid_records(rows), seed)
+        return scored.select("request_id", "sent_at", *SCORE_REQUEST.names, *SCORE_COLUMNS)
 
     checked = check_requests(requests)
     answers = output_table(answer(checked), f"{folder}/answers")
@@ -60,7 +61,7 @@ def upsert_scores(
     def apply(batch: MicroBatch) -> None:
         scores = batch.rows.where(F.col("reason").isNull())
         if touched := table.partitions_of(scores):
-            table.replace_partitions(_with_scores(table.read(touched), scores, now), touched)
+            table.replace_partitions(_with_scores(table.read(touched), scores, now), touched, gather=True)
         batch.append_to(quarantine, batch.rows.where(F.col("reason").isNotNull()))
 
     run_stream(newest.unionByName(unusable, allowMissingColumns=True), apply, f"{folder}/checkpoint", every, "update")

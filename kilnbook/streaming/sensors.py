@@ -6,14 +6,15 @@ from pyspark.sql.types import StructType
 
 from kilnbook.functions.clock import MINUTE, from_seconds, period_number, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_finite, is_normal
+from kilnbook.operators.effort import over_all_cores
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id, keep_normal, keep_timed
 from kilnbook.operators.skew import balanced_join
 from kilnbook.schemas import conform
 from kilnbook.session import cached, checkpointed, shuffle_partitions
 from kilnbook.sources.deliveries import good_writes, parse_json_writes, rejected_writes
-from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_day_of, by_hash_of
-from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
+from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_day_of, by_hash_of, too_many_per_task
+from kilnbook.streaming.runner import MicroBatch, keep_current, output_table, run_stream
 
 _FILE_READINGS = (
     "file_path string, ds date, sensor_id string, reading_time timestamp_ntz, temperature_c float, temperature_f float"
@@ -27,26 +28,28 @@ def load_new_files(writes: DataFrame, folder: str, every: str | None = None) ->
     remembers each path's current write, also an empty one, so that an older write arriving late is
     ignored. New paths are appended; only a rewrite makes its run date's partition be written again.
     """
-    parsed = parse_json_writes(writes.select("file_id", "file_path", "ds", "body"))
+    bodies = writes.select("file_id", "file_path", "ds", "body")
+    parsed = parse_json_writes(bodies)
     readings = FolderTable(writes.sparkSession, f"{folder}/readings", StructType.fromDDL(_FILE_READINGS), BY_RUN_DATE)
     readings.create()
-    files = output_table(parsed.select("file_path", "file_id", "ds"), f"{folder}/files")
+    by_path = by_hash_of("file_path", shuffle_partitions(writes.sparkSession))
+    files = output_table(parsed.select("file_path", "file_id", "ds"), f"{folder}/files", by_path)
     rejected = output_table(rejected_writes(parsed), f"{folder}/rejected")
     quarantine = output_table(_normal_elements(parsed), f"{folder}/quarantine")
 
     def apply(batch: MicroBatch) -> None:
-        arrived = checkpointed(batch.rows)
+        arrived = checkpointed(parse_json_writes(over_all_cores(batch.rows)))
         good = good_writes(arrived)
         batch.append_to(rejected, rejected_writes(arrived))
         batch.append_to(quarantine, _normal_elements(good).where(has_long_sensor_id()))
-        known = files.read().select("file_path", F.struct("file_id", "ds").alias("known"))
+        known = files.read(files.partitions_of(good)).select("file_path", F.struct("file_id", "ds").alias("known"))
         latest = latest_per_key(good, ["file_path"], ["file_id"]).join(known, "file_path", "left")
         with cached(latest.where(F.col("known").isNull() | (F.col("file_id") > F.col("known.file_id")))) as newer:
             if not batch.is_in(readings):
                 _replace_file_rows(newer, readings, batch)
             files.upsert(newer, "file_path")
 
-    run_stream(parsed, apply, f"{folder}/checkpoint", every)
+    run_stream(bodies, apply, f"{folder}/checkpoint", every)
     return readings
 
 
@@ -62,7 +65,7 @@ def _replace_file_rows(newer: DataFrame, readings: FolderTable, batch: MicroBatc
     if stale_dates:
         others = balanced_join(readings.read(stale_dates), rewritten, ["file_path"], "left_anti", "reading_time")
         rows = others.unionByName(rows)
-    readings.replace_partitions(rows, stale_dates, batch.marks)
+    readings.replace_partitions(rows, stale_dates, batch.marks, gather=True)
 
 
 def deduplicate_readings(
@@ -83,8 +86,9 @@ def deduplicate_readings(
     def apply(batch: MicroBatch) -> None:
         batch.append_to(set_aside, batch.rows.where(~on_time))
         arrived = batch.rows.where(on_time).select(*identity)
-        seen = readings.read(readings.partitions_of(arrived))
-        batch.append_to(readings, add_fahrenheit(arrived.distinct().join(seen, identity, "left_anti")))
+        days = readings.partitions_of(arrived)
+        unseen = arrived.distinct().join(readings.read(days), identity, "left_anti")
+        readings.append(add_fahrenheit(unseen), gather=too_many_per_task(days))
 
     run_stream(normal, apply, f"{folder}/checkpoint", every)
     return readings
@@ -108,7 +112,7 @@ def plant_windows(
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     changes = figures.select(*bounds, "readings", "anomalies", "max_c", "mean_normal_c")
     windows = output_table(changes, f"{folder}/windows", by_day_of("window_start"))
-    run_stream(changes, lambda batch: windows.upsert(batch.rows, "window_start"), f"{folder}/checkpoint", every, "update")
+    keep_current(changes, windows, "window_start", f"{folder}/checkpoint", every)
     return windows
 
 
@@ -128,7 +132,7 @@ def sensor_board(raw: DataFrame, folder: str, every: str | None = None) -> Folde
         )
     )
     board = output_table(changes, f"{folder}/board", by_hash_of("sensor_id", shuffle_partitions(raw.sparkSession)))
-    run_stream(changes, lambda batch: board.upsert(batch.rows, "sensor_id"), f"{folder}/checkpoint", every, "update")
+    keep_current(changes, board, "sensor_id", f"{folder}/checkpoint", every)
     return board
 
 
@@ -167,8 +171,8 @@ def overheat_alerts(
             days = bursts.partitions_of(merged.where("fresh").select(F.explode(spanned).alias("ended_at")))
             out_of_reach = bursts.read(days).where(F.col("ended_at") < from_seconds(F.lit(earliest - max_gap)))
             rows = out_of_reach.unionByName(merged.drop("fresh").where(bursts.in_partitions(days)))
-            alerts.replace_partitions(rows.where(F.col("anomalies") >= min_anomalies), days)
-            bursts.replace_partitions(rows, days, batch.marks)
+            alerts.replace_partitions(rows.where(F.col("anomalies") >= min_anomalies), days, gather=True)
+            bursts.replace_partitions(rows, days, batch.marks, gather=True)
 
     run_stream(singles, apply, f"{folder}/checkpoint", every)
     return alerts

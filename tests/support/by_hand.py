@@ -22,6 +22,11 @@ def is_finite(value):
     return value is not None and math.isfinite(value)
 
 
+def measured(raw):
+    """The sensor, run date and temperature of each raw reading that has a sensor and a finite temperature."""
+    return [(sensor, day, celsius) for sensor, _, celsius, _, day in raw if sensor is not None and is_finite(celsius)]
+
+
 def file_time(text):
     if text is None:
         return None

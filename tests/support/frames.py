@@ -78,5 +78,6 @@ def assert_matches_sql(rows, sql, data_dir):
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-12, atol=1e-9, err_msg=name)
         else:
-            differing = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            differing = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differing, (name, differing[:5])

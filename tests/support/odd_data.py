@@ -19,10 +19,12 @@ AMOUNTS = [None, -(2**31), -1500, -1, 0, 999, 2999, 3000, 10_000, 10_001, 25_000
 SCORES = [None, -70_000, -5, 299, 599, 600, 799, 800, 990, 991, 2**31 - 1, 450, 700, 850]
 GRADES = ["A", "B", "C"] * 4 + [None, "", "a", "A ", "manual review needed"]
 GOOD_AMOUNT_TEXT = ["5000", "7200.0", " +7200 ", "0042000", "-1500", "2147483647", "-2147483648", "0" * 40 + "9.00"]
-BAD_AMOUNT_TEXT = [None, "", "abc", "5000.5", "4e3", "7,200", "７２００", "2147483648", "9" * 60, "12\n", "\t12", "5.", ".0"]
+BAD_AMOUNT_TEXT = [None, "", "abc", "5000.5", "4e3", "7,200", "７２００", "12\n", "\t12", "5.", ".0"]
+BAD_AMOUNT_TEXT += ["2147483648", "9" * 60]
 
 # Steps between readings, chosen to land on and just beyond the limits of the reports.
 _STEPS = [0, 1, 60, 600, 900, 900, 1799, 1800, 1801, 3600, 3601, 7200, 7201, 10_800, 10_801]
+_FILE_TEMPERATURES = [None, 36.6, 59, 99.99, 100, 1e-7]
 _USERS = [f"C{number}" for number in range(60)] + ["", " ", "C1 ", " C1", "c1", "O'Hara", "고객", "🔥" * 50]
 
 
@@ -34,17 +36,11 @@ def odd_datasets(seed=7):
         "sensor_files": _writes(random, _json_body, "json"),
         "staged_files": _writes(random, _csv_body, "csv"),
         "sensor_readings": _stored_readings(random, raw),
-        "credit_customers": [
-            (user, *random.choices(AMOUNTS, k=2), random.choice([None] * 6 + SCORES), random.choice(GRADES), _moment(random))
-            for user in _USERS[:45] + _USERS[60:]
-        ],
+        "credit_customers": [_customer(random, user) for user in _USERS[:45] + _USERS[60:]],
         "customer_feed": [(line, _user(random), *random.choices(AMOUNTS[:4] + [3000], k=2)) for line in range(120)],
         "score_requests": requests,
         "score_responses": _responses(random, requests),
-        "loan_outcomes": [
-            (loan, _user(random), _moment(random), *random.choices(AMOUNTS, k=2), random.choice([0, 0, 0, 1, 1, 2, None]))
-            for loan in range(300)
-        ],
+        "loan_outcomes": [_loan(random, loan_id) for loan_id in range(300)],
     }
 
 
@@ -62,7 +58,8 @@ def hot_datasets():
 def _raw_readings(random):
     rows = []
     for sensor in ["S1"] * 5 + ["S2", "S3", "s1", "S1 ", None, *ODD_TEXT, *LONG_IDS]:
-        time, level, temperature = datetime(2026, 3, 2) + timedelta(hours=random.randrange(24)), random.uniform(30, 85), 50.0
+        time = datetime(2026, 3, 2) + timedelta(hours=random.randrange(24))
+        level, temperature = random.uniform(30, 85), 50.0
         for _ in range(random.choice([2, 40, 150, 250])):
             time += timedelta(seconds=random.choice([86_400, 86_401] if random.random() < 0.02 else _STEPS))
             level += random.choice([-9, 9]) if random.random() < 0.02 else 0
@@ -79,9 +76,10 @@ def _raw_readings(random):
 
 def _stored_readings(random, raw):
     storable = [row for row in raw[:80] if len(row[0] or "") <= 50 and (row[2] is None or math.isfinite(row[2]))]
+    ids, loads = random.sample(range(1, 900), 160), random.choices(storable, k=160)
     return [
         (row_id, sensor, time, celsius, celsius and celsius * 9 / 5 + 32, datetime(2026, 3, random.randint(1, 3), 4))
-        for row_id, (sensor, time, celsius, *_) in zip(random.sample(range(1, 900), 160), random.choices(storable, k=160))
+        for row_id, (sensor, time, celsius, *_) in zip(ids, loads)
     ]
 
 
@@ -105,7 +103,7 @@ def _file_records(random, bad_temperatures):
             {
                 "sensor_id": sensor,
                 "timestamp": random.choices(times, [40, 40, 10, 1, 1])[0],
-                "temperature": random.choice(bad_temperatures if random.random() < 0.02 else [None, 36.6, 59, 99.99, 100, 1e-7]),
+                "temperature": random.choice(bad_temperatures if random.random() < 0.02 else _FILE_TEMPERATURES),
                 "status": random.choice(STATUSES),
             }
         )
@@ -117,7 +115,8 @@ def _json_body(random):
         {name: value for name, value in {**record, "probe": {"tags": ["]", "{"]}}.items() if random.random() < 0.9}
         for record in _file_records(random, ["36.6", True, [1]])
     ]
-    (value,) = random.choices([records, {"sensor_id": "S1"}, [*records, None], [*records, {"status": 1}]], [30, 1, 1, 1])
+    shapes = [records, {"sensor_id": "S1"}, [*records, None], [*records, {"status": 1}]]
+    (value,) = random.choices(shapes, [30, 1, 1, 1])
     return json.dumps(value, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
 
 
@@ -128,7 +127,8 @@ def _csv_body(random):
         text, columns[random.random() < 0.1 :], extrasaction="ignore", lineterminator=random.choice(["\n", "\r\n"])
     )
     writer.writeheader()
-    writer.writerows({**record, "temperature_f": 97.88} for record in _file_records(random, ["ERR", "NaN", "1e999", "5d"]))
+    records = _file_records(random, ["ERR", "NaN", "1e999", "5d"])
+    writer.writerows({**record, "temperature_f": 97.88} for record in records)
     return text.getvalue()
 
 
@@ -141,6 +141,16 @@ def _moment(random):
     return day + timedelta(seconds=random.choice([0, 0.25, 7_080, 9_000, 86_399.5]))
 
 
+def _customer(random, user):
+    amounts = random.choices(AMOUNTS, k=2)
+    return user, *amounts, random.choice([None] * 6 + SCORES), random.choice(GRADES), _moment(random)
+
+
+def _loan(random, loan_id):
+    borrower, opened_at, amounts = _user(random), _moment(random), random.choices(AMOUNTS, k=2)
+    return loan_id, borrower, opened_at, *amounts, random.choice([0, 0, 0, 1, 1, 2, None])
+
+
 def _requests(random):
     rows = []
     for batch in random.sample(range(-5, 400), 150):
@@ -149,7 +159,8 @@ def _requests(random):
             user = _user(random) if random.random() < 0.15 else f"N{random.randrange(120)}"
             amounts = [random.choice(BAD_AMOUNT_TEXT if random.random() < 0.08 else GOOD_AMOUNT_TEXT) for _ in range(2)]
             rows.append((len(rows) * 30_011, batch, sent_at, user, *amounts))
-    return rows
+    resent = [(-at - 2, batch + 500, _moment(random), *record) for at, (_, batch, _, *record) in enumerate(rows[:25])]
+    return rows + resent[::-1]
 
 
 def _responses(random, requests):
@@ -158,7 +169,8 @@ def _responses(random, requests):
         request_id, _, sent_at, user, *_ = random.choice(requests)
         scored_at = sent_at + timedelta(seconds=random.choice([-0.5, 0, 0.75, 3, 3, 300, 300.000001, 5_000]))
         answered = random.choices([request_id, None, -1], [18, 1, 1])[0]
-        row = (response_id, answered, scored_at, random.choice([user, _user(random)]), random.choice(SCORES), random.choice(GRADES))
+        answer = random.choice([user, _user(random)]), random.choice(SCORES), random.choice(GRADES)
+        row = (response_id, answered, scored_at, *answer)
         rows += [row] * random.choice([1, 1, 1, 2])
     random.shuffle(rows)
     return rows

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -39,6 +39,19 @@ def test_a_missing_table_cannot_be_opened_without_a_schema(spark, work):
         FolderTable(spark, f"{work}/nothing")
 
 
+def test_a_folder_of_plain_files_is_not_mistaken_for_a_missing_table(frame, work):
+    rows = frame([(1,)], "value int")
+    rows.write.parquet(f"{work}/plain")
+    with pytest.raises(FileExistsError, match="would hide"):
+        store(rows, f"{work}/plain")
+
+
+def test_a_long_backfill_is_gathered_instead_of_leaving_a_file_per_task_and_date(frame, work):
+    days = [MONDAY + timedelta(days=offset) for offset in range(40)]
+    table = overwrite_run_date(frame(enumerate(days * 8), DATED).repartition(8), work, days)
+    assert (table.read().count(), len(table.read().inputFiles())) == (320, 40)
+
+
 def test_of_two_overlapping_writers_the_later_fails(spark, frame, work, monkeypatch):
     table = store(frame([(1,)], "value int"), work)
     stale = table.latest()

@@ -11,7 +11,8 @@ UPDATES = "key string, score int"
 def test_update_writes_nulls_and_ignores_unknown_keys(frame):
     target = frame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], TARGET)
     updates = frame([("a", 10), ("b", None), ("c ", 30), (None, 40), (None, 50)], UPDATES)
-    assert bag(update_by_key(target, updates, "key", ["score"])) == bag([("a", 10, "x"), ("b", None, "y"), ("c", 3, "z")])
+    updated = update_by_key(target, updates, "key", ["score"])
+    assert bag(updated) == bag([("a", 10, "x"), ("b", None, "y"), ("c", 3, "z")])
 
 
 def test_two_updates_for_one_key_fail(frame):

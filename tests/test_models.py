@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from random import Random
 from statistics import fmean, pstdev
 
@@ -17,7 +17,7 @@ from kilnbook.queries import learned
 from kilnbook.queries.common import MEASURED_SQL, SCORABLE_SQL, TIMED_SQL, copy_of_customers
 from kilnbook.sources.datasets import read_dataset
 from kilnbook.sources.folder_table import FolderTable
-from tests.support.by_hand import grouped, is_finite
+from tests.support.by_hand import grouped, is_finite, measured
 from tests.support.frames import assert_matches_sql, bag, dataset_rows, run_sql
 
 LOANS_SQL = f"""
@@ -47,7 +47,8 @@ def scalar(sql, data_dir):
 
 def test_default_model_predicts_each_test_loan(spark, any_data):
     predicted = learned.credit_default_model(spark, any_data)
-    assert_matches_sql(predicted.drop("probability"), f"SELECT loan_id, defaulted FROM ({LOANS_SQL}) WHERE is_test", any_data)
+    test_loans = f"SELECT loan_id, defaulted FROM ({LOANS_SQL}) WHERE is_test"
+    assert_matches_sql(predicted.drop("probability"), test_loans, any_data)
     assert all(0 <= row.probability <= 1 for row in predicted.collect())
 
 
@@ -68,7 +69,7 @@ def test_default_model_beats_the_base_rate_and_is_saved_with_its_figures(spark,
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_scorecard_is_the_maximum_likelihood_fit(spark, request, data):
     def design(income, loan):
-        return np.column_stack([np.ones(len(income)), np.log1p(np.maximum(income, 0.0)), np.log1p(np.maximum(loan, 0.0))])
+        return np.column_stack([np.ones(len(income)), *np.log1p(np.maximum([income, loan], 0.0))])
 
     data_dir = request.getfixturevalue(data)
     loans, weights = run_sql(LOANS_SQL, data_dir).to_pandas(), np.zeros(3)
@@ -113,7 +114,8 @@ def test_scorecard_fails_without_a_unique_fit(frame, loans):
 
 def test_overheating_is_predicted_for_each_test_case(spark, any_data):
     predicted = learned.sensor_overheat_prediction(spark, any_data)
-    assert_matches_sql(predicted.drop("probability"), f"SELECT * EXCLUDE (is_test) FROM ({RUNS_SQL}) WHERE is_test", any_data)
+    test_cases = f"SELECT * EXCLUDE (is_test) FROM ({RUNS_SQL}) WHERE is_test"
+    assert_matches_sql(predicted.drop("probability"), test_cases, any_data)
     assert all(0 <= row.probability <= 1 for row in predicted.collect())
 
 
@@ -125,7 +127,8 @@ def test_overheat_prediction_beats_the_base_rate_without_seeing_its_own_run(spar
     assert error <= 0.95 * fmean((row.overheated - base_rate) ** 2 for row in rows)
 
     last_run = max(row.ds for row in rows)
-    altered = predict_overheating(raw.withColumn("temperature", raw.temperature + (raw.ds == last_run).cast("int") * 60))
+    hotter_last_run = raw.temperature + F.when(raw.ds == last_run, 60).otherwise(0)
+    altered = predict_overheating(raw.withColumn("temperature", hotter_last_run))
     assert {row[:2]: row[3] for row in altered.collect()} == pytest.approx({row[:2]: row[3] for row in rows})
 
 
@@ -149,8 +152,8 @@ def test_forecast_beats_the_mean_without_seeing_the_test_days(spark, medium_data
 
 
 def test_cluster_points_are_each_sensors_figures(spark, any_data):
-    raw = dataset_rows(any_data, "sensor_raw")
-    sensors = grouped((row[0], row[2]) for row in raw if row[0] is not None and is_finite(row[2]) and 20 <= row[2] <= 150)
+    readings = measured(dataset_rows(any_data, "sensor_raw"))
+    sensors = grouped((sensor, celsius) for sensor, _, celsius in readings if 20 <= celsius <= 150)
     assert {row[0]: row[1:4] for row in learned.sensor_clusters(spark, any_data).collect()} == {
         sensor: pytest.approx((fmean(values), pstdev(values), 100 * fmean(value >= 100 for value in values)))
         for sensor, values in sensors.items()
@@ -194,7 +197,8 @@ def test_anomalies_depend_on_the_sensor_and_the_phase_not_on_one_limit(frame, wo
             for step, usual in enumerate(cycle):
                 celsius = faults.get((sensor, day, step), usual + random.gauss(0, 1))
                 if (day, step) != (11, 0):
-                    raw.append((sensor, start + timedelta(minutes=15 * step), celsius, "on" if step < 18 else "off", date.min))
+                    time, status = start + timedelta(minutes=15 * step), "on" if step < 18 else "off"
+                    raw.append((sensor, time, celsius, status, time.date()))
     scored = detect_anomalies(frame(raw, "sensor_raw"), work)
     assert bag(scored.where("is_anomaly").select("temperature", "phase")) == bag(
         [(85.0, "work"), (26.0, "work"), (135.0, "warm_up"), (104.0, "cool_down")]

@@ -20,7 +20,8 @@ def test_sample_takes_a_fiftieth_of_each_grade_rounded_up(spark, any_data):
     scored = [row[:4] for row in dataset_rows(any_data, "credit_customers") if row[3] is not None]
     grades = grouped(("CBA"[(row[3] >= 600) + (row[3] >= 800)], row) for row in scored)
     sample = credit_review_sample(spark, any_data).collect()
-    assert bag(row[4:] for row in sample) == {(grade, len(rows)): math.ceil(len(rows) / 50) for grade, rows in grades.items()}
+    sizes = {(grade, len(rows)): math.ceil(len(rows) / 50) for grade, rows in grades.items()}
+    assert bag(row[4:] for row in sample) == sizes
     assert len({row.user_id for row in sample}) == len(sample)
     assert all(row[:4] in grades[row.grade] for row in sample)
 

@@ -9,6 +9,7 @@ EXPECTED = {
     sensor_jobs.sensor_extract_stage: sensor_jobs.LANDED_READINGS_SQL,
     sensor_jobs.sensor_transform_stage: sensor_jobs.STAGED_READINGS_SQL,
     sensor_jobs.sensor_files_audit: sensor_jobs.FILE_VERDICTS_SQL,
+    sensor_jobs.sensor_missing_deliveries: sensor_jobs.MISSING_DELIVERIES_SQL,
     sensor_jobs.sensor_rerun_replace_date: sensor_jobs.FOLDER_AFTER_RERUNS_SQL,
     sensor_jobs.sensor_read_week_earlier: sensor_jobs.BATCH_A_WEEK_EARLIER_SQL,
     sensor_jobs.sensor_anomaly_quarantine: sensor_jobs.QUARANTINED_READINGS_SQL,
@@ -25,6 +26,9 @@ EXPECTED = {
     sensor_reports.sensor_stuck_values: sensor_reports.STUCK_VALUES_SQL,
     sensor_reports.sensor_sudden_spikes: sensor_reports.SUDDEN_SPIKES_SQL,
     sensor_reports.sensor_resample_hourly: sensor_reports.HOURLY_GRID_SQL,
+    sensor_reports.sensor_clock_faults: sensor_reports.CLOCK_FAULTS_SQL,
+    sensor_reports.sensor_conflicting_readings: sensor_reports.CONFLICTING_READINGS_SQL,
+    sensor_reports.sensor_id_variants: sensor_reports.ID_VARIANTS_SQL,
     sensor_reports.sensor_drift_trend: sensor_reports.DRIFT_TREND_SQL,
     credit_jobs.credit_request_validation: credit_jobs.VALIDATED_REQUESTS_SQL,
     credit_jobs.credit_score_batches: credit_jobs.ANSWERS_TO_VALID_CALLS_SQL,
@@ -39,6 +43,8 @@ EXPECTED = {
     credit_jobs.credit_reload_diff: credit_jobs.RELOAD_DIFFERENCES_SQL,
     credit_reports.credit_response_validation: credit_reports.FAULTY_RESPONSES_SQL,
     credit_reports.credit_batch_reconciliation: credit_reports.CALL_OUTCOMES_SQL,
+    credit_reports.credit_resent_calls: credit_reports.RESENT_CALLS_SQL,
+    credit_reports.credit_misspelled_keys: credit_reports.MISSPELLED_KEYS_SQL,
     credit_reports.credit_table_audit: credit_reports.FLAGGED_CUSTOMERS_SQL,
     credit_reports.credit_portfolio_totals: credit_reports.PORTFOLIO_TOTALS_SQL,
     credit_reports.credit_grade_odds: credit_reports.GRADE_ODDS_SQL,
@@ -47,6 +53,7 @@ EXPECTED = {
     credit_reports.credit_grade_history: credit_reports.GRADE_PERIODS_SQL,
     credit_reports.credit_grade_migration: credit_reports.GRADE_MIGRATION_SQL,
     credit_reports.credit_score_drift: credit_reports.SCORE_DRIFT_SQL,
+    credit_reports.credit_grade_default_rates: credit_reports.GRADE_DEFAULT_RATES_SQL,
     credit_reports.credit_score_at_loan_opening: credit_reports.SCORES_AT_OPENING_SQL,
     streams.sensor_stream_new_files: streams.READINGS_OF_CURRENT_FILES_SQL,
     streams.sensor_stream_dedup: streams.DISTINCT_ON_TIME_READINGS_SQL,

@@ -6,7 +6,7 @@ import pytest
 
 from kilnbook.plans.sensors.calibration import clipped_limits, level_shifts
 from kilnbook.queries.sensor_reports import sensor_clipped_limits, sensor_level_shifts
-from tests.support.by_hand import clip, grouped, is_finite, stretches
+from tests.support.by_hand import clip, grouped, measured, stretches
 from tests.support.frames import dataset_rows
 
 START = date(2026, 3, 1)
@@ -20,12 +20,12 @@ def assert_close(rows, expected):
 
 
 def clipped_by_hand(raw):
-    sensors = grouped((sensor, celsius) for sensor, _, celsius, _, _ in raw if sensor is not None and is_finite(celsius))
+    sensors = grouped((sensor, celsius) for sensor, _, celsius in measured(raw))
     return [(sensor, *clip(values)) for sensor, values in sensors.items() if len(values) >= 20]
 
 
 def stretches_by_hand(raw):
-    runs = grouped(((s, day), celsius) for s, _, celsius, _, day in raw if s is not None and is_finite(celsius) and celsius < 100)
+    runs = grouped(((sensor, day), celsius) for sensor, day, celsius in measured(raw) if celsius < 100)
     series = grouped((sensor, (day, median(values))) for (sensor, day), values in sorted(runs.items()))
     return [(sensor, *stretch) for sensor, medians in series.items() for stretch in stretches(medians)]
 
@@ -69,4 +69,5 @@ def test_level_shifts_at_ties_and_at_the_smallest_jump(frame):
     ]
     found = level_shifts(frame(raw, "sensor_raw"))
     assert_close(found, stretches_by_hand(raw))
-    assert dict(found.groupBy("sensor_id").count().collect()) == {"tie": 3, "exactly five": 1, "just over": 2, "too short": 1}
+    counts = dict(found.groupBy("sensor_id").count().collect())
+    assert counts == {"tie": 3, "exactly five": 1, "just over": 2, "too short": 1}

@@ -1,13 +1,13 @@
 from collections import Counter
 
 from kilnbook.queries import sensor_reports
-from tests.support.by_hand import grouped, is_finite
+from tests.support.by_hand import grouped, measured
 from tests.support.frames import dataset_rows, run_sql
 
 
 def test_quantiles_are_reported_temperatures_within_the_rank_error(spark, any_data):
     raw = dataset_rows(any_data, "sensor_raw")
-    sensors = grouped((sensor, celsius) for sensor, _, celsius, _, _ in raw if sensor is not None and is_finite(celsius))
+    sensors = grouped((sensor, celsius) for sensor, _, celsius in measured(raw))
     rows = sensor_reports.sensor_approx_quantiles(spark, any_data).collect()
     assert {row.sensor_id: row.readings for row in rows} == {sensor: len(values) for sensor, values in sensors.items()}
     for sensor, size, *estimates in rows:
@@ -49,7 +49,8 @@ def test_sketches_keep_their_bounds_once_they_are_full(spark, work):
         "double(id * 7919 % 400000) AS temperature",
         "DATE '2026-03-02' AS ds",
     ).write.parquet(f"{work}/sensor_raw.parquet")
-    listed = {row.sensor_id: row.estimated_rows for row in sensor_reports.sensor_approx_heavy_reporters(spark, work).collect()}
+    reporters = sensor_reports.sensor_approx_heavy_reporters(spark, work)
+    listed = {row.sensor_id: row.estimated_rows for row in reporters.collect()}
     assert listed.keys() == {"hot", "barely"}
     assert abs(listed["hot"] - 133_334) <= 1_000 and abs(listed["barely"] - 4_041) <= 1_000
     hot = sensor_reports.sensor_approx_quantiles(spark, work).where("sensor_id = 'hot'").first()

@@ -38,6 +38,11 @@ def test_balanced_join_equals_a_plain_join(frame, how):
     assert bag(balanced_join(rows, lookup, ["key"], how, "id")) == bag(rows.join(lookup, "key", how))
 
 
+def test_keys_of_different_types_are_refused(frame):
+    with pytest.raises(TypeError, match="same types"):
+        balanced_join(frame([(1, 1)], "id int, key int"), frame([(1,)], "key long"), ["key"], "inner", "id")
+
+
 @pytest.mark.parametrize("hot_rows", [60_000, 60_001])
 def test_medians_are_exact_for_hot_and_ordinary_groups(frame, hot_rows):
     random = Random(hot_rows)

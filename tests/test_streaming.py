@@ -42,14 +42,15 @@ def feed(spark, odd_data, inbox, with_stops):
 def test_new_files(spark, feed, odd_data, work):
     readings = feed(lambda writes: sensors.load_new_files(writes, work), "sensor_files")
     assert_matches_sql(readings, expected.READINGS_OF_CURRENT_FILES_SQL, odd_data)
-    broken = f"WITH {PARSED_JSON_SQL} SELECT file_id, file_path, ds, verdict AS reason FROM json_writes WHERE verdict <> 'good'"
-    assert_matches_sql(FolderTable(spark, f"{work}/rejected").read(), broken, odd_data)
+    broken = "SELECT file_id, file_path, ds, verdict AS reason FROM json_writes WHERE verdict <> 'good'"
+    assert_matches_sql(FolderTable(spark, f"{work}/rejected").read(), f"WITH {PARSED_JSON_SQL} {broken}", odd_data)
 
 
 def test_deduplication(spark, feed, odd_data, work):
     readings = feed(lambda raw: sensors.deduplicate_readings(raw, work), "sensor_raw")
     assert_matches_sql(readings, expected.DISTINCT_ON_TIME_READINGS_SQL, odd_data)
-    untimely = f"FROM sensor_raw WHERE {TIMED_SQL} AND temperature < 100 AND ds - reading_time::DATE NOT BETWEEN -1 AND 2"
+    on_time = "ds - reading_time::DATE BETWEEN -1 AND 2"
+    untimely = f"FROM sensor_raw WHERE {TIMED_SQL} AND temperature < 100 AND NOT ({on_time})"
     assert_matches_sql(FolderTable(spark, f"{work}/set_aside").read(), untimely, odd_data)
 
 

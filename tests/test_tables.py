@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from kilnbook.schemas import CUSTOMERS, SCORE_COLUMNS
-from kilnbook.sources.tables import append_readings, ensure_table, full_refresh, insert_keyed, load_run_dates, read_table
+from kilnbook.sources.tables import (
+    append_readings,
+    ensure_table,
+    full_refresh,
+    insert_keyed,
+    load_run_dates,
+    read_table,
+)
 from tests.support.frames import bag
 
 NOW, LATER = datetime(2026, 3, 8, 2, 30), datetime(2026, 4, 1)

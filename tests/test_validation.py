@@ -21,7 +21,8 @@ def test_all_faults_are_listed_in_schema_order(frame):
 
 def test_numbers_of_other_types_must_be_whole_and_fit(frame):
     requests = [("a", 1e7, 5), ("b", 5000.5, 2**31), ("c", math.nan, 0), ("d", math.inf, 0)]
-    assert validate_records(frame(requests, "user_id string, income double, loan_amt long"), SCORE_REQUEST).collect() == [
+    records = frame(requests, "user_id string, income double, loan_amt long")
+    assert validate_records(records, SCORE_REQUEST).collect() == [
         ("a", 10_000_000, 5, None),
         ("b", None, None, "income:not_integer,loan_amt:out_of_range"),
         ("c", None, 0, "income:not_integer"),
