@@ -44,6 +44,12 @@ def credit_score(income: Column, draw: Column) -> Column:
     return F.when(income.isNotNull() & draw.isNotNull(), capped).cast("int")
 
 
+def score_from_risk(probability: Column) -> Column:
+    """A chance of default, mapped linearly onto the usual range of scores and rounded half up."""
+    points = SCORE_CAP - (SCORE_CAP - LOWEST_DRAW) * probability
+    return F.floor(points + 0.5).cast("int")
+
+
 def credit_grade(score: Column) -> Column:
     """A, B or C, and null without a score."""
     return F.when(score >= GRADE_A_FROM, "A").when(score >= GRADE_B_FROM, "B").when(score.isNotNull(), "C")

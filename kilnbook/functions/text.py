@@ -37,17 +37,3 @@ def parse_finite(text: Column) -> Column:
 def parse_file_time(text: Column) -> Column:
     """The real time that ``text`` spells as ``yyyy-MM-dd HH:mm:ss``, else null."""
     return F.when(text.rlike(_FILE_TIME), text.try_cast("timestamp_ntz"))
-
-
-def first_reason(**conditions: Column) -> Column:
-    """The name of the first condition that holds, else null."""
-    (name, condition), *others = conditions.items()
-    reason = F.when(condition, name)
-    for name, condition in others:
-        reason = reason.when(condition, name)
-    return reason
-
-
-def insist(condition: Column, message: str, detail: Column) -> Column:
-    """A filter that keeps every row, and fails the query with ``message`` and ``detail`` where ``condition`` fails."""
-    return F.when(condition, True).otherwise(F.raise_error(F.concat_ws("", F.lit(message), detail.cast("string"))))

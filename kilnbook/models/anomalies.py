@@ -9,11 +9,12 @@ spread; they need no labels, and the anomalies among the readings hardly move th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import MINUTE, period_number, to_seconds
 from kilnbook.functions.temperature import is_finite
-from kilnbook.functions.text import first_reason
 from kilnbook.operators.readings import switch_state
-from kilnbook.operators.skew import balanced_join
+from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.tuning import spread_over_cores
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import store
 
@@ -50,7 +51,9 @@ def place_in_cycle(raw: DataFrame) -> DataFrame:
         .withColumn("switched", F.when(goes_on, None).otherwise(minute))
         .select("sensor_id", "minute", "is_on", F.least(steps_since_switch, F.lit(SETTLED_STEP)).alias("step"))
     )
-    placed = balanced_join(readings, minutes, ["sensor_id", "minute"], "left", spread_by="temperature")
+    keys = ["sensor_id", "minute"]
+    hot = find_hot_keys(readings, keys)
+    placed = salted_join(spread_over_cores(readings), minutes, keys, "left", hot, spread_by="temperature")
     return placed.select(*raw.columns, *_PLACE).fillna({"is_on": True, "step": -1})
 
 

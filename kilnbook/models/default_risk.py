@@ -1,12 +1,20 @@
 """A model of whether a loan will default, to replace the placeholder formula."""
 
+import logging
+import uuid
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilnbook.functions.scoring import DEFAULT_SEED, score_from_risk
 from kilnbook.models.classifier import add_probability, assess, fit_classifier
-from kilnbook.operators.scoring import keep_labelled
-from kilnbook.sources.folder_table import store
+from kilnbook.operators.scoring import add_scores, keep_labelled
+from kilnbook.sources.folder_table import FolderTable, store
+
+log = logging.getLogger(__name__)
+
+TEST_DAYS = 28
 
 _INCOME = "log1p(greatest(income, 0))"
 _LOANS = "log1p(greatest(loan_amt, 0))"
@@ -16,23 +24,71 @@ _LOANS = "log1p(greatest(loan_amt, 0))"
 _FEATURES = (_INCOME, _LOANS, f"least(greatest({_LOANS} - {_INCOME}, -3), 2)")
 
 
-def train_default_model(loans: DataFrame, folder: str, test_days: int = 28) -> DataFrame:
-    """Train on all but the last ``test_days`` of loans, and return the predictions for those last days.
-
-    The new ``folder`` gets the ``model`` and its test ``figures``. Predictions come from the model
-    as reloaded, so what is assessed is what will be served.
-    """
+def split_by_age(loans: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The loans to train on, and those of the last ``test_days`` to test on. Both have amounts and an outcome."""
     opened = F.col("opened_at").cast("date")
     last_day = loans.agg(F.max(opened)).first()[0]
     is_test = F.datediff(F.lit(last_day).cast("date"), opened) < test_days
-    training, test = keep_labelled(loans).where(~is_test), keep_labelled(loans).where(is_test)
+    return keep_labelled(loans).where(~is_test), keep_labelled(loans).where(is_test)
 
-    fit_classifier(training, _FEATURES, "defaulted").save(f"{folder}/model")
-    predicted = predict_default(test, f"{folder}/model").select("loan_id", "defaulted", "probability")
-    store(assess(predicted, "defaulted", training.agg(F.avg("defaulted")).first()[0] or 0.0), f"{folder}/figures")
-    return predicted
 
+def train_default_model(loans: DataFrame, folder: str, test_days: int = TEST_DAYS) -> DataFrame:
+    """Train on all but the last ``test_days`` of loans, and return the predictions for those last days.
 
-def predict_default(applicants: DataFrame, model_path: str) -> DataFrame:
-    """Add a saved model's ``probability`` of default to rows that have an income and a loan amount."""
-    return add_probability(applicants, PipelineModel.load(model_path))
+    Each model is saved in ``folder`` under a new name. It takes effect once the table ``figures``
+    holds that name with its test figures, so a failed training leaves the former model in use.
+    Predictions come from the model as reloaded, so what is assessed is what will be served.
+    """
+    training, test = split_by_age(loans, test_days)
+    name = f"model-{uuid.uuid4().hex}"
+    fit_classifier(training, _FEATURES, "defaulted").save(f"{folder}/{name}")
+    predicted = add_probability(test, PipelineModel.load(f"{folder}/{name}"))
+
+    base_rate = training.agg(F.avg("defaulted")).first()[0] or 0.0
+    figures = store(assess(predicted, "defaulted", base_rate).withColumn("model", F.lit(name)), f"{folder}/figures")
+    log.info("Trained a default model: %s", figures.read().first().asDict())
+    return predicted.select("loan_id", "defaulted", "probability")
+
+
+def predict_default(applicants: DataFrame, folder: str) -> DataFrame:
+    """Add the ``probability`` of default, by the model last trained in ``folder``, to rows that have both amounts."""
+    name = FolderTable(applicants.sparkSession, f"{folder}/figures").read().first()["model"]
+    return add_probability(applicants, PipelineModel.load(f"{folder}/{name}"))
+
+
+def compare_with_formula(test_loans: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the model in ``folder`` is worth switching to: the defaults that it and the formula let through.
+
+    For each ``scorer`` and each tenth of the loans to approve, there is the highest ``cutoff`` that
+    approves at least that many and their ``default_rate``. Scores below zero count as zero, so the
+    windows see at most a thousand rows per scorer.
+    """
+    scored = add_scores(predict_default(test_loans.dropna(subset=["user_id"]), folder), seed).select(
+        "defaulted",
+        F.greatest("credit_score", F.lit(0)).alias("formula"),
+        score_from_risk(F.col("probability")).alias("model"),
+    )
+    histogram = (
+        scored.unpivot("defaulted", ["formula", "model"], "scorer", "cutoff")
+        .groupBy("scorer", "cutoff")
+        .agg(F.count("*").alias("loans"), F.sum("defaulted").alias("defaults"))
+    )
+    scorer = Window.partitionBy("scorer")
+    from_top = scorer.orderBy(F.desc("cutoff"))
+    cutoffs = histogram.select(
+        "scorer",
+        "cutoff",
+        F.sum("loans").over(from_top).alias("approved"),
+        F.sum("defaults").over(from_top).alias("approved_defaults"),
+        F.sum("loans").over(scorer).alias("all_loans"),
+    )
+    return (
+        cutoffs.withColumn("approval_pct", F.explode(F.lit(list(range(10, 101, 10)))))
+        .where(100 * F.col("approved") >= F.col("approval_pct") * F.col("all_loans"))
+        .groupBy("scorer", "approval_pct")
+        .agg(
+            F.max("cutoff").alias("cutoff"),
+            F.min("approved").alias("approved"),
+            (F.min("approved_defaults") / F.min("approved")).alias("default_rate"),
+        )
+    )

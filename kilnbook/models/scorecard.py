@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnbook.functions.scoring import LOWEST_DRAW, SCORE_CAP, credit_grade
+from kilnbook.functions.scoring import credit_grade, score_from_risk
 from kilnbook.operators.scoring import keep_labelled, keep_scorable, select_unscored
 from kilnbook.schemas import SCORE_COLUMNS, one_row
 from kilnbook.session import checkpointed
@@ -41,11 +41,10 @@ class Scorecard(NamedTuple):
         return 1 / (1 + F.exp(-log_odds))
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Each customer's ``probability``, mapped linearly onto the usual range of scores, and its grade."""
-        points = SCORE_CAP - (SCORE_CAP - LOWEST_DRAW) * F.col("probability")
+        """Each customer's ``probability`` of default, with the score and grade that it earns."""
         return (
             customers.select("user_id", self.probability().alias("probability"))
-            .withColumn("credit_score", F.floor(points + 0.5).cast("int"))
+            .withColumn("credit_score", score_from_risk(F.col("probability")))
             .withColumn("grade", credit_grade(F.col("credit_score")))
         )
 

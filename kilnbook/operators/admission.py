@@ -4,55 +4,60 @@ A batch is accepted unless it shares a key with an earlier accepted batch. Since
 blocks nothing, one decision can hang on a chain of others, and a single join cannot make them all.
 """
 
+from itertools import cycle
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.operators.skew import find_hot_keys, salted_join
+from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
 from kilnbook.session import checkpointed
 
 # The most claims that one task walks through in order.
 CHAIN_STEP_CLAIMS = 200_000
 
 
-def outrun_batches(claims: DataFrame, batch: str, key: str, chain_step: int = CHAIN_STEP_CLAIMS) -> DataFrame:
+def losing_batches(claims: DataFrame, batch: str, key: str, chain_step: int = CHAIN_STEP_CLAIMS) -> DataFrame:
     """The ids of the batches that lose a key to an earlier accepted batch.
 
-    ``claims`` has one row per batch and key. Two steps alternate until every batch is decided. The
-    parallel step accepts all batches that come first on each of their keys and rejects their
-    rivals, which settles nearly everything. It shortens a chain by only two batches, though, so the
-    chain step then walks through the earliest ``chain_step`` claims that remain.
+    ``claims`` has one row per batch and key, and is read several times. Losers are struck out until
+    no key is claimed twice, by two steps in turn. The parallel step strikes out the rivals of all
+    batches that come first on each of their keys, which settles nearly everything. It shortens a
+    chain by only two batches, though, so the chain step then walks through the earliest
+    ``chain_step`` claims that are still contested.
     """
-    undecided = checkpointed(claims.select(F.col(batch).alias("batch"), F.col(key).alias("key")))
-    hot = {column: find_hot_keys(undecided, [column]) for column in ("batch", "key")}
-    outrun = undecided.select("batch").limit(0)
-    in_parallel = True
-    while remaining := undecided.count():
+    claims = claims.select(F.col(batch).alias("batch"), F.col(key).alias("key"))
+    hot_batches, hot_keys = find_hot_keys(claims, ["batch"]), find_hot_keys(claims, ["key"])
+    losers = claims.select("batch").limit(0)
+    for in_parallel in cycle([True, False]):
+        contested = checkpointed(_contested_claims(claims, hot_keys))
+        remaining = contested.count()
+        if remaining == 0:
+            break
         if in_parallel:
-            accepted = _first_on_every_key(undecided)
+            struck_out = checkpointed(_rivals_of_sure_winners(contested))
+        elif remaining > chain_step:
+            struck_out = checkpointed(_walk_in_order(_earliest(contested, chain_step)))
         else:
-            walked = _walk_in_order(undecided if remaining <= chain_step else _earliest(undecided, chain_step))
-            if remaining <= chain_step:
-                outrun = outrun.unionByName(walked.where(~F.col("accepted")).select("batch"))
-                break
-            accepted = walked.where("accepted").select("batch")
-        decided = checkpointed(_with_rivals(undecided, accepted, hot))
-        outrun = outrun.unionByName(decided.where(~F.col("accepted")).select("batch"))
-        undecided = checkpointed(salted_join(undecided, decided, ["batch"], "left_anti", hot["batch"], "key"))
-        in_parallel = not in_parallel
-    return outrun.withColumnRenamed("batch", batch)
+            losers = losers.union(_walk_in_order(contested))
+            break
+        losers = losers.union(struck_out)
+        claims = salted_join(contested.drop("leader"), struck_out, ["batch"], "left_anti", hot_batches, "key")
+    return losers.withColumnRenamed("batch", batch)
 
 
-def _first_on_every_key(claims: DataFrame) -> DataFrame:
-    keys_led = claims.groupBy("key").agg(F.min("batch").alias("batch")).groupBy("batch").count()
-    return keys_led.join(claims.groupBy("batch").count(), ["batch", "count"]).select("batch")
+def _contested_claims(claims: DataFrame, hot_keys: Column | None) -> DataFrame:
+    """The claims on keys that several batches want, each with the earliest of them as ``leader``."""
+    keys = claims.groupBy("key").agg(F.min("batch").alias("leader"), F.count("*").alias("claims"))
+    leaders = keys.where(F.col("claims") > 1).drop("claims")
+    return salted_join(claims, leaders, ["key"], "inner", hot_keys, "batch")
 
 
-def _with_rivals(claims: DataFrame, accepted: DataFrame, hot: dict[str, Column | None]) -> DataFrame:
-    """The accepted batches and all that share a key with one, told apart by ``accepted``."""
-    taken = salted_join(claims, accepted, ["batch"], "left_semi", hot["batch"], "key")
-    met = salted_join(claims, taken.withColumnRenamed("batch", "owner"), ["key"], "inner", hot["key"], "batch")
-    return met.select("batch", (F.col("batch") == F.col("owner")).alias("accepted")).distinct()
+def _rivals_of_sure_winners(contested: DataFrame) -> DataFrame:
+    """The batches that trail a leader which itself trails nobody. Even a small batch may lead very many."""
+    trailing = contested.where(F.col("batch") != F.col("leader"))
+    unsure = trailing.select(F.col("batch").alias("leader")).distinct()
+    return balanced_join(trailing, unsure, ["leader"], "left_anti", spread_by="batch").select("batch").distinct()
 
 
 def _earliest(claims: DataFrame, most: int) -> DataFrame:
@@ -62,13 +67,15 @@ def _earliest(claims: DataFrame, most: int) -> DataFrame:
 
 
 def _walk_in_order(claims: DataFrame) -> DataFrame:
-    def decide(frame: pd.DataFrame) -> pd.DataFrame:
-        taken, verdicts = set(), []
+    """The losers among a bounded number of claims, found by inserting their batches one by one."""
+
+    def find_losers(frame: pd.DataFrame) -> pd.DataFrame:
+        taken, losers = set(), []
         for batch, keys in frame.groupby("batch", sort=True)["key"]:
-            accepted = taken.isdisjoint(keys)
-            if accepted:
+            if taken.isdisjoint(keys):
                 taken.update(keys)
-            verdicts.append((batch, accepted))
-        return pd.DataFrame(verdicts, columns=["batch", "accepted"])
+            else:
+                losers.append(batch)
+        return pd.DataFrame({"batch": losers}, dtype="int64")
 
-    return claims.groupBy().applyInPandas(decide, "batch long, accepted boolean")
+    return claims.select("batch", "key").groupBy().applyInPandas(find_losers, "batch long")

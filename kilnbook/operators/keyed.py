@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.functions.text import insist
+from kilnbook.functions.checks import fail_unless
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,7 +22,7 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` unchanged, except that a repeated key fails whichever action reads them."""
     others = [F.first(column).alias(column) for column in rows.columns if column != key]
     counted = rows.groupBy(key).agg(F.count("*").alias("_rows"), *others)
-    return counted.where(insist(F.col("_rows") == 1, f"Repeated {key}: ", F.col(key))).select(*rows.columns)
+    return counted.where(fail_unless(F.col("_rows") == 1, f"Repeated {key}: ", F.col(key))).select(*rows.columns)
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

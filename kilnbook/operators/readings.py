@@ -69,6 +69,17 @@ def to_points(readings: DataFrame) -> DataFrame:
     return timed.groupBy("sensor_id", "second").agg(F.max("temperature").alias("temperature"))
 
 
+def to_states(readings: DataFrame) -> DataFrame:
+    """Like :func:`to_points`, for the readings that say on or off. Off wins if a second has both."""
+    finite = F.when(is_finite(F.col("temperature")), F.col("temperature"))
+    return (
+        readings.withColumn("is_on", switch_state(F.col("status")))
+        .dropna(subset=["sensor_id", "reading_time", "is_on"])
+        .groupBy("sensor_id", to_seconds(F.col("reading_time")).alias("second"))
+        .agg(F.bool_and("is_on").alias("is_on"), F.max(finite).alias("temperature"))
+    )
+
+
 def run_dates_of(rows: DataFrame) -> list[date]:
     """The distinct run dates of ``rows``, in order."""
     return sorted(row.ds for row in rows.select("ds").distinct().collect())

@@ -1,17 +1,14 @@
 """Scoring of customers, by the built-in formula or through a scorer that the caller supplies."""
 
-import hashlib
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.functions import scoring as rules
 from kilnbook.functions.scoring import DEFAULT_SEED, bounded_draw, credit_grade, credit_score
 from kilnbook.operators.validation import enforce_schema
 from kilnbook.schemas import SCORE_REQUEST, SCORE_RESPONSE
@@ -109,18 +106,3 @@ def _checked_answers(batch: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFram
     if Counter(answers["user_id"]) != Counter(batch["user_id"]):
         raise ScorerError("The scorer answered for other customers than it was sent")
     return answers.astype({"user_id": object, "credit_score": "int64", "grade": object})
-
-
-def formula_scorer(seed: int = DEFAULT_SEED) -> Scorer:
-    """The built-in formula as a supplied scorer: a template for real ones, and a way to try the path."""
-    prefix, draws = rules.draw_prefix(seed), rules.HIGHEST_DRAW - rules.LOWEST_DRAW + 1
-
-    def score(batch: pd.DataFrame) -> pd.DataFrame:
-        digests = (hashlib.md5(f"{prefix}{user}".encode(), usedforsecurity=False) for user in batch["user_id"])
-        draw = np.array([int(digest.hexdigest()[:8], 16) for digest in digests]) % draws + rules.LOWEST_DRAW
-        bonus = batch["income"].to_numpy("int64") // rules.INCOME_STEP * rules.POINTS_PER_STEP
-        scores = np.minimum(draw + bonus, rules.SCORE_CAP)
-        grades = np.select([scores >= rules.GRADE_A_FROM, scores >= rules.GRADE_B_FROM], ["A", "B"], "C")
-        return pd.DataFrame({"user_id": batch["user_id"], "credit_score": scores, "grade": grades})
-
-    return score

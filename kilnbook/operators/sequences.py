@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import DAY, period_number
+from kilnbook.operators.skew import route_by_key_size
 from kilnbook.session import checkpointed
 
 
@@ -40,25 +41,37 @@ def with_absent_dates(rows: DataFrame, keys: Sequence[str], day: str, until: dat
 
 
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``preceding``, the last non-null ``value`` among the key's earlier rows; null for a null key.
+    """The distinct ``rows``, each with ``preceding``: the last non-null ``value`` among its key's earlier rows.
 
     With a value in every row this is ``lag``; over the union of two inputs it is an as-of join.
-    Each slice hands on a single row, so the broadcast is bounded by the number of shuffle partitions.
+    Ordinary keys are shuffled once, for both the removal of repeats and the window.
     """
-    sliced = with_even_slices(rows, key, order)
-    has_value = F.col(value).isNotNull()
-    tails = sliced.groupBy("slice").agg(
-        F.max_by(F.struct(key, value), F.when(has_value, F.struct(key, *order))).alias("tail")
-    )
-    earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = tails.select("slice", F.last("tail", ignorenulls=True).over(earlier_slices).alias("_carried"))
 
-    earlier_rows = Window.partitionBy(key, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.when(F.col("_carried")[key] == F.col(key), F.col("_carried")[value])
+    def in_one_piece(histories: DataFrame) -> DataFrame:
+        return histories.repartition(key).distinct().withColumn("preceding", _last_before(value, [key], order))
+
+    def in_slices(histories: DataFrame) -> DataFrame:
+        return _preceding_across_slices(with_even_slices(histories.distinct(), key, order), key, order, value)
+
+    return route_by_key_size(rows, [key], ordinary=in_one_piece, hot=in_slices)
+
+
+def _last_before(value: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(earlier_rows)
+
+
+def _preceding_across_slices(sliced: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Each slice hands on a single row, so the broadcast is bounded by the number of shuffle partitions."""
+    position_of_value = F.when(F.col(value).isNotNull(), F.struct(key, *order))
+    tails = sliced.groupBy("slice").agg(F.max_by(F.struct(key, value), position_of_value).alias("tail"))
+    handed_on = tails.select("slice", _last_before("tail", [], ["slice"]).alias("_carried"))
+    carried = F.when(F.col("_carried")[key].eqNullSafe(F.col(key)), F.col("_carried")[value])
     return (
-        sliced.withColumn("preceding", F.last(value, ignorenulls=True).over(earlier_rows))
+        sliced.withColumn("preceding", _last_before(value, [key, "slice"], order))
         .join(F.broadcast(handed_on), "slice")
-        .select(*rows.columns, F.coalesce("preceding", carried).alias("preceding"))
+        .withColumn("preceding", F.coalesce("preceding", carried))
+        .drop("slice", "_carried")
     )
 
 

@@ -1,6 +1,6 @@
 """Joins and aggregations that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
+def route_by_key_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute a result per key in one of two ways that agree, and return the results of both together.
+
+    ``ordinary`` may hold a whole key in one task. ``hot`` must not, which costs extra passes, so it
+    gets only the rows of the keys that need it.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Column | None, spread_by: str
 ) -> DataFrame:
@@ -62,11 +79,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own median holds all distinct values of a group in one task, so it is used for ordinary
     groups only; hot groups are narrowed down to their middle first.
     """
-    median = F.median(value).alias("median")
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return rows.groupBy(*keys).agg(median)
-    return rows.where(~hot).groupBy(*keys).agg(median).unionByName(_bracketed_medians(rows.where(hot), keys, value))
+    return route_by_key_size(
+        rows,
+        keys,
+        ordinary=lambda groups: groups.groupBy(*keys).agg(F.median(value).alias("median")),
+        hot=lambda groups: _bracketed_medians(groups, keys, value),
+    )
 
 
 def _bracketed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

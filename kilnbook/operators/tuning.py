@@ -15,7 +15,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
 
 
-def over_all_cores(rows: DataFrame, *order: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, *order: str) -> DataFrame:
     """Deal out freshly read rows if their files have too few splits to keep the cores busy.
 
     Given an ``order``, neighbours in it stay together. A large input is left as it is, unshuffled.

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType, StructField, StructType
 
-from kilnbook.functions.text import first_reason, insist, is_too_long, is_whole_number, parse_int
-from kilnbook.operators.effort import evaluate_once
+from kilnbook.functions.checks import fail_unless, first_reason
+from kilnbook.functions.text import is_too_long, is_whole_number, parse_int
+from kilnbook.operators.tuning import evaluate_once
 from kilnbook.schemas import max_length_of
 
 
@@ -55,8 +56,8 @@ def invalid_records(checked: DataFrame) -> DataFrame:
 
 def enforce_schema(records: DataFrame, schema: StructType) -> DataFrame:
     """The converted records. The first invalid one fails whichever action reads them, at no extra pass."""
-    errors = F.col("errors")
-    return validate_records(records, schema).where(insist(errors.isNull(), "Invalid record: ", errors)).drop("errors")
+    is_valid = fail_unless(F.col("errors").isNull(), "Invalid record: ", F.col("errors"))
+    return validate_records(records, schema).where(is_valid).drop("errors")
 
 
 def require_rows(rows: DataFrame, message: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import seconds_between
 from kilnbook.functions.scoring import HIGHEST_DRAW, LOWEST_DRAW, SCORE_CAP, credit_grade, credit_score
-from kilnbook.functions.text import first_reason, folded, is_too_long
+from kilnbook.functions.text import folded, is_too_long
 from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
 from kilnbook.schemas import MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed

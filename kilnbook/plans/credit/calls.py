@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.scoring import DEFAULT_SEED
-from kilnbook.functions.text import first_reason
-from kilnbook.operators.admission import outrun_batches
+from kilnbook.operators.admission import losing_batches
 from kilnbook.operators.scoring import Scorer, add_scores, score_customers
 from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
 from kilnbook.operators.validation import enforce_schema, invalid_records, require_rows, valid_records, validate_records
 from kilnbook.schemas import AMOUNT_COLUMNS, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed
-from kilnbook.sources.folder_table import FolderTable, store
+from kilnbook.sources.folder_table import store, table_for
 from kilnbook.sources.tables import Table, ensure_table, insert_keyed
 
 
@@ -91,11 +91,11 @@ def credit_insert(
 
     refused = checkpointed(_refused_on_their_own(applicants, ensure_table(table).read()))
     hot_batches = find_hot_keys(applicants, ["batch_id"])
-    candidates = salted_join(applicants, refused, ["batch_id"], "left_anti", hot_batches, "user_id")
-    outrun = checkpointed(outrun_batches(candidates, "batch_id", "user_id"))
-    store(refused.unionByName(outrun.withColumn("reason", F.lit("earlier_batch"))), rejected)
+    candidates = checkpointed(salted_join(applicants, refused, ["batch_id"], "left_anti", hot_batches, "user_id"))
+    losers = losing_batches(candidates, "batch_id", "user_id").withColumn("reason", F.lit("earlier_batch"))
+    listed = store(refused.unionByName(losers), rejected).read()
 
-    accepted = salted_join(candidates, outrun, ["batch_id"], "left_anti", hot_batches, "user_id")
+    accepted = salted_join(candidates, listed, ["batch_id"], "left_anti", hot_batches, "user_id")
     scores = checkpointed(score_customers(accepted, seed, scorer))
     if not scores.isEmpty():
         insert_keyed(scores, table, "user_id", now)
@@ -114,17 +114,17 @@ def _refused_on_their_own(applicants: DataFrame, customers: DataFrame) -> DataFr
 def resume_unanswered(requests: DataFrame, responses: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score the valid requests that never got a score, judging each on its own, and return all such answers.
 
-    ``folder`` gets ``answers``, which later runs count as answered, and ``quarantine``.
+    ``folder`` gets ``answers``, which later runs count as answered, and ``quarantined_requests``.
     """
 
     def answer(checked: DataFrame) -> DataFrame:
         return add_scores(valid_records(checked), seed).select("request_id", "batch_id", *SCORE_RESPONSE.names)
 
-    answers = FolderTable(requests.sparkSession, f"{folder}/answers", answer(check_requests(requests)).schema)
+    answers = table_for(answer(check_requests(requests)), f"{folder}/answers")
     scored = responses.where(F.col("credit_score").isNotNull()).select("request_id")
     answered = scored.union(ensure_table(answers).read().select("request_id")).distinct()
     unanswered = checkpointed(check_requests(requests.join(answered, "request_id", "left_anti")))
-    store(as_sent(invalid_records(unanswered)), f"{folder}/quarantine")
+    store(as_sent(invalid_records(unanswered)), f"{folder}/quarantined_requests", gather=True)
     if not valid_records(unanswered).isEmpty():
         answers.append(answer(unanswered))
     return answers.read()

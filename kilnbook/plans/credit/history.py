@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kilnbook.functions.scoring import GRADES, credit_grade
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.sequences import maximal_runs, with_even_slices, with_preceding
+from kilnbook.operators.skew import route_by_key_size
+from kilnbook.sources.folder_table import store
 
 # Scores are binned by 50 points; lower and higher ones count in the outermost bins, 300 and 950.
 _BIN_WIDTH = 50
@@ -16,13 +18,25 @@ _NORMAL_95_PERCENT = 1.96
 
 
 def grade_periods(responses: DataFrame) -> DataFrame:
-    """The periods during which each customer held a grade. They leave no gaps, and the last one is open."""
-    graded = responses.where(F.col("user_id").isNotNull() & F.col("grade").isin(*GRADES))
-    counted = latest_per_key(
-        graded.select("user_id", "scored_at", "response_id", "grade"), ["user_id", "scored_at"], ["response_id"]
+    """The periods during which each customer held a grade. They leave no gaps, and the last one is open.
+
+    Of a customer's responses at one instant, the one with the highest id counts.
+    """
+
+    def counted(graded: DataFrame) -> DataFrame:
+        return latest_per_key(graded, ["user_id", "scored_at"], ["response_id"]).drop("response_id")
+
+    def runs_of(sliced: DataFrame) -> DataFrame:
+        return maximal_runs(sliced, "user_id", "scored_at", F.col("grade"))
+
+    usable = responses.where(F.col("user_id").isNotNull() & F.col("grade").isin(*GRADES))
+    runs = route_by_key_size(
+        usable.select("user_id", "scored_at", "response_id", "grade"),
+        ["user_id"],
+        ordinary=lambda graded: runs_of(counted(graded.repartition("user_id")).withColumn("slice", F.lit(0))),
+        hot=lambda graded: runs_of(with_even_slices(counted(graded), "user_id", ["scored_at"])),
     )
-    sliced = with_even_slices(counted.drop("response_id"), "user_id", ["scored_at"])
-    return maximal_runs(sliced, "user_id", "scored_at", F.col("grade")).select(
+    return runs.select(
         "user_id",
         F.col("started").alias("valid_from"),
         F.col("followed").alias("valid_to"),
@@ -31,12 +45,15 @@ def grade_periods(responses: DataFrame) -> DataFrame:
     )
 
 
+def write_grade_history(responses: DataFrame, folder: str) -> DataFrame:
+    """Replace the history table in ``folder`` by the :func:`grade_periods` of ``responses``, and return it."""
+    return store(grade_periods(responses), folder).read()
+
+
 def grade_migration(responses: DataFrame) -> DataFrame:
     """Per month, how often customers went from one grade to the same or another between two scorings."""
-    scorings = (
-        responses.dropna(subset=["user_id", "credit_score"])
-        .select("user_id", "scored_at", "response_id", credit_grade(F.col("credit_score")).alias("to_grade"))
-        .distinct()
+    scorings = responses.dropna(subset=["user_id", "credit_score"]).select(
+        "user_id", "scored_at", "response_id", credit_grade(F.col("credit_score")).alias("to_grade")
     )
     moves = with_preceding(scorings, "user_id", ["scored_at", "response_id"], "to_grade").dropna(subset=["preceding"])
     month = F.trunc(F.col("scored_at").cast("date"), "month")
@@ -71,16 +88,13 @@ def score_at_loan_opening(loans: DataFrame, responses: DataFrame) -> DataFrame:
     Joining a customer's loans to their scores would form every pair of the two. Instead both go on
     one timeline, where a score comes before a loan of the same instant, and each loan looks back.
     """
-    loan_columns = ["loan_id", "user_id", "opened_at", "defaulted"]
     scores = responses.dropna(subset=["user_id", "credit_score"]).select(
         "user_id",
         F.col("scored_at").alias("time"),
         F.lit(False).alias("is_loan"),
         F.col("response_id").alias("id"),
-        "credit_score",
-        "grade",
+        F.struct("response_id", "scored_at", "credit_score", "grade").alias("score"),
     )
-    score = F.struct(F.col("id").alias("response_id"), F.col("time").alias("scored_at"), "credit_score", "grade")
     openings = loans.select(
         "user_id",
         F.col("opened_at").alias("time"),
@@ -88,10 +102,11 @@ def score_at_loan_opening(loans: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("loan_id").alias("id"),
         "defaulted",
     )
-    timeline = scores.distinct().withColumn("score", score).drop("credit_score", "grade")
-    timeline = timeline.unionByName(openings, allowMissingColumns=True)
+    timeline = scores.unionByName(openings, allowMissingColumns=True)
     looked_back = with_preceding(timeline, "user_id", ["time", "is_loan", "id"], "score").where("is_loan")
-    return looked_back.withColumnsRenamed({"id": "loan_id", "time": "opened_at"}).select(*loan_columns, "preceding.*")
+    return looked_back.select(
+        F.col("id").alias("loan_id"), "user_id", F.col("time").alias("opened_at"), "defaulted", "preceding.*"
+    )
 
 
 def default_rates_by_grade(loans: DataFrame, responses: DataFrame) -> DataFrame:

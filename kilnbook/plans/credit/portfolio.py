@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnbook.functions import scoring as rules
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.scoring import DEFAULT_SEED, credit_grade, credit_score, income_bonus
-from kilnbook.functions.text import first_reason
 from kilnbook.operators.scoring import add_scores, keep_labelled
 from kilnbook.operators.skew import balanced_join, totals_from_top
 from kilnbook.schemas import one_row

@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import wall_time
 from kilnbook.functions.scoring import DEFAULT_SEED
-from kilnbook.functions.text import first_reason, is_too_long
+from kilnbook.functions.text import is_too_long
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.scoring import DEFAULT_BATCH_SIZE, Scorer, keep_scorable, score_customers, select_unscored
 from kilnbook.operators.validation import invalid_records, require_rows, valid_records, validate_records
@@ -28,11 +29,12 @@ def current_lines(feed: DataFrame) -> DataFrame:
 
 
 def _quarantine_unusable_lines(feed: DataFrame, folder: str) -> None:
-    store(feed.withColumn("reason", _key_fault()).dropna(subset=["reason"]), f"{folder}/quarantine")
+    unusable = feed.withColumn("reason", _key_fault()).dropna(subset=["reason"])
+    store(unusable, f"{folder}/quarantined_lines", gather=True)
 
 
 def reload_customers(feed: DataFrame, table: Table, folder: str, now: datetime | None = None) -> None:
-    """Replace all customers by those of an export, unscored. Lines without a usable key go to ``quarantine``."""
+    """Replace all customers by those of an export, unscored. Lines with unusable keys go to ``quarantined_lines``."""
     _quarantine_unusable_lines(feed, folder)
     full_refresh(current_lines(feed), ensure_table(table), "user_id", now)
 
@@ -60,7 +62,7 @@ def _score_and_update(
 ) -> tuple[DataFrame, DataFrame]:
     """Returns the customers who were scored, as they were before, and their new scores."""
     checked = checkpointed(validate_records(customers, SCORE_REQUEST))
-    store(invalid_records(checked), f"{folder}/unscorable")
+    store(invalid_records(checked), f"{folder}/unscorable", gather=True)
     scorable = valid_records(checked)
     scores = score_customers(scorable, seed, scorer)
     if scorer is not None:
@@ -111,11 +113,12 @@ def score_with_supplied(
 def apply_responses(responses: DataFrame, table: Table, folder: str) -> None:
     """Set each known customer's score and grade from their latest response. Nobody is inserted.
 
-    Responses whose grade does not fit the table go to ``quarantine``. Raises ValueError if there are none at all.
+    Responses whose grade does not fit the table go to ``quarantined_responses``. Raises ValueError,
+    before writing anything, if there are no responses at all.
     """
     require_rows(responses, "There are no scoring results to apply")
     long_grade = is_too_long(F.col("grade"), MAX_GRADE_LENGTH)
-    store(responses.where(long_grade), f"{folder}/quarantine")
+    store(responses.where(long_grade), f"{folder}/quarantined_responses", gather=True)
     usable = responses.where(~long_grade).select("user_id", "scored_at", "response_id", *SCORE_COLUMNS)
     table.update(latest_per_key(usable, ["user_id"], ["scored_at", "response_id"]), "user_id", SCORE_COLUMNS)
 

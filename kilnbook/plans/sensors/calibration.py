@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.operators.readings import keep_measured, keep_normal
-from kilnbook.operators.skew import exact_medians, find_hot_keys
+from kilnbook.operators.skew import exact_medians, route_by_key_size
 from kilnbook.session import checkpointed
 
 # Differences below this are floating-point noise and decide nothing.
@@ -85,12 +85,12 @@ def clipped_limits(raw: DataFrame, sigmas: float = 3.0, max_passes: int = 10, mi
     inside one task; a sensor with very many distinct values is clipped by distributed aggregations.
     """
     counts = checkpointed(keep_measured(raw).groupBy("sensor_id", "temperature").count())
-    hot = find_hot_keys(counts, ["sensor_id"])
-    if hot is None:
-        clipped = _clip_in_tasks(counts, sigmas, max_passes)
-    else:
-        ordinary = _clip_in_tasks(counts.where(~hot), sigmas, max_passes)
-        clipped = ordinary.unionByName(_clip_across_tasks(counts.where(hot), sigmas, max_passes))
+    clipped = route_by_key_size(
+        counts,
+        ["sensor_id"],
+        ordinary=partial(_clip_in_tasks, sigmas=sigmas, max_passes=max_passes),
+        hot=partial(_clip_across_tasks, sigmas=sigmas, max_passes=max_passes),
+    )
     mean, reach = F.col("mean_c"), sigmas * F.col("deviation")
     limits = clipped.withColumns({"low_c": mean - reach, "high_c": mean + reach}).drop("deviation")
     return limits.where(F.col("readings") >= min_readings)

@@ -1,6 +1,6 @@
 """Reports on the runs: what they delivered, and which sensors stood out.
 
-Each report aggregates first. Its windows then see one row per run date or limit, never readings.
+Each report aggregates first. Its windows then see one row per date, delay or limit, never readings.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -33,6 +33,23 @@ def reconcile_runs(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(raw: DataFrame) -> DataFrame:
+    """Readings and sensors by the days from measurement to delivery, which are negative for a clock that is ahead.
+
+    ``share_delivered`` is the share of all timed readings that had arrived by then. It tells how long
+    to wait before a day counts as complete, and what a stream's limit for late rows would set aside.
+    """
+    days_late = F.datediff("ds", F.col("reading_time").cast("date")).alias("days_late")
+    delays = (
+        raw.dropna(subset=["reading_time"])
+        .groupBy(days_late)
+        .agg(F.count("*").alias("readings"), F.count_distinct("sensor_id").alias("sensors"))
+    )
+    by_then = Window.orderBy("days_late")
+    ever = by_then.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return delays.withColumn("share_delivered", F.sum("readings").over(by_then) / F.sum("readings").over(ever))
+
+
 def compare_with_earlier_run(raw: DataFrame, days: int = 7) -> DataFrame:
     """Each sensor's figures per run, beside those of its run exactly ``days`` earlier if it had one."""
     temperature = F.col("temperature")

@@ -1,4 +1,4 @@
-"""What each sensor's readings show in time order: episodes, gaps, stuck values, spikes and an hourly grid.
+"""What each sensor's readings show in time order: episodes, cycles, gaps, stuck values, spikes and an hourly grid.
 
 One sensor may send a large share of all readings, so nothing here orders a sensor's whole history
 in one task; see :mod:`kilnbook.operators.sequences`.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import DAY, HOUR, from_seconds, period_number, to_seconds
 from kilnbook.functions.temperature import fahrenheit, is_anomaly
-from kilnbook.operators.readings import keep_normal, switch_state, to_points
+from kilnbook.operators.readings import keep_normal, to_points, to_states
 from kilnbook.operators.sequences import maximal_runs, with_day_slices, with_next_within, with_trailing_figures
 
 
@@ -24,6 +24,11 @@ def _run_columns() -> list[Column]:
     ]
 
 
+def _time_of_ending_point(max_gap: int) -> Column:
+    """When the point came that ended a run, or null if more than ``max_gap`` seconds of silence ended it."""
+    return F.when(F.col("followed") - F.col("ended") <= max_gap, from_seconds(F.col("followed")))
+
+
 def overheat_episodes(raw: DataFrame, max_gap: int = 2 * HOUR) -> DataFrame:
     """Runs of a sensor's anomalous points, each at most ``max_gap`` seconds after the one before.
 
@@ -31,8 +36,19 @@ def overheat_episodes(raw: DataFrame, max_gap: int = 2 * HOUR) -> DataFrame:
     """
     points, overheated = with_day_slices(to_points(raw)), is_anomaly(F.col("temperature"))
     runs = maximal_runs(points, "sensor_id", "second", overheated, "temperature", max_gap, keep=F.col("label"))
-    recovered = F.when(F.col("followed") - F.col("ended") <= max_gap, from_seconds(F.col("followed")))
-    return runs.select(*_run_columns(), F.col("peak").alias("peak_c"), recovered.alias("recovered_at"))
+    recovered_at = _time_of_ending_point(max_gap).alias("recovered_at")
+    return runs.select(*_run_columns(), F.col("peak").alias("peak_c"), recovered_at)
+
+
+def work_cycles(raw: DataFrame, max_gap: int = 3 * HOUR) -> DataFrame:
+    """The stretches in which an oven was on, with their highest temperature: what wear is counted in.
+
+    ``switched_off_at`` is null for a cycle that merely fell silent for more than ``max_gap`` seconds.
+    """
+    states = with_day_slices(to_states(raw))
+    runs = maximal_runs(states, "sensor_id", "second", F.col("is_on"), "temperature", max_gap, keep=F.col("label"))
+    switched_off_at = _time_of_ending_point(max_gap).alias("switched_off_at")
+    return runs.select(*_run_columns(), F.col("peak").alias("peak_c"), switched_off_at)
 
 
 def stuck_values(raw: DataFrame, min_points: int = 5) -> DataFrame:
@@ -67,18 +83,11 @@ def reporting_gaps(raw: DataFrame, last_run: date | None, max_silence: int = DAY
 def status_durations(raw: DataFrame, max_hold: int = HOUR) -> DataFrame:
     """Seconds on and off per sensor and day.
 
-    A state lasts until the sensor's next one but at most ``max_hold`` seconds, and is divided at
-    midnight. If both states are reported for one second, off wins.
+    A state lasts until the sensor's next one but at most ``max_hold`` seconds, and is divided at midnight.
     """
-    states = (
-        raw.withColumn("is_on", switch_state(F.col("status")))
-        .dropna(subset=["sensor_id", "reading_time", "is_on"])
-        .groupBy("sensor_id", to_seconds(F.col("reading_time")).alias("second"))
-        .agg(F.bool_and("is_on").alias("is_on"))
-    )
     start, end, day = F.col("second"), F.col("end"), F.col("day")
     pieces = (
-        with_next_within(states, "sensor_id", [], max_hold)
+        with_next_within(to_states(raw), "sensor_id", [], max_hold)
         .withColumn("end", F.coalesce("next.second", start + max_hold))
         .withColumn("day", F.explode(F.sequence(period_number(start, DAY), period_number(end - 1, DAY))))
     )

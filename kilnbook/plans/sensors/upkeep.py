@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.temperature import fahrenheit, is_anomaly, is_finite, is_normal
-from kilnbook.functions.text import first_reason
 from kilnbook.operators.readings import (
     add_fahrenheit,
     has_long_sensor_id,
@@ -18,7 +18,7 @@ from kilnbook.operators.readings import (
 )
 from kilnbook.operators.skew import balanced_join
 from kilnbook.session import checkpointed
-from kilnbook.sources.folder_table import FolderTable, by_column, too_many_per_task
+from kilnbook.sources.folder_table import FolderTable, by_column, table_for, too_many_per_task
 from kilnbook.sources.tables import Table, append_readings, ensure_table, overwrite_run_date
 
 _BY_READING_DATE = by_column("reading_date")
@@ -94,7 +94,7 @@ def export_readings(readings: DataFrame, folder: str) -> FolderTable:
     Instead both sides are summed up per day, and ids are compared only on the days that differ.
     """
     dated = readings.withColumn("reading_date", F.col("reading_time").cast("date"))
-    lake = ensure_table(FolderTable(readings.sparkSession, folder, dated.schema, _BY_READING_DATE))
+    lake = ensure_table(table_for(dated, folder, _BY_READING_DATE))
     differing = lake.partitions_of(_day_checksums(dated).subtract(_day_checksums(lake.read())))
     if differing:
         missing = dated.where(lake.in_partitions(differing)).join(lake.read(differing), "id", "left_anti")
@@ -112,15 +112,14 @@ def merge_daily_summary(raw: DataFrame, folder: str, run_dates: Iterable[date])
     The table keeps sums, so no earlier reading is read again, and only the days that the new runs
     touch are rewritten. The same commit notes the runs, so one that is offered again is skipped.
     """
-    readings = _as_daily_figures(raw)
-    table = FolderTable(raw.sparkSession, folder, _combine_daily_figures(readings).schema, _BY_READING_DATE)
+    table = table_for(_as_daily_figures(raw), folder, _BY_READING_DATE)
     merged = ensure_table(table).latest().marks
     pending = {f"merged run {day}": day for day in run_dates if f"merged run {day}" not in merged}
     if pending:
         new = checkpointed(_combine_daily_figures(_as_daily_figures(on_run_dates(raw, pending.values()))))
         days = table.partitions_of(new)
         combined = _combine_daily_figures(table.read(days).unionByName(new))
-        table.replace_partitions(combined, days, dict.fromkeys(pending, 1), gather=True)
+        table.rewrite(combined, days, dict.fromkeys(pending, 1))
     mean = F.try_divide("sum_c", "normal_readings")
     return table.read().select(
         "sensor_id",

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilnbook.plans.credit import audits, history, portfolio
-from kilnbook.queries.common import SCORABLE_SQL, SCORE_SQL, grade_sql
+from kilnbook.plans.credit import audits, history, portfolio, traffic
+from kilnbook.queries.common import CHECKED_REQUESTS_SQL, SCORABLE_SQL, SCORE_SQL, grade_sql
 from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import read_dataset
-from kilnbook.sources.folder_table import store
 
 _GRADE_SQL = grade_sql("credit_score")
 _RESPONSES_SQL = "(SELECT DISTINCT * FROM score_responses)"
@@ -49,6 +48,57 @@ GROUP BY batch_id
 """
 
 
+def credit_scorer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many requests the scorer answered and how long it took."""
+    requests, responses = (read_dataset(spark, data_dir, name) for name in ("score_requests", "score_responses"))
+    return traffic.scorer_latency(requests, responses)
+
+
+SCORER_LATENCY_SQL = """
+WITH waits AS (
+    SELECT sent_at::DATE AS sent_on, floor((epoch_us(min(scored_at)) - epoch_us(sent_at)) / 1000000)::BIGINT AS wait
+    FROM score_requests LEFT JOIN score_responses USING (request_id) GROUP BY request_id, sent_at
+),
+days AS (
+    SELECT sent_on, count(*) AS requests, count(wait) AS answered, list(wait ORDER BY wait NULLS LAST) AS ascending
+    FROM waits GROUP BY sent_on
+)
+SELECT sent_on, requests, answered, ascending[(50 * answered + 99) // 100] AS p50_seconds,
+       ascending[(95 * answered + 99) // 100] AS p95_seconds, ascending[(99 * answered + 99) // 100] AS p99_seconds
+FROM days
+"""
+
+
+def credit_score_shopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a customer got a better grade by being scored again."""
+    return traffic.score_shopping(read_dataset(spark, data_dir, "score_responses"))
+
+
+IMPROVED_GRADES_SQL = f"""
+SELECT *, {grade_sql("first_score")} AS first_grade, {grade_sql("best_score")} AS best_grade
+FROM (
+    SELECT user_id, scored_at::DATE AS scored_on, count(*) AS scorings,
+           first(credit_score ORDER BY scored_at, response_id) AS first_score, max(credit_score) AS best_score
+    FROM {_RESPONSES_SQL} WHERE user_id IS NOT NULL AND credit_score IS NOT NULL GROUP BY ALL
+)
+WHERE best_grade < first_grade
+"""
+
+
+def credit_income_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that state half as much income again as the same customer did in the month before."""
+    return traffic.income_jumps(read_dataset(spark, data_dir, "score_requests"))
+
+
+INCOME_JUMPS_SQL = f"""
+SELECT request_id, user_id, income, lag(request_id) OVER w AS earlier_request_id, lag(income) OVER w AS earlier_income,
+       (epoch_us(sent_at) - epoch_us(lag(sent_at) OVER w)) // 1000000 AS seconds_later
+FROM ({CHECKED_REQUESTS_SQL}) WHERE errors IS NULL
+WINDOW w AS (PARTITION BY user_id ORDER BY sent_at, request_id)
+QUALIFY earlier_income > 0 AND 2 * income::BIGINT >= 3 * earlier_income::BIGINT AND seconds_later <= 30 * 86400
+"""
+
+
 def credit_resent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring calls that repeat an earlier one under a new id."""
     return audits.resent_calls(read_dataset(spark, data_dir, "score_requests"))
@@ -167,7 +217,7 @@ WINDOW w AS (ORDER BY cutoff DESC)
 
 def credit_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of periods during which each customer held a grade, and return it."""
-    return store(history.grade_periods(read_dataset(spark, data_dir, "score_responses")), new_work_folder(spark)).read()
+    return history.write_grade_history(read_dataset(spark, data_dir, "score_responses"), new_work_folder(spark))
 
 
 GRADE_PERIODS_SQL = """

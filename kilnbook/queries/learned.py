@@ -1,10 +1,10 @@
-"""The learned models, each trained on the data folder. The tests judge them on rows held out from training."""
+"""The learned models, each trained on the data folder. The tests assess them on rows held out from training."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnbook.models.anomalies import detect_anomalies
 from kilnbook.models.clusters import cluster_sensors
-from kilnbook.models.default_risk import train_default_model
+from kilnbook.models.default_risk import compare_with_formula, split_by_age, train_default_model
 from kilnbook.models.forecast import backtest_forecast
 from kilnbook.models.overheat_risk import predict_overheating
 from kilnbook.models.scorecard import refresh_with_scorecard
@@ -38,6 +38,14 @@ def credit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_default_model(read_dataset(spark, data_dir, "loan_outcomes"), new_work_folder(spark))
 
 
+def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rates under the formula and under a trained model, when both approve equally many recent loans."""
+    loans, folder = read_dataset(spark, data_dir, "loan_outcomes"), new_work_folder(spark)
+    train_default_model(loans, folder)
+    _, test_loans = split_by_age(loans)
+    return compare_with_formula(test_loans, folder)
+
+
 def credit_scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the unscored customers with a scorecard fitted to past loans, and return their new scores."""
     work = new_work_folder(spark)

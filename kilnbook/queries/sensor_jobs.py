@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnbook.operators.readings import keep_normal, latest_run_date, run_dates_of
-from kilnbook.plans.sensors import etl, intake, upkeep
+from kilnbook.plans.sensors import etl, intake, repair, upkeep
 from kilnbook.queries.common import (
     FAHRENHEIT_SQL,
     FITTING_ID_SQL,
@@ -56,6 +56,20 @@ def sensor_etl_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("created_at")
 
 
+def sensor_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and load the run dates that the readings table lacks; return the state of each date's load afterwards."""
+    raw, work = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)
+    table = copy_of_readings(spark, data_dir, f"{work}/readings")
+    repair.catch_up(raw, etl.SensorFolders.under(work), table, NOW)
+    return repair.verify_loads(raw, table.read())
+
+
+COMPLETE_LOADS_SQL = f"""
+SELECT ds, count(*) FILTER ({NORMAL_SQL} AND {FITTING_ID_SQL}) AS due_rows, due_rows AS loaded_rows, 'complete' AS state
+FROM sensor_raw GROUP BY ds
+"""
+
+
 def sensor_extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all raw readings as JSON arrays, and return what the handed-on files hold."""
     raw, landing = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)

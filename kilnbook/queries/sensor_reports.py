@@ -11,6 +11,12 @@ from kilnbook.sources.datasets import read_dataset
 _POINTS_SQL = f"""
 SELECT sensor_id, reading_time, max(temperature) AS temperature FROM sensor_raw WHERE {TIMED_SQL} GROUP BY ALL
 """
+_STATES_SQL = """
+SELECT sensor_id, reading_time, min(lower(trim(status, ' '))) AS state,
+       max(temperature) FILTER (isfinite(temperature)) AS temperature
+FROM sensor_raw
+WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL AND lower(trim(status, ' ')) IN ('on', 'off') GROUP BY ALL
+"""
 _IN_TIME_ORDER_SQL = "(PARTITION BY sensor_id ORDER BY reading_time)"
 
 
@@ -33,6 +39,22 @@ FROM calendar LEFT JOIN sensor_raw r ON r.ds = day GROUP BY day
 """
 
 
+def sensor_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their measurement readings arrive, and what share has arrived by then."""
+    return reports.delivery_delays(read_dataset(spark, data_dir, "sensor_raw"))
+
+
+DELIVERY_DELAYS_SQL = """
+SELECT days_late, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, share_delivered
+FROM (
+    SELECT sensor_id, (ds - reading_time::DATE)::INT AS days_late,
+           cume_dist() OVER (ORDER BY ds - reading_time::DATE) AS share_delivered
+    FROM sensor_raw WHERE reading_time IS NOT NULL
+)
+GROUP BY ALL
+"""
+
+
 def sensor_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's figures per run beside those of seven days earlier."""
     return reports.compare_with_earlier_run(read_dataset(spark, data_dir, "sensor_raw"))
@@ -124,14 +146,10 @@ def sensor_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_DURATIONS_SQL = f"""
-WITH states AS (
-    SELECT sensor_id, reading_time, min(lower(trim(status, ' '))) AS state FROM sensor_raw
-    WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL AND lower(trim(status, ' ')) IN ('on', 'off') GROUP BY ALL
-),
-spans AS (
+WITH spans AS (
     SELECT *, least(lead(reading_time) OVER {_IN_TIME_ORDER_SQL}, reading_time + INTERVAL 1 HOUR) AS until,
            (reading_time::DATE + 1)::TIMESTAMP AS midnight
-    FROM states
+    FROM ({_STATES_SQL})
 ),
 pieces AS (
     SELECT sensor_id, state, reading_time::DATE AS reading_date,
@@ -145,6 +163,27 @@ FROM pieces GROUP BY ALL
 """
 
 
+def sensor_work_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch in which an oven was on, with its peak and the time at which it was switched off."""
+    return series.work_cycles(read_dataset(spark, data_dir, "sensor_raw"))
+
+
+WORK_CYCLES_SQL = f"""
+WITH marked AS (
+    SELECT *, lag(state) OVER w = 'on' AND lag(reading_time) OVER w >= reading_time - INTERVAL 3 HOUR AS goes_on,
+           lead(reading_time) OVER w AS next_time, lead(state) OVER w AS next_state
+    FROM ({_STATES_SQL}) WINDOW w AS {_IN_TIME_ORDER_SQL}
+),
+numbered AS (
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER {_IN_TIME_ORDER_SQL} AS shift FROM marked WHERE state = 'on'
+)
+SELECT sensor_id, min(reading_time) AS started_at, max(reading_time) AS ended_at, count(*) AS points,
+       max(temperature) AS peak_c,
+       max(next_time) FILTER (next_state = 'off' AND next_time <= reading_time + INTERVAL 3 HOUR) AS switched_off_at
+FROM numbered GROUP BY sensor_id, shift
+"""
+
+
 def sensor_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of five or more points with the very same temperature."""
     return series.stuck_values(read_dataset(spark, data_dir, "sensor_raw"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilnbook.functions.scoring import bounded_draw, credit_grade, credit_score
-from kilnbook.operators.effort import over_all_cores
 from kilnbook.operators.keyed import update_by_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id, keep_normal, run_dates_of, to_load_shape
-from kilnbook.operators.scoring import formula_scorer, keep_scorable, score_customers, select_unscored
+from kilnbook.operators.scorers import formula_scorer
+from kilnbook.operators.scoring import keep_scorable, score_customers, select_unscored
+from kilnbook.operators.tuning import spread_over_cores
 from kilnbook.operators.validation import require_rows, validate_records
 from kilnbook.plans.credit.calls import credit_insert
 from kilnbook.plans.credit.refresh import credit_refresh, current_lines
@@ -34,7 +35,7 @@ from kilnbook.queries.common import (
 from kilnbook.schemas import SCORE_COLUMNS, SCORE_RESPONSE
 from kilnbook.session import new_work_folder
 from kilnbook.sources import formats, tables
-from kilnbook.sources.datasets import DATASET_SCHEMAS, dataset_pattern, read_dataset
+from kilnbook.sources.datasets import DATASET_SCHEMAS, read_dataset, stream_source
 from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable
 from kilnbook.streaming.runner import process_new_files
 
@@ -66,7 +67,7 @@ READINGS_TO_LOAD_SQL = f"SELECT sensor_id, reading_time, {STORED_TEMPERATURES_SQ
 def readings_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw readings after a round trip through one folder of JSON array files."""
     raw, path = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)
-    formats.write_json_batch(over_all_cores(raw), path)
+    formats.write_json_batch(spread_over_cores(raw), path)
     return formats.read_json_batch(spark, path, raw.schema)
 
 
@@ -78,14 +79,14 @@ SELECT * REPLACE (CASE WHEN isfinite(temperature) THEN temperature END AS temper
 def normal_readings_as_dated_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal readings, written as JSON array files per run date and read back."""
     readings, path = normal_readings(spark, data_dir), new_work_folder(spark)
-    formats.write_json_batch(over_all_cores(readings, "ds", "reading_time"), path, partition_by="ds")
+    formats.write_json_batch(spread_over_cores(readings, "ds", "reading_time"), path, partition_by="ds")
     return formats.read_json_batch(spark, path, readings.schema)
 
 
 def readings_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw readings after a round trip through one folder of CSV files."""
     raw, path = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)
-    formats.write_csv_stage(over_all_cores(raw), path)
+    formats.write_csv_stage(spread_over_cores(raw), path)
     return formats.read_csv_stage(spark, path, raw.schema)
 
 
@@ -96,7 +97,7 @@ READINGS_FROM_CSV_SQL = f"{_WITHOUT_EMPTY_TEXT_SQL} FROM sensor_raw"
 def normal_readings_as_dated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal readings with Fahrenheit, written as CSV files per run date and read back."""
     readings, path = readings_in_fahrenheit(spark, data_dir), new_work_folder(spark)
-    formats.write_csv_stage(over_all_cores(readings, "ds", "reading_time"), path, partition_by="ds")
+    formats.write_csv_stage(spread_over_cores(readings, "ds", "reading_time"), path, partition_by="ds")
     return formats.read_csv_stage(spark, path, readings.schema).select(*readings.columns)
 
 
@@ -154,7 +155,7 @@ LATEST_BATCH_SQL = "SELECT * FROM sensor_raw WHERE ds = (SELECT max(ds) FROM sen
 
 def readings_from_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the raw files that have not been seen yet; a second start finds none and adds nothing."""
-    source, schema = dataset_pattern(data_dir, "sensor_raw"), DATASET_SCHEMAS["sensor_raw"]
+    source, schema = stream_source(spark, data_dir, "sensor_raw"), DATASET_SCHEMAS["sensor_raw"]
     work = new_work_folder(spark)
     sink = FolderTable(spark, f"{work}/readings", StructType.fromDDL(f"{schema}, temperature_f double"), BY_RUN_DATE)
     for _ in range(2):

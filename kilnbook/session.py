@@ -17,6 +17,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

@@ -5,6 +5,7 @@ retried task leaves them twice. Here the tasks fill a staging table that no read
 one set-based statement inside the database then applies it to the target.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from kilnbook.schemas import RUN_DATE, conform
 from kilnbook.session import checkpointed
 from kilnbook.sources.dialects import Dialect, dialect_for
 
+log = logging.getLogger(__name__)
+
 _ROW_NUMBER = StructField("staged_row", LongType())
 _MARK_NAME_LENGTH = 700
 _ROWS_PER_EXCHANGE = "10000"
@@ -86,12 +89,17 @@ class Database:
         """The SQL dialect that the URL calls for."""
         return dialect_for(self.url)
 
+    @property
+    def connection_properties(self) -> dict[str, str]:
+        """The given ``properties``, on top of those that the dialect needs for bulk transfers."""
+        return {**self.dialect.connection_defaults, **self.properties}
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the block executes, or roll all of it back if the block raises."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
+        properties.putAll(self.connection_properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
@@ -157,9 +165,11 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table, fetched by key range over several connections. Filters and column choices are pushed down."""
-        properties = {**self.database.properties, "preferTimestampNTZ": "true", "fetchsize": _ROWS_PER_EXCHANGE}
-        rows = self.spark.read.jdbc(
-            self.database.url, self._quote(self.name), predicates=self._key_ranges(), properties=properties
+        rows = self.spark.read.options(preferTimestampNTZ="true", fetchsize=_ROWS_PER_EXCHANGE).jdbc(
+            self.database.url,
+            self._quote(self.name),
+            predicates=self._key_ranges(),
+            properties=self.database.connection_properties,
         )
         return conform(rows, self.schema)
 
@@ -269,7 +279,7 @@ class DatabaseTable:
         options = {"numPartitions": str(self.database.connections), "batchsize": _ROWS_PER_EXCHANGE}
         with self._scratch_table(layout) as staging, self._scratch_table(layout) as distinct:
             writer = numbered.write.options(**options).mode("append")
-            writer.jdbc(self.database.url, self._quote(staging), properties=dict(self.database.properties))
+            writer.jdbc(self.database.url, self._quote(staging), properties=self.database.connection_properties)
             expected = numbered.count()
             with self.database.transaction() as transaction:
                 if transaction.scalar(f"SELECT COUNT(*) FROM {self._quote(staging)}") > expected:
@@ -279,6 +289,7 @@ class DatabaseTable:
                 if index:
                     transaction.execute(self._index(staging, index))
             yield staging, values
+        log.info("%s: applied %d staged row(s)", self.name, expected)
 
     def _staging_form(self, rows: DataFrame) -> tuple[DataFrame, StructType, dict[str, str]]:
         """Stage nullable text as a value and a flag, because Spark sends null text as a CLOB, which Derby refuses."""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilnbook.sources.filesystem import Folder
+
 DATASET_SCHEMAS = {
     "sensor_raw": "sensor_id string, reading_time timestamp_ntz, temperature double, status string, ds date",
     "sensor_files": "file_id long, file_path string, ds date, written_at timestamp_ntz, body string",
@@ -29,12 +31,14 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def dataset_pattern(data_dir: str, name: str) -> str:
-    """A dataset's path as a glob, the only form in which a file stream accepts both a file and a folder."""
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A dataset's path for a file stream, which finds partitions only in a plain path and a lone file only by glob."""
+    if Folder(spark, data_dir).has_folder(f"{name}.parquet"):
+        return f"{data_dir}/{name}.parquet"
     return f"{data_dir}/{{{name}.parquet}}"
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """Read a dataset as a stream: the files that it has now, then any that are added, ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(DATASET_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(dataset_pattern(data_dir, name))
+    return reader.parquet(stream_source(spark, data_dir, name))

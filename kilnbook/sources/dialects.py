@@ -15,6 +15,7 @@ class Dialect(ABC):
     column_types: Mapping[str, str]
     identity: str
     insert_time_default: str
+    connection_defaults: Mapping[str, str] = {}
 
     def quote(self, name: str) -> str:
         """``name`` as a quoted identifier."""
@@ -67,6 +68,8 @@ class MySql(Dialect):
     }
     identity = "AUTO_INCREMENT"
     insert_time_default = "DEFAULT CURRENT_TIMESTAMP(6)"
+    # Without these, MySQL's connector sends a batch row by row and holds a whole result in memory.
+    connection_defaults = {"rewriteBatchedStatements": "true", "useCursorFetch": "true"}
 
     def text_type(self, max_length: int) -> str:
         # The default collation ignores case and accents, which would merge different keys.

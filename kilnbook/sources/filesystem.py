@@ -16,6 +16,14 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop.Path(self._root, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._path(name))
+
+    def has_folder(self, name: str) -> bool:
+        """Whether a subfolder exists."""
+        return self.has(name) and self._files.getFileStatus(self._path(name)).isDirectory()
+
     def matching(self, pattern: str) -> list[str]:
         """The last parts of the names that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or []]

@@ -11,8 +11,9 @@ Nothing is overwritten or deleted. A table takes one writer at a time and any nu
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence, Sized
+from collections.abc import Collection, Iterable, Mapping, Sequence, Sized
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -25,6 +26,8 @@ from kilnbook.schemas import conform, no_rows
 from kilnbook.sources.filesystem import Folder
 from kilnbook.sources.formats import FILE_FORMATS
 
+log = logging.getLogger(__name__)
+
 PartitionValue = date | int | str | None
 
 # Spark's folder name for a null partition value. An undivided table has this one partition.
@@ -36,11 +39,15 @@ _PARTITIONS_PER_TASK = 32
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a table into folders called ``name`` by a SQL ``expression`` over one ``column``."""
+    """Divides a table into folders called ``name`` by a SQL ``expression`` over one ``column``.
+
+    An expression that ``scatters`` gives every task rows for every folder, however the input is ordered.
+    """
 
     name: str
     column: str
     expression: str
+    scatters: bool = False
 
 
 def by_column(column: str) -> Partitioning:
@@ -53,9 +60,14 @@ def by_day_of(column: str) -> Partitioning:
     return Partitioning("day", column, f"CAST({column} AS DATE)")
 
 
+def by_month_of(column: str) -> Partitioning:
+    """One folder per calendar month of a time column."""
+    return Partitioning("month", column, f"trunc(CAST({column} AS DATE), 'month')")
+
+
 def by_hash_of(column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, so that a change to a few keys rewrites only their buckets."""
-    return Partitioning("bucket", column, f"pmod(xxhash64(CAST({column} AS STRING)), {buckets})")
+    return Partitioning("bucket", column, f"pmod(xxhash64(CAST({column} AS STRING)), {buckets})", scatters=True)
 
 
 def by_id_range(column: str, buckets: int) -> Partitioning:
@@ -96,6 +108,10 @@ def _write_prefix(version: int) -> str:
     return f"write={version:08d}"
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 class FolderTable:
     """A table in a folder. The arguments describe a new table; an existing one keeps its own layout."""
 
@@ -109,7 +125,9 @@ class FolderTable:
     ):
         self.spark, self.path = spark, str(path).rstrip("/")
         self._folder = Folder(spark, self.path)
-        if layout := self.latest().layout:
+        newest = self._folder.last_matching("_commits/*.json")
+        self._last_seen = self._read_commit(int(newest.removesuffix(".json"))) if newest else Commit()
+        if layout := self._last_seen.layout:
             schema, file_format = StructType.fromJson(layout["schema"]), layout["file_format"]
             partitioning = layout["partitioning"] and Partitioning(**layout["partitioning"])
         elif schema is None:
@@ -119,9 +137,10 @@ class FolderTable:
         self.schema, self.partitioning, self.file_format = schema, partitioning, file_format
 
     def latest(self) -> Commit:
-        """The current state; version 0 if the table has not been created."""
-        name = self._folder.last_matching("_commits/*.json")
-        return Commit(**json.loads(self._folder.read_text(f"_commits/{name}"))) if name else Commit()
+        """The current state; version 0 if the table has not been created. Earlier commits are not listed again."""
+        while self._folder.has(_commit_file(self._last_seen.version + 1)):
+            self._last_seen = self._read_commit(self._last_seen.version + 1)
+        return self._last_seen
 
     def mark(self, name: str) -> int | None:
         """The progress that a job last committed under ``name``."""
@@ -154,41 +173,51 @@ class FolderTable:
         names = sorted(commit.writes if partitions is None else set(map(_partition_name, partitions)))
         return self.read_folders([path for name in names for path in self.folders_of(commit, name, after_version)])
 
-    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions into which ``rows`` fall."""
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions into which ``rows`` fall: at most one per calendar day or bucket."""
         return [row[0] for row in rows.select(self._partition_of_row()).distinct().collect()]
 
     def in_partitions(self, partitions: Iterable[PartitionValue]) -> Column:
         """A condition that holds for rows that fall into ``partitions``."""
         return self._partition_of_row().isin([_partition_name(value) for value in partitions])
 
-    def partitions_with_keys(self, rows: DataFrame, key: str) -> list[PartitionValue]:
+    def partitions_with_keys(self, rows: DataFrame, key: str) -> list[str]:
         """The partitions that can hold the keys of ``rows``: all of them, unless the key decides the partition."""
         if self.partitioning and self.partitioning.column == key:
             return self.partitions_of(rows)
         return list(self.latest().writes)
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None, gather: bool = False) -> None:
+    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None, gather: bool | None = None) -> None:
         """Add rows."""
         self.replace_partitions(rows, [], marks, gather)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gather: bool | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from this table."""
-        self.replace_partitions(rows, self.latest().writes)
+        self.replace_partitions(rows, self.latest().writes, gather=gather)
 
     def update(self, updates: DataFrame, key: str, columns: Sequence[str]) -> None:
         """Set ``columns`` in the rows whose key occurs in ``updates``; see :func:`update_by_key`."""
         touched = self.partitions_with_keys(updates, key)
-        self.replace_partitions(update_by_key(self.read(touched), updates, key, columns), touched, gather=True)
+        self.rewrite(update_by_key(self.read(touched), updates, key, columns), touched)
 
     def upsert(self, rows: DataFrame, *key: str) -> None:
         """Add rows in place of those with the same key. A key must always fall into the same partition."""
         if touched := self.partitions_of(rows):
-            merged = upsert_by_key(self.read(touched), conform(rows, self.schema), *key)
-            self.replace_partitions(merged, touched, gather=True)
+            self.rewrite(upsert_by_key(self.read(touched), conform(rows, self.schema), *key), touched)
         else:
             self.create()
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several appends have filled, so that readers open fewer and larger files."""
+        if fragmented := [name for name, writes in self.latest().writes.items() if len(writes) > 1]:
+            self.replace_partitions(self.read(fragmented), fragmented, gather=True)
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[PartitionValue], marks: Mapping[str, int] | None = None
+    ) -> None:
+        """:meth:`replace_partitions` for rows that a join or an aggregation has mixed across partitions."""
+        self.replace_partitions(rows, partitions, marks, gather=len(partitions) > 1)
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -200,13 +229,15 @@ class FolderTable:
 
         Each task writes the rows that it has, so a large partition is shared by all tasks. To avoid
         tiny files, ``gather`` first shuffles the rows by partition, with large ones split by size.
-        Set it for sparse rows; by default it applies when many partitions are replaced.
+        Set it for sparse rows. By default it applies to hash buckets and when many partitions are replaced.
         """
         base = self.latest()
         version = base.version + 1
         write = f"{_write_prefix(version)}-{uuid.uuid4().hex[:8]}"
         dropped = set(map(_partition_name, partitions))
-        written = self._write_files(rows, write, too_many_per_task(dropped) if gather is None else gather)
+        if gather is None:
+            gather = self.partitioning is not None and (self.partitioning.scatters or too_many_per_task(dropped))
+        written = self._write_files(rows, write, gather)
         if base.version and not (dropped or written or marks):
             return
         writes = {name: kept for name, kept in base.writes.items() if name not in dropped}
@@ -214,6 +245,7 @@ class FolderTable:
         changed_in = base.changed_in | dict.fromkeys([*dropped, *written], version)
         marks = base.marks | dict(marks or {})
         self._publish(Commit(base.table_id, version, self._layout(), writes, changed_in, marks))
+        log.info("%s: version %d changed %d partition(s)", self.path, version, len(dropped.union(written)))
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced and failed writes, which a retention policy may remove once readers are done."""
@@ -233,7 +265,7 @@ class FolderTable:
         write_files, target = FILE_FORMATS[self.file_format].write, f"{self.path}/{write}"
         rows = conform(rows, self.schema)
         if not self.partitioning:
-            write_files(rows, target)
+            write_files(rows.hint("rebalance") if gather else rows, target)
             return [_NO_VALUE]
         name = self.partitioning.name
         rows = rows.withColumn(name, F.expr(self.partitioning.expression))
@@ -244,12 +276,31 @@ class FolderTable:
         partitioning = self.partitioning and asdict(self.partitioning)
         return {"schema": self.schema.jsonValue(), "partitioning": partitioning, "file_format": self.file_format}
 
+    def _read_commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+
     def _publish(self, commit: Commit) -> None:
-        self._folder.publish_text(f"_commits/{commit.version:08d}.json", json.dumps(asdict(commit)))
+        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._last_seen = commit
+
+
+def table_for(
+    rows: DataFrame, path: str, partitioning: Partitioning | None = None, file_format: str = "parquet"
+) -> FolderTable:
+    """The table at ``path`` that takes ``rows`` as they are. Raises ValueError if it exists with other columns."""
+    table = FolderTable(rows.sparkSession, path, rows.schema, partitioning, file_format)
+    if set(table.schema.names) != set(rows.columns):
+        raise ValueError(f"The table at {table.path} has the columns {table.schema.names}, not {rows.columns}")
+    return table
 
 
-def store(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> FolderTable:
-    """Make ``rows`` the whole content of the table at ``path``, creating it if it is missing."""
-    table = FolderTable(rows.sparkSession, path, rows.schema, partitioning)
-    table.replace(rows)
+def store(
+    rows: DataFrame, path: str, partitioning: Partitioning | None = None, gather: bool | None = None
+) -> FolderTable:
+    """Make ``rows`` the whole content of the table at ``path``, creating it if it is missing.
+
+    Set ``gather`` for the few rows that a filter leaves of a large input, or every task writes a tiny file.
+    """
+    table = table_for(rows, path, partitioning)
+    table.replace(rows, gather)
     return table

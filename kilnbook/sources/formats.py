@@ -20,7 +20,7 @@ from kilnbook.functions.temperature import is_finite
 Paths = str | Sequence[str]
 
 # A JSON array cannot be split between tasks, so a file is closed once it has about this size.
-JSON_FILE_BYTES = 16 * 1024 * 1024
+JSON_FILE_BYTES = 32 * 1024 * 1024
 
 _CSV_DIALECT = {
     "header": True,
@@ -54,12 +54,11 @@ def write_json_batch(
         for field in rows.schema
         if field.name != partition_by
     ]
-    encoded = rows.select(
+    in_folder_order = rows.sortWithinPartitions(partition_by) if partition_by else rows
+    encoded = in_folder_order.select(
         (F.col(partition_by) if partition_by else F.lit(None)).cast("string").alias("folder"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": FILE_TIME_FORMAT}),
     )
-    if partition_by:
-        encoded = encoded.sortWithinPartitions("folder")
     files = encoded.mapInArrow(partial(_pack_arrays, file_bytes=file_bytes), "folder string, body string")
     if partition_by:
         writer = files.withColumnRenamed("folder", partition_by).write.partitionBy(partition_by)
@@ -82,15 +81,17 @@ def _pack_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator
         yield _array_file(open_folder, pieces)
 
 
-def _comma_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, str]]:
+def _comma_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, bytes]]:
+    """Each batch's objects per folder, joined inside Arrow and left as UTF-8, so Python never touches a row."""
     for batch in batches:
         runs = pc.run_end_encode(batch.column(0))
-        objects = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch.column(1).cast(pa.string()))
-        yield from zip(runs.values.to_pylist(), pc.binary_join(objects, ",").to_pylist())
+        objects = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch.column(1).cast(pa.binary()))
+        yield from zip(runs.values.to_pylist(), pc.binary_join(objects, b",").to_pylist())
 
 
-def _array_file(folder: str | None, pieces: list[str]) -> pa.RecordBatch:
-    return pa.record_batch({"folder": pa.array([folder], pa.string()), "body": [f"[{','.join(pieces)}]"]})
+def _array_file(folder: str | None, pieces: list[bytes]) -> pa.RecordBatch:
+    body = b"[%b]" % b",".join(pieces)
+    return pa.record_batch({"folder": pa.array([folder], pa.string()), "body": pa.array([body], pa.string())})
 
 
 def read_csv_stage(spark: SparkSession, paths: Paths, schema: StructType, **options: str) -> DataFrame:

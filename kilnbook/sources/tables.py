@@ -17,7 +17,7 @@ from kilnbook.operators.readings import on_run_dates
 from kilnbook.operators.validation import enforce_schema
 from kilnbook.schemas import CUSTOMERS, READINGS
 from kilnbook.sources.database import Database, DatabaseTable
-from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_hash_of
+from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_hash_of, table_for
 
 Table = FolderTable | DatabaseTable
 
@@ -116,7 +116,7 @@ def overwrite_run_date(
     files are not touched, and rows of other dates are not written.
     """
     run_dates = [run_dates] if isinstance(run_dates, date) else list(run_dates)
-    table = FolderTable(rows.sparkSession, root, rows.schema, BY_RUN_DATE, file_format)
+    table = table_for(rows, root, BY_RUN_DATE, file_format)
     table.replace_partitions(on_run_dates(rows, run_dates), run_dates, gather=gather)
     return table
 

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import MINUTE, seconds_between, wall_time
 from kilnbook.functions.scoring import DEFAULT_SEED, GRADES
-from kilnbook.functions.text import first_reason, is_too_long
+from kilnbook.functions.text import is_too_long
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.scoring import add_scores
 from kilnbook.operators.skew import balanced_join
@@ -15,7 +16,7 @@ from kilnbook.operators.validation import invalid_records, valid_records
 from kilnbook.plans.credit.calls import as_sent, check_requests
 from kilnbook.schemas import MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
 from kilnbook.session import cached, shuffle_partitions
-from kilnbook.sources.folder_table import FolderTable, by_id_range
+from kilnbook.sources.folder_table import FolderTable, by_id_range, by_month_of
 from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
 
 
@@ -27,11 +28,11 @@ def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
         return scored.select("request_id", "sent_at", *SCORE_REQUEST.names, *SCORE_COLUMNS)
 
     checked = check_requests(requests)
-    answers = output_table(answer(checked), f"{folder}/answers")
+    answers = output_table(answer(checked), f"{folder}/answers", by_month_of("sent_at"))
     invalid = output_table(as_sent(checked), f"{folder}/invalid")
 
     def apply(batch: MicroBatch) -> None:
-        batch.append_to(invalid, as_sent(invalid_records(batch.rows)))
+        batch.set_aside(invalid, as_sent(invalid_records(batch.rows)))
         batch.append_to(answers, answer(batch.rows))
 
     run_stream(checked, apply, f"{folder}/checkpoint", every)
@@ -61,8 +62,8 @@ def upsert_scores(
     def apply(batch: MicroBatch) -> None:
         scores = batch.rows.where(F.col("reason").isNull())
         if touched := table.partitions_of(scores):
-            table.replace_partitions(_with_scores(table.read(touched), scores, now), touched, gather=True)
-        batch.append_to(quarantine, batch.rows.where(F.col("reason").isNotNull()))
+            table.rewrite(_with_scores(table.read(touched), scores, now), touched)
+        batch.set_aside(quarantine, batch.rows.where(F.col("reason").isNotNull()))
 
     run_stream(newest.unionByName(unusable, allowMissingColumns=True), apply, f"{folder}/checkpoint", every, "update")
 
@@ -100,8 +101,8 @@ def match_responses(
             first = in_time.agg(F.min(F.struct("scored_at", "response_id")).alias("first"))
             matched = calls.join(first.select("request_id", "first.*"), "request_id", "left")
             # In this order, a stop between the two writes leaves an answer waiting rather than lost.
-            outcomes.replace_partitions(_with_waits(matched), touched)
-            waiting.replace_partitions(paired.where(F.col("sent_at").isNull()), touched)
+            outcomes.rewrite(_with_waits(matched), touched)
+            waiting.replace_partitions(paired.where(F.col("sent_at").isNull()), touched, gather=True)
 
     run_stream(events, apply, f"{folder}/checkpoint", every)
     return outcomes

@@ -1,15 +1,15 @@
 """Streaming jobs on sensor readings. No result depends on arrival order, batching or restarts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilnbook.functions.clock import MINUTE, from_seconds, period_number, to_seconds
+from kilnbook.functions.clock import MINUTE, period_number, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_finite, is_normal
-from kilnbook.operators.effort import over_all_cores
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id, keep_normal, keep_timed
 from kilnbook.operators.skew import balanced_join
+from kilnbook.operators.tuning import spread_over_cores
 from kilnbook.schemas import conform
 from kilnbook.session import cached, checkpointed, shuffle_partitions
 from kilnbook.sources.deliveries import good_writes, parse_json_writes, rejected_writes
@@ -38,10 +38,10 @@ def load_new_files(writes: DataFrame, folder: str, every: str | None = None) ->
     quarantine = output_table(_normal_elements(parsed), f"{folder}/quarantine")
 
     def apply(batch: MicroBatch) -> None:
-        arrived = checkpointed(parse_json_writes(over_all_cores(batch.rows)))
+        arrived = checkpointed(parse_json_writes(spread_over_cores(batch.rows)))
         good = good_writes(arrived)
-        batch.append_to(rejected, rejected_writes(arrived))
-        batch.append_to(quarantine, _normal_elements(good).where(has_long_sensor_id()))
+        batch.set_aside(rejected, rejected_writes(arrived))
+        batch.set_aside(quarantine, _normal_elements(good).where(has_long_sensor_id()))
         known = files.read(files.partitions_of(good)).select("file_path", F.struct("file_id", "ds").alias("known"))
         latest = latest_per_key(good, ["file_path"], ["file_id"]).join(known, "file_path", "left")
         with cached(latest.where(F.col("known").isNull() | (F.col("file_id") > F.col("known.file_id")))) as newer:
@@ -80,11 +80,11 @@ def deduplicate_readings(
     normal = keep_normal(keep_timed(raw))
     identity = ["sensor_id", "reading_time", "temperature"]
     readings = output_table(add_fahrenheit(normal.select(*identity)), f"{folder}/readings", by_day_of("reading_time"))
-    set_aside = output_table(normal, f"{folder}/set_aside")
+    untimely = output_table(normal, f"{folder}/set_aside")
     on_time = F.datediff("ds", F.col("reading_time").cast("date")).between(-days_ahead, days_late)
 
     def apply(batch: MicroBatch) -> None:
-        batch.append_to(set_aside, batch.rows.where(~on_time))
+        batch.set_aside(untimely, batch.rows.where(~on_time))
         arrived = batch.rows.where(on_time).select(*identity)
         days = readings.partitions_of(arrived)
         unseen = arrived.distinct().join(readings.read(days), identity, "left_anti")
@@ -142,7 +142,8 @@ def overheat_alerts(
     """Keep one row in ``alerts`` per burst of at least ``min_anomalies`` that are at most ``max_gap`` seconds apart.
 
     ``bursts`` also holds the shorter ones, since a late reading can lengthen a burst or join two.
-    Spark's session windows cannot take back a result, so the merging is done here, on stored bursts.
+    Spark's session windows cannot take back a result, so the merging is done here: a batch meets
+    only the stored bursts that reach into its own days, and only their partitions are rewritten.
     """
     anomalies = keep_timed(raw).where(is_anomaly(F.col("temperature")))
     singles = anomalies.select(
@@ -156,36 +157,43 @@ def overheat_alerts(
     alerts = output_table(singles, f"{folder}/alerts", by_day_of("ended_at"))
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_in(bursts):
+        if batch.is_in(bursts) or not (new_days := bursts.partitions_of(batch.rows)):
             return
         # Readings within one period of max_gap always chain, so a sensor contributes few pieces however hot it is.
         period = period_number(to_seconds(F.col("started_at")), max_gap)
-        pieces = _combine_bursts(batch.rows.withColumns({"fresh": F.lit(True), "burst": period}))
-        earliest = batch.rows.agg(F.min(to_seconds(F.col("started_at")))).first()[0]
-        if earliest is None:
-            return
-        within_reach = bursts.read().where(F.col("ended_at") >= from_seconds(F.lit(earliest - max_gap)))
-        chained = _chain_bursts(within_reach.withColumn("fresh", F.lit(False)).unionByName(pieces), max_gap)
-        with cached(chained) as merged:
-            spanned = F.sequence(F.col("started_at").cast("date"), F.col("ended_at").cast("date"))
-            days = bursts.partitions_of(merged.where("fresh").select(F.explode(spanned).alias("ended_at")))
-            out_of_reach = bursts.read(days).where(F.col("ended_at") < from_seconds(F.lit(earliest - max_gap)))
-            rows = out_of_reach.unionByName(merged.drop("fresh").where(bursts.in_partitions(days)))
-            alerts.replace_partitions(rows.where(F.col("anomalies") >= min_anomalies), days, gather=True)
-            bursts.replace_partitions(rows, days, batch.marks, gather=True)
+        pieces = _combine_bursts(batch.rows.withColumn("burst", period))
+        is_near = _reaches_into(new_days, max_gap)
+        neighbours = bursts.read().where(is_near)
+        days = {*new_days, *bursts.partitions_of(neighbours)}
+        merged = _chain_bursts(neighbours.unionByName(pieces), max_gap)
+        rows = checkpointed(bursts.read(days).where(~is_near).unionByName(merged))
+        alerts.rewrite(rows.where(F.col("anomalies") >= min_anomalies), days)
+        bursts.rewrite(rows, days, batch.marks)
 
     run_stream(singles, apply, f"{folder}/checkpoint", every)
     return alerts
 
 
+def _reaches_into(days: list[str], max_gap: int) -> Column:
+    """True for a burst that a reading on one of ``days`` could join. Its first part lets Parquet skip older files."""
+    gap = F.make_dt_interval(secs=F.lit(max_gap))
+    reached_days = F.sequence((F.col("started_at") - gap).cast("date"), (F.col("ended_at") + gap).cast("date"))
+    recent_enough = F.col("ended_at") >= F.lit(min(days)).cast("timestamp_ntz") - gap
+    return recent_enough & F.arrays_overlap(reached_days, F.lit(days).cast("array<date>"))
+
+
 def _chain_bursts(pieces: DataFrame, max_gap: int) -> DataFrame:
-    in_order = Window.partitionBy("sensor_id").orderBy("started_at", "fresh")
+    in_order = Window.partitionBy("sensor_id").orderBy("started_at")
     reached = F.max(to_seconds(F.col("ended_at"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(to_seconds(F.col("started_at")) - reached <= max_gap, 0).otherwise(1)
     return _combine_bursts(pieces.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(in_order)))
 
 
 def _combine_bursts(pieces: DataFrame) -> DataFrame:
-    combiners = {"started_at": F.min, "ended_at": F.max, "anomalies": F.sum, "peak_c": F.max, "fresh": F.max}
-    totals = [combine(name).alias(name) for name, combine in combiners.items()]
-    return pieces.groupBy("sensor_id", "burst").agg(*totals).drop("burst")
+    totals = pieces.groupBy("sensor_id", "burst").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("anomalies").alias("anomalies"),
+        F.max("peak_c").alias("peak_c"),
+    )
+    return totals.drop("burst")

@@ -77,7 +77,7 @@ def assert_matches_sql(rows, sql, data_dir):
         if name in inexact:
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-12, atol=1e-9, err_msg=name)
-        else:
+        elif not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
             differing = [(found, wanted) for found, wanted in pairs if found != wanted]
-            assert not differing, (name, differing[:5])
+            raise AssertionError((name, differing[:5]))

@@ -52,6 +52,7 @@ def hot_datasets():
     data["score_requests"][::3] = [(row[0], 1_000, *row[2:]) for row in data["score_requests"][::3]]
     data["score_requests"][1::3] = [(*row[:3], "N0", *row[4:]) for row in data["score_requests"][1::3]]
     data["score_responses"] = [(row[0], row[1] if row[0] % 3 else 0, *row[2:]) for row in data["score_responses"]]
+    data["loan_outcomes"][::3] = [(row[0], None, *row[2:]) for row in data["loan_outcomes"][::3]]
     return data
 
 

@@ -2,43 +2,47 @@ from random import Random
 
 import pytest
 
-from kilnbook.operators.admission import outrun_batches
+from kilnbook.operators.admission import losing_batches
 from tests.support.by_hand import grouped
 
 
-def outrun_by_hand(claims):
-    taken, outrun = set(), []
+def losers_by_hand(claims):
+    taken, losers = set(), []
     for batch, keys in sorted(grouped(claims).items()):
         if taken.isdisjoint(keys):
             taken.update(keys)
         else:
-            outrun.append(batch)
-    return outrun
+            losers.append(batch)
+    return losers
 
 
 @pytest.fixture
-def outrun(frame):
+def losers(frame):
     def run(claims, **options):
-        found = outrun_batches(frame(claims, "call long, user string"), "call", "user", **options)
+        found = losing_batches(frame(claims, "call long, user string"), "call", "user", **options)
         return sorted(row.call for row in found.collect())
 
     return run
 
 
-def test_a_rejected_batch_blocks_nothing(outrun):
-    assert outrun([(1, "a"), (2, "a"), (2, "b"), (3, "b")]) == [2]
+def test_a_rejected_batch_blocks_nothing(losers):
+    assert losers([(1, "a"), (2, "a"), (2, "b"), (3, "b")]) == [2]
 
 
-def test_a_long_chain_is_settled_without_a_step_per_link(outrun):
+def test_batches_without_rivals_are_all_accepted(losers):
+    assert losers([(1, "a"), (1, "b"), (2, "A"), (3, "")]) == []
+
+
+def test_a_long_chain_is_settled_without_a_step_per_link(losers):
     chain = [(batch, str(batch + link)) for batch in range(3_000) for link in (0, 1)]
-    assert outrun(chain) == list(range(1, 3_000, 2))
+    assert losers(chain) == list(range(1, 3_000, 2))
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
-def test_more_claims_than_one_task_may_walk_are_settled_exactly(outrun):
+def test_more_claims_than_one_task_may_walk_are_settled_exactly(losers):
     random = Random(1)
     claims = {(batch, f"k{random.randrange(150)}") for batch in range(120) for _ in range(3)}
     claims |= {(batch, "hot") for batch in range(0, 120, 2)}
     claims |= {(200 + batch, f"chain{batch + link}") for batch in range(60) for link in (0, 1)}
     claims |= {(204, f"big{number}") for number in range(90)}
-    assert outrun(sorted(claims), chain_step=50) == outrun_by_hand(claims)
+    assert losers(sorted(claims), chain_step=50) == losers_by_hand(claims)

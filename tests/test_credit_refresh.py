@@ -49,7 +49,7 @@ def test_a_restart_between_reload_and_update_finishes_the_job(spark, frame, stor
     assert stored.read().collect() == [("new", 9000, 1, None, None, NOW)]
     refresh.credit_refresh(stored, work)
     assert stored.read().collect() == [("new", 9000, 1, *score_and_grade("new", 9000), NOW)]
-    assert listed(spark, f"{work}/quarantine", "line_id", "reason") == bag([(3, "missing_key"), (4, "long_key")])
+    assert listed(spark, f"{work}/quarantined_lines", "line_id", "reason") == bag([(3, "missing_key"), (4, "long_key")])
 
 
 def test_rescoring_updates_those_due_and_lists_those_it_cannot_score(spark, frame, customers, work):
@@ -75,7 +75,7 @@ def test_a_long_grade_is_quarantined_before_the_latest_response_is_chosen(spark,
     responses = frame([(1, 1, THEN, "scored", None, None), (2, 1, NOW, "scored", 1, "x" * 11)], "score_responses")
     refresh.apply_responses(responses, stored, work)
     assert bag(stored.read()) == bag([("scored", 1000, 1, None, None, THEN), *STORED[1:]])
-    assert listed(spark, f"{work}/quarantine", "response_id") == {(2,): 1}
+    assert listed(spark, f"{work}/quarantined_responses", "response_id") == {(2,): 1}
 
 
 def test_applying_no_responses_fails_before_it_writes(spark, frame, work):

@@ -34,6 +34,34 @@ def test_an_existing_table_keeps_its_layout(spark, frame, work):
     assert (reopened.partitioning, reopened.read().collect()) == (BY_RUN_DATE, [(1, MONDAY)])
 
 
+def test_rows_are_not_stored_in_a_table_that_would_lose_their_columns(frame, work):
+    table = store(frame([(1,)], "value int"), work)
+    with pytest.raises(ValueError, match="has the columns"):
+        store(frame([("a",)], "other string"), work)
+    assert table.read().collect() == [(1,)]
+
+
+def test_an_open_table_sees_later_commits(spark, frame, work):
+    reader = store(frame([(1,)], "value int"), work)
+    for value in (2, 3):
+        FolderTable(spark, work).append(frame([(value,)], "value int"))
+    assert bag(reader.read()) == bag([(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_RUN_DATE])
+def test_compaction_merges_files_and_keeps_rows_and_progress(frame, work, partitioning):
+    table = store(frame([(1, MONDAY), (2, TUESDAY)], DATED), work, partitioning)
+    for number in range(2):
+        table.append(frame([(3, TUESDAY)] * 8, DATED), {"batch": number})
+    before = bag(table.read())
+    table.compact()
+    assert (bag(table.read()), table.mark("batch")) == (before, 1)
+    assert len(table.read().inputFiles()) == (2 if partitioning else 1)
+    version = table.latest().version
+    table.compact()
+    assert table.latest().version == version
+
+
 def test_a_missing_table_cannot_be_opened_without_a_schema(spark, work):
     with pytest.raises(FileNotFoundError):
         FolderTable(spark, f"{work}/nothing")

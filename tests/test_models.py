@@ -1,5 +1,6 @@
 import math
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 from statistics import fmean, pstdev
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kilnbook.models.anomalies import detect_anomalies
 from kilnbook.models.clusters import cluster_sensors
-from kilnbook.models.default_risk import predict_default, train_default_model
+from kilnbook.models.default_risk import compare_with_formula, predict_default, split_by_age, train_default_model
 from kilnbook.models.forecast import backtest_forecast
 from kilnbook.models.overheat_risk import predict_overheating
 from kilnbook.models.scorecard import NoUniqueFit, Scorecard, fit_scorecard, refresh_with_scorecard
@@ -17,7 +18,7 @@ from kilnbook.queries import learned
 from kilnbook.queries.common import MEASURED_SQL, SCORABLE_SQL, TIMED_SQL, copy_of_customers
 from kilnbook.sources.datasets import read_dataset
 from kilnbook.sources.folder_table import FolderTable
-from tests.support.by_hand import grouped, is_finite, measured
+from tests.support.by_hand import grouped, is_finite, measured, score_and_grade
 from tests.support.frames import assert_matches_sql, bag, dataset_rows, run_sql
 
 LOANS_SQL = f"""
@@ -60,12 +61,44 @@ def test_default_model_beats_the_base_rate_and_is_saved_with_its_figures(spark,
     area = (np.sign(np.subtract.outer(probability[outcome == 1], probability[outcome == 0])).mean() + 1) / 2
     error, base_error = ((outcome - probability) ** 2).mean(), ((outcome - base_rate) ** 2).mean()
     assert area >= 0.80 and error <= 0.85 * base_error
-    figures = FolderTable(spark, f"{work}/figures").read().first()
+    figures = FolderTable(spark, f"{work}/figures").read().drop("model").first()
     assert tuple(figures) == pytest.approx((len(outcome), area, error, base_error), abs=1e-4)
-    served = predict_default(loans.join(predicted, "loan_id", "left_semi").drop("defaulted"), f"{work}/model")
+    served = predict_default(loans.join(predicted, "loan_id", "left_semi").drop("defaulted"), work)
     assert bag(served.select("loan_id", "probability")) == bag(predicted.drop("defaulted"))
 
 
+def test_training_again_in_the_same_folder_replaces_the_served_model(spark, small_data, work):
+    loans = read_dataset(spark, small_data, "loan_outcomes")
+    train_default_model(loans, work)
+    retrained = train_default_model(loans.withColumn("defaulted", 1 - loans.defaulted), work)
+    served = predict_default(split_by_age(loans)[1], work)
+    assert bag(served.select("loan_id", "probability")) == bag(retrained.drop("defaulted"))
+
+
+@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
+def test_comparison_equals_approving_the_best_scores_one_by_one(spark, request, work, data):
+    loans = read_dataset(spark, request.getfixturevalue(data), "loan_outcomes")
+    risks = {row.loan_id: row.probability for row in train_default_model(loans, work).collect()}
+    _, test_loans = split_by_age(loans)
+    named = [loan for loan in test_loans.collect() if loan.user_id is not None]
+    scores = {
+        "formula": [max(score_and_grade(loan.user_id, loan.income)[0], 0) for loan in named],
+        "model": [math.floor(990 - 690 * risks[loan.loan_id] + 0.5) for loan in named],
+    }
+    expected = []
+    for (scorer, given), percent in product(scores.items(), range(10, 101, 10)):
+        cutoff = sorted(given, reverse=True)[math.ceil(percent * len(given) / 100) - 1]
+        outcomes = [loan.defaulted for loan, score in zip(named, given) if score >= cutoff]
+        expected.append((scorer, percent, cutoff, len(outcomes), sum(outcomes) / len(outcomes)))
+    assert bag(compare_with_formula(test_loans, work)) == bag(expected)
+
+
+def test_the_model_lets_fewer_defaults_through_than_the_formula(spark, medium_data):
+    at_half = learned.credit_model_comparison(spark, medium_data).where("approval_pct = 50")
+    rates = dict(at_half.select("scorer", "default_rate").collect())
+    assert rates["model"] < rates["formula"]
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_scorecard_is_the_maximum_likelihood_fit(spark, request, data):
     def design(income, loan):

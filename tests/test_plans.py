@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from kilnbook.plans.credit.history import grade_periods
 from kilnbook.queries import credit_jobs, credit_reports, sensor_reports, steps
+from kilnbook.sources.datasets import read_dataset
 from tests.support.frames import plan_of
 
 
@@ -37,17 +39,26 @@ def test_the_maintenance_list_is_cut_before_its_last_shuffle(plan):
         sensor_reports.sensor_sudden_spikes,
         sensor_reports.sensor_status_durations,
         sensor_reports.sensor_resample_hourly,
+        sensor_reports.sensor_work_cycles,
         credit_reports.credit_grade_migration,
         credit_reports.credit_score_at_loan_opening,
+        credit_reports.credit_income_jumps,
     ],
     ids=lambda query: query.__name__,
 )
-def test_histories_are_ordered_in_slices_and_never_paired(plan, query):
-    text = plan(query)
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_hot_histories_are_ordered_in_slices_and_never_paired(spark, hot_data, query):
+    text = plan_of(query(spark, hot_data))
     assert re.search(r"hashpartitioning\((sensor|user)_id#\d+, (slice|_block)#", text)
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", text)
 
 
+def test_the_histories_of_ordinary_customers_are_shuffled_once(spark, plan, small_data):
+    periods = grade_periods(read_dataset(spark, small_data, "score_responses"))
+    assert plan_of(periods).count("Exchange") == 1
+    assert plan(credit_reports.credit_score_at_loan_opening).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

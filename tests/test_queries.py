@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL, on ordinary, odd and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kilnbook.queries import credit_jobs, credit_reports, sensor_jobs, sensor_reports, steps, streams
@@ -8,6 +10,7 @@ from tests.support.frames import assert_matches_sql, bag, dataset_rows
 EXPECTED = {
     sensor_jobs.sensor_extract_stage: sensor_jobs.LANDED_READINGS_SQL,
     sensor_jobs.sensor_transform_stage: sensor_jobs.STAGED_READINGS_SQL,
+    sensor_jobs.sensor_catch_up: sensor_jobs.COMPLETE_LOADS_SQL,
     sensor_jobs.sensor_files_audit: sensor_jobs.FILE_VERDICTS_SQL,
     sensor_jobs.sensor_missing_deliveries: sensor_jobs.MISSING_DELIVERIES_SQL,
     sensor_jobs.sensor_rerun_replace_date: sensor_jobs.FOLDER_AFTER_RERUNS_SQL,
@@ -17,12 +20,14 @@ EXPECTED = {
     sensor_jobs.sensor_readings_export: sensor_jobs.EXPORTED_READINGS_SQL,
     sensor_jobs.sensor_daily_summary_upsert: sensor_jobs.DAILY_SUMMARY_SQL,
     sensor_reports.sensor_run_reconciliation: sensor_reports.RUN_RECONCILIATION_SQL,
+    sensor_reports.sensor_delivery_delays: sensor_reports.DELIVERY_DELAYS_SQL,
     sensor_reports.sensor_week_over_week: sensor_reports.WEEK_OVER_WEEK_SQL,
     sensor_reports.sensor_top_overheating: sensor_reports.TOP_OVERHEATING_SQL,
     sensor_reports.sensor_limit_sweep: sensor_reports.LIMIT_SWEEP_SQL,
     sensor_reports.sensor_overheat_episodes: sensor_reports.OVERHEAT_EPISODES_SQL,
     sensor_reports.sensor_reporting_gaps: sensor_reports.REPORTING_GAPS_SQL,
     sensor_reports.sensor_status_durations: sensor_reports.STATUS_DURATIONS_SQL,
+    sensor_reports.sensor_work_cycles: sensor_reports.WORK_CYCLES_SQL,
     sensor_reports.sensor_stuck_values: sensor_reports.STUCK_VALUES_SQL,
     sensor_reports.sensor_sudden_spikes: sensor_reports.SUDDEN_SPIKES_SQL,
     sensor_reports.sensor_resample_hourly: sensor_reports.HOURLY_GRID_SQL,
@@ -43,6 +48,9 @@ EXPECTED = {
     credit_jobs.credit_reload_diff: credit_jobs.RELOAD_DIFFERENCES_SQL,
     credit_reports.credit_response_validation: credit_reports.FAULTY_RESPONSES_SQL,
     credit_reports.credit_batch_reconciliation: credit_reports.CALL_OUTCOMES_SQL,
+    credit_reports.credit_scorer_latency: credit_reports.SCORER_LATENCY_SQL,
+    credit_reports.credit_score_shopping: credit_reports.IMPROVED_GRADES_SQL,
+    credit_reports.credit_income_jumps: credit_reports.INCOME_JUMPS_SQL,
     credit_reports.credit_resent_calls: credit_reports.RESENT_CALLS_SQL,
     credit_reports.credit_misspelled_keys: credit_reports.MISSPELLED_KEYS_SQL,
     credit_reports.credit_table_audit: credit_reports.FLAGGED_CUSTOMERS_SQL,
@@ -55,14 +63,6 @@ EXPECTED = {
     credit_reports.credit_score_drift: credit_reports.SCORE_DRIFT_SQL,
     credit_reports.credit_grade_default_rates: credit_reports.GRADE_DEFAULT_RATES_SQL,
     credit_reports.credit_score_at_loan_opening: credit_reports.SCORES_AT_OPENING_SQL,
-    streams.sensor_stream_new_files: streams.READINGS_OF_CURRENT_FILES_SQL,
-    streams.sensor_stream_dedup: streams.DISTINCT_ON_TIME_READINGS_SQL,
-    streams.sensor_stream_hourly_windows: streams.SLIDING_WINDOWS_SQL,
-    streams.sensor_stream_overheat_alerts: streams.OVERHEAT_ALERTS_SQL,
-    streams.sensor_stream_latest_state: streams.SENSOR_BOARD_SQL,
-    streams.credit_stream_scoring: streams.ANSWERS_TO_VALID_REQUESTS_SQL,
-    streams.credit_stream_upsert_scores: streams.UPSERTED_CUSTOMERS_SQL,
-    streams.credit_stream_match_responses: streams.REQUEST_OUTCOMES_SQL,
     steps.readings_from_json: steps.READINGS_FROM_JSON_SQL,
     steps.readings_from_csv: steps.READINGS_FROM_CSV_SQL,
     steps.stored_customers: steps.CUSTOMERS_SQL,
@@ -84,22 +84,50 @@ EXPECTED = {
     steps.scores_of_unscored: steps.SCORES_OF_UNSCORED_SQL,
     steps.dated_folder_after_cleaning: steps.NORMAL_READINGS_SQL,
     steps.latest_batch: steps.LATEST_BATCH_SQL,
-    steps.readings_from_new_files: steps.READINGS_IN_FAHRENHEIT_SQL,
     steps.customers_from_export: credit_jobs.RELOADED_AND_SCORED_SQL,
 }
 
+EXPECTED_OF_STREAMS = {
+    streams.sensor_stream_new_files: streams.READINGS_OF_CURRENT_FILES_SQL,
+    streams.sensor_stream_dedup: streams.DISTINCT_ON_TIME_READINGS_SQL,
+    streams.sensor_stream_hourly_windows: streams.SLIDING_WINDOWS_SQL,
+    streams.sensor_stream_overheat_alerts: streams.OVERHEAT_ALERTS_SQL,
+    streams.sensor_stream_latest_state: streams.SENSOR_BOARD_SQL,
+    streams.credit_stream_scoring: streams.ANSWERS_TO_VALID_REQUESTS_SQL,
+    streams.credit_stream_upsert_scores: streams.UPSERTED_CUSTOMERS_SQL,
+    streams.credit_stream_match_responses: streams.REQUEST_OUTCOMES_SQL,
+    steps.readings_from_new_files: steps.READINGS_IN_FAHRENHEIT_SQL,
+}
+
 NEED_INPUT = {credit_jobs.credit_update_by_key, steps.required_scores}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected batch queries side by side, since one query on little data leaves most cores idle."""
+
+    def compare(query, data, data_dir):
+        if data == "empty_data" and query in NEED_INPUT:
+            with pytest.raises(ValueError, match="no scoring results"):
+                query(spark, data_dir)
+        else:
+            assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+    tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    cases = [(test.callspec.params["query"], test.callspec.params["data"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case, request.getfixturevalue(case[1])) for case in cases}
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    if data == "empty_data" and query in NEED_INPUT:
-        with pytest.raises(ValueError, match="no scoring results"):
-            query(spark, data_dir)
-    else:
-        assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+def test_query_matches_its_sql(comparisons, query, data):
+    comparisons[query, data].result()
+
+
+@pytest.mark.parametrize("query", EXPECTED_OF_STREAMS, ids=lambda query: query.__name__)
+def test_stream_matches_its_sql(spark, any_data, query):
+    assert_matches_sql(query(spark, any_data), EXPECTED_OF_STREAMS[query], any_data)
 
 
 @pytest.mark.parametrize(
@@ -134,6 +162,10 @@ def test_load_matches_its_sql_and_gives_new_unique_ids(spark, any_data, query, s
         credit_jobs.credit_request_validation,
         credit_jobs.credit_score_batches,
         credit_reports.credit_response_validation,
+        credit_reports.credit_grade_history,
+        credit_reports.credit_grade_migration,
+        credit_reports.credit_score_at_loan_opening,
+        credit_reports.credit_income_jumps,
     ],
     ids=lambda query: query.__name__,
 )

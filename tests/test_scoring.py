@@ -1,9 +1,14 @@
+import io
+import json
+import urllib.request
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from kilnbook.operators.scoring import formula_scorer, score_customers
+from kilnbook.operators.scorers import formula_scorer, service_scorer
+from kilnbook.operators.scoring import score_customers
 from tests.support.frames import bag
 
 REQUEST = "user_id string, income int, loan_amt int"
@@ -34,6 +39,27 @@ def test_scorer_never_gets_more_than_a_batch(frame):
     assert bag(sizes) == {(10,): 20, (5,): 5}
 
 
+def test_a_service_is_sent_a_json_array_with_a_time_limit(monkeypatch):
+    # The address and the customer are made up; no connection is opened.
+    sent, answer = {"user_id": "고객/1", "income": 5000, "loan_amt": 1}, {"user_id": "고객/1", "credit_score": 570}
+
+    def service(request, timeout):
+        assert (request.get_method(), request.get_header("Content-type"), timeout) == ("POST", "application/json", 5)
+        assert json.loads(request.data) == [sent]
+        return io.BytesIO(json.dumps([answer]).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", service)
+    answers = service_scorer("http://scoring.invalid/score", timeout=5)(pd.DataFrame([sent]))
+    assert answers.to_dict("records") == [answer]
+
+
+def test_the_answers_of_a_service_come_back_through_the_tasks(applicants):
+    # A data URL stands in for the service: it always gives the same answers.
+    answers = [{"user_id": user, "credit_score": 800, "grade": "A"} for user in ("C003", "C001", "C002")]
+    scored = score_customers(applicants, scorer=service_scorer(f"data:application/json,{json.dumps(answers)}"))
+    assert [row.asDict() for row in scored.collect()] == answers
+
+
 def flaky_scorer(log: Path, failures: int):
     def score(batch):
         with log.open("a") as calls:

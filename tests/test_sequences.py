@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import DAY
+from kilnbook.operators import skew
 from kilnbook.operators.sequences import (
     maximal_runs,
     with_day_slices,
@@ -60,13 +61,15 @@ def test_one_key_at_one_instant_is_still_cut_into_even_slices(spark):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_preceding_value_is_carried_through_slices_that_have_none(frame, points):
+@pytest.mark.parametrize("min_hot_rows", [0, skew.MIN_HOT_ROWS], ids=["sliced", "whole"])
+def test_preceding_value_skips_repeats_and_rows_that_have_none(frame, points, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
     rows = [(key, second, float(at) if at % 70 == 5 else None) for at, (key, second, _) in enumerate(points)]
     expected = [
         (*row, next((value for key, _, value in reversed(rows[:at]) if key == row[0] and value is not None), None))
         for at, row in enumerate(rows)
     ]
-    assert bag(with_preceding(frame(rows, POINTS), "key", ["second"], "value")) == bag(expected)
+    assert bag(with_preceding(frame(rows * 2, POINTS), "key", ["second"], "value")) == bag(expected)
 
 
 @pytest.mark.parametrize("reach", [DAY // 12, 2 * DAY])

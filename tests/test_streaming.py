@@ -1,7 +1,7 @@
 """Streams fed in several deliveries, in no particular order, and stopped after each of their writes."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -9,7 +9,7 @@ from kilnbook.operators.readings import add_fahrenheit, keep_normal
 from kilnbook.queries import streams as expected
 from kilnbook.queries.common import NOW, PARSED_JSON_SQL, TIMED_SQL, copy_of_customers
 from kilnbook.schemas import LANDED_READING, STAGED_READING
-from kilnbook.sources.datasets import stream_dataset
+from kilnbook.sources.datasets import read_dataset, stream_dataset
 from kilnbook.sources.folder_table import FolderTable
 from kilnbook.streaming import credit, sensors
 from kilnbook.streaming.runner import process_new_files
@@ -105,6 +105,24 @@ def test_a_late_reading_joins_two_bursts_across_midnight_and_withdraws_their_ale
     assert deliver("03 00:00") == {(4,): 1, (7,): 1}
 
 
+def test_a_reading_inside_a_long_burst_and_a_reset_clock_rewrite_no_other_day(spark, inbox, work):
+    def deliver(*times):
+        write_datasets(inbox, {"sensor_raw": [("S1", time, 120.0, "on", date(2026, 3, 9)) for time in times]})
+        return sensors.overheat_alerts(stream_dataset(spark, inbox, "sensor_raw"), work)
+
+    three_days = [datetime(2026, 3, 4) + timedelta(minutes=30 * step) for step in range(144)]
+    earlier_files = deliver(*[datetime(2026, 3, 2, 8)] * 3, *three_days).read([date(2026, 3, 2)]).inputFiles()
+    alerts = deliver(datetime(2026, 3, 4, 12, 1), datetime(2000, 1, 1))
+    assert bag(alerts.read().select("anomalies")) == {(3,): 1, (145,): 1}
+    assert alerts.read([date(2026, 3, 2)]).inputFiles() == earlier_files
+
+
+def test_a_dataset_divided_by_run_date_is_streamed_with_its_dates(spark, odd_data, inbox, work):
+    read_dataset(spark, odd_data, "sensor_raw").write.parquet(f"{inbox}/sensor_raw.parquet", partitionBy="ds")
+    readings = sensors.deduplicate_readings(stream_dataset(spark, inbox, "sensor_raw"), work).read()
+    assert_matches_sql(readings, expected.DISTINCT_ON_TIME_READINGS_SQL, odd_data)
+
+
 def test_an_empty_rewrite_is_remembered_when_an_older_write_arrives_late(spark, inbox, work):
     def deliver(file_id, *temperatures):
         body = json.dumps([{"temperature": celsius} for celsius in temperatures])
