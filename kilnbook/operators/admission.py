@@ -7,10 +7,10 @@ blocks nothing, one decision can hang on a chain of others, and a single join ca
 from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.skew import HotKeys, balanced_join, find_hot_keys, salted_join
 from kilnbook.session import checkpointed
 
 # The most claims that one task walks through in order.
@@ -46,7 +46,7 @@ def losing_batches(claims: DataFrame, batch: str, key: str, chain_step: int = CH
     return losers.withColumnRenamed("batch", batch)
 
 
-def _contested_claims(claims: DataFrame, hot_keys: Column | None) -> DataFrame:
+def _contested_claims(claims: DataFrame, hot_keys: HotKeys | None) -> DataFrame:
     """The claims on keys that several batches want, each with the earliest of them as ``leader``."""
     keys = claims.groupBy("key").agg(F.min("batch").alias("leader"), F.count("*").alias("claims"))
     leaders = keys.where(F.col("claims") > 1).drop("claims")

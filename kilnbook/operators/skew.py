@@ -1,6 +1,9 @@
 """Joins and aggregations that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,26 +13,60 @@ from kilnbook.session import shuffle_partitions
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
 
-# The size limits of Spark's frequent-items sketch.
+# A hot key is cut into at least this many pieces per task that it would fill, so that hashing evens them out.
+_PIECES_PER_TASK = 8
+
+# Spark's frequent-items sketch takes at most a million counters.
 _MOST_HOT_KEYS = 100_000
-_COUNTERS_PER_KEY = 10
+_COUNTERS_PER_ITEM = 10
+
+_QUANTILE_ACCURACY = 10_000
+
+
+class HotKeys(NamedTuple):
+    """Two expressions over the key columns: whether a key is hot, and into how many pieces to cut its rows."""
+
+    is_hot: Column
+    pieces: Column
 
-_SKETCH_ACCURACY = 10_000
+
+def frequent_items(rows: DataFrame, item: Column, most: int, per: Sequence[str] = ()) -> DataFrame:
+    """For each group ``per``: its number of ``rows``, and as ``top`` its ``most`` frequent items with their counts.
+
+    A count is off by less than a third of ``rows / most``. Only sketches are shuffled, and they are
+    merged in two levels, because a single task could not take one from every task of a large scan.
+    """
+    counters = max(most * _COUNTERS_PER_ITEM, 1_000)
+    merger = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
+    # Grouping by a constant as well gives an empty input no row, instead of one without a sketch.
+    return (
+        rows.select(*per, item.alias("item"), merger.alias("merger"))
+        .groupBy(*per, "merger")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"))
+        .groupBy(*per, F.lit(True))
+        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+        .select(*per, "rows", F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top"))
+    )
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for keys with more than half of one task's fair share of ``rows``, or None.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more than half of one task's fair share of ``rows``, or None if there are none.
 
-    One pass over the key columns fills a frequent-items sketch of fixed size; no rows are shuffled.
-    The condition only chooses between exact methods, so the sketch's error never reaches a result.
+    This takes one pass over the key columns. Its outcome only chooses between exact methods, so the
+    error of the estimate never reaches a result. Pieces are in proportion to a key's size, rounded up
+    to a power of two, so their total is bounded by the number of tasks however many keys are hot.
     """
-    most = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
-    counters = max(most * _COUNTERS_PER_KEY, 1_000)
-    fingerprint = F.xxhash64(*keys)
-    sketch = F.expr(f"approx_top_k(fingerprint, {most}, {counters})")
-    total, frequent = rows.select(fingerprint.alias("fingerprint")).agg(F.count("*"), sketch).first()
-    hot = [key for key, count in frequent if count > max(total / most, MIN_HOT_ROWS)]
-    return fingerprint.isin(hot) if hot else None
+    tasks, fingerprint = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    most = min(2 * tasks, _MOST_HOT_KEYS)
+    keys_by_pieces = defaultdict(list)
+    for total, top in frequent_items(rows, fingerprint, most).collect():
+        for key, count in top:
+            if count > max(total / most, MIN_HOT_ROWS):
+                keys_by_pieces[2 ** math.ceil(math.log2(_PIECES_PER_TASK * tasks * count / total))].append(key)
+    if not keys_by_pieces:
+        return None
+    pieces = F.coalesce(*(F.when(fingerprint.isin(hot), number) for number, hot in keys_by_pieces.items()), F.lit(1))
+    return HotKeys(pieces > 1, pieces.cast("long"))
 
 
 def route_by_key_size(
@@ -43,14 +80,14 @@ def route_by_key_size(
     ``ordinary`` may hold a whole key in one task. ``hot`` must not, which costs extra passes, so it
     gets only the rows of the keys that need it.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    found = find_hot_keys(rows, keys)
+    if found is None:
         return ordinary(rows)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(rows.where(~found.is_hot)).unionByName(hot(rows.where(found.is_hot)))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Column | None, spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None, spread_by: str
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, dealing the rows of ``hot`` keys out by ``spread_by``.
 
@@ -62,9 +99,8 @@ def salted_join(
         raise TypeError("Both sides need keys of the same types, or they would disagree on which keys are hot")
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(hot, 8 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), hot.pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,9 +129,9 @@ def _bracketed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     Clamping moves no value past the middle, so the median stays exact while the distinct values
     shrink to about a thousandth. There is one bracket per hot group, so they can be broadcast.
     """
-    margin = 4 / _SKETCH_ACCURACY
+    margin = 4 / _QUANTILE_ACCURACY
     brackets = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("bracket")
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _QUANTILE_ACCURACY).alias("bracket")
     )
     clamped = F.least(F.greatest(F.col(value), F.col("bracket")[0]), F.col("bracket")[1])
     counts = rows.join(F.broadcast(brackets), list(keys)).groupBy(*keys, clamped.alias("value")).count()

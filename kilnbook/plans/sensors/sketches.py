@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.operators.readings import keep_measured
+from kilnbook.operators.skew import frequent_items
 from kilnbook.sources.tables import overwrite_run_date
 
 # A rank error of one in 2,000.
@@ -16,9 +17,6 @@ _QUANTILES = {"p50_c": 0.5, "p95_c": 0.95, "p99_c": 0.99}
 # 2^14 registers: 16 KB per sketch and a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14
 
-# With 50 counters per listed sensor, a count is off by at most a fifteenth of the share that is listed.
-_COUNTERS_PER_LISTED = 50
-
 
 def temperature_quantiles(raw: DataFrame) -> DataFrame:
     """Each sensor's median and upper percentiles, each one a temperature that it really reported."""
@@ -57,10 +55,11 @@ def active_counts(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_reporters(raw: DataFrame, share: float = 0.01) -> DataFrame:
-    """Sensors that flood a run: all with more than ``share`` of its rows, and none with less than half of that."""
-    listed = int(2 / share)
-    frequent = F.expr(f"approx_top_k(sensor_id, {listed}, {listed * _COUNTERS_PER_LISTED})")
-    runs = raw.dropna(subset=["sensor_id"]).groupBy("ds").agg(F.count("*").alias("run_rows"), frequent.alias("top"))
-    sensors = runs.select("ds", "run_rows", F.inline("top").alias("sensor_id", "estimated_rows"))
+    """Sensors that flood a run: all with more than ``share`` of its rows, and none with less than half of that.
+
+    The cut lies midway between the two, and an estimate is off by less than a sixth of ``share``.
+    """
+    runs = frequent_items(raw.dropna(subset=["sensor_id"]), F.col("sensor_id"), most=int(2 / share), per=["ds"])
+    sensors = runs.select("ds", F.col("rows").alias("run_rows"), F.inline("top").alias("sensor_id", "estimated_rows"))
     flooding = sensors.where(F.col("estimated_rows") >= 0.75 * share * F.col("run_rows"))
     return flooding.select("ds", "sensor_id", "run_rows", "estimated_rows")

@@ -15,10 +15,16 @@ def skewed(spark):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    assert skewed.where(find_hot_keys(skewed, ["key"])).select("key").distinct().collect() == [(0,)]
+    assert skewed.where(find_hot_keys(skewed, ["key"]).is_hot).select("key").distinct().collect() == [(0,)]
     assert find_hot_keys(skewed, ["id"]) is None
 
 
+def test_a_hot_key_is_cut_in_proportion_to_its_size(spark):
+    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 10 == 0, "warm").otherwise("hot"))
+    pieces = rows.select("key", find_hot_keys(rows, ["key"]).pieces).distinct()
+    assert dict(pieces.collect()) == {"warm": 8, "hot": 64}
+
+
 def test_no_task_of_a_balanced_join_gets_the_hot_key_whole(spark, skewed):
     lookup = spark.range(5_000).withColumnRenamed("id", "key").hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
