@@ -60,7 +60,11 @@ def fit_daily_rhythms(readings: DataFrame, half_life_days: float = 2.0) -> DataF
 
 
 def backtest_forecast(raw: DataFrame, test_days: int = 3) -> DataFrame:
-    """Forecast the hours of the last ``test_days`` from what had been both measured and delivered before them."""
+    """Forecast the hours of the last ``test_days`` from what had been both measured and delivered before them.
+
+    Each hour in which a known sensor reported has its ``actual_c`` and ``forecast_c``. ``baseline_c``
+    is the sensor's plain earlier mean, which a forecast has to beat to be of use.
+    """
     cut = F.lit((latest_run_date(raw) or date.max) - timedelta(days=test_days - 1))
     plausible = keep_normal(keep_timed(raw)).where(F.col("temperature") >= LOWEST_PLAUSIBLE)
     measured_later = F.col("reading_time") >= cut.cast("timestamp_ntz")

@@ -20,7 +20,12 @@ _FEATURES = (
 
 
 def predict_overheating(raw: DataFrame, test_days: int = 7) -> DataFrame:
-    """Train on all but the last ``test_days``; return each later case with its outcome and ``probability``."""
+    """Train on all but the last ``test_days``, and predict each sensor's runs in those days.
+
+    ``probability`` is the predicted chance that the run has an anomaly, and ``overheated`` whether it
+    had. The model looks at how often the sensor overheated before, and how near to the limit it has run
+    lately.
+    """
     cases = checkpointed(_cases_with_history(raw))
     is_test = F.datediff(F.lit(latest_run_date(raw)).cast("date"), "ds") < test_days
     model = fit_classifier(cases.where(~is_test), _FEATURES, "overheated")

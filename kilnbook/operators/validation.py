@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType, StructField, StructType
 
-from kilnbook.functions.checks import fail_unless, first_reason
+from kilnbook.functions.checks import fail_unless
 from kilnbook.functions.text import is_too_long, is_whole_number, parse_int
 from kilnbook.operators.tuning import evaluate_once
 from kilnbook.schemas import max_length_of
@@ -19,29 +19,38 @@ def validate_records(records: DataFrame, schema: StructType) -> DataFrame:
     text, and columns outside the schema, stay as they are.
     """
     given = {field.name: field.dataType for field in records.schema}
-    values, faults = {}, []
+    values, faults = [], []
     for field in schema:
         source = F.col(field.name) if field.name in given else F.lit(None).cast(field.dataType)
-        values[field.name], checks = _convert(source, given.get(field.name, field.dataType), field)
-        fault = first_reason(missing=source.isNull() & F.lit(not field.nullable), **checks)
-        faults.append(F.concat(F.lit(f"{field.name}:"), fault))
-    listed = evaluate_once(records, **values, errors=F.concat_ws(",", *faults))
-    return listed.withColumn("errors", F.nullif(F.col("errors"), F.lit("")))
-
-
-def _convert(source: Column, source_type: DataType, field: StructField) -> tuple[Column, dict[str, Column]]:
-    """The value as the field's type, and the faults that it can have besides being missing."""
-    if source_type == field.dataType:
-        limit = max_length_of(field)
-        return source, {"too_long": is_too_long(source, limit)} if limit else {}
-    if field.dataType == IntegerType() and isinstance(source_type, StringType):
+        value, why_lost = _convert(source, given.get(field.name, field.dataType), field.dataType)
+        values.append(value.alias(field.name))
+        faults.append(_fault(field, source, F.col("_converted")[field.name], why_lost))
+    converted = evaluate_once(records, _converted=F.struct(*values))
+    errors = F.when(F.coalesce(*faults).isNotNull(), F.concat_ws(",", *faults))
+    fields = {name: F.col("_converted")[name] for name in schema.names}
+    return converted.withColumns({**fields, "errors": errors}).drop("_converted")
+
+
+def _convert(source: Column, source_type: DataType, wanted: DataType) -> tuple[Column, Column]:
+    """The value as the ``wanted`` type, and the name of the fault if that turns a present value into null."""
+    if source_type == wanted:
+        return source, F.lit(None)
+    if wanted == IntegerType() and isinstance(source_type, StringType):
         whole, number = is_whole_number(source), parse_int(source)
-    elif field.dataType == IntegerType() and isinstance(source_type, NumericType):
+    elif wanted == IntegerType() and isinstance(source_type, NumericType):
         whole = source % 1 == 0
         number = F.when(whole, source.try_cast("int"))
     else:
-        return F.lit(None).cast(field.dataType), {"wrong_type": source.isNotNull()}
-    return number, {"not_integer": ~whole, "out_of_range": source.isNotNull() & number.isNull()}
+        return F.lit(None).cast(wanted), F.lit("wrong_type")
+    return number, F.when(whole, "out_of_range").otherwise("not_integer")
+
+
+def _fault(field: StructField, source: Column, converted: Column, why_lost: Column) -> Column:
+    """``field:fault``, or null. A sound value costs only null checks here; its text is not matched again."""
+    fault = F.when(source.isNull(), None if field.nullable else "missing").when(converted.isNull(), why_lost)
+    if limit := max_length_of(field):
+        fault = fault.when(is_too_long(converted, limit), "too_long")
+    return F.concat(F.lit(f"{field.name}:"), fault.cast("string"))
 
 
 def valid_records(checked: DataFrame) -> DataFrame:

@@ -7,17 +7,20 @@ from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import seconds_between
 from kilnbook.functions.scoring import HIGHEST_DRAW, LOWEST_DRAW, SCORE_CAP, credit_grade, credit_score
 from kilnbook.functions.text import folded, is_too_long
-from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.skew import balanced_join
 from kilnbook.schemas import MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed
 
 
 def faulty_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answers that break the response schema, the score rules or their request, with the first ``fault``."""
+    """The answers that should not reach the customers table, each once and with its first ``fault``.
+
+    An answer is checked against the response schema, then against the cap and the grade limits, and
+    then against the request that it claims to answer. A low score or a second answer is no fault.
+    """
     columns = ["response_id", "request_id", *SCORE_RESPONSE.names]
     asked = requests.select("request_id", F.struct("user_id").alias("asked"))
-    hot = find_hot_keys(responses, ["request_id"])
-    paired = salted_join(responses.select(*columns).distinct(), asked, ["request_id"], "left", hot, "response_id")
+    paired = balanced_join(responses.select(*columns), asked, ["request_id"], "left", spread_by="response_id")
 
     user, score, grade = map(F.col, SCORE_RESPONSE.names)
     fault = first_reason(
@@ -28,11 +31,15 @@ def faulty_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
         unknown_request=F.col("asked").isNull(),
         wrong_user=~F.col("asked.user_id").eqNullSafe(user),
     )
-    return paired.select(*columns, fault.alias("fault")).dropna(subset=["fault"])
+    return paired.select(*columns, fault.alias("fault")).dropna(subset=["fault"]).distinct()
 
 
 def reconcile_calls(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per call: how many requests were answered once or again, the ``outcome``, and the longest wait."""
+    """Match each call with its answers, to expose calls that failed without anyone noticing.
+
+    The ``outcome`` is ``none``, ``partial`` or ``complete``. ``answered_again`` counts the requests
+    with several different answers, and ``max_wait_seconds`` is the longest wait for a first answer.
+    """
     answers = responses.groupBy("request_id").agg(
         F.min("scored_at").alias("answered_at"), (F.min("response_id") < F.max("response_id")).alias("again")
     )
@@ -97,7 +104,12 @@ def misspelled_keys(responses: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def audit_customers(customers: DataFrame) -> DataFrame:
-    """Customers whose score or grade the rules could not have produced, or whom no refresh can score."""
+    """The stored customers who need attention, with a flag for each reason.
+
+    ``wrong_grade``: the grade is not the one that the score earns. ``impossible_score``: no draw gives
+    this score for this income. ``unscorable``: there is no score, and a missing amount keeps every
+    refresh from adding one.
+    """
     score, income = F.col("credit_score"), F.col("income")
     reachable = score.between(credit_score(income, F.lit(LOWEST_DRAW)), credit_score(income, F.lit(HIGHEST_DRAW)))
     flags = {

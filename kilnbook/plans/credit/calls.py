@@ -42,7 +42,12 @@ def _rejected_calls(checked: DataFrame) -> DataFrame:
 
 
 def validate_calls(requests: DataFrame) -> DataFrame:
-    """Every request with its amounts as numbers, its ``errors``, and whether its whole call is valid."""
+    """Tell senders exactly what is wrong with their requests, without scoring anything.
+
+    Every request comes back with its amounts as numbers and its ``errors``; see
+    :func:`validate_records`. ``batch_ok`` is false throughout a call that has any invalid request,
+    since such a call is rejected whole.
+    """
     checked = validate_records(requests, SCORE_REQUEST)
     faulty = invalid_records(checked).select("batch_id").distinct().withColumn("faulty", F.lit(True))
     marked = salted_join(checked, faulty, ["batch_id"], "left", find_hot_keys(requests, ["batch_id"]), "request_id")

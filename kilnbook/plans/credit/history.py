@@ -51,7 +51,12 @@ def write_grade_history(responses: DataFrame, folder: str) -> DataFrame:
 
 
 def grade_migration(responses: DataFrame) -> DataFrame:
-    """Per month, how often customers went from one grade to the same or another between two scorings."""
+    """Per month, how often customers went from one grade to the same or another between two scorings.
+
+    A move belongs to the month of its later scoring, and grades are worked out from the scores.
+    ``move_share`` is its share of that month's moves from the same grade, so it shows how stable a
+    grade is.
+    """
     scorings = responses.dropna(subset=["user_id", "credit_score"]).select(
         "user_id", "scored_at", "response_id", credit_grade(F.col("credit_score")).alias("to_grade")
     )
@@ -65,7 +70,11 @@ def grade_migration(responses: DataFrame) -> DataFrame:
 
 
 def score_drift(responses: DataFrame) -> DataFrame:
-    """Per week, the population stability index of the scores against those of the earliest week."""
+    """Per week, how far the scores have moved from those of the earliest week, to notice a scorer that changed.
+
+    ``stability_index`` is the population stability index over bins of 50 points: zero for an unchanged
+    distribution, and by the usual rule worth a look from 0.1. Weeks start on Monday.
+    """
     week = F.trunc(F.col("scored_at").cast("date"), "week").alias("week_start")
     scores = responses.dropna(subset=["credit_score"]).select("response_id", week, "credit_score").distinct()
     score_bin = F.least(F.greatest(F.floor(F.col("credit_score") / _BIN_WIDTH), F.lit(_BINS[0])), F.lit(_BINS[-1]))

@@ -19,7 +19,11 @@ MAX_BROADCAST_SCORES = 250_000
 
 
 def portfolio_totals(customers: DataFrame) -> DataFrame:
-    """Customers, loans and mean score by grade and income band, with subtotals called ``all``."""
+    """Customers, loans and mean score by grade and income band, with subtotals called ``all``.
+
+    Stored grades may be stale or misspelled, so the grade is worked out from the score. Customers
+    without a score are ``unscored``, and those without an income are in the band ``unknown``.
+    """
     income, score = F.col("income"), F.col("credit_score")
     band = first_reason(
         unknown=income.isNull(), low=income < MIDDLE_INCOME[0], middle=income <= MIDDLE_INCOME[1], high=F.lit(True)
@@ -70,7 +74,11 @@ def grade_odds(customers: DataFrame) -> DataFrame:
 
 
 def score_ranks(customers: DataFrame, max_broadcast_scores: int = MAX_BROADCAST_SCORES) -> DataFrame:
-    """Each scored customer's rank, percentile and decile. These are worked out per distinct score and joined back."""
+    """Each scored customer's place in the portfolio. Rank 1 and decile 10 are the best; equal scores share both.
+
+    Places are worked out per distinct score and joined back: by broadcast while there are at most
+    ``max_broadcast_scores`` of them, otherwise by a join that splits the common scores.
+    """
     scored = customers.where(F.col("credit_score").isNotNull()).select("user_id", "credit_score")
     histogram = checkpointed(scored.groupBy("credit_score").count())
     higher, everyone = F.col("reached") - F.col("count"), F.col("reached_overall")
@@ -112,7 +120,11 @@ def review_sample(customers: DataFrame, one_in: int = 50, seed: int = DEFAULT_SE
 
 
 def cutoff_backtest(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """What approving only the loans from each score upwards would have approved, lost and avoided."""
+    """Try the formula on loans whose outcome is known, to choose the score from which to approve.
+
+    Each score that occurs is a ``cutoff``. Its row holds the number, amount and defaults of the loans
+    at or above it, and as ``defaults_avoided`` the share of all defaults that lie below it.
+    """
     scored = add_scores(keep_labelled(loans).where(F.col("user_id").isNotNull()), seed)
     histogram = checkpointed(
         scored.groupBy(F.col("credit_score").alias("cutoff")).agg(

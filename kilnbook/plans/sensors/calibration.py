@@ -24,7 +24,12 @@ def _run_medians(raw: DataFrame) -> DataFrame:
 
 
 def drift_trend(raw: DataFrame, min_run_dates: int = 3) -> DataFrame:
-    """The level and the least-squares slope per day of each sensor's median normal temperature per run."""
+    """How fast each sensor's usual temperature creeps, to plan its recalibration.
+
+    The usual temperature of a run is the exact median of its normal readings. ``level_c`` is the mean
+    of these medians and ``slope_c_per_day`` their least-squares slope, with every run weighing the
+    same.
+    """
     trends = _run_medians(raw).groupBy("sensor_id").agg(
         F.count("*").alias("run_dates"),
         F.avg("median").alias("level_c"),

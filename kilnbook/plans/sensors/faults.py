@@ -7,6 +7,7 @@ from kilnbook.functions.clock import DAY, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_normal
 from kilnbook.functions.text import folded
 from kilnbook.operators.readings import keep_timed, switch_state
+from kilnbook.session import checkpointed
 
 
 def clock_faults(raw: DataFrame, max_delay_days: int = 30) -> DataFrame:
@@ -47,7 +48,7 @@ def conflicting_readings(raw: DataFrame) -> DataFrame:
 
 def id_variants(raw: DataFrame) -> DataFrame:
     """Ids that differ from a more common one only by case or outer spaces, and so split one sensor's history."""
-    spellings = (
+    spellings = checkpointed(
         raw.dropna(subset=["sensor_id"])
         .groupBy("sensor_id")
         .agg(F.count("*").alias("readings"))

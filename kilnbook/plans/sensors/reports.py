@@ -12,7 +12,13 @@ from kilnbook.operators.sequences import with_absent_dates
 
 
 def reconcile_runs(raw: DataFrame) -> DataFrame:
-    """Account for every reading of each calendar date, with a ``missed`` row where no run delivered any."""
+    """Account for every raw reading, so that the rows that the ETL drops can be explained.
+
+    There is one row per calendar date from the first run to the last, marked ``missed`` if no run
+    delivered anything. Normal, anomalous and unreadable rows add up to ``raw_rows``. Late, ahead and
+    untimed rows compare the time of measurement with the run date, and ``repeated_rows`` are exact
+    copies within the run.
+    """
     temperature, day, run_date = F.col("temperature"), F.col("reading_time").cast("date"), F.col("ds")
     kinds = {
         "raw_rows": F.lit(True),
@@ -51,7 +57,11 @@ def delivery_delays(raw: DataFrame) -> DataFrame:
 
 
 def compare_with_earlier_run(raw: DataFrame, days: int = 7) -> DataFrame:
-    """Each sensor's figures per run, beside those of its run exactly ``days`` earlier if it had one."""
+    """Each sensor's figures per run, beside those of its run exactly ``days`` earlier.
+
+    Ovens follow weekly shifts, so the same weekday is the fair comparison. ``mean_c`` covers normal
+    readings only. The ``prior_`` columns are null if the sensor had no run on that very date.
+    """
     temperature = F.col("temperature")
     figures = {
         "readings": F.count("*"),
@@ -65,7 +75,11 @@ def compare_with_earlier_run(raw: DataFrame, days: int = 7) -> DataFrame:
 
 
 def top_overheating(raw: DataFrame, places: int = 10) -> DataFrame:
-    """The sensors with the most anomalies in each run. Spark cuts to ``places`` in every task before it ranks."""
+    """The maintenance list: the ``places`` sensors with the most anomalies in each run.
+
+    Ties go to the higher peak and then to the lower id. Spark cuts to ``places`` in every task before
+    it ranks, so a run's sensors never meet in one.
+    """
     anomalies = keep_measured(raw).where(is_anomaly(F.col("temperature")))
     sensors = anomalies.groupBy("ds", "sensor_id").agg(
         F.count("*").alias("anomalies"), F.max("temperature").alias("peak_c")

@@ -52,7 +52,11 @@ def work_cycles(raw: DataFrame, max_gap: int = 3 * HOUR) -> DataFrame:
 
 
 def stuck_values(raw: DataFrame, min_points: int = 5) -> DataFrame:
-    """Stretches of ``min_points`` or more in which a sensor reported the very same temperature."""
+    """Stretches of ``min_points`` or more in which a sensor reported the very same temperature.
+
+    A working probe always flickers, so these point to a frozen one, which the anomaly limit never
+    catches. Silence does not end a stretch; only another value does.
+    """
     points, long_enough = with_day_slices(to_points(raw)), F.col("points") >= min_points
     runs = maximal_runs(points, "sensor_id", "second", F.col("temperature"), keep=long_enough)
     return runs.select(*_run_columns(), F.col("label").alias("temperature"))
@@ -99,7 +103,11 @@ def status_durations(raw: DataFrame, max_hold: int = HOUR) -> DataFrame:
 
 
 def sudden_spikes(raw: DataFrame, span: int = 2 * HOUR, jump: float = 15.0, min_baseline: int = 3) -> DataFrame:
-    """Points more than ``jump`` degrees above everything that their sensor reported in the ``span`` before."""
+    """Points more than ``jump`` degrees above everything that their sensor reported in the ``span`` before.
+
+    Such a jump is an early warning even below the anomaly limit. The ``baseline_`` columns describe
+    those earlier points, of which there must be at least ``min_baseline``.
+    """
     points = with_trailing_figures(to_points(raw), "sensor_id", "temperature", span)
     is_spike = (F.col("trailing_count") >= min_baseline) & (F.col("temperature") - F.col("trailing_max") > jump)
     return points.where(is_spike).select(

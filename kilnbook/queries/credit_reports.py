@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnbook.plans.credit import audits, history, portfolio, traffic
-from kilnbook.queries.common import CHECKED_REQUESTS_SQL, SCORABLE_SQL, SCORE_SQL, grade_sql
+from kilnbook.queries.sql_parts import CHECKED_REQUESTS_SQL, SCORABLE_SQL, SCORE_SQL, grade_sql
 from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import read_dataset
 

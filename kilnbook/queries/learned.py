@@ -8,7 +8,7 @@ from kilnbook.models.default_risk import compare_with_formula, split_by_age, tra
 from kilnbook.models.forecast import backtest_forecast
 from kilnbook.models.overheat_risk import predict_overheating
 from kilnbook.models.scorecard import refresh_with_scorecard
-from kilnbook.queries.common import copy_of_customers
+from kilnbook.queries.rehearsal import copy_of_customers
 from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import read_dataset
 

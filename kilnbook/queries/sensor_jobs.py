@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from kilnbook.operators.readings import keep_normal, latest_run_date, run_dates_of
 from kilnbook.plans.sensors import etl, intake, repair, upkeep
-from kilnbook.queries.common import (
+from kilnbook.queries.rehearsal import NOW, copy_of_readings
+from kilnbook.queries.sql_parts import (
     FAHRENHEIT_SQL,
     FITTING_ID_SQL,
     NORMAL_SQL,
-    NOW,
     NOW_SQL,
     PARSED_JSON_SQL,
     STORED_TEMPERATURES_SQL,
     TIMED_SQL,
-    copy_of_readings,
 )
 from kilnbook.session import new_work_folder
 from kilnbook.sources.database import embedded_database

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilnbook.operators.readings import latest_run_date, run_dates_of
 from kilnbook.plans.sensors import calibration, faults, reports, series, sketches
-from kilnbook.queries.common import ANOMALY_SQL, MEASURED_SQL, NORMAL_SQL, TIMED_SQL
+from kilnbook.queries.sql_parts import ANOMALY_SQL, MEASURED_SQL, NORMAL_SQL, TIMED_SQL
 from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import read_dataset
 

@@ -16,20 +16,18 @@ from kilnbook.operators.validation import require_rows, validate_records
 from kilnbook.plans.credit.calls import credit_insert
 from kilnbook.plans.credit.refresh import credit_refresh, current_lines
 from kilnbook.plans.sensors.etl import SensorFolders, sensor_etl
-from kilnbook.queries.common import (
+from kilnbook.queries.rehearsal import NOW, copy_of_customers, copy_of_readings
+from kilnbook.queries.sql_parts import (
     CURRENT_LINES_SQL,
     DRAW_SQL,
     FAHRENHEIT_SQL,
     FITTING_ID_SQL,
     NORMAL_SQL,
-    NOW,
     NOW_SQL,
     SCORABLE_SQL,
     SCORE_AND_GRADE_SQL,
     SCORE_SQL,
     STORED_TEMPERATURES_SQL,
-    copy_of_customers,
-    copy_of_readings,
     grade_sql,
 )
 from kilnbook.schemas import SCORE_COLUMNS, SCORE_RESPONSE

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilnbook.queries.common import (
+from kilnbook.queries.rehearsal import NOW, copy_of_customers
+from kilnbook.queries.sql_parts import (
     CHECKED_REQUESTS_SQL,
     FAHRENHEIT_SQL,
     FITTING_ID_SQL,
     NORMAL_SQL,
-    NOW,
     NOW_SQL,
     PARSED_JSON_SQL,
     SCORE_AND_GRADE_SQL,
     STORED_TEMPERATURES_SQL,
     TIMED_SQL,
-    copy_of_customers,
 )
 from kilnbook.session import new_work_folder, shuffle_partitions
 from kilnbook.sources.datasets import stream_dataset

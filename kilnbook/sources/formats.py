@@ -46,6 +46,7 @@ def write_json_batch(
     """Write rows as files that each hold one standard JSON array. NaN and infinities become null.
 
     Every task packs its own rows into arrays of bounded size, so nothing is shuffled or grouped.
+    Spark's text writer commits the files, which is why their names end in ``.txt``.
     """
     fields = [
         F.when(is_finite(F.col(field.name)), F.col(field.name)).alias(field.name)

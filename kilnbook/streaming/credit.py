@@ -21,7 +21,11 @@ from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
 
 
 def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, every: str | None = None) -> FolderTable:
-    """Append one row to ``answers`` per valid request, and one with a reason to ``invalid`` per other."""
+    """Answer requests as they arrive, each exactly once.
+
+    A valid request gets a row in ``answers``. Any other goes to ``invalid`` as it was sent, with a
+    ``reason``. A call's requests may arrive apart, so here an invalid one does not hold up the others.
+    """
 
     def answer(rows: DataFrame) -> DataFrame:
         scored = add_scores(valid_records(rows), seed)
@@ -94,15 +98,16 @@ def match_responses(
         touched = outcomes.partitions_of(batch.rows)
         stored = outcomes.read(touched).select(*events.columns)
         known = stored.unionByName(waiting.read(touched), allowMissingColumns=True).unionByName(batch.rows)
-        calls = known.where(F.col("sent_at").isNotNull()).select(*asked.columns).distinct()
-        answers = known.where(F.col("response_id").isNotNull()).select(*answered.columns).distinct()
+        sent = known.where(F.col("sent_at").isNotNull()).groupBy("request_id")
+        calls = sent.agg(F.min("batch_id").alias("batch_id"), F.min("sent_at").alias("sent_at"))
+        answers = known.where(F.col("response_id").isNotNull()).select(*answered.columns)
         with cached(balanced_join(answers, calls, ["request_id"], "left", spread_by="response_id")) as paired:
             in_time = paired.where(_is_within(patience)).groupBy("request_id")
             first = in_time.agg(F.min(F.struct("scored_at", "response_id")).alias("first"))
             matched = calls.join(first.select("request_id", "first.*"), "request_id", "left")
             # In this order, a stop between the two writes leaves an answer waiting rather than lost.
-            outcomes.rewrite(_with_waits(matched), touched)
-            waiting.replace_partitions(paired.where(F.col("sent_at").isNull()), touched, gather=True)
+            outcomes.replace_partitions(_with_waits(matched), touched)
+            waiting.replace_partitions(paired.where(F.col("sent_at").isNull()).distinct(), touched)
 
     run_stream(events, apply, f"{folder}/checkpoint", every)
     return outcomes

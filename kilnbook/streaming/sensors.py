@@ -97,7 +97,11 @@ def deduplicate_readings(
 def plant_windows(
     raw: DataFrame, folder: str, length: str = "1 hour", slide: str = "15 minutes", every: str | None = None
 ) -> FolderTable:
-    """Keep the table ``windows`` current with the whole plant's figures per sliding window."""
+    """Keep the table ``windows`` current with the whole plant's figures per sliding window.
+
+    A window counts its readings and anomalies, and holds the highest temperature and the mean of the
+    normal ones. It stays open for late readings, which costs one row of state per ``slide``.
+    """
     temperature = F.col("temperature")
     figures = (
         raw.where(F.col("reading_time").isNotNull() & is_finite(temperature))
@@ -117,7 +121,11 @@ def plant_windows(
 
 
 def sensor_board(raw: DataFrame, folder: str, every: str | None = None) -> FolderTable:
-    """Keep the table ``board`` current with each sensor's latest reading, which late readings never roll back."""
+    """Keep the table ``board`` current with each sensor's latest reading, which late readings never roll back.
+
+    A row also says whether that reading is ``overheated``, when the sensor last was, and how many
+    readings it has sent. Of several readings at the latest time, the hottest is shown.
+    """
     time, temperature = F.col("reading_time"), F.col("temperature")
     latest = F.max(F.struct(time, temperature))
     changes = (

@@ -15,7 +15,8 @@ from kilnbook.models.forecast import backtest_forecast
 from kilnbook.models.overheat_risk import predict_overheating
 from kilnbook.models.scorecard import NoUniqueFit, Scorecard, fit_scorecard, refresh_with_scorecard
 from kilnbook.queries import learned
-from kilnbook.queries.common import MEASURED_SQL, SCORABLE_SQL, TIMED_SQL, copy_of_customers
+from kilnbook.queries.rehearsal import copy_of_customers
+from kilnbook.queries.sql_parts import MEASURED_SQL, SCORABLE_SQL, TIMED_SQL
 from kilnbook.sources.datasets import read_dataset
 from kilnbook.sources.folder_table import FolderTable
 from tests.support.by_hand import grouped, is_finite, measured, score_and_grade

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kilnbook.plans.sensors import etl, intake
-from kilnbook.queries.common import NOW
+from kilnbook.queries.rehearsal import NOW
 from kilnbook.queries.sensor_jobs import sensor_load_stage
 from kilnbook.sources.folder_table import FolderTable
 from kilnbook.sources.tables import readings_table

@@ -7,7 +7,8 @@ import pytest
 
 from kilnbook.operators.readings import add_fahrenheit, keep_normal
 from kilnbook.queries import streams as expected
-from kilnbook.queries.common import NOW, PARSED_JSON_SQL, TIMED_SQL, copy_of_customers
+from kilnbook.queries.rehearsal import NOW, copy_of_customers
+from kilnbook.queries.sql_parts import PARSED_JSON_SQL, TIMED_SQL
 from kilnbook.schemas import LANDED_READING, STAGED_READING
 from kilnbook.sources.datasets import read_dataset, stream_dataset
 from kilnbook.sources.folder_table import FolderTable
