@@ -1,9 +1,9 @@
 """Learns what is usual for each sensor through warm-up, work and cool-down, and scores readings against it.
 
 One fixed limit misses a cool oven that runs forty degrees too hot, and raises alarms on an oven that
-works just under it. Here a reading is placed in its oven's cycle by the time since the oven was
-switched on or off. Quantiles per sensor and place in the cycle give the usual temperature and its
-spread; they need no labels, and the anomalies among the readings hardly move them.
+works just under it. Here a reading is placed in its oven's cycle: by the time since the oven was
+switched on or off, and once it has settled by the hour of the day. Quantiles per sensor and place
+give the usual temperature and its spread, so no labels are needed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,70 +16,85 @@ from kilnbook.operators.readings import switch_state
 from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
 from kilnbook.operators.tuning import spread_over_cores
 from kilnbook.session import checkpointed
-from kilnbook.sources.folder_table import store
+from kilnbook.sources.folder_table import FolderTable, store
 
 # A cycle is followed in steps of 10 minutes until it has settled; a longer silence starts a new one.
 STEP_MINUTES = 10
 SETTLED_STEP = 9
 IDLE_MINUTES = 190
+UNKNOWN_STEP = -1
 
-# A sensor needs this many readings at a step to be judged by its own figures rather than the plant's.
+# A sensor needs this many readings at a step to get a profile for that step.
 MIN_READINGS = 5
 MIN_SPREAD_C = 1.5
 
-# For normally distributed values, the distance between the quartiles in standard deviations.
-_QUARTILE_DISTANCE = 1.349
+# Faults make an oven hotter, so only the cool half of its readings is relied on. In normally
+# distributed values the first of these quantiles lies one standard deviation below the median.
+_QUANTILES = [0.16, 0.25, 0.5]
 _QUANTILE_ACCURACY = 1_000
 _PLACE = ["is_on", "step"]
 
 
 def place_in_cycle(raw: DataFrame) -> DataFrame:
-    """Add ``is_on`` and ``step``, which is -1 for a reading without a sensor or a time.
+    """Add ``is_on`` and ``step``. From ``SETTLED_STEP`` on, the steps stand for the hours of the day.
 
-    Switches are found on one row per sensor and minute, so a sensor's window grows with the calendar
-    but not with the number of its readings.
+    A reading without a sensor or a time gets ``UNKNOWN_STEP``.
     """
     readings = raw.withColumn("minute", period_number(to_seconds(F.col("reading_time")), MINUTE))
+    keys = ["sensor_id", "minute"]
+    hot = find_hot_keys(readings, keys)
+    placed = salted_join(spread_over_cores(readings), _steps_by_minute(readings), keys, "left", hot, "temperature")
+    return placed.select(*raw.columns, *_PLACE).fillna({"is_on": True, "step": UNKNOWN_STEP})
+
+
+def _steps_by_minute(readings: DataFrame) -> DataFrame:
+    """Find the switches on one row per sensor and minute, so a window grows with the calendar, not the readings.
+
+    A lone report of off amid reports of on is a slip of the status and no switch.
+    """
     in_order = Window.partitionBy("sensor_id").orderBy("minute")
     minute, is_on = F.col("minute"), F.col("is_on")
-    goes_on = (F.lag(is_on).over(in_order) == is_on) & (minute - F.lag(minute).over(in_order) <= IDLE_MINUTES)
-    steps_since_switch = F.floor((minute - F.max("switched").over(in_order)) / STEP_MINUTES)
-    minutes = (
+    previous_minute, next_minute = F.lag(minute).over(in_order), F.lead(minute).over(in_order)
+    was_on, will_be_on = F.lag(is_on).over(in_order), F.lead(is_on).over(in_order)
+    amid_on = was_on & will_be_on & (next_minute - previous_minute <= IDLE_MINUTES)
+    goes_on = (was_on == is_on) & (minute - previous_minute <= IDLE_MINUTES)
+    steps = F.floor((minute - F.col("last_switch")) / STEP_MINUTES)
+    hour_of_day = F.pmod(F.floor(minute / 60), F.lit(24))
+    return (
         readings.dropna(subset=["sensor_id", "minute"])
         .groupBy("sensor_id", "minute")
-        .agg(F.coalesce(F.bool_and(switch_state(F.col("status"))), F.lit(True)).alias("is_on"))
-        .withColumn("switched", F.when(goes_on, None).otherwise(minute))
-        .select("sensor_id", "minute", "is_on", F.least(steps_since_switch, F.lit(SETTLED_STEP)).alias("step"))
+        .agg(F.coalesce(F.bool_or(switch_state(F.col("status"))), F.lit(True)).alias("is_on"))
+        .withColumn("is_on", F.when(amid_on, True).otherwise(is_on))
+        .withColumn("switch", F.when(goes_on, None).otherwise(minute))
+        .withColumn("last_switch", F.max("switch").over(in_order))
+        .withColumn("step", F.when(steps < SETTLED_STEP, steps).otherwise(SETTLED_STEP + hour_of_day))
+        .select("sensor_id", "minute", *_PLACE)
     )
-    keys = ["sensor_id", "minute"]
-    hot = find_hot_keys(readings, keys)
-    placed = salted_join(spread_over_cores(readings), minutes, keys, "left", hot, spread_by="temperature")
-    return placed.select(*raw.columns, *_PLACE).fillna({"is_on": True, "step": -1})
 
 
 def fit_profiles(placed: DataFrame) -> DataFrame:
     """The usual band and spread per sensor and place in the cycle. Rows without a sensor describe the whole plant.
 
-    The reading that showed a switch is sometimes lost, which makes a cycle look one step younger
-    than it is. So a step's band reaches from its own median to that of the next step.
+    An oven that overheats often must not learn that this is usual. So a spread stays between once and
+    twice the sensor's typical one, and the expected temperature within two spreads of the lower quartile.
+
+    The reading that showed a switch is sometimes lost, which makes a cycle look one step younger than
+    it is. So a step's band reaches from its own expected temperature to that of the next step.
     """
-    measured = placed.where(is_finite(F.col("temperature")))
-    quartiles = F.percentile_approx("temperature", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("quartiles")
-    own = measured.dropna(subset=["sensor_id"]).groupBy("sensor_id", *_PLACE).agg(quartiles, F.count("*").alias("n"))
-    plant = measured.groupBy(*_PLACE).agg(quartiles)
-    cells = own.where(F.col("n") >= MIN_READINGS).unionByName(plant, allowMissingColumns=True)
-
-    median = F.col("quartiles")[1]
-    spread = (F.col("quartiles")[2] - F.col("quartiles")[0]) / _QUARTILE_DISTANCE
-    next_median = F.lead(median).over(Window.partitionBy("sensor_id", "is_on").orderBy("step"))
-    working_spread = F.max(F.when(_phase() == "work", spread)).over(Window.partitionBy("sensor_id"))
-    return cells.select(
-        "sensor_id",
-        *_PLACE,
-        median.alias("expected_c"),
-        F.least(median, next_median).alias("low_c"),
-        F.greatest(median, next_median).alias("high_c"),
-        F.greatest(spread, working_spread, F.lit(MIN_SPREAD_C)).alias("spread_c"),
+    measured = placed.where(is_finite(F.col("temperature")) & (F.col("step") != UNKNOWN_STEP))
+    quantiles = F.percentile_approx("temperature", _QUANTILES, _QUANTILE_ACCURACY).alias("quantiles")
+    own = measured.groupBy("sensor_id", *_PLACE).agg(quantiles, F.count("*").alias("readings"))
+    plant = measured.groupBy(*_PLACE).agg(quantiles)
+    cells = own.where(F.col("readings") >= MIN_READINGS).unionByName(plant, allowMissingColumns=True)
+
+    cool, quartile, median = (F.col("quantiles")[position] for position in range(len(_QUANTILES)))
+    typical = F.median(median - cool).over(Window.partitionBy("sensor_id"))
+    next_expected = F.lead("expected_c").over(Window.partitionBy("sensor_id", "is_on").orderBy("step"))
+    return (
+        cells.withColumn("spread_c", F.greatest(F.least(median - cool, 2 * typical), typical, F.lit(MIN_SPREAD_C)))
+        .withColumn("expected_c", F.least(median, quartile + 2 * F.col("spread_c")))
+        .withColumns({"low_c": F.least("expected_c", next_expected), "high_c": F.greatest("expected_c", next_expected)})
+        .drop("quantiles", "readings")
     )
 
 
@@ -87,23 +102,28 @@ def score_readings(placed: DataFrame, profiles: DataFrame, threshold: float = 4.
     """Every reading with its ``phase``, ``expected_c`` and ``anomaly_score``: the spreads by which it leaves its band.
 
     ``is_anomaly`` holds above ``threshold``, and for a reading without a finite temperature, which has no score.
+    At a place that a sensor has rarely been in, its whole cycle stands in; for a new sensor, the plant does.
     """
+    profiles = profiles.unionByName(_whole_cycles(profiles))
     figures, named = F.struct("expected_c", "low_c", "high_c", "spread_c"), F.col("sensor_id").isNotNull()
-    own = profiles.where(named).select("sensor_id", *_PLACE, figures.alias("own"))
-    plant = profiles.where(~named).select(*_PLACE, figures.alias("plant"))
-    # The plant has one row per place in the cycle, about twenty in all.
-    profiled = balanced_join(placed, own, ["sensor_id", *_PLACE], "left", spread_by="reading_time").join(
-        F.broadcast(plant), _PLACE, "left"
-    )
-    temperature, usual = F.col("temperature"), F.coalesce("own", "plant")
-    excess = F.greatest(temperature - usual["high_c"], usual["low_c"] - temperature, F.lit(0.0))
-    score = F.when(is_finite(temperature), excess / usual["spread_c"])
-    return profiled.select(
+    place, anywhere = F.struct(*_PLACE), F.struct(*_unknown_place())
+
+    # A cycle has at most 67 places, which bounds both a sensor's map and the plant's broadcast.
+    by_place = F.map_from_entries(F.collect_list(F.struct(place, figures)))
+    own = profiles.where(named).groupBy("sensor_id").agg(by_place.alias("own"))
+    plant = F.broadcast(profiles.where(~named).select(*_PLACE, figures.alias("plant")))
+    profiled = balanced_join(placed, own, ["sensor_id"], "left", spread_by="reading_time").join(plant, _PLACE, "left")
+
+    temperature = F.col("temperature")
+    usual = F.coalesce(F.try_element_at("own", place), F.try_element_at("own", anywhere), "plant")
+    excess = F.greatest(temperature - F.col("usual.high_c"), F.col("usual.low_c") - temperature, F.lit(0.0))
+    score = F.when(is_finite(temperature), excess / F.col("usual.spread_c"))
+    return profiled.withColumn("usual", usual).select(
         *placed.drop(*_PLACE).columns,
         _phase().alias("phase"),
-        usual["expected_c"].alias("expected_c"),
+        "usual.expected_c",
         score.alias("anomaly_score"),
-        F.coalesce(score > threshold, F.lit(True)).alias("is_anomaly"),
+        (~is_finite(temperature) | (score > threshold)).alias("is_anomaly"),
     )
 
 
@@ -113,6 +133,29 @@ def detect_anomalies(raw: DataFrame, folder: str, threshold: float = 4.0) -> Dat
     return score_readings(placed, store(fit_profiles(placed), folder).read(), threshold)
 
 
+def score_later_run(raw: DataFrame, folder: str, threshold: float = 4.0) -> DataFrame:
+    """Score new readings against the profiles that :func:`detect_anomalies` stored in ``folder``."""
+    profiles = FolderTable(raw.sparkSession, folder).read()
+    return score_readings(checkpointed(place_in_cycle(raw)), profiles, threshold)
+
+
+def _whole_cycles(profiles: DataFrame) -> DataFrame:
+    """The profiles of readings that cannot be placed: any temperature that occurs in the cycle is usual."""
+    return profiles.groupBy("sensor_id").agg(
+        *_unknown_place(),
+        F.median("spread_c").alias("spread_c"),
+        F.median("expected_c").alias("expected_c"),
+        F.min("low_c").alias("low_c"),
+        F.max("high_c").alias("high_c"),
+    )
+
+
+def _unknown_place() -> list[Column]:
+    return [F.lit(True).alias("is_on"), F.lit(UNKNOWN_STEP).cast("long").alias("step")]
+
+
 def _phase() -> Column:
     step = F.col("step")
-    return first_reason(unknown=step < 0, cool_down=~F.col("is_on"), warm_up=step < SETTLED_STEP, work=F.lit(True))
+    return first_reason(
+        unknown=step == UNKNOWN_STEP, cool_down=~F.col("is_on"), warm_up=step < SETTLED_STEP, work=F.lit(True)
+    )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kilnbook.models.anomalies import detect_anomalies
+from kilnbook.models.anomalies import detect_anomalies, score_later_run
 from kilnbook.models.clusters import cluster_sensors
 from kilnbook.models.default_risk import compare_with_formula, predict_default, split_by_age, train_default_model
 from kilnbook.models.forecast import backtest_forecast
@@ -237,3 +237,24 @@ def test_anomalies_depend_on_the_sensor_and_the_phase_not_on_one_limit(frame, wo
     assert bag(scored.where("is_anomaly").select("temperature", "phase")) == bag(
         [(85.0, "work"), (26.0, "work"), (135.0, "warm_up"), (104.0, "cool_down")]
     )
+
+
+def test_an_oven_that_overheats_often_does_not_learn_that_this_is_usual(frame, work):
+    random, start = Random(5), datetime(2026, 3, 1)
+    times = [start + timedelta(minutes=10 * step) for step in range(1_440)]
+    raw = [("S1", time, random.gauss(90 if time.day % 5 < 2 else 45, 1), "on", time.date()) for time in times]
+    raw += [("S1", None, celsius, "on", start.date()) for celsius in (45.0, 90.0)]
+    scored = detect_anomalies(frame(raw, "sensor_raw"), work).where("phase <> 'warm_up'")
+    assert all(row.is_anomaly == (row.temperature > 70) for row in scored.collect())
+
+
+def test_stored_profiles_find_the_overheating_in_runs_that_they_have_not_seen(spark, medium_data, work):
+    raw = read_dataset(spark, medium_data, "sensor_raw")
+    cut = scalar("SELECT max(ds) - 5 FROM sensor_raw", medium_data)
+    detect_anomalies(raw.where(raw.ds <= cut), work)
+    scored = score_later_run(raw.where(raw.ds > cut), work).toPandas().dropna(subset=["sensor_id", "temperature"])
+    level = scored.temperature.where(scored.temperature < 100).groupby(scored.sensor_id).transform("median")
+    overheated = (scored.temperature >= 100) & (scored.temperature > level + 25)
+    ordinary = (scored.temperature < 100) & (scored.temperature < level + 10)
+    assert scored.is_anomaly[overheated].mean() >= 0.9
+    assert scored.is_anomaly[ordinary].mean() <= 0.05
