@@ -7,7 +7,6 @@ from kilnbook.models import default_risk, scorecard
 from kilnbook.operators.scorers import formula_scorer
 from kilnbook.plans.credit import calls, history, refresh
 from kilnbook.session import shuffle_partitions
-from kilnbook.sources.tables import customers_table
 from kilnbook.streaming import credit as streams
 
 commands = CommandGroup()
@@ -91,11 +90,11 @@ def scorecard_refresh(call: Invocation) -> None:
     scorecard.refresh_with_scorecard(call.dataset("loan_outcomes"), call.customers(), call.folder)
 
 
-@commands.add("--data", "--folder", "--table", "--seed", "--now", "--every")
+@commands.add("--data", "--folder", *TABLE_OPTIONS, "--seed", "--now", "--every")
 def stream_credit(call: Invocation) -> None:
-    """Score requests, match them with their answers and upsert the answers into a customers folder."""
+    """Score requests, match them with their answers and upsert the answers into the customers table."""
     requests, responses, given = call.stream("score_requests"), call.stream("score_responses"), call.options
-    customers = customers_table(call.spark, given.table, buckets=shuffle_partitions(call.spark))
+    customers = call.customers(buckets=shuffle_partitions(call.spark))
     streams.score_requests(requests, f"{call.folder}/scoring", given.seed, every=given.every)
     streams.match_responses(requests, responses, f"{call.folder}/matching", every=given.every)
     streams.upsert_scores(responses, customers, f"{call.folder}/upserts", given.now, every=given.every)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnbook.functions.scoring import credit_grade, score_from_risk
-from kilnbook.operators.scoring import keep_labelled, keep_scorable, select_unscored
+from kilnbook.operators.scoring import is_unscored, keep_labelled, keep_scorable, select_unscored
 from kilnbook.schemas import SCORE_COLUMNS, one_row
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import FolderTable, store
@@ -91,5 +91,5 @@ def refresh_with_scorecard(loans: DataFrame, table: Table, folder: str) -> DataF
     scorecard = fit_scorecard(loans)
     scorecard.save(loans.sparkSession, f"{folder}/scorecard")
     scores = checkpointed(scorecard.score(keep_scorable(select_unscored(table.read()))))
-    table.update(scores, "user_id", SCORE_COLUMNS)
+    table.update(scores, "user_id", SCORE_COLUMNS, among=is_unscored())
     return scores

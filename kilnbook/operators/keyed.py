@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.functions.checks import fail_unless
@@ -25,17 +25,39 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     return counted.where(fail_unless(F.col("_rows") == 1, f"Repeated {key}: ", F.col(key))).select(*rows.columns)
 
 
-def update_by_key(target: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def update_by_key(
+    target: DataFrame, updates: DataFrame, key: str, columns: Sequence[str], among: Column | None = None
+) -> DataFrame:
     """``target`` with ``columns`` taken from ``updates`` where the key matches, nulls included.
 
     Null and unknown keys in ``updates`` are ignored: nothing is inserted. Two updates with one key
     fail the query, because rows have no order; choose between them with :func:`latest_per_key`.
+
+    If all rows to be updated are known to meet a condition, pass it as ``among``: the others then skip the shuffle.
     """
-    keyed = one_row_per_key(updates.where(F.col(key).isNotNull()).select(key, *columns), key)
-    changes = keyed.select(key, F.struct(*columns).alias("_new"))
-    new = F.col("_new")
-    updated = {column: F.when(new.isNotNull(), new[column]).otherwise(F.col(column)) for column in columns}
-    return target.join(changes, key, "left").withColumns(updated).select(*target.columns)
+    if among is not None:
+        others = target.where(among.isNull() | ~among)
+        return update_by_key(target.where(among), updates, key, columns).unionByName(others)
+    paired = target.join(_as_changes(updates.select(key, *columns), key), key, "left")
+    return paired.withColumns(_taken_where(F.col("_new").isNotNull(), columns)).select(*target.columns)
+
+
+def merge_by_key(target: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`update_by_key`, but a row with an unknown key is inserted with all the columns that it has."""
+    only_on_insert = [column for column in rows.columns if column not in (key, *columns) and column in target.columns]
+    paired = target.withColumn("_stored", F.lit(True)).join(_as_changes(rows, key), key, "full")
+    taken = _taken_where(F.col("_new").isNotNull(), columns) | _taken_where(F.col("_stored").isNull(), only_on_insert)
+    return paired.withColumns(taken).select(*target.columns)
+
+
+def _as_changes(rows: DataFrame, key: str) -> DataFrame:
+    """The values go into the struct ``_new``, which after a join tells a new null from no change."""
+    keyed = one_row_per_key(rows.where(F.col(key).isNotNull()), key)
+    return keyed.select(key, F.struct(*keyed.drop(key).columns).alias("_new"))
+
+
+def _taken_where(condition: Column, columns: Sequence[str]) -> dict[str, Column]:
+    return {column: F.when(condition, F.col("_new")[column]).otherwise(F.col(column)) for column in columns}
 
 
 def upsert_by_key(target: DataFrame, rows: DataFrame, *key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.functions.scoring import DEFAULT_SEED, bounded_draw, credit_grade, credit_score
@@ -25,9 +25,14 @@ class ScorerError(RuntimeError):
     """A supplied scorer failed twice on one batch, or its answers do not match the batch."""
 
 
+def is_unscored() -> Column:
+    """True for a customer who has no score yet."""
+    return F.col("credit_score").isNull()
+
+
 def select_unscored(customers: DataFrame) -> DataFrame:
     """The scoring inputs of customers without a score. Both filter and columns reach the source."""
-    return customers.where(F.col("credit_score").isNull()).select(*SCORE_REQUEST.names)
+    return customers.where(is_unscored()).select(*SCORE_REQUEST.names)
 
 
 def keep_scorable(customers: DataFrame) -> DataFrame:

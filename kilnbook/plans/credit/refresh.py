@@ -10,12 +10,19 @@ from kilnbook.functions.clock import wall_time
 from kilnbook.functions.scoring import DEFAULT_SEED
 from kilnbook.functions.text import is_too_long
 from kilnbook.operators.keyed import latest_per_key
-from kilnbook.operators.scoring import DEFAULT_BATCH_SIZE, Scorer, keep_scorable, score_customers, select_unscored
+from kilnbook.operators.scoring import (
+    DEFAULT_BATCH_SIZE,
+    Scorer,
+    is_unscored,
+    keep_scorable,
+    score_customers,
+    select_unscored,
+)
 from kilnbook.operators.validation import invalid_records, require_rows, valid_records, validate_records
 from kilnbook.schemas import AMOUNT_COLUMNS, MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import store
-from kilnbook.sources.tables import Table, ensure_table, full_refresh
+from kilnbook.sources.tables import Table, ensure_table, full_refresh, store_changes
 
 
 def _key_fault() -> Column:
@@ -54,11 +61,11 @@ def credit_refresh(
     """
     if reload is not None:
         reload_customers(reload, table, folder, now)
-    _score_and_update(select_unscored(ensure_table(table).read()), table, folder, seed, scorer)
+    _score_and_update(select_unscored(ensure_table(table).read()), table, folder, seed, scorer, among=is_unscored())
 
 
 def _score_and_update(
-    customers: DataFrame, table: Table, folder: str, seed: int, scorer: Scorer | None
+    customers: DataFrame, table: Table, folder: str, seed: int, scorer: Scorer | None, among: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Returns the customers who were scored, as they were before, and their new scores."""
     checked = checkpointed(validate_records(customers, SCORE_REQUEST))
@@ -68,7 +75,7 @@ def _score_and_update(
     if scorer is not None:
         scores = checkpointed(scores)
     if not scorable.isEmpty():
-        table.update(scores, "user_id", SCORE_COLUMNS)
+        table.update(scores, "user_id", SCORE_COLUMNS, among)
     return scorable, scores
 
 
@@ -87,7 +94,7 @@ def rescore_due(
     """
     scorings = responses.dropna(subset=["credit_score"]).groupBy("user_id").agg(F.max("scored_at").alias("scored_at"))
     last_scored_at = F.coalesce("scored_at", "created_at")
-    reason = first_reason(unscored=F.col("credit_score").isNull(), due=last_scored_at <= wall_time(now - renew_after))
+    reason = first_reason(unscored=is_unscored(), due=last_scored_at <= wall_time(now - renew_after))
     wanted = (
         table.read()
         .join(scorings, "user_id", "left")
@@ -167,5 +174,5 @@ def merge_feed(feed: DataFrame, table: Table, folder: str, now: datetime | None
             outcome.alias("outcome"),
         )
     )
-    table.replace(merged.drop("outcome"))
+    store_changes(merged, table, "user_id", AMOUNT_COLUMNS + SCORE_COLUMNS, changed=F.col("outcome") != "unchanged")
     return merged

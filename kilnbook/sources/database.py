@@ -7,7 +7,7 @@ one set-based statement inside the database then applies it to the target.
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,7 +15,7 @@ from itertools import pairwise
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -106,7 +106,8 @@ class Database:
             yield Transaction(connection)
             connection.commit()
         except BaseException:
-            connection.rollback()
+            if not connection.isClosed():
+                connection.rollback()
             raise
         finally:
             connection.close()
@@ -127,7 +128,7 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 
 
 class DatabaseTable:
-    """A database table with the same methods as ``FolderTable``, so the jobs accept either.
+    """A database table that reads and changes like a ``FolderTable``, so the jobs accept either.
 
     The database fills ``generated_columns`` when rows come without them: the key with the next id,
     any other with the time of the insert.
@@ -186,19 +187,29 @@ class DatabaseTable:
             transaction.execute(f"DELETE FROM {self._quote(self.name)}")
             self._insert(transaction, staging, values)
 
-    def update(self, updates: DataFrame, key: str, columns: Sequence[str]) -> None:
-        """Set ``columns`` in the rows whose key occurs in ``updates``, in one commit."""
-        changes = one_row_per_key(updates.select(key, *columns).where(F.col(key).isNotNull()), key)
+    def update(self, updates: DataFrame, key: str, columns: Sequence[str], among: Column | None = None) -> None:
+        """Set ``columns`` in the rows whose key occurs in ``updates``, in one commit.
+
+        The database finds them through its index, so it has no use for the hint ``among``.
+        """
+        changes = one_row_per_key(updates.select(key, *columns).dropna(subset=[key]), key)
+        with self._staged(changes) as (staging, values), self.database.transaction() as transaction:
+            self._update(transaction, staging, values, key, columns)
+
+    def merge(self, rows: DataFrame, key: str, columns: Sequence[str]) -> None:
+        """Like :meth:`update`, but rows with an unknown key are inserted in the same commit."""
+        changes = one_row_per_key(rows.dropna(subset=[key]), key)
+        stored = f"SELECT 1 FROM {self._quote(self.name)} t WHERE {self._dialect.same_key(self.schema[key])}"
         with self._staged(changes) as (staging, values), self.database.transaction() as transaction:
-            changed = {column: values[column] for column in columns}
-            transaction.execute(self._dialect.update_from(self.name, staging, self.schema[key], changed))
+            self._update(transaction, staging, values, key, columns)
+            self._insert(transaction, staging, values, f" WHERE NOT EXISTS ({stored})")
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[date], marks: Mapping[str, int] | None = None
+        self, rows: DataFrame, partitions: Collection[date], marks: Mapping[str, int] | None = None
     ) -> None:
         """Replace the rows of the run dates ``partitions``, one commit per date, then record ``marks``."""
         progress, run_date = self._mark_statements(marks), self._quote(RUN_DATE.name)
-        with self._staged(rows, index=RUN_DATE.name) as (staging, values):
+        with self._staged(rows, index=RUN_DATE.name if len(partitions) > 1 else None) as (staging, values):
             for day in partitions:
                 on_date = f"{run_date} = '{day.isoformat()}'"
                 with self.database.transaction() as transaction:
@@ -252,6 +263,12 @@ class DatabaseTable:
             highest = transaction.scalar(f"SELECT MAX({self._quote(self.key)}) FROM {table}") or 0
             transaction.execute(*self._dialect.continue_ids(self.name, self.key, max(highest, 0) + 1))
 
+    def _update(
+        self, transaction: Transaction, staging: str, values: Mapping[str, str], key: str, columns: Sequence[str]
+    ) -> None:
+        changed = {column: values[column] for column in columns}
+        transaction.execute(self._dialect.update_from(self.name, staging, self.schema[key], changed))
+
     def _mark_statements(self, marks: Mapping[str, int] | None) -> list[str]:
         """Statements that record progress. Their table is created now, since a definition ends a transaction."""
         if not marks:

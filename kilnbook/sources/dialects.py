@@ -33,6 +33,10 @@ class Dialect(ABC):
         """The parts of a table definition that make ``key`` unique, comparing text exactly."""
         return [f"PRIMARY KEY ({self.quote(key.name)})"]
 
+    def same_key(self, key: StructField) -> str:
+        """The condition that the stored row ``t`` and the staged row ``s`` have exactly the same key."""
+        return f"t.{self.quote(key.name)} = s.{self.quote(key.name)}"
+
     def continue_ids(self, table: str, column: str, next_id: int) -> list[str]:
         """Statements that move the id generator past rows that brought their own ids."""
         return []
@@ -82,9 +86,8 @@ class MySql(Dialect):
         return f"LIMIT 1 OFFSET {skipped}"
 
     def update_from(self, table: str, staging: str, key: StructField, values: Mapping[str, str]) -> str:
-        column = self.quote(key.name)
         changes = ", ".join(f"t.{self.quote(name)} = {value}" for name, value in values.items())
-        return f"UPDATE {self.quote(table)} t JOIN {self.quote(staging)} s ON t.{column} = s.{column} SET {changes}"
+        return f"UPDATE {self.quote(table)} t JOIN {self.quote(staging)} s ON {self.same_key(key)} SET {changes}"
 
 
 class Derby(Dialect):
@@ -121,14 +124,16 @@ class Derby(Dialect):
     def continue_ids(self, table: str, column: str, next_id: int) -> list[str]:
         return [f"ALTER TABLE {self.quote(table)} ALTER COLUMN {self.quote(column)} RESTART WITH {next_id}"]
 
-    def update_from(self, table: str, staging: str, key: StructField, values: Mapping[str, str]) -> str:
+    def same_key(self, key: StructField) -> str:
+        if not isinstance(key.dataType, StringType):
+            return super().same_key(key)
         column = self.quote(key.name)
-        same_key = f"t.{column} = s.{column}"
-        if isinstance(key.dataType, StringType):
-            same_key += f" AND LENGTH(t.{column}) = LENGTH(s.{column})"
+        return f"{super().same_key(key)} AND LENGTH(t.{column}) = LENGTH(s.{column})"
+
+    def update_from(self, table: str, staging: str, key: StructField, values: Mapping[str, str]) -> str:
         changes = ", ".join(f"{self.quote(name)} = {value}" for name, value in values.items())
         return (
-            f"MERGE INTO {self.quote(table)} t USING {self.quote(staging)} s ON {same_key} "
+            f"MERGE INTO {self.quote(table)} t USING {self.quote(staging)} s ON {self.same_key(key)} "
             f"WHEN MATCHED THEN UPDATE SET {changes}"
         )
 

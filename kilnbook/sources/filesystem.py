@@ -50,4 +50,4 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(final.toString())
+            raise FileExistsError(f"Another writer has already published {final.toString()}")

@@ -7,7 +7,8 @@ subfolders that count::
     readings/write=00000002-5f0c91d2/ds=2026-03-02/part-....parquet
     readings/_commits/00000002.json
 
-Nothing is overwritten or deleted. A table takes one writer at a time and any number of readers.
+Nothing is overwritten or deleted. A table takes any number of readers but one writer at a time: a
+write fails if someone else has committed since the writer last looked at the table.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilnbook.operators.keyed import update_by_key, upsert_by_key
+from kilnbook.operators.keyed import merge_by_key, update_by_key, upsert_by_key
 from kilnbook.schemas import conform, no_rows
 from kilnbook.sources.filesystem import Folder
 from kilnbook.sources.formats import FILE_FORMATS
@@ -181,24 +182,23 @@ class FolderTable:
         """A condition that holds for rows that fall into ``partitions``."""
         return self._partition_of_row().isin([_partition_name(value) for value in partitions])
 
-    def partitions_with_keys(self, rows: DataFrame, key: str) -> list[str]:
-        """The partitions that can hold the keys of ``rows``: all of them, unless the key decides the partition."""
-        if self.partitioning and self.partitioning.column == key:
-            return self.partitions_of(rows)
-        return list(self.latest().writes)
-
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None, gather: bool | None = None) -> None:
         """Add rows."""
         self.replace_partitions(rows, [], marks, gather)
 
     def replace(self, rows: DataFrame, gather: bool | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from this table."""
-        self.replace_partitions(rows, self.latest().writes, gather=gather)
+        self.replace_partitions(rows, self._last_seen.writes, gather=gather)
 
-    def update(self, updates: DataFrame, key: str, columns: Sequence[str]) -> None:
+    def update(self, updates: DataFrame, key: str, columns: Sequence[str], among: Column | None = None) -> None:
         """Set ``columns`` in the rows whose key occurs in ``updates``; see :func:`update_by_key`."""
-        touched = self.partitions_with_keys(updates, key)
-        self.rewrite(update_by_key(self.read(touched), updates, key, columns), touched)
+        touched = self._partitions_with_keys(updates, key)
+        self.rewrite(update_by_key(self.read(touched), updates, key, columns, among), touched)
+
+    def merge(self, rows: DataFrame, key: str, columns: Sequence[str]) -> None:
+        """Like :meth:`update`, but rows with an unknown key are inserted."""
+        touched = self._partitions_with_keys(rows, key)
+        self.rewrite(merge_by_key(self.read(touched), rows, key, columns), touched)
 
     def upsert(self, rows: DataFrame, *key: str) -> None:
         """Add rows in place of those with the same key. A key must always fall into the same partition."""
@@ -231,7 +231,7 @@ class FolderTable:
         tiny files, ``gather`` first shuffles the rows by partition, with large ones split by size.
         Set it for sparse rows. By default it applies to hash buckets and when many partitions are replaced.
         """
-        base = self.latest()
+        base = self._last_seen
         version = base.version + 1
         write = f"{_write_prefix(version)}-{uuid.uuid4().hex[:8]}"
         dropped = set(map(_partition_name, partitions))
@@ -260,6 +260,12 @@ class FolderTable:
         value = F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)
         return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))
 
+    def _partitions_with_keys(self, rows: DataFrame, key: str) -> list[str]:
+        """The partitions that can hold the keys of ``rows``: all of them, unless the key decides the partition."""
+        if self.partitioning and self.partitioning.column == key:
+            return self.partitions_of(rows)
+        return list(self.latest().writes)
+
     def _write_files(self, rows: DataFrame, write: str, gather: bool) -> list[str]:
         """Write rows into a new folder and return the partitions that received any."""
         write_files, target = FILE_FORMATS[self.file_format].write, f"{self.path}/{write}"

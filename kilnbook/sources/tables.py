@@ -4,10 +4,10 @@ Each function takes a ``Table``, which lives either in a folder or in a database
 whole or not at all, and an error is raised, never just logged.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,6 +103,17 @@ def full_refresh(rows: DataFrame, table: Table, key: str, now: datetime | None =
     table.replace(_as_new_rows(rows, table, key, now))
 
 
+def store_changes(content: DataFrame, table: Table, key: str, columns: Sequence[str], changed: Column) -> None:
+    """Give the table its new ``content``, in which only the ``changed`` rows are new or differ in ``columns``.
+
+    A database is sent just those. A folder has to be written again anyway, and takes all without another join.
+    """
+    if isinstance(table, DatabaseTable):
+        table.merge(content.where(changed), key, columns)
+    else:
+        table.replace(content)
+
+
 def overwrite_run_date(
     rows: DataFrame,
     root: str,

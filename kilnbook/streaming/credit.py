@@ -17,6 +17,7 @@ from kilnbook.plans.credit.calls import as_sent, check_requests
 from kilnbook.schemas import MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
 from kilnbook.session import cached, shuffle_partitions
 from kilnbook.sources.folder_table import FolderTable, by_id_range, by_month_of
+from kilnbook.sources.tables import Table
 from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
 
 
@@ -44,7 +45,7 @@ def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
 
 
 def upsert_scores(
-    responses: DataFrame, table: FolderTable, folder: str, now: datetime | None = None, every: str | None = None
+    responses: DataFrame, table: Table, folder: str, now: datetime | None = None, every: str | None = None
 ) -> None:
     """Give each customer the score of their newest usable response, inserting those who are unknown.
 
@@ -64,20 +65,14 @@ def upsert_scores(
     table.create()
 
     def apply(batch: MicroBatch) -> None:
-        scores = batch.rows.where(F.col("reason").isNull())
-        if touched := table.partitions_of(scores):
-            table.rewrite(_with_scores(table.read(touched), scores, now), touched)
+        scores = batch.rows.where(F.col("reason").isNull()).select("user_id", *SCORE_COLUMNS)
+        if not scores.isEmpty():
+            table.merge(scores.withColumn("created_at", wall_time(now)), "user_id", SCORE_COLUMNS)
         batch.set_aside(quarantine, batch.rows.where(F.col("reason").isNotNull()))
 
     run_stream(newest.unionByName(unusable, allowMissingColumns=True), apply, f"{folder}/checkpoint", every, "update")
 
 
-def _with_scores(customers: DataFrame, scores: DataFrame, now: datetime | None) -> DataFrame:
-    paired = customers.join(scores.select("user_id", F.struct(*SCORE_COLUMNS).alias("new")), "user_id", "full")
-    updated = {name: F.coalesce(F.col("new")[name], F.col(name)) for name in SCORE_COLUMNS}
-    return paired.withColumns({**updated, "created_at": F.coalesce("created_at", wall_time(now))}).drop("new")
-
-
 def match_responses(
     requests: DataFrame, responses: DataFrame, folder: str, patience: int = 5 * MINUTE, every: str | None = None
 ) -> FolderTable:

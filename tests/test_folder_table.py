@@ -80,13 +80,13 @@ def test_a_long_backfill_is_gathered_instead_of_leaving_a_file_per_task_and_date
     assert (table.read().count(), len(table.read().inputFiles())) == (320, 40)
 
 
-def test_of_two_overlapping_writers_the_later_fails(spark, frame, work, monkeypatch):
+@pytest.mark.parametrize("write", [FolderTable.append, FolderTable.replace])
+def test_of_two_overlapping_writers_the_later_fails(spark, frame, work, write):
     table = store(frame([(1,)], "value int"), work)
-    stale = table.latest()
+    stale = table.read()
     FolderTable(spark, work).append(frame([(2,)], "value int"))
-    monkeypatch.setattr(table, "latest", lambda: stale)
-    with pytest.raises(FileExistsError):
-        table.append(frame([(3,)], "value int"))
+    with pytest.raises(FileExistsError, match="Another writer"):
+        write(table, stale)
     assert bag(FolderTable(spark, work).read()) == bag([(1,), (2,)])
 
 

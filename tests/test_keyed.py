@@ -29,3 +29,9 @@ def test_latest_row_wins_whole(frame):
 def test_upsert_replaces_and_adds(frame):
     merged = upsert_by_key(frame([("a", 1), ("b", 2)], UPDATES), frame([("b", 20), ("c", 30)], UPDATES), "key")
     assert bag(merged) == bag([("a", 1), ("b", 20), ("c", 30)])
+
+
+def test_rows_outside_the_hint_are_kept_also_where_it_is_null(frame):
+    target = frame([("a", 1), ("b", 2), ("c", None)], "key string, value int")
+    updated = update_by_key(target, frame([("a", 9)], "key string, value int"), "key", ["value"], target.value == 1)
+    assert bag(updated) == bag([("a", 9), ("b", 2), ("c", None)])

@@ -89,6 +89,12 @@ def test_upserts(spark, feed, odd_data, work):
     assert_matches_sql(quarantine, f"FROM score_responses WHERE ({usable}) IS NOT TRUE", odd_data)
 
 
+def test_upserts_into_a_database(spark, odd_data, database, table_names, work, with_stops):
+    table = copy_of_customers(spark, odd_data, next(table_names), database)
+    with_stops(lambda: credit.upsert_scores(stream_dataset(spark, odd_data, "score_responses"), table, work, NOW))
+    assert_matches_sql(table.read(), expected.UPSERTED_CUSTOMERS_SQL, odd_data)
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_matching(spark, feed, odd_data, work):
     outcomes = feed(lambda *both: credit.match_responses(*both, work), "score_requests", "score_responses")

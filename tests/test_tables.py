@@ -45,6 +45,16 @@ def test_keys_compare_exactly_and_updates_leave_everything_else(frame, customers
     assert bag(customers.read()) == bag((key, None, None, *changes.get(key, (1, "")), NOW) for key in keys)
 
 
+def test_a_merge_updates_known_keys_and_inserts_unknown_ones(frame, customers):
+    insert_keyed(frame([("a", 1, "C"), ("b", 2, "C")], SCORES), ensure_table(customers), "user_id", NOW)
+    changes = [("a", None, "B", LATER), ("a ", 800, "A", LATER), (None, 5, "C", LATER)]
+    for _ in range(2):
+        customers.merge(frame(changes, f"{SCORES}, created_at timestamp_ntz"), "user_id", SCORE_COLUMNS)
+    assert bag(customers.read().drop("income", "loan_amt")) == bag(
+        [("a", None, "B", NOW), ("a ", 800, "A", LATER), ("b", 2, "C", NOW)]
+    )
+
+
 def test_a_full_refresh_keeps_nothing_unless_it_fails(frame, customers):
     insert_keyed(frame([("a", 700, "B"), ("b", 500, "C")], SCORES), ensure_table(customers), "user_id", NOW)
     with pytest.raises(SparkRuntimeException, match="Repeated user_id"):
