@@ -13,7 +13,7 @@ from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import MINUTE, period_number, to_seconds
 from kilnbook.functions.temperature import is_finite
 from kilnbook.operators.readings import switch_state
-from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.skew import balanced_join, find_hot_keys, split_join
 from kilnbook.operators.tuning import spread_over_cores
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import FolderTable, store
@@ -43,7 +43,7 @@ def place_in_cycle(raw: DataFrame) -> DataFrame:
     readings = raw.withColumn("minute", period_number(to_seconds(F.col("reading_time")), MINUTE))
     keys = ["sensor_id", "minute"]
     hot = find_hot_keys(readings, keys)
-    placed = salted_join(spread_over_cores(readings), _steps_by_minute(readings), keys, "left", hot, "temperature")
+    placed = split_join(spread_over_cores(readings), _steps_by_minute(readings), keys, "left", hot)
     return placed.select(*raw.columns, *_PLACE).fillna({"is_on": True, "step": UNKNOWN_STEP})
 
 
@@ -112,7 +112,7 @@ def score_readings(placed: DataFrame, profiles: DataFrame, threshold: float = 4.
     by_place = F.map_from_entries(F.collect_list(F.struct(place, figures)))
     own = profiles.where(named).groupBy("sensor_id").agg(by_place.alias("own"))
     plant = F.broadcast(profiles.where(~named).select(*_PLACE, figures.alias("plant")))
-    profiled = balanced_join(placed, own, ["sensor_id"], "left", spread_by="reading_time").join(plant, _PLACE, "left")
+    profiled = balanced_join(placed, own, ["sensor_id"], "left").join(plant, _PLACE, "left")
 
     temperature = F.col("temperature")
     usual = F.coalesce(F.try_element_at("own", place), F.try_element_at("own", anywhere), "plant")

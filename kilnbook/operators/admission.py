@@ -7,10 +7,10 @@ blocks nothing, one decision can hang on a chain of others, and a single join ca
 from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.operators.skew import HotKeys, balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.skew import balanced_join, find_hot_keys, split_join
 from kilnbook.session import checkpointed
 
 # The most claims that one task walks through in order.
@@ -42,22 +42,22 @@ def losing_batches(claims: DataFrame, batch: str, key: str, chain_step: int = CH
             losers = losers.union(_walk_in_order(contested))
             break
         losers = losers.union(struck_out)
-        claims = salted_join(contested.drop("leader"), struck_out, ["batch"], "left_anti", hot_batches, "key")
+        claims = split_join(contested.drop("leader"), struck_out, ["batch"], "left_anti", hot_batches)
     return losers.withColumnRenamed("batch", batch)
 
 
-def _contested_claims(claims: DataFrame, hot_keys: HotKeys | None) -> DataFrame:
+def _contested_claims(claims: DataFrame, hot_keys: Column | None) -> DataFrame:
     """The claims on keys that several batches want, each with the earliest of them as ``leader``."""
     keys = claims.groupBy("key").agg(F.min("batch").alias("leader"), F.count("*").alias("claims"))
     leaders = keys.where(F.col("claims") > 1).drop("claims")
-    return salted_join(claims, leaders, ["key"], "inner", hot_keys, "batch")
+    return split_join(claims, leaders, ["key"], "inner", hot_keys)
 
 
 def _rivals_of_sure_winners(contested: DataFrame) -> DataFrame:
     """The batches that trail a leader which itself trails nobody. Even a small batch may lead very many."""
     trailing = contested.where(F.col("batch") != F.col("leader"))
     unsure = trailing.select(F.col("batch").alias("leader")).distinct()
-    return balanced_join(trailing, unsure, ["leader"], "left_anti", spread_by="batch").select("batch").distinct()
+    return balanced_join(trailing, unsure, ["leader"], "left_anti").select("batch").distinct()
 
 
 def _earliest(claims: DataFrame, most: int) -> DataFrame:

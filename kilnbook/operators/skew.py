@@ -1,9 +1,11 @@
-"""Joins and aggregations that stay balanced when one key holds a large share of the rows."""
+"""Joins and aggregations that stay balanced when one key holds a large share of the rows.
+
+Most of them find the hot keys first and then treat those apart. They read their input more than
+once, so checkpoint an input that is costly or not repeatable.
+"""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +15,6 @@ from kilnbook.session import shuffle_partitions
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
 
-# A hot key is cut into at least this many pieces per task that it would fill, so that hashing evens them out.
-_PIECES_PER_TASK = 8
-
 # Spark's frequent-items sketch takes at most a million counters.
 _MOST_HOT_KEYS = 100_000
 _COUNTERS_PER_ITEM = 10
@@ -23,13 +22,6 @@ _COUNTERS_PER_ITEM = 10
 _QUANTILE_ACCURACY = 10_000
 
 
-class HotKeys(NamedTuple):
-    """Two expressions over the key columns: whether a key is hot, and into how many pieces to cut its rows."""
-
-    is_hot: Column
-    pieces: Column
-
-
 def frequent_items(rows: DataFrame, item: Column, most: int, per: Sequence[str] = ()) -> DataFrame:
     """For each group ``per``: its number of ``rows``, and as ``top`` its ``most`` frequent items with their counts.
 
@@ -49,24 +41,22 @@ def frequent_items(rows: DataFrame, item: Column, most: int, per: Sequence[str]
     )
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with more than half of one task's fair share of ``rows``, or None if there are none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for keys with more than half of one task's fair share of ``rows``, or None.
 
-    This takes one pass over the key columns. Its outcome only chooses between exact methods, so the
-    error of the estimate never reaches a result. Pieces are in proportion to a key's size, rounded up
-    to a power of two, so their total is bounded by the number of tasks however many keys are hot.
+    There are at most twice as many such keys as shuffle partitions, however large the input. Finding
+    them takes one pass over the key columns. The condition only chooses between exact methods, so the
+    error of the estimate never reaches a result.
     """
-    tasks, fingerprint = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
-    most = min(2 * tasks, _MOST_HOT_KEYS)
-    keys_by_pieces = defaultdict(list)
-    for total, top in frequent_items(rows, fingerprint, most).collect():
-        for key, count in top:
-            if count > max(total / most, MIN_HOT_ROWS):
-                keys_by_pieces[2 ** math.ceil(math.log2(_PIECES_PER_TASK * tasks * count / total))].append(key)
-    if not keys_by_pieces:
-        return None
-    pieces = F.coalesce(*(F.when(fingerprint.isin(hot), number) for number, hot in keys_by_pieces.items()), F.lit(1))
-    return HotKeys(pieces > 1, pieces.cast("long"))
+    fingerprint = F.xxhash64(*keys)
+    most = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    hot = [
+        key
+        for total, top in frequent_items(rows, fingerprint, most).collect()
+        for key, count in top
+        if count > max(total / most, MIN_HOT_ROWS)
+    ]
+    return fingerprint.isin(hot) if hot else None
 
 
 def route_by_key_size(
@@ -80,33 +70,30 @@ def route_by_key_size(
     ``ordinary`` may hold a whole key in one task. ``hot`` must not, which costs extra passes, so it
     gets only the rows of the keys that need it.
     """
-    found = find_hot_keys(rows, keys)
-    if found is None:
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
         return ordinary(rows)
-    return ordinary(rows.where(~found.is_hot)).unionByName(hot(rows.where(found.is_hot)))
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None, spread_by: str
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, dealing the rows of ``hot`` keys out by ``spread_by``.
+def split_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
-    Only the lookup rows of hot keys are copied. ``how`` is inner, left, left_semi or left_anti.
-    A row's partition also enters its salt: that spreads identical rows too and, unlike a random
-    number, comes out the same when a task is run again.
+    The rows of hot keys are not shuffled: they stay in their tasks, and their lookup rows are broadcast
+    to them. That is one row per hot key, and :func:`find_hot_keys` bounds their number.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError("Both sides need keys of the same types, or they would disagree on which keys are hot")
-    if hot is None:
+    if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), hot.pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    ordinary = rows.where(~is_hot).join(lookup, list(keys), how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    return ordinary.unionByName(hot)
 
 
-def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """:func:`salted_join` on whichever keys of ``rows`` turn out to be hot."""
-    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys), spread_by)
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`split_join` on whichever keys of ``rows`` turn out to be hot."""
+    return split_join(rows, lookup, keys, how, find_hot_keys(rows, keys))
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

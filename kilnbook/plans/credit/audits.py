@@ -20,7 +20,7 @@ def faulty_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """
     columns = ["response_id", "request_id", *SCORE_RESPONSE.names]
     asked = requests.select("request_id", F.struct("user_id").alias("asked"))
-    paired = balanced_join(responses.select(*columns), asked, ["request_id"], "left", spread_by="response_id")
+    paired = balanced_join(responses.select(*columns), asked, ["request_id"], "left")
 
     user, score, grade = map(F.col, SCORE_RESPONSE.names)
     fault = first_reason(
@@ -81,7 +81,7 @@ def resent_calls(requests: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("sent_at", "batch_id")).alias("original"), F.count("*").alias("sendings"))
         .where(F.col("sendings") > 1)
     )
-    paired = balanced_join(calls, originals, content, "inner", spread_by="batch_id")
+    paired = balanced_join(calls, originals, content, "inner")
     return paired.where(F.col("batch_id") != F.col("original.batch_id")).select(
         "batch_id",
         F.col("original.batch_id").alias("original_batch_id"),

@@ -9,7 +9,7 @@ from kilnbook.functions.checks import first_reason
 from kilnbook.functions.scoring import DEFAULT_SEED
 from kilnbook.operators.admission import losing_batches
 from kilnbook.operators.scoring import Scorer, add_scores, score_customers
-from kilnbook.operators.skew import balanced_join, find_hot_keys, salted_join
+from kilnbook.operators.skew import balanced_join, find_hot_keys, split_join
 from kilnbook.operators.validation import enforce_schema, invalid_records, require_rows, valid_records, validate_records
 from kilnbook.schemas import AMOUNT_COLUMNS, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed
@@ -50,7 +50,7 @@ def validate_calls(requests: DataFrame) -> DataFrame:
     """
     checked = validate_records(requests, SCORE_REQUEST)
     faulty = invalid_records(checked).select("batch_id").distinct().withColumn("faulty", F.lit(True))
-    marked = salted_join(checked, faulty, ["batch_id"], "left", find_hot_keys(requests, ["batch_id"]), "request_id")
+    marked = split_join(checked, faulty, ["batch_id"], "left", find_hot_keys(requests, ["batch_id"]))
     batch_ok = F.col("faulty").isNull().alias("batch_ok")
     return marked.select("request_id", "batch_id", *SCORE_REQUEST.names, "errors", batch_ok)
 
@@ -63,7 +63,7 @@ def answer_calls(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED) ->
     checked = validate_records(requests, SCORE_REQUEST)
     rejected = store(_rejected_calls(checked), f"{folder}/rejected").read()
     hot = find_hot_keys(requests, ["batch_id"])
-    accepted = salted_join(valid_records(checked), rejected, ["batch_id"], "left_anti", hot, "request_id")
+    accepted = split_join(valid_records(checked), rejected, ["batch_id"], "left_anti", hot)
     answers = add_scores(accepted, seed).select("request_id", "batch_id", "user_id", "draw", "credit_score", "grade")
     return store(enforce_schema(answers, SCORE_RESPONSE), f"{folder}/responses").read()
 
@@ -96,11 +96,11 @@ def credit_insert(
 
     refused = checkpointed(_refused_on_their_own(applicants, ensure_table(table).read()))
     hot_batches = find_hot_keys(applicants, ["batch_id"])
-    candidates = checkpointed(salted_join(applicants, refused, ["batch_id"], "left_anti", hot_batches, "user_id"))
+    candidates = checkpointed(split_join(applicants, refused, ["batch_id"], "left_anti", hot_batches))
     losers = losing_batches(candidates, "batch_id", "user_id").withColumn("reason", F.lit("earlier_batch"))
     listed = store(refused.unionByName(losers), rejected).read()
 
-    accepted = salted_join(candidates, listed, ["batch_id"], "left_anti", hot_batches, "user_id")
+    accepted = split_join(candidates, listed, ["batch_id"], "left_anti", hot_batches)
     scores = checkpointed(score_customers(accepted, seed, scorer))
     if not scores.isEmpty():
         insert_keyed(scores, table, "user_id", now)
@@ -112,7 +112,7 @@ def _refused_on_their_own(applicants: DataFrame, customers: DataFrame) -> DataFr
     reason = first_reason(
         invalid_request=F.bool_or("invalid"), repeated_user=F.bool_or("repeated"), stored_user=F.bool_or("stored")
     )
-    marked = balanced_join(applicants, stored, ["user_id"], "left", spread_by="batch_id")
+    marked = balanced_join(applicants, stored, ["user_id"], "left")
     return marked.groupBy("batch_id").agg(reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -91,7 +91,7 @@ def score_ranks(customers: DataFrame, max_broadcast_scores: int = MAX_BROADCAST_
     if histogram.count() <= max_broadcast_scores:
         ranked = scored.join(F.broadcast(ranks), "credit_score")
     else:
-        ranked = balanced_join(scored, ranks, ["credit_score"], "inner", spread_by="user_id")
+        ranked = balanced_join(scored, ranks, ["credit_score"], "inner")
     return ranked.select("user_id", *ranks.columns)
 
 

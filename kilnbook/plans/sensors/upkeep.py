@@ -51,7 +51,7 @@ def first_loads(readings: DataFrame) -> DataFrame:
     keyed = readings.withColumn("reading", F.struct("sensor_id", "reading_time", "temperature_c", "temperature_f"))
     loads = keyed.groupBy("reading").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     reloaded = loads.where(F.col("first") < F.col("last"))
-    marked = balanced_join(keyed, reloaded, ["reading"], "left", spread_by="id")
+    marked = balanced_join(keyed, reloaded, ["reading"], "left")
     return marked.where(F.col("first").isNull() | (F.col("created_at") == F.col("first"))).select(*readings.columns)
 
 

@@ -77,7 +77,7 @@ class Transaction:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection's settings. ``connections`` is the most that Spark opens at once."""
+    """A JDBC connection's settings. ``connections`` is the most that one read or write opens at once."""
 
     spark: SparkSession
     url: str = field(repr=False)

@@ -96,7 +96,7 @@ def match_responses(
         sent = known.where(F.col("sent_at").isNotNull()).groupBy("request_id")
         calls = sent.agg(F.min("batch_id").alias("batch_id"), F.min("sent_at").alias("sent_at"))
         answers = known.where(F.col("response_id").isNotNull()).select(*answered.columns)
-        with cached(balanced_join(answers, calls, ["request_id"], "left", spread_by="response_id")) as paired:
+        with cached(balanced_join(answers, calls, ["request_id"], "left")) as paired:
             in_time = paired.where(_is_within(patience)).groupBy("request_id")
             first = in_time.agg(F.min(F.struct("scored_at", "response_id")).alias("first"))
             matched = calls.join(first.select("request_id", "first.*"), "request_id", "left")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kilnbook.functions.clock import MINUTE, period_number, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_finite, is_normal
@@ -10,30 +9,30 @@ from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id, keep_normal, keep_timed
 from kilnbook.operators.skew import balanced_join
 from kilnbook.operators.tuning import spread_over_cores
-from kilnbook.schemas import conform
 from kilnbook.session import cached, checkpointed, shuffle_partitions
 from kilnbook.sources.deliveries import good_writes, parse_json_writes, rejected_writes
-from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_day_of, by_hash_of, too_many_per_task
-from kilnbook.streaming.runner import MicroBatch, keep_current, output_table, run_stream
-
-_FILE_READINGS = (
-    "file_path string, ds date, sensor_id string, reading_time timestamp_ntz, temperature_c float, temperature_f float"
+from kilnbook.sources.folder_table import (
+    BY_RUN_DATE,
+    FolderTable,
+    by_day_of,
+    by_hash_of,
+    by_month_of,
+    too_many_per_task,
 )
+from kilnbook.streaming.runner import MicroBatch, keep_current, output_table, run_stream
 
 
 def load_new_files(writes: DataFrame, folder: str, every: str | None = None) -> FolderTable:
     """Keep the table ``readings`` equal to the normal readings of each path's latest good JSON write.
 
     ``rejected`` lists broken writes and ``quarantine`` readings whose sensor id is too long. ``files``
-    remembers each path's current write, also an empty one, so that an older write arriving late is
+    logs every write that was taken, also an empty one, so that an older write arriving late is
     ignored. New paths are appended; only a rewrite makes its run date's partition be written again.
     """
     bodies = writes.select("file_id", "file_path", "ds", "body")
     parsed = parse_json_writes(bodies)
-    readings = FolderTable(writes.sparkSession, f"{folder}/readings", StructType.fromDDL(_FILE_READINGS), BY_RUN_DATE)
-    readings.create()
-    by_path = by_hash_of("file_path", shuffle_partitions(writes.sparkSession))
-    files = output_table(parsed.select("file_path", "file_id", "ds"), f"{folder}/files", by_path)
+    readings = output_table(_table_rows(parsed), f"{folder}/readings", BY_RUN_DATE)
+    files = output_table(bodies.drop("body"), f"{folder}/files", by_month_of("ds"))
     rejected = output_table(rejected_writes(parsed), f"{folder}/rejected")
     quarantine = output_table(_normal_elements(parsed), f"{folder}/quarantine")
 
@@ -42,28 +41,38 @@ def load_new_files(writes: DataFrame, folder: str, every: str | None = None) ->
         good = good_writes(arrived)
         batch.set_aside(rejected, rejected_writes(arrived))
         batch.set_aside(quarantine, _normal_elements(good).where(has_long_sensor_id()))
-        known = files.read(files.partitions_of(good)).select("file_path", F.struct("file_id", "ds").alias("known"))
-        latest = latest_per_key(good, ["file_path"], ["file_id"]).join(known, "file_path", "left")
-        with cached(latest.where(F.col("known").isNull() | (F.col("file_id") > F.col("known.file_id")))) as newer:
+        with cached(_newer_writes(good, files.read())) as newer:
             if not batch.is_in(readings):
                 _replace_file_rows(newer, readings, batch)
-            files.upsert(newer, "file_path")
+            batch.append_to(files, newer)
 
     run_stream(bodies, apply, f"{folder}/checkpoint", every)
     return readings
 
 
+def _newer_writes(arrived: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each path's latest write in ``arrived`` unless a later one was taken, with the one it replaces as ``known``."""
+    earlier = taken.join(arrived.select("file_path").distinct(), "file_path", "left_semi")
+    known = earlier.groupBy("file_path").agg(F.max(F.struct("file_id", "ds")).alias("known"))
+    latest = latest_per_key(arrived, ["file_path"], ["file_id"]).join(known, "file_path", "left")
+    return latest.where(F.col("known").isNull() | (F.col("file_id") > F.col("known.file_id")))
+
+
 def _normal_elements(writes: DataFrame) -> DataFrame:
     return keep_normal(writes.select("file_id", "file_path", "ds", F.inline("readings")))
 
 
+def _table_rows(writes: DataFrame) -> DataFrame:
+    fitting = add_fahrenheit(_normal_elements(writes).where(~has_long_sensor_id()))
+    celsius, fahrenheit = F.col("temperature").cast("float"), F.col("temperature_f").cast("float")
+    return fitting.select("file_path", "ds", "sensor_id", "reading_time", celsius.alias("temperature_c"), fahrenheit)
+
+
 def _replace_file_rows(newer: DataFrame, readings: FolderTable, batch: MicroBatch) -> None:
-    fitting = add_fahrenheit(_normal_elements(newer).where(~has_long_sensor_id()))
-    rows = conform(fitting.withColumnRenamed("temperature", "temperature_c"), readings.schema)
+    rows = _table_rows(newer)
     rewritten = newer.where(F.col("known").isNotNull()).select("file_path", "known.ds")
-    stale_dates = readings.partitions_of(rewritten)
-    if stale_dates:
-        others = balanced_join(readings.read(stale_dates), rewritten, ["file_path"], "left_anti", "reading_time")
+    if stale_dates := readings.partitions_of(rewritten):
+        others = balanced_join(readings.read(stale_dates), rewritten, ["file_path"], "left_anti")
         rows = others.unionByName(rows)
     readings.replace_partitions(rows, stale_dates, batch.marks, gather=True)
 

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from kilnbook.plans.sensors.sketches import heavy_reporters
 from kilnbook.queries import sensor_reports
 from tests.support.by_hand import grouped, measured
 from tests.support.frames import dataset_rows, run_sql
@@ -55,3 +56,11 @@ def test_sketches_keep_their_bounds_once_they_are_full(spark, work):
     assert abs(listed["hot"] - 133_334) <= 1_000 and abs(listed["barely"] - 4_041) <= 1_000
     hot = sensor_reports.sensor_approx_quantiles(spark, work).where("sensor_id = 'hot'").first()
     assert all(abs(estimate / 400_000 - share) < 0.005 for estimate, share in zip(hot[2:], (0.5, 0.95, 0.99)))
+
+
+def test_heavy_reporters_are_found_in_a_year_of_runs(spark):
+    raw = spark.range(365 * 600).selectExpr(
+        "if(id % 600 < 200, 'hot', string(id)) AS sensor_id", "date_add(DATE '2025-03-02', int(id / 600)) AS ds"
+    )
+    listed = heavy_reporters(raw.repartition(4)).collect()
+    assert Counter(row[1:] for row in listed) == {("hot", 600, 200): 365}

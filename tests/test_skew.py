@@ -15,21 +15,17 @@ def skewed(spark):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    assert skewed.where(find_hot_keys(skewed, ["key"]).is_hot).select("key").distinct().collect() == [(0,)]
+    assert skewed.where(find_hot_keys(skewed, ["key"])).select("key").distinct().collect() == [(0,)]
     assert find_hot_keys(skewed, ["id"]) is None
 
 
-def test_a_hot_key_is_cut_in_proportion_to_its_size(spark):
-    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 10 == 0, "warm").otherwise("hot"))
-    pieces = rows.select("key", find_hot_keys(rows, ["key"]).pieces).distinct()
-    assert dict(pieces.collect()) == {"warm": 8, "hot": 64}
-
-
-def test_no_task_of_a_balanced_join_gets_the_hot_key_whole(spark, skewed):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
+def test_no_task_of_a_balanced_join_gets_the_hot_key_whole(spark, skewed, columns):
+    rows = skewed.select(*columns)
     lookup = spark.range(5_000).withColumnRenamed("id", "key").hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        sizes = balanced_join(skewed, lookup, ["key"], "inner", "id").groupBy(F.spark_partition_id()).count().collect()
+        sizes = balanced_join(rows, lookup, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(size for _, size in sizes) == 90_000
@@ -41,12 +37,12 @@ def test_no_task_of_a_balanced_join_gets_the_hot_key_whole(spark, skewed):
 def test_balanced_join_equals_a_plain_join(frame, how):
     rows = frame(enumerate([None, "hot", "unmatched"] * 40 + ["a", "b"]), "id int, key string")
     lookup = frame([("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "key string, value int")
-    assert bag(balanced_join(rows, lookup, ["key"], how, "id")) == bag(rows.join(lookup, "key", how))
+    assert bag(balanced_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
 def test_keys_of_different_types_are_refused(frame):
     with pytest.raises(TypeError, match="same types"):
-        balanced_join(frame([(1, 1)], "id int, key int"), frame([(1,)], "key long"), ["key"], "inner", "id")
+        balanced_join(frame([(1, 1)], "id int, key int"), frame([(1,)], "key long"), ["key"], "inner")
 
 
 @pytest.mark.parametrize("hot_rows", [60_000, 60_001])
