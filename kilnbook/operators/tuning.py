@@ -1,9 +1,17 @@
-"""Two aids for steps that are costly per row, such as parsing and validation."""
+"""Aids for steps that are costly per row, such as parsing and validation."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(rows: DataFrame, stem: str = "_work") -> str:
+    """A name for a working column that clashes with no column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated once per row however its column is used.
 
@@ -11,8 +19,9 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     It does not look through a generator, so the columns come out of one that yields a single row.
     """
     together = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = rows.withColumn("_once", F.explode(F.array(together)))
-    return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+    once = unused_name(rows, "_once")
+    generated = rows.withColumn(once, F.explode(F.array(together)))
+    return generated.withColumns({name: F.col(once)[name] for name in columns}).drop(once)
 
 
 def spread_over_cores(rows: DataFrame, *order: str) -> DataFrame:
