@@ -1,12 +1,23 @@
 """Each corpus operator applied to a whole dataset of a data folder, with production parameters."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnbook.llm.datasets import read_texts
-from kilnbook.llm.frames import stored
+from kilnbook.llm.decontamination import with_benchmark_matches
+from kilnbook.llm.frames import stored, text_or_empty
+from kilnbook.llm.identifiers import IDENTIFIERS
+from kilnbook.llm.language_models import train_partial_matching, train_word_model
+from kilnbook.llm.likelihood import with_likelihoods
+from kilnbook.llm.near_duplicates import Similarity, with_duplicate_groups
+from kilnbook.llm.piece_model import load_piece_model
+from kilnbook.llm.pieces import with_decoded_text, with_piece_ids
 from kilnbook.llm.quality_classifier import fit_quality_model, with_quality_scores
 from kilnbook.llm.quality_rules import learn_rules, with_verdicts
+from kilnbook.llm.repeats import with_repeats_removed
+from kilnbook.llm.sanitisation import with_sanitised_text
 from kilnbook.llm.text_statistics import with_statistics
 from kilnbook.llm.url_filter import build_rule_index, with_url_verdicts
 from kilnbook.llm.web_archives import read_index, read_records, write_packages
@@ -21,6 +32,14 @@ URL_RULES_SQL = """
 MIN_GOOD_SCORE = 0.3
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, decode those, and say whether that gives the text back."""
+    model, checksum = load_piece_model(spark), F.xxhash64(text_or_empty())
+    encoded = with_piece_ids(_documents(spark, data_dir), model).select("doc_id", "ids", checksum.alias("original"))
+    round_trip = (checksum == F.col("original")).alias("round_trip")
+    return with_decoded_text(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as ZIP-packaged WARC files, and describe each record as it is read back."""
     packages = write_packages(read_texts(spark, data_dir, "pages"), new_work_folder(spark))
@@ -50,6 +69,37 @@ URL_VERDICTS_SQL = f"""
 """
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the identifiers by kind with a checksum of their places, and all spans that are sanitised."""
+    kinds = [kind.name for kind in IDENTIFIERS]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return with_sanitised_text(read_texts(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that have 85 percent of their five-word shingles in common, directly or through others."""
+    groups = with_duplicate_groups(_documents(spark, data_dir), Similarity(percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that it holds, and the largest share of an item that it repeats."""
+    matched = with_benchmark_matches(_documents(spark, data_dir), read_texts(spark, data_dir, "benchmark"))
+    overlap = F.coalesce(F.array_max("matches.overlap"), F.lit(0.0))
+    return matched.select("doc_id", "contaminated", F.col("matches.item_id").alias("item_ids"), overlap.alias("overlap"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the fixed rules and then by a decision list learned from the labels."""
     docs = _documents(spark, data_dir)
@@ -58,6 +108,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes when all repeated 200-byte strings are removed, and a checksum of the rest."""
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return with_repeats_removed(_documents(spark, data_dir), length=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by partial matching and by word counts, both learned without the held-out seventh."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
+    training = docs.where(~F.col("held_out"))
+    words = train_word_model(training)
+    return with_likelihoods(docs, {"words": words, "bytes": train_partial_matching(training)}).select(
+        "doc_id",
+        "held_out",
+        F.col("words.n_events").alias("n_tokens"),
+        "words.n_known",
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("bytes.log10_p").alias("score"),
+        (-F.col("bytes.log10_p") / math.log10(2) / F.col("bytes.n_events")).alias("bits_per_byte"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the held-out fifth."""
     held_out = _in_fold(0, of=5)

@@ -3,12 +3,14 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnbook.llm.arrays import first_of_runs, offsets_of
@@ -22,6 +24,19 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def shared_with_tasks(spark: SparkSession, value: Any, prepare: Callable | None = None) -> Callable[[], Any]:
+    """Broadcast a value of bounded size. The result returns it in a task, where it is unpacked and prepared once."""
+    broadcast, unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> Any:
+        if not unpacked:
+            loaded = cloudpickle.loads(broadcast.value)
+            unpacked.append(prepare(loaded) if prepare else loaded)
+        return unpacked[0]
+
+    return get
+
+
 def batch_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges whose sizes, without that of their last element, sum to less than ``limit``."""
     starts = np.flatnonzero(first_of_runs(offsets_of(sizes)[:-1] // limit))
