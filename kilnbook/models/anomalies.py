@@ -33,6 +33,7 @@ MIN_SPREAD_C = 1.5
 _QUANTILES = [0.16, 0.25, 0.5]
 _QUANTILE_ACCURACY = 1_000
 _PLACE = ["is_on", "step"]
+_SLICE_MINUTES = 7 * 24 * 60
 
 
 def place_in_cycle(raw: DataFrame) -> DataFrame:
@@ -48,12 +49,15 @@ def place_in_cycle(raw: DataFrame) -> DataFrame:
 
 
 def _steps_by_minute(readings: DataFrame) -> DataFrame:
-    """Find the switches on one row per sensor and minute, so a window grows with the calendar, not the readings.
+    """Find the switches on one row per sensor and minute, a week at a time.
 
-    A lone report of off amid reports of on is a slip of the status and no switch.
+    A lone report of off amid reports of on is a slip of the status and no switch. A step depends only
+    on the hours around it, so each week is given just those of its neighbours.
     """
-    in_order = Window.partitionBy("sensor_id").orderBy("minute")
+    in_order = Window.partitionBy("sensor_id", "slice").orderBy("minute")
     minute, is_on = F.col("minute"), F.col("is_on")
+    first_slice = period_number(minute - IDLE_MINUTES, _SLICE_MINUTES)
+    last_slice = period_number(minute + 2 * IDLE_MINUTES + SETTLED_STEP * STEP_MINUTES, _SLICE_MINUTES)
     previous_minute, next_minute = F.lag(minute).over(in_order), F.lead(minute).over(in_order)
     was_on, will_be_on = F.lag(is_on).over(in_order), F.lead(is_on).over(in_order)
     amid_on = was_on & will_be_on & (next_minute - previous_minute <= IDLE_MINUTES)
@@ -64,10 +68,12 @@ def _steps_by_minute(readings: DataFrame) -> DataFrame:
         readings.dropna(subset=["sensor_id", "minute"])
         .groupBy("sensor_id", "minute")
         .agg(F.coalesce(F.bool_or(switch_state(F.col("status"))), F.lit(True)).alias("is_on"))
+        .withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
         .withColumn("is_on", F.when(amid_on, True).otherwise(is_on))
         .withColumn("switch", F.when(goes_on, None).otherwise(minute))
         .withColumn("last_switch", F.max("switch").over(in_order))
         .withColumn("step", F.when(steps < SETTLED_STEP, steps).otherwise(SETTLED_STEP + hour_of_day))
+        .where(F.col("slice") == period_number(minute, _SLICE_MINUTES))
         .select("sensor_id", "minute", *_PLACE)
     )
 

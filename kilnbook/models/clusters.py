@@ -17,15 +17,17 @@ MEASURING_RANGE = (20.0, 150.0)
 _FIGURES = ("mean_c", "spread_c", "anomaly_pct")
 _AXES = tuple(f"{figure}_units" for figure in _FIGURES)
 _UNITS_PER_ONE = 10**7
-_MAX_STEPS = 100
 
 Centres = dict[int, tuple[float, ...]]
 
 
-def cluster_sensors(raw: DataFrame, clusters: int = 4, min_readings: int = 20, unsettled: float = 0.005) -> DataFrame:
+def cluster_sensors(
+    raw: DataFrame, clusters: int = 4, min_readings: int = 20, unsettled: float = 0.005, max_steps: int = 1_000
+) -> DataFrame:
     """Each sensor's mean, spread and anomaly percentage, with the ``cluster_id`` of that point.
 
     The search stops once at most the share ``unsettled`` of the sensors is nearer to another centre.
+    If that takes more than ``max_steps``, it raises RuntimeError.
     """
     temperature = F.col("temperature")
     sensors = checkpointed(
@@ -40,7 +42,7 @@ def cluster_sensors(raw: DataFrame, clusters: int = 4, min_readings: int = 20, u
         .where(F.col("readings") >= min_readings)
         .withColumns({axis: F.round(F.col(name) * _UNITS_PER_ONE).cast("long") for name, axis in zip(_FIGURES, _AXES)})
     )
-    centres = _settle(sensors, _starting_centres(sensors, clusters), clusters, unsettled)
+    centres = _settle(sensors, _starting_centres(sensors, clusters), clusters, unsettled, max_steps)
     return sensors.select("sensor_id", *_FIGURES, _nearest(centres).alias("cluster_id"))
 
 
@@ -56,10 +58,10 @@ def _starting_centres(sensors: DataFrame, clusters: int) -> Centres:
     return {row[0]: row[1:] for row in slices.agg(*(F.sum(axis) / F.sum("sensors") for axis in _AXES)).collect()}
 
 
-def _settle(sensors: DataFrame, centres: Centres, clusters: int, unsettled: float) -> Centres:
+def _settle(sensors: DataFrame, centres: Centres, clusters: int, unsettled: float, max_steps: int) -> Centres:
     """Lloyd's steps. Each also counts the sensors that moved, which tells whether the step before was final."""
     previous: Centres = {}
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         reseeded = _with_empty_clusters_reseeded(sensors, centres, clusters)
         assigned = sensors.withColumns({"cluster": _nearest(reseeded), "former": _nearest(previous)})
         groups = assigned.groupBy("cluster").agg(
@@ -69,9 +71,9 @@ def _settle(sensors: DataFrame, centres: Centres, clusters: int, unsettled: floa
         ).collect()
         moved, everyone = sum(group.moved for group in groups), sum(group.sensors for group in groups)
         if reseeded == centres and moved <= unsettled * everyone:
-            break
+            return previous
         previous, centres = reseeded, {group.cluster: tuple(group.centre) for group in groups}
-    return previous
+    raise RuntimeError(f"The clusters did not settle within {max_steps} steps")
 
 
 def _with_empty_clusters_reseeded(sensors: DataFrame, centres: Centres, clusters: int) -> Centres:

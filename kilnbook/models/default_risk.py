@@ -4,12 +4,14 @@ import logging
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.functions.scoring import DEFAULT_SEED, score_from_risk
 from kilnbook.models.classifier import add_probability, assess, fit_classifier
 from kilnbook.operators.scoring import add_scores, keep_labelled
+from kilnbook.operators.skew import totals_from_top
+from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import FolderTable, store
 
 log = logging.getLogger(__name__)
@@ -60,31 +62,27 @@ def compare_with_formula(test_loans: DataFrame, folder: str, seed: int = DEFAULT
     """Whether the model in ``folder`` is worth switching to: the defaults that it and the formula let through.
 
     For each ``scorer`` and each tenth of the loans to approve, there is the highest ``cutoff`` that
-    approves at least that many and their ``default_rate``. Scores below zero count as zero, so the
-    windows see at most a thousand rows per scorer.
+    approves at least that many and their ``default_rate``. The formula has no lower bound, so its
+    cutoffs may be negative.
     """
     scored = add_scores(predict_default(test_loans.dropna(subset=["user_id"]), folder), seed).select(
         "defaulted",
-        F.greatest("credit_score", F.lit(0)).alias("formula"),
+        F.col("credit_score").alias("formula"),
         score_from_risk(F.col("probability")).alias("model"),
     )
-    histogram = (
+    histogram = checkpointed(
         scored.unpivot("defaulted", ["formula", "model"], "scorer", "cutoff")
         .groupBy("scorer", "cutoff")
         .agg(F.count("*").alias("loans"), F.sum("defaulted").alias("defaults"))
     )
-    scorer = Window.partitionBy("scorer")
-    from_top = scorer.orderBy(F.desc("cutoff"))
-    cutoffs = histogram.select(
-        "scorer",
-        "cutoff",
-        F.sum("loans").over(from_top).alias("approved"),
-        F.sum("defaults").over(from_top).alias("approved_defaults"),
-        F.sum("loans").over(scorer).alias("all_loans"),
+    amounts = {"approved": "loans", "approved_defaults": "defaults"}
+    by_formula, by_model = (
+        totals_from_top(histogram.where(F.col("scorer") == scorer), "cutoff", amounts) for scorer in ("formula", "model")
     )
+    cutoffs = by_formula.unionByName(by_model)
     return (
         cutoffs.withColumn("approval_pct", F.explode(F.lit(list(range(10, 101, 10)))))
-        .where(100 * F.col("approved") >= F.col("approval_pct") * F.col("all_loans"))
+        .where(100 * F.col("approved") >= F.col("approval_pct") * F.col("approved_overall"))
         .groupBy("scorer", "approval_pct")
         .agg(
             F.max("cutoff").alias("cutoff"),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kilnbook.models import anomalies
 from kilnbook.models.anomalies import detect_anomalies, score_later_run
 from kilnbook.models.clusters import cluster_sensors
 from kilnbook.models.default_risk import compare_with_formula, predict_default, split_by_age, train_default_model
@@ -83,7 +84,7 @@ def test_comparison_equals_approving_the_best_scores_one_by_one(spark, request,
     _, test_loans = split_by_age(loans)
     named = [loan for loan in test_loans.collect() if loan.user_id is not None]
     scores = {
-        "formula": [max(score_and_grade(loan.user_id, loan.income)[0], 0) for loan in named],
+        "formula": [score_and_grade(loan.user_id, loan.income)[0] for loan in named],
         "model": [math.floor(990 - 690 * risks[loan.loan_id] + 0.5) for loan in named],
     }
     expected = []
@@ -94,6 +95,14 @@ def test_comparison_equals_approving_the_best_scores_one_by_one(spark, request,
     assert bag(compare_with_formula(test_loans, work)) == bag(expected)
 
 
+def test_a_negative_income_gives_a_negative_cutoff(spark, frame, small_data, work):
+    train_default_model(read_dataset(spark, small_data, "loan_outcomes"), work)
+    loans = frame([(1, "a", datetime(2026, 3, 2), -100_000, 1, 1)], "loan_outcomes")
+    cutoffs = compare_with_formula(loans, work).where("scorer = 'formula'").select("cutoff").distinct()
+    assert cutoffs.collect() == [score_and_grade("a", -100_000)[:1]]
+    assert cutoffs.first().cutoff <= -400
+
+
 def test_the_model_lets_fewer_defaults_through_than_the_formula(spark, medium_data):
     at_half = learned.credit_model_comparison(spark, medium_data).where("approval_pct = 50")
     rates = dict(at_half.select("scorer", "default_rate").collect())
@@ -215,6 +224,19 @@ def test_every_distinct_point_up_to_four_gets_a_cluster_even_with_equal_means(fr
     assert len({row.cluster_id for row in found}) == len(set(spreads))
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, small_data):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_sensors(read_dataset(spark, small_data, "sensor_raw"), max_steps=1)
+
+
+def test_places_in_the_cycle_do_not_depend_on_the_time_slices(spark, odd_data, monkeypatch):
+    placed = []
+    for minutes in (100, 10**9):
+        monkeypatch.setattr(anomalies, "_SLICE_MINUTES", minutes)
+        placed.append(bag(anomalies.place_in_cycle(read_dataset(spark, odd_data, "sensor_raw"))))
+    assert placed[0] == placed[1]
+
+
 def test_every_reading_is_scored(spark, any_data):
     scored = learned.sensor_anomaly_model(spark, any_data).collect()
     assert bag(row[:5] for row in scored) == bag(dataset_rows(any_data, "sensor_raw"))
