@@ -3,9 +3,12 @@
 Spark's JDBC writer commits once per task, so a failed job leaves part of its rows behind and a
 retried task leaves them twice. Here the tasks fill a staging table that no reader looks at, and
 one set-based statement inside the database then applies it to the target.
+
+Times travel as text in both directions, because JDBC would pass them through the JVM's time zone.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,10 +20,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from kilnbook.operators.keyed import one_row_per_key
-from kilnbook.schemas import RUN_DATE, conform
+from kilnbook.schemas import RUN_DATE, conform, text_field
 from kilnbook.session import checkpointed
 from kilnbook.sources.dialects import Dialect, dialect_for
 
@@ -29,6 +32,10 @@ log = logging.getLogger(__name__)
 _ROW_NUMBER = StructField("staged_row", LongType())
 _MARK_NAME_LENGTH = 700
 _ROWS_PER_EXCHANGE = "10000"
+_TIME_TEXT_LENGTH = 26
+
+# SQL numbers are finite. The others are stored as null, with one of these codes in a marker column.
+_NON_FINITE = {-1: -math.inf, 0: math.nan, 1: math.inf}
 
 # Derby's defaults suit single-row transactions. These suit bulk loads, and keep its log file out of the
 # working directory; errors still reach the caller.
@@ -62,6 +69,15 @@ class Transaction:
         finally:
             result.close()
 
+    def columns(self, quoted_table: str) -> set[str]:
+        """The names of a table's columns."""
+        result = self._connection.createStatement().executeQuery(f"SELECT * FROM {quoted_table} WHERE 1 = 0")
+        try:
+            layout = result.getMetaData()
+            return {layout.getColumnName(at + 1) for at in range(layout.getColumnCount())}
+        finally:
+            result.close()
+
     def has_table(self, name: str) -> bool:
         """Whether the connection's own schema has a table with exactly this name."""
         connection = self._connection
@@ -131,29 +147,46 @@ class DatabaseTable:
     """A database table that reads and changes like a ``FolderTable``, so the jobs accept either.
 
     The database fills ``generated_columns`` when rows come without them: the key with the next id,
-    any other with the time of the insert.
+    any other with the time of the insert. ``names`` maps a column to what the table calls it, or to
+    None if the table does without it. A table that lacks any other column can be neither read nor
+    changed. One without marker columns holds null for NaN and infinite numbers.
     """
 
     def __init__(
-        self, database: Database, name: str, schema: StructType, key: str, generated_columns: Sequence[str] = ()
+        self,
+        database: Database,
+        name: str,
+        schema: StructType,
+        key: str,
+        generated_columns: Sequence[str] = (),
+        names: Mapping[str, str | None] | None = None,
     ):
+        self._names = {column: column for column in schema.names} | dict(names or {})
+        if len(self._names) > len(schema) or not self._names[key]:
+            raise ValueError(f"Only the columns {schema.names} can be given names, and {key} is needed")
         self.spark, self.database, self.name = database.spark, database, name
-        self.schema, self.key, self.generated_columns = schema, key, tuple(generated_columns)
+        self.schema = StructType([column for column in schema if self._names[column.name]])
+        self.key, self.generated_columns = key, tuple(generated_columns)
         self._dialect, self._quote = database.dialect, database.dialect.quote
         self._marks_name = f"{name}_marks"
 
-    def create(self) -> None:
-        """Create the table with its key and defaults, unless it exists."""
+    def create(self, markers: bool = True) -> None:
+        """Create the table with its key and defaults, unless it exists. ``markers`` let it hold non-finite numbers."""
         with self.database.transaction() as transaction:
             if not transaction.has_table(self.name):
-                transaction.execute(*self.definition())
+                transaction.execute(*self.definition(markers))
 
-    def definition(self) -> list[str]:
+    def definition(self, markers: bool = True) -> list[str]:
         """The statements that create the table."""
-        parts = [*map(self._column_definition, self.schema), *self._dialect.primary_key(self.schema[self.key])]
+        marked = [column.name for column in self.schema if markers and isinstance(column.dataType, FloatType)]
+        parts = [
+            *map(self._column_definition, self.schema),
+            *(f"{self._quote(self._marker(name))} INT" for name in marked),
+            *self._dialect.primary_key(self._stored_field(self.key)),
+        ]
         statements = [f"CREATE TABLE {self._quote(self.name)} ({', '.join(parts)})"]
         if RUN_DATE.name in self.schema.names:
-            statements.append(self._index(self.name, RUN_DATE.name))
+            statements.append(self._index(self.name, self._names[RUN_DATE.name]))
         return statements
 
     def mark(self, name: str) -> int | None:
@@ -165,14 +198,29 @@ class DatabaseTable:
             return transaction.scalar(f"SELECT reached FROM {self._quote(self._marks_name)} WHERE mark = {literal}")
 
     def read(self) -> DataFrame:
-        """The table, fetched by key range over several connections. Filters and column choices are pushed down."""
-        rows = self.spark.read.options(preferTimestampNTZ="true", fetchsize=_ROWS_PER_EXCHANGE).jdbc(
+        """The table, fetched by key range over several connections. Column choices and filters are pushed down."""
+        return conform(self.read_with_times_as_text(), self.schema)
+
+    def read_with_times_as_text(self) -> DataFrame:
+        """Like :meth:`read`, with each time as the database itself spells it."""
+        present, selected, values = self._checked_columns(), [], []
+        for column in self.schema:
+            stored, value = self._quote(self._names[column.name]), F.col(column.name)
+            if isinstance(column.dataType, TimestampNTZType):
+                stored = f"CAST({stored} AS {self._dialect.time_text_type})"
+            if self._marker(column.name) in present:
+                selected.append(self._quote(self._marker(column.name)))
+                code = F.col(self._marker(column.name))
+                value = F.coalesce(value, *(F.when(code == at, number) for at, number in _NON_FINITE.items()))
+            selected.append(f"{stored} AS {self._quote(column.name)}")
+            values.append(value.alias(column.name))
+        rows = self.spark.read.option("fetchsize", _ROWS_PER_EXCHANGE).jdbc(
             self.database.url,
-            self._quote(self.name),
+            f"(SELECT {', '.join(selected)} FROM {self._quote(self.name)}) t",
             predicates=self._key_ranges(),
             properties=self.database.connection_properties,
         )
-        return conform(rows, self.schema)
+        return rows.select(values)
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add rows in one commit."""
@@ -187,6 +235,13 @@ class DatabaseTable:
             transaction.execute(f"DELETE FROM {self._quote(self.name)}")
             self._insert(transaction, staging, values)
 
+    def delete(self, rows: DataFrame) -> None:
+        """Delete the rows whose key occurs in ``rows``, in one commit."""
+        table, key = self._quote(self.name), self._quote(self._names[self.key])
+        with self._staged(rows.select(self.key)) as (staging, _), self.database.transaction() as transaction:
+            transaction.execute(self._index(staging, self._names[self.key]))
+            transaction.execute(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {self._quote(staging)})")
+
     def update(self, updates: DataFrame, key: str, columns: Sequence[str], among: Column | None = None) -> None:
         """Set ``columns`` in the rows whose key occurs in ``updates``, in one commit.
 
@@ -199,7 +254,7 @@ class DatabaseTable:
     def merge(self, rows: DataFrame, key: str, columns: Sequence[str]) -> None:
         """Like :meth:`update`, but rows with an unknown key are inserted in the same commit."""
         changes = one_row_per_key(rows.dropna(subset=[key]), key)
-        stored = f"SELECT 1 FROM {self._quote(self.name)} t WHERE {self._dialect.same_key(self.schema[key])}"
+        stored = f"SELECT 1 FROM {self._quote(self.name)} t WHERE {self._dialect.same_key(self._stored_field(key))}"
         with self._staged(changes) as (staging, values), self.database.transaction() as transaction:
             self._update(transaction, staging, values, key, columns)
             self._insert(transaction, staging, values, f" WHERE NOT EXISTS ({stored})")
@@ -208,18 +263,34 @@ class DatabaseTable:
         self, rows: DataFrame, partitions: Collection[date], marks: Mapping[str, int] | None = None
     ) -> None:
         """Replace the rows of the run dates ``partitions``, one commit per date, then record ``marks``."""
-        progress, run_date = self._mark_statements(marks), self._quote(RUN_DATE.name)
-        with self._staged(rows, index=RUN_DATE.name if len(partitions) > 1 else None) as (staging, values):
+        if not (run_date := self._names.get(RUN_DATE.name)):
+            raise ValueError(f"The table {self.name} has no run date by which to replace rows")
+        progress = self._mark_statements(marks)
+        with self._staged(rows, index=run_date if len(partitions) > 1 else None) as (staging, values):
             for day in partitions:
-                on_date = f"{run_date} = '{day.isoformat()}'"
+                on_date = f"{self._quote(run_date)} = '{day.isoformat()}'"
                 with self.database.transaction() as transaction:
                     transaction.execute(f"DELETE FROM {self._quote(self.name)} WHERE {on_date}")
                     self._insert(transaction, staging, values, f" WHERE s.{on_date}")
         with self.database.transaction() as transaction:
             transaction.execute(*progress)
 
+    def _marker(self, column: str) -> str:
+        return f"{self._names[column]}_non_finite"
+
+    def _stored_field(self, column: str) -> StructField:
+        own = self.schema[column]
+        return StructField(self._names[column], own.dataType, own.nullable, own.metadata)
+
+    def _checked_columns(self) -> set[str]:
+        with self.database.transaction() as transaction:
+            present = transaction.columns(self._quote(self.name))
+        if absent := [name for name in self._names.values() if name and name not in present]:
+            raise ValueError(f"The table {self.name} lacks the columns {absent}; it has {sorted(present)}")
+        return present
+
     def _column_definition(self, column: StructField) -> str:
-        parts = [self._quote(column.name), self._dialect.column_type(column)]
+        parts = [self._quote(self._names[column.name]), self._dialect.column_type(column)]
         if not column.nullable:
             parts.append("NOT NULL")
         if column.name in self.generated_columns:
@@ -241,13 +312,13 @@ class DatabaseTable:
         return [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
     def _number_cuts(self, transaction: Transaction) -> list[str]:
-        table, key, parts = self._quote(self.name), self._quote(self.key), self.database.connections
+        table, key, parts = self._quote(self.name), self._quote(self._names[self.key]), self.database.connections
         low, high = (transaction.scalar(f"SELECT {extreme}({key}) FROM {table}") for extreme in ("MIN", "MAX"))
         return [] if low is None else [str(low + (high - low) * part // parts) for part in range(1, parts)]
 
     def _text_cuts(self, transaction: Transaction) -> list[str]:
         """Evenly spaced keys, found in one walk along the primary key's index."""
-        table, key, cuts = self._quote(self.name), self._quote(self.key), []
+        table, key, cuts = self._quote(self.name), self._quote(self._names[self.key]), []
         step = transaction.scalar(f"SELECT COUNT(*) FROM {table}") // self.database.connections
         while step and len(cuts) < self.database.connections - 1:
             onward = f"WHERE {key} >= {cuts[-1]}" if cuts else ""
@@ -259,15 +330,16 @@ class DatabaseTable:
         table, columns = self._quote(self.name), ", ".join(map(self._quote, values))
         selection = f"SELECT {', '.join(values.values())} FROM {self._quote(staging)} s{where}"
         transaction.execute(f"INSERT INTO {table} ({columns}) {selection}")
-        if self.key in self.generated_columns and self.key in values:
-            highest = transaction.scalar(f"SELECT MAX({self._quote(self.key)}) FROM {table}") or 0
-            transaction.execute(*self._dialect.continue_ids(self.name, self.key, max(highest, 0) + 1))
+        if self.key in self.generated_columns and (key := self._names[self.key]) in values:
+            highest = transaction.scalar(f"SELECT MAX({self._quote(key)}) FROM {table}") or 0
+            transaction.execute(*self._dialect.continue_ids(self.name, key, max(highest, 0) + 1))
 
     def _update(
         self, transaction: Transaction, staging: str, values: Mapping[str, str], key: str, columns: Sequence[str]
     ) -> None:
-        changed = {column: values[column] for column in columns}
-        transaction.execute(self._dialect.update_from(self.name, staging, self.schema[key], changed))
+        names = [name for column in columns for name in (self._names[column], self._marker(column))]
+        changed = {name: values[name] for name in names if name in values}
+        transaction.execute(self._dialect.update_from(self.name, staging, self._stored_field(key), changed))
 
     def _mark_statements(self, marks: Mapping[str, int] | None) -> list[str]:
         """Statements that record progress. Their table is created now, since a definition ends a transaction."""
@@ -309,17 +381,37 @@ class DatabaseTable:
         log.info("%s: applied %d staged row(s)", self.name, expected)
 
     def _staging_form(self, rows: DataFrame) -> tuple[DataFrame, StructType, dict[str, str]]:
-        """Stage nullable text as a value and a flag, because Spark sends null text as a CLOB, which Derby refuses."""
-        layout, values = StructType([_ROW_NUMBER]), {}
-        for column in (column for column in self.schema if column.name in rows.columns):
+        """The rows under the table's own names, their layout, and the SQL that turns them into its values.
+
+        Nullable text is staged as a value and a flag, because Spark sends null text as a CLOB, which Derby refuses.
+        """
+        present, layout, staged, values = self._checked_columns(), StructType([_ROW_NUMBER]), [], {}
+
+        def stage(column: StructField, value: Column) -> str:
             layout.add(column)
-            values[column.name] = f"s.{self._quote(column.name)}"
-            if isinstance(column.dataType, StringType) and column.nullable:
-                flag, text = f"{column.name}_is_null", F.col(column.name)
-                layout.add(flag, IntegerType())
-                rows = rows.withColumns({flag: text.isNull(), column.name: F.coalesce(text, F.lit(""))})
-                values[column.name] = f"CASE WHEN s.{self._quote(flag)} = 0 THEN {values[column.name]} END"
-        return rows, layout, values
+            staged.append(value.alias(column.name))
+            return f"s.{self._quote(column.name)}"
+
+        for name in (name for name in self.schema.names if name in rows.columns):
+            column = self._stored_field(name)
+            value = F.col(name).cast(column.dataType)
+            if isinstance(column.dataType, FloatType):
+                code = F.coalesce(*(F.when(value == number, at) for at, number in _NON_FINITE.items()))
+                values[column.name] = stage(column, F.when(code.isNull(), value))
+                if self._marker(name) in present:
+                    values[self._marker(name)] = stage(StructField(self._marker(name), IntegerType()), code)
+            elif isinstance(column.dataType, (StringType, TimestampNTZType)):
+                text = F.coalesce(value.cast("string"), F.lit(""))
+                if isinstance(column.dataType, StringType):
+                    sql = stage(column, text)
+                else:
+                    time_type = self._dialect.column_type(column)
+                    sql = f"CAST({stage(text_field(column.name, _TIME_TEXT_LENGTH), text)} AS {time_type})"
+                is_null = stage(StructField(f"{column.name}_is_null", IntegerType()), value.isNull())
+                values[column.name] = f"CASE WHEN {is_null} = 0 THEN {sql} END"
+            else:
+                values[column.name] = stage(column, value)
+        return rows.select(staged), layout, values
 
     @contextmanager
     def _scratch_table(self, layout: StructType) -> Iterator[str]:

@@ -15,6 +15,7 @@ class Dialect(ABC):
     column_types: Mapping[str, str]
     identity: str
     insert_time_default: str
+    time_text_type: str
     connection_defaults: Mapping[str, str] = {}
 
     def quote(self, name: str) -> str:
@@ -72,6 +73,7 @@ class MySql(Dialect):
     }
     identity = "AUTO_INCREMENT"
     insert_time_default = "DEFAULT CURRENT_TIMESTAMP(6)"
+    time_text_type = "CHAR(29)"
     # Without these, MySQL's connector sends a batch row by row and holds a whole result in memory.
     connection_defaults = {"rewriteBatchedStatements": "true", "useCursorFetch": "true"}
 
@@ -104,6 +106,7 @@ class Derby(Dialect):
     }
     identity = "GENERATED BY DEFAULT AS IDENTITY"
     insert_time_default = "DEFAULT CURRENT_TIMESTAMP"
+    time_text_type = "VARCHAR(29)"
 
     def text_type(self, max_length: int) -> str:
         # Derby counts UTF-16 units, and one character can take two.

@@ -1,3 +1,4 @@
+import math
 from datetime import date, datetime
 
 import pytest
@@ -58,6 +59,52 @@ def test_tasks_that_run_again_after_their_commit_add_no_rows(frame, readings, mo
     assert bag(readings.read().select("sensor_id")) == {("S1",): 2, (None,): 1}
 
 
+@pytest.fixture(params=["Asia/Seoul", "America/New_York"])
+def jvm_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_zone")
+def test_times_are_stored_as_given_in_any_zone(frame, readings, database):
+    times = [(datetime(2026, 3, 2, 2, 30, 0, 250_000),), (None,)]
+    append_readings(frame(times, "reading_time timestamp_ntz"), ensure_table(readings), NOW)
+    with database.transaction() as transaction:
+        stored = transaction.scalar(f'SELECT MAX(CAST("reading_time" AS VARCHAR(29))) FROM "{readings.name}"')
+    assert stored == "2026-03-02 02:30:00.25"
+    assert bag(readings.read().select("reading_time")) == bag(times)
+
+
+def test_numbers_that_sql_lacks_come_back(frame, readings):
+    rows = [(value, value) for value in (math.nan, math.inf, -math.inf, None, 1.5)]
+    append_readings(frame(rows, "temperature_c float, temperature_f float"), ensure_table(readings), NOW)
+    assert bag(readings.read().select("temperature_c", "temperature_f")) == bag(rows)
+
+
+def test_an_existing_table_is_used_under_its_own_column_names(spark, frame, database, table_names):
+    name = next(table_names)
+    with database.transaction() as transaction:
+        transaction.execute(
+            f'CREATE TABLE "{name}" ("id" INT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "sensor_id" VARCHAR(50), '
+            '"timestamp" TIMESTAMP, "temperature_c" REAL, "temperature_f" REAL, '
+            '"created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP)'
+        )
+    rows = frame([(NOW, math.inf, MONDAY)], "reading_time timestamp_ntz, temperature_c float, ds date")
+    unmapped = ensure_table(readings_table(spark, name, database))
+    for use in (unmapped.read, lambda: append_readings(rows, unmapped)):
+        with pytest.raises(ValueError, match=r"lacks the columns \['reading_time', 'ds'\]"):
+            use()
+
+    table = readings_table(spark, name, database, {"reading_time": "timestamp", "ds": None})
+    append_readings(rows, table)
+    with pytest.raises(ValueError, match="no run date"):
+        table.replace_partitions(rows, [MONDAY])
+    assert table.read().drop("created_at").collect() == [(1, None, NOW, None, None)]
+
+
 def test_mysql_statements(spark):
     # The address is made up; no connection is opened.
     create, index = readings_table(spark, "readings", Database(spark, "jdbc:mysql://db.invalid/plant")).definition()
@@ -65,7 +112,7 @@ def test_mysql_statements(spark):
         "CREATE TABLE `readings` (`id` BIGINT NOT NULL AUTO_INCREMENT, "
         "`sensor_id` VARCHAR(50) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin, `reading_time` DATETIME(6), "
         "`temperature_c` FLOAT, `temperature_f` FLOAT, `created_at` DATETIME(6) NOT NULL DEFAULT CURRENT_TIMESTAMP(6), "
-        "`ds` DATE, PRIMARY KEY (`id`))"
+        "`ds` DATE, `temperature_c_non_finite` INT, `temperature_f_non_finite` INT, PRIMARY KEY (`id`))"
     )
     assert index == "CREATE INDEX `readings_ds` ON `readings` (`ds`)"
     assert MySql().update_from("odd`name", "staged", CUSTOMERS["user_id"], {"grade": "s.`grade`"}) == (
