@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import DAY, seconds_between
-from kilnbook.functions.scoring import credit_grade
+from kilnbook.functions.scoring import HIGHEST_DRAW, LOWEST_DRAW, credit_grade, credit_score
 from kilnbook.operators.sequences import with_preceding
+from kilnbook.operators.skew import balanced_join
 from kilnbook.operators.validation import valid_records, validate_records
 from kilnbook.schemas import SCORE_REQUEST
 
@@ -38,14 +39,18 @@ def scorer_latency(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def score_shopping(responses: DataFrame) -> DataFrame:
-    """The days on which a customer was scored again and got a better grade than at first.
+def score_shopping(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The days on which a customer was scored again for the same stated income and got a better grade than at first.
 
-    A scorer with a random draw rewards asking until the answer pleases; this shows how often it did.
+    A scorer with a random draw rewards asking until the answer pleases; this shows how often it did. An answer
+    counts only if it is to a valid request of the same customer, with a score that the income can give.
     """
+    stated = valid_records(validate_records(requests, SCORE_REQUEST)).select("request_id", "user_id", "income")
+    lowest, highest = (credit_score(F.col("income"), F.lit(draw)) for draw in (LOWEST_DRAW, HIGHEST_DRAW))
     days = (
-        responses.dropna(subset=["user_id", "credit_score"])
-        .groupBy("user_id", F.col("scored_at").cast("date").alias("scored_on"))
+        balanced_join(responses, stated, ["request_id", "user_id"], "inner")
+        .where(F.col("credit_score").between(lowest, highest))
+        .groupBy("user_id", F.col("scored_at").cast("date").alias("scored_on"), "income")
         .agg(
             F.count_distinct("response_id").alias("scorings"),
             F.min_by("credit_score", F.struct("scored_at", "response_id")).alias("first_score"),

@@ -70,16 +70,20 @@ FROM days
 
 
 def credit_score_shopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a customer got a better grade by being scored again."""
-    return traffic.score_shopping(read_dataset(spark, data_dir, "score_responses"))
+    """The days on which a customer got a better grade merely by being scored again."""
+    requests, responses = (read_dataset(spark, data_dir, name) for name in ("score_requests", "score_responses"))
+    return traffic.score_shopping(requests, responses)
 
 
 IMPROVED_GRADES_SQL = f"""
 SELECT *, {grade_sql("first_score")} AS first_grade, {grade_sql("best_score")} AS best_grade
 FROM (
-    SELECT user_id, scored_at::DATE AS scored_on, count(*) AS scorings,
+    SELECT user_id, scored_at::DATE AS scored_on, income, count(*) AS scorings,
            first(credit_score ORDER BY scored_at, response_id) AS first_score, max(credit_score) AS best_score
-    FROM {_RESPONSES_SQL} WHERE user_id IS NOT NULL AND credit_score IS NOT NULL GROUP BY ALL
+    FROM {_RESPONSES_SQL} JOIN ({CHECKED_REQUESTS_SQL}) USING (request_id, user_id)
+    WHERE errors IS NULL AND credit_score
+        BETWEEN least(990, 300 + 10 * floor(income / 1000)) AND least(990, 600 + 10 * floor(income / 1000))
+    GROUP BY ALL
 )
 WHERE best_grade < first_grade
 """
