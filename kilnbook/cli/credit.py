@@ -6,7 +6,7 @@ from kilnbook.cli.invocation import TABLE_OPTIONS, CommandGroup, Invocation
 from kilnbook.models import default_risk, scorecard
 from kilnbook.operators.scorers import formula_scorer
 from kilnbook.plans.credit import calls, history, refresh
-from kilnbook.session import shuffle_partitions
+from kilnbook.sources.folder_table import FolderTable
 from kilnbook.streaming import credit as streams
 
 commands = CommandGroup()
@@ -90,11 +90,18 @@ def scorecard_refresh(call: Invocation) -> None:
     scorecard.refresh_with_scorecard(call.dataset("loan_outcomes"), call.customers(), call.folder)
 
 
-@commands.add("--data", "--folder", *TABLE_OPTIONS, "--seed", "--now", "--every")
+@commands.add("--data", "--folder", *TABLE_OPTIONS, "--seed", "--now", "--every", "--output")
 def stream_credit(call: Invocation) -> None:
     """Score requests, match them with their answers and upsert the answers into the customers table."""
     requests, responses, given = call.stream("score_requests"), call.stream("score_responses"), call.options
-    customers = call.customers(buckets=shuffle_partitions(call.spark))
-    streams.score_requests(requests, f"{call.folder}/scoring", given.seed, every=given.every)
-    streams.match_responses(requests, responses, f"{call.folder}/matching", every=given.every)
-    streams.upsert_scores(responses, customers, f"{call.folder}/upserts", given.now, every=given.every)
+    call.snapshot(
+        answers=streams.score_requests(requests, f"{call.folder}/scoring", given.seed, every=given.every),
+        outcomes=streams.match_responses(requests, responses, f"{call.folder}/matching", every=given.every),
+        customers=streams.upsert_scores(responses, call.customers(), f"{call.folder}/upserts", given.now, given.every),
+    )
+
+
+@commands.add("--folder", "--table")
+def fold_scores(call: Invocation) -> None:
+    """Write the scores that stream-credit has logged into a customers folder, between two of its starts."""
+    streams.fold_scores(FolderTable(call.spark, call.options.table), f"{call.folder}/upserts")

@@ -30,12 +30,16 @@ def read(call: Invocation) -> None:
 
 @commands.add("--table")
 def compact(call: Invocation) -> None:
-    """Merge the small files that appends have left in a folder table. No other job may write to it meanwhile."""
-    FolderTable(call.spark, call.options.table).compact()
+    """Write a folder table again in fewer files. No other job may write to it meanwhile."""
+    table = FolderTable(call.spark, call.options.table)
+    table.replace(table.read(), gather=True)
 
 
 @commands.add("--table")
-def superseded(call: Invocation) -> None:
-    """List the subfolders of a table that its current version no longer needs."""
-    for path in FolderTable(call.spark, call.options.table).superseded_folders():
-        print(path)
+def folders(call: Invocation) -> None:
+    """List the folders that hold a table's current files, for other programs to read."""
+    table = FolderTable(call.spark, call.options.table)
+    state = table.latest()
+    for partition in sorted(state.spans):
+        for path in table.folders_of(state, partition):
+            print(path)

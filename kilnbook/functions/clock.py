@@ -4,7 +4,11 @@ Spark's usual time functions pass through the session's time zone, which moves o
 around a daylight saving change. These expressions never leave ``timestamp_ntz``.
 """
 
-from datetime import datetime
+import operator
+from collections.abc import Iterable
+from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ DAY = 86_400
 FILE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _EPOCH = datetime(1970, 1, 1)
+_MOST_RANGES = 32
 
 
 def wall_time(moment: datetime | None) -> Column:
@@ -44,3 +49,19 @@ def seconds_between(start: Column, end: Column) -> Column:
 def period_number(seconds: Column, length: int) -> Column:
     """The number of the period of ``length`` seconds, counted from 1970, in which ``seconds`` falls."""
     return F.floor(seconds / length)
+
+
+def around_days(time: Column, days: Iterable[date | None]) -> Column:
+    """Holds at least for the times on ``days``, where None stands for a null time. Scans can push it down.
+
+    It is one plain range per run of adjacent days. Of very many runs, those with the narrowest gaps share a range.
+    """
+    days = set(days)
+    known = sorted(days - {None})
+    gaps = sorted(((after - before).days, before, after) for before, after in pairwise(known))[1 - _MOST_RANGES :]
+    edges = sorted([*known[:1], *(day for width, *sides in gaps if width > 1 for day in sides), *known[-1:]])
+    ranges = (
+        time.between(F.lit(f"{first}").cast("timestamp_ntz"), F.lit(f"{last} 23:59:59.999999").cast("timestamp_ntz"))
+        for first, last in zip(edges[::2], edges[1::2])
+    )
+    return reduce(operator.or_, ranges, time.isNull() if None in days else F.lit(False))

@@ -17,6 +17,11 @@ def is_normal(celsius: Column, limit: float = ANOMALY_LIMIT) -> Column:
     return celsius.isNotNull() & (celsius > float("-inf")) & (celsius < F.lit(limit))
 
 
+def is_below_limit(celsius: Column) -> Column:
+    """Like :func:`is_normal`, for a number from a JSON file: one too low for 64 bits was still finite as written."""
+    return celsius.isNotNull() & (celsius < ANOMALY_LIMIT)
+
+
 def is_anomaly(celsius: Column, limit: float = ANOMALY_LIMIT) -> Column:
     """True for a finite temperature of ``limit`` or more; never null."""
     return celsius.isNotNull() & (celsius >= F.lit(limit)) & (celsius < float("inf"))

@@ -4,45 +4,50 @@ A batch is accepted unless it shares a key with an earlier accepted batch. Since
 blocks nothing, one decision can hang on a chain of others, and a single join cannot make them all.
 """
 
-from itertools import cycle
+import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnbook.operators.components import connected_components, relabelled
 from kilnbook.operators.skew import balanced_join, find_hot_keys, split_join
 from kilnbook.session import checkpointed
 
-# The most claims that one task walks through in order.
+# About the most claims of one group of rivals that a task walks through at a time.
 CHAIN_STEP_CLAIMS = 200_000
 
+# The parallel step is repeated while it leaves at most this share of the contested claims.
+_WORTH_REPEATING = 0.75
+
 
 def losing_batches(claims: DataFrame, batch: str, key: str, chain_step: int = CHAIN_STEP_CLAIMS) -> DataFrame:
     """The ids of the batches that lose a key to an earlier accepted batch.
 
     ``claims`` has one row per batch and key, and is read several times. Losers are struck out until
-    no key is claimed twice, by two steps in turn. The parallel step strikes out the rivals of all
-    batches that come first on each of their keys, which settles nearly everything. It shortens a
-    chain by only two batches, though, so the chain step then walks through the earliest
-    ``chain_step`` claims that are still contested.
+    no key is claimed twice. The parallel step strikes out the rivals of all batches that come first on
+    each of their keys. It shortens a chain by only two batches, though, so once it stops paying, the
+    rest is divided into groups that share no key, and each group is walked in order by some task.
+    Of a group with more than ``chain_step`` claims, only the earliest are walked in one go.
     """
     claims = claims.select(F.col(batch).alias("batch"), F.col(key).alias("key"))
-    hot_batches, hot_keys = find_hot_keys(claims, ["batch"]), find_hot_keys(claims, ["key"])
-    losers = claims.select("batch").limit(0)
-    for in_parallel in cycle([True, False]):
-        contested = checkpointed(_contested_claims(claims, hot_keys))
-        remaining = contested.count()
-        if remaining == 0:
-            break
-        if in_parallel:
-            struck_out = checkpointed(_rivals_of_sure_winners(contested))
-        elif remaining > chain_step:
-            struck_out = checkpointed(_walk_in_order(_earliest(contested, chain_step)))
+    hot_keys, losers, before = find_hot_keys(claims, ["key"]), claims.select("batch").limit(0), math.inf
+    while remaining := (contested := checkpointed(_contested_claims(claims, hot_keys))).count():
+        if chain_step < remaining <= _WORTH_REPEATING * before:
+            struck_out, before = _rivals_of_sure_winners(contested), remaining
         else:
-            losers = losers.union(_walk_in_order(contested))
-            break
+            grouped = _in_groups_of_rivals(contested)
+            earliest = _earliest_of_large_groups(grouped, chain_step) if remaining > chain_step else None
+            if earliest is None:
+                losers = losers.union(_walk_in_order(grouped))
+                break
+            struck_out, before = _walk_in_order(earliest), math.inf
+        struck_out = checkpointed(struck_out)
         losers = losers.union(struck_out)
-        claims = split_join(contested.drop("leader"), struck_out, ["batch"], "left_anti", hot_batches)
+        claims = balanced_join(contested.drop("leader"), struck_out, ["batch"], "left_anti")
     return losers.withColumnRenamed("batch", batch)
 
 
@@ -60,22 +65,38 @@ def _rivals_of_sure_winners(contested: DataFrame) -> DataFrame:
     return balanced_join(trailing, unsure, ["leader"], "left_anti").select("batch").distinct()
 
 
-def _earliest(claims: DataFrame, most: int) -> DataFrame:
-    """The earliest whole batches with at most ``most`` claims together. No later batch affects them."""
-    cut = claims.select("batch").orderBy("batch").limit(most + 1).agg(F.max("batch")).first()[0]
-    return claims.where(F.col("batch") < cut)
-
-
-def _walk_in_order(claims: DataFrame) -> DataFrame:
-    """The losers among a bounded number of claims, found by inserting their batches one by one."""
-
-    def find_losers(frame: pd.DataFrame) -> pd.DataFrame:
-        taken, losers = set(), []
-        for batch, keys in frame.groupby("batch", sort=True)["key"]:
-            if taken.isdisjoint(keys):
-                taken.update(keys)
-            else:
-                losers.append(batch)
-        return pd.DataFrame({"batch": losers}, dtype="int64")
-
-    return claims.select("batch", "key").groupBy().applyInPandas(find_losers, "batch long")
+def _in_groups_of_rivals(contested: DataFrame) -> DataFrame:
+    """Give each claim a ``group``, such that batches of different groups share no key."""
+    links = contested.where("batch != leader").selectExpr("batch AS a", "leader AS b")
+    return relabelled(contested.selectExpr("batch", "key", "batch AS group"), "group", connected_components(links))
+
+
+def _earliest_of_large_groups(grouped: DataFrame, most: int) -> DataFrame | None:
+    """Cut groups to their earliest whole batches, which no later one affects; None if none has over ``most`` claims."""
+    largest = grouped.groupBy("group").count().agg(F.max("count")).first()[0]
+    if largest <= most:
+        return None
+    cut = F.percentile_approx("batch", most / largest, 10 * math.ceil(largest / most))
+    cuts = grouped.groupBy("group").agg(F.when(F.count("*") > most, cut).alias("cut"))
+    marked = balanced_join(grouped, cuts, ["group"], "inner")
+    return marked.where(F.col("cut").isNull() | (F.col("batch") < F.col("cut")))
+
+
+def _walk_in_order(grouped: DataFrame) -> DataFrame:
+    """The losers in groups of bounded size, found by inserting the batches of each one by one."""
+
+    def find_losers(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losers = []
+        claims = (claim for part in parts for claim in zip(*part.to_pydict().values()))
+        for _, rivals in groupby(claims, itemgetter(0)):
+            taken = set()
+            for batch, own in groupby(rivals, itemgetter(1)):
+                keys = [key for *_, key in own]
+                if taken.isdisjoint(keys):
+                    taken.update(keys)
+                else:
+                    losers.append(batch)
+        yield pa.record_batch({"batch": pa.array(losers, pa.int64())})
+
+    ordered = grouped.select("group", "batch", "key").repartition("group").sortWithinPartitions("group", "batch")
+    return ordered.mapInArrow(find_losers, "batch long")

@@ -58,8 +58,3 @@ def _as_changes(rows: DataFrame, key: str) -> DataFrame:
 
 def _taken_where(condition: Column, columns: Sequence[str]) -> dict[str, Column]:
     return {column: F.when(condition, F.col("_new")[column]).otherwise(F.col(column)) for column in columns}
-
-
-def upsert_by_key(target: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
-    """``rows``, and those of ``target`` whose key is not among them."""
-    return target.join(rows.select(*key), list(key), "left_anti").unionByName(rows)

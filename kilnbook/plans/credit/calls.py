@@ -14,7 +14,7 @@ from kilnbook.operators.validation import enforce_schema, invalid_records, requi
 from kilnbook.schemas import AMOUNT_COLUMNS, SCORE_REQUEST, SCORE_RESPONSE
 from kilnbook.session import checkpointed
 from kilnbook.sources.folder_table import store, table_for
-from kilnbook.sources.tables import Table, ensure_table, insert_keyed
+from kilnbook.sources.tables import Ledger, Table, ensure_table, insert_keyed
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -81,6 +81,8 @@ def credit_insert(
     A batch goes in whole or is listed in ``rejected``: for an ``invalid_request``, a ``repeated_user``
     within it, a ``stored_user``, or a user that an ``earlier_batch`` has just inserted. If no batch is
     valid there are no scores at all, and the job raises ValueError before it writes anything.
+
+    A batch is judged once: one that an earlier run has inserted or listed is skipped, and keeps its verdict.
     """
     applicants = checkpointed(
         validate_records(requests, SCORE_REQUEST)
@@ -94,16 +96,22 @@ def credit_insert(
     valid_batches = applicants.groupBy("batch_id").agg(F.bool_or("invalid").alias("invalid")).where("NOT invalid")
     require_rows(valid_batches, "There are no scores to insert: no batch of requests is valid")
 
-    refused = checkpointed(_refused_on_their_own(applicants, ensure_table(table).read()))
+    inserted = Ledger(table, f"{rejected}/_inserted", "batch_id long")
+    listed = table_for(applicants.select("batch_id", F.lit("").alias("reason")), rejected)
     hot_batches = find_hot_keys(applicants, ["batch_id"])
-    candidates = checkpointed(split_join(applicants, refused, ["batch_id"], "left_anti", hot_batches))
+    decided = inserted.read().select("batch_id").union(listed.read().select("batch_id"))
+    undecided = split_join(applicants, decided, ["batch_id"], "left_anti", hot_batches)
+
+    refused = checkpointed(_refused_on_their_own(undecided, table.read()))
+    candidates = checkpointed(split_join(undecided, refused, ["batch_id"], "left_anti", hot_batches))
     losers = losing_batches(candidates, "batch_id", "user_id").withColumn("reason", F.lit("earlier_batch"))
-    listed = store(refused.unionByName(losers), rejected).read()
+    listed.append(refused.unionByName(losers))
 
-    accepted = split_join(candidates, listed, ["batch_id"], "left_anti", hot_batches)
+    accepted = split_join(candidates, listed.read(), ["batch_id"], "left_anti", hot_batches)
     scores = checkpointed(score_customers(accepted, seed, scorer))
     if not scores.isEmpty():
-        insert_keyed(scores, table, "user_id", now)
+        inserted.record(accepted.select("batch_id").distinct())
+        insert_keyed(scores, table, "user_id", now, inserted.marks)
 
 
 def _refused_on_their_own(applicants: DataFrame, customers: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from kilnbook.operators.scoring import (
 from kilnbook.operators.validation import invalid_records, require_rows, valid_records, validate_records
 from kilnbook.schemas import AMOUNT_COLUMNS, MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
 from kilnbook.session import checkpointed
-from kilnbook.sources.folder_table import store
+from kilnbook.sources.folder_table import store, table_for
 from kilnbook.sources.tables import Table, ensure_table, full_refresh, store_changes
 
 
@@ -90,9 +90,12 @@ def rescore_due(
 ) -> DataFrame:
     """Score the ``unscored`` and those whose score is ``due`` for renewal; return them with old and new scores.
 
-    A score dates from the customer's latest scored response, or from the insert if there is none.
+    A score dates from the customer's latest scored response or renewal by this job, which ``folder``
+    lists as ``renewals``, or from the insert if there is neither.
     """
-    scorings = responses.dropna(subset=["credit_score"]).groupBy("user_id").agg(F.max("scored_at").alias("scored_at"))
+    answered = responses.dropna(subset=["credit_score"]).select("user_id", "scored_at")
+    renewals = table_for(answered, f"{folder}/renewals")
+    scorings = answered.unionByName(renewals.read()).groupBy("user_id").agg(F.max("scored_at").alias("scored_at"))
     last_scored_at = F.coalesce("scored_at", "created_at")
     reason = first_reason(unscored=is_unscored(), due=last_scored_at <= wall_time(now - renew_after))
     wanted = (
@@ -107,6 +110,7 @@ def rescore_due(
         .dropna(subset=["reason"])
     )
     rescored, scores = _score_and_update(wanted, table, folder, seed, scorer)
+    renewals.append(rescored.select("user_id", wall_time(now).alias("scored_at")))
     return rescored.drop("income", "loan_amt").join(scores, "user_id")
 
 

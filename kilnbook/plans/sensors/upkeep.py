@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.functions.checks import first_reason
+from kilnbook.functions.clock import around_days
 from kilnbook.functions.temperature import fahrenheit, is_anomaly, is_finite, is_normal
+from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import (
     add_fahrenheit,
     has_long_sensor_id,
@@ -22,6 +24,7 @@ from kilnbook.sources.folder_table import FolderTable, by_column, table_for, too
 from kilnbook.sources.tables import Table, append_readings, ensure_table, overwrite_run_date
 
 _BY_READING_DATE = by_column("reading_date")
+_SUMMED_UP_TO = "summed up to version"
 
 
 def split_off_anomalies(raw: DataFrame, accepted: str, quarantine: str, run_dates: Iterable[date]) -> DataFrame:
@@ -73,8 +76,8 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
         long_sensor_id=has_long_sensor_id(),
         no_reading_time=F.col("reading_time").isNull(),
     )
-    day = F.unix_date(F.col("reading_time").cast("date"))
-    run_dates, days = raw.agg(F.collect_set("ds"), F.collect_set(day)).first()
+    time = F.col("reading_time")
+    run_dates, days = raw.agg(F.collect_set("ds"), F.collect_set(time.cast("date"))).first()
     _set_aside(normal, reason, quarantine, run_dates)
 
     identity = ["sensor_id", "reading_time", "temperature_c"]
@@ -83,7 +86,7 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
         .groupBy(*identity)
         .agg(F.min("temperature_f").alias("temperature_f"), F.min("ds").alias("ds"))
     )
-    held = ensure_table(table).read().where(day.isin(days)).select(*identity).distinct()
+    held = ensure_table(table).read().where(around_days(time, days)).select(*identity).distinct()
     append_readings(candidates.join(held, identity, "left_anti"), table, now, gather=too_many_per_task(run_dates))
 
 
@@ -91,19 +94,32 @@ def export_readings(readings: DataFrame, folder: str) -> FolderTable:
     """Copy the rows whose ``id`` is not yet in ``folder`` there, divided by day of measurement.
 
     Ids need not follow load order and late rows reach old days, so no high-water mark would do.
-    Instead both sides are summed up per day, and ids are compared only on the days that differ.
+    Instead the table is summed up per day and compared with stored sums of the folder, whose files
+    are opened only for the days that differ.
     """
-    dated = readings.withColumn("reading_date", F.col("reading_time").cast("date"))
+    time = F.col("reading_time")
+    dated = readings.withColumn("reading_date", time.cast("date"))
     lake = ensure_table(table_for(dated, folder, _BY_READING_DATE))
-    differing = lake.partitions_of(_day_checksums(dated).subtract(_day_checksums(lake.read())))
-    if differing:
-        missing = dated.where(lake.in_partitions(differing)).join(lake.read(differing), "id", "left_anti")
-        lake.append(missing, gather=too_many_per_task(differing))
+    if differing := lake.partitions_of(_day_checksums(dated).subtract(_stored_checksums(lake))):
+        on_these_days = F.coalesce(F.col("reading_date").isin([day for day in differing if day]), F.lit(False))
+        candidates = dated.where(around_days(time, differing) & (on_these_days | time.isNull()))
+        lake.append(candidates.join(lake.read(differing), "id", "left_anti"), gather=too_many_per_task(differing))
+        _stored_checksums(lake)
     return lake
 
 
 def _day_checksums(dated: DataFrame) -> DataFrame:
-    return dated.groupBy("reading_date").agg(F.count("*"), F.bit_xor(F.xxhash64("id")))
+    return dated.groupBy("reading_date").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+
+
+def _stored_checksums(lake: FolderTable) -> DataFrame:
+    """The lake's sums per day, brought up to date first for the days that it has gained rows on."""
+    sums = table_for(_day_checksums(lake.read([])), f"{lake.path}/_checksums")
+    state = lake.latest()
+    if changed := state.changed_since(sums.mark(_SUMMED_UP_TO) or 0):
+        both = sums.read().unionByName(_day_checksums(lake.read(changed)))
+        sums.replace_partitions(latest_per_key(both, ["reading_date"], ["rows"]), [None], {_SUMMED_UP_TO: state.version})
+    return sums.read()
 
 
 def merge_daily_summary(raw: DataFrame, folder: str, run_dates: Iterable[date]) -> DataFrame:
@@ -119,7 +135,7 @@ def merge_daily_summary(raw: DataFrame, folder: str, run_dates: Iterable[date])
         new = checkpointed(_combine_daily_figures(_as_daily_figures(on_run_dates(raw, pending.values()))))
         days = table.partitions_of(new)
         combined = _combine_daily_figures(table.read(days).unionByName(new))
-        table.rewrite(combined, days, dict.fromkeys(pending, 1))
+        table.replace_partitions(combined, days, dict.fromkeys(pending, 1), gather=len(days) > 1)
     mean = F.try_divide("sum_c", "normal_readings")
     return table.read().select(
         "sensor_id",

@@ -19,10 +19,8 @@ def copy_of_readings(spark: SparkSession, data_dir: str, location: str, database
     return table
 
 
-def copy_of_customers(
-    spark: SparkSession, data_dir: str, location: str, database: Database | None = None, buckets: int | None = None
-) -> Table:
+def copy_of_customers(spark: SparkSession, data_dir: str, location: str, database: Database | None = None) -> Table:
     """A new customers table with the rows of ``credit_customers``."""
-    table = ensure_table(customers_table(spark, location, database, buckets))
+    table = ensure_table(customers_table(spark, location, database))
     table.append(read_dataset(spark, data_dir, "credit_customers"))
     return table

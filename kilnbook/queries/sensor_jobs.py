@@ -3,13 +3,14 @@
 Ids and database insert times are left out of the SQL, because any unique or non-null values will do.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnbook.functions.clock import FILE_TIME_FORMAT, wall_time
 from kilnbook.operators.readings import keep_normal, latest_run_date, run_dates_of
-from kilnbook.plans.sensors import etl, intake, repair, upkeep
+from kilnbook.plans.sensors import etl, intake, publishing, repair, retention, upkeep
 from kilnbook.queries.rehearsal import NOW, copy_of_readings
 from kilnbook.queries.sql_parts import (
     FAHRENHEIT_SQL,
@@ -56,16 +57,51 @@ def sensor_etl_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and load the run dates that the readings table lacks; return the state of each date's load afterwards."""
+    """Repair a table that unreliable loads left behind; return the state of each run date before and after."""
     raw, work = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)
-    table = copy_of_readings(spark, data_dir, f"{work}/readings")
+    as_found, table = read_dataset(spark, data_dir, "dated_readings"), readings_table(spark, f"{work}/readings")
+    table.append(as_found)
     repair.catch_up(raw, etl.SensorFolders.under(work), table, NOW)
-    return repair.verify_loads(raw, table.read())
+    before = repair.verify_loads(raw, as_found).toDF("ds", "due_rows", "rows_before", "state_before")
+    return before.join(repair.verify_loads(raw, table.read()).drop("due_rows"), "ds")
+
+
+REPAIRED_LOADS_SQL = f"""
+WITH due AS (
+    SELECT ds, coalesce(sensor_id, ''), reading_time, temperature::FLOAT
+    FROM sensor_raw WHERE {NORMAL_SQL} AND {FITTING_ID_SQL}
+),
+held AS (SELECT ds, coalesce(sensor_id, ''), reading_time, temperature_c FROM dated_readings),
+differences AS ((FROM due EXCEPT ALL FROM held) UNION ALL (FROM held EXCEPT ALL FROM due)),
+counts AS (
+    SELECT ds, (SELECT count(*) FROM due WHERE due.ds = runs.ds) AS due_rows,
+           (SELECT count(*) FROM held WHERE held.ds = runs.ds) AS rows_before
+    FROM (SELECT DISTINCT ds FROM sensor_raw) runs
+)
+SELECT *, CASE WHEN ds NOT IN (SELECT ds FROM differences) THEN 'complete' WHEN rows_before = 0 THEN 'missing'
+               ELSE 'different' END AS state_before, due_rows AS loaded_rows, 'complete' AS state
+FROM counts
+"""
+
+
+def sensor_publish_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all runs as plain files, the first again with only 'on' and the last with nothing; read them back."""
+    raw, folder = read_dataset(spark, data_dir, "sensor_raw"), f"{new_work_folder(spark)}/published"
+    run_dates = run_dates_of(raw)
+    publishing.publish_daily_files(raw, folder, run_dates)
+    publishing.publish_daily_files(raw.where(F.col("status") == "on"), folder, run_dates[:1])
+    publishing.publish_daily_files(raw.limit(0), folder, run_dates[-1:])
+    return publishing.read_daily_files(spark, folder)
 
 
-COMPLETE_LOADS_SQL = f"""
-SELECT ds, count(*) FILTER ({NORMAL_SQL} AND {FITTING_ID_SQL}) AS due_rows, due_rows AS loaded_rows, 'complete' AS state
-FROM sensor_raw GROUP BY ds
+PUBLISHED_RECORDS_SQL = f"""
+WITH published AS (FROM sensor_raw QUALIFY ds < max(ds) OVER () AND (ds > min(ds) OVER () OR status = 'on'))
+SELECT 'json' AS file_kind, ds, sensor_id, reading_time,
+       CASE WHEN isfinite(temperature) THEN temperature END AS temperature, status, NULL::DOUBLE AS temperature_f
+FROM published
+UNION ALL
+SELECT 'csv', ds, nullif(sensor_id, ''), reading_time, temperature, nullif(status, ''), {FAHRENHEIT_SQL}
+FROM published WHERE {NORMAL_SQL}
 """
 
 
@@ -93,7 +129,7 @@ STAGED_READINGS_SQL = f"""
 WITH {PARSED_JSON_SQL}
 SELECT ds, nullif(sensor_id, '') AS sensor_id, reading_time, temperature, nullif(status, '') AS status,
        {FAHRENHEIT_SQL} AS temperature_f
-FROM json_elements JOIN json_writes USING (file_id) WHERE is_current AND {NORMAL_SQL}
+FROM json_elements JOIN json_writes USING (file_id) WHERE is_current AND temperature < 100
 """
 
 
@@ -120,6 +156,19 @@ SELECT sensor_id, reading_time, {STORED_TEMPERATURES_SQL}, ds FROM sensor_raw WH
 """
 
 
+def sensor_load_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged CSV files to a database table with a ``timestamp`` column and no run date; read it back."""
+    work, names = new_work_folder(spark), {"reading_time": "timestamp", "ds": None}
+    table = readings_table(spark, "sensor_readings", embedded_database(spark, f"{work}/database"), names)
+    table.create(markers=False)
+    table.append(read_dataset(spark, data_dir, "sensor_readings"))
+    intake.load_staged_files(read_dataset(spark, data_dir, "staged_files"), table, work)
+    times = {name: F.col(name).cast("timestamp_ntz") for name in ("reading_time", "created_at")}
+    stored_time = F.substring("reading_time", 1, len(FILE_TIME_FORMAT))
+    rows = table.read_with_times_as_text().withColumn("stored_time", stored_time).withColumns(times)
+    return rows.withColumnRenamed("reading_time", "timestamp")
+
+
 def sensor_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict, contents and currency of every write of a landed file."""
     return intake.audit_landed_files(read_dataset(spark, data_dir, "sensor_files"))
@@ -129,7 +178,7 @@ FILE_VERDICTS_SQL = f"""
 WITH {PARSED_JSON_SQL}
 SELECT file_id, file_path, ds, verdict,
        CASE WHEN verdict = 'good' THEN count(is_object) END AS readings,
-       CASE WHEN verdict = 'good' THEN count(*) FILTER ({NORMAL_SQL}) END AS normal_readings, is_current
+       CASE WHEN verdict = 'good' THEN count(*) FILTER (temperature < 100) END AS normal_readings, is_current
 FROM json_writes LEFT JOIN json_elements USING (file_id) GROUP BY file_id, file_path, ds, verdict, is_current
 """
 
@@ -244,6 +293,30 @@ def sensor_readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORTED_READINGS_SQL = "SELECT *, reading_time::DATE AS reading_date FROM sensor_readings"
 
 
+def sensor_readings_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll old readings up on two days in a row, with late rows in between; return the readings left and the hours."""
+    readings, work = read_dataset(spark, data_dir, "sensor_readings"), new_work_folder(spark)
+    table, hourly = readings_table(spark, f"{work}/readings"), retention.hourly_table(spark, f"{work}/hourly")
+    first, second = datetime(2026, 2, 27), datetime(2026, 2, 28)
+    is_early = F.col("created_at") < wall_time(first)
+    for arrived, cutoff in ((is_early, first), (~is_early, second)):
+        table.append(readings.where(arrived))
+        retention.retire_readings(table, hourly, cutoff)
+    left = table.read().select(F.lit("reading").alias("kind"), *readings.columns)
+    hours = retention.hourly_figures(hourly).withColumnRenamed("hour", "reading_time").withColumn("kind", F.lit("hour"))
+    return left.unionByName(hours, allowMissingColumns=True)
+
+
+READINGS_AND_HOURS_SQL = """
+SELECT 'reading' AS kind, * FROM sensor_readings WHERE (reading_time < '2026-02-28') IS NOT TRUE
+UNION ALL BY NAME
+SELECT 'hour' AS kind, sensor_id, date_trunc('hour', reading_time) AS reading_time, count(*) AS readings,
+       min(celsius) AS min_c, max(celsius) AS max_c, avg(celsius) AS mean_c
+FROM (SELECT *, CASE WHEN isfinite(temperature_c) THEN temperature_c END AS celsius FROM sensor_readings)
+WHERE reading_time < '2026-02-28' GROUP BY ALL
+"""
+
+
 def sensor_daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the backlog, merge the latest run and offer it once more; return the figures per sensor and day."""
     raw, folder = read_dataset(spark, data_dir, "sensor_raw"), new_work_folder(spark)

@@ -7,14 +7,13 @@ from kilnbook.queries.sql_parts import (
     CHECKED_REQUESTS_SQL,
     FAHRENHEIT_SQL,
     FITTING_ID_SQL,
-    NORMAL_SQL,
     NOW_SQL,
     PARSED_JSON_SQL,
     SCORE_AND_GRADE_SQL,
     STORED_TEMPERATURES_SQL,
     TIMED_SQL,
 )
-from kilnbook.session import new_work_folder, shuffle_partitions
+from kilnbook.session import new_work_folder
 from kilnbook.sources.datasets import stream_dataset
 from kilnbook.streaming import credit, sensors
 
@@ -27,7 +26,7 @@ def sensor_stream_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 READINGS_OF_CURRENT_FILES_SQL = f"""
 WITH {PARSED_JSON_SQL}
 SELECT file_path, ds, sensor_id, reading_time, {STORED_TEMPERATURES_SQL}
-FROM json_elements JOIN json_writes USING (file_id) WHERE is_current AND {NORMAL_SQL} AND {FITTING_ID_SQL}
+FROM json_elements JOIN json_writes USING (file_id) WHERE is_current AND temperature < 100 AND {FITTING_ID_SQL}
 """
 
 
@@ -109,9 +108,8 @@ FROM ({CHECKED_REQUESTS_SQL}) WHERE errors IS NULL
 def credit_stream_upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update and insert customers from the stream of scoring answers; return the table."""
     work = new_work_folder(spark)
-    table = copy_of_customers(spark, data_dir, f"{work}/customers", buckets=shuffle_partitions(spark))
-    credit.upsert_scores(stream_dataset(spark, data_dir, "score_responses"), table, work, NOW)
-    return table.read()
+    table = copy_of_customers(spark, data_dir, f"{work}/customers")
+    return credit.upsert_scores(stream_dataset(spark, data_dir, "score_responses"), table, work, NOW).read()
 
 
 UPSERTED_CUSTOMERS_SQL = f"""

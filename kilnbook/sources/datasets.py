@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilnbook.sources.filesystem import Folder
 
+# By default a file stream skips, without a word, any file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 DATASET_SCHEMAS = {
     "sensor_raw": "sensor_id string, reading_time timestamp_ntz, temperature double, status string, ds date",
     "sensor_files": "file_id long, file_path string, ds date, written_at timestamp_ntz, body string",
@@ -12,6 +15,10 @@ DATASET_SCHEMAS = {
         "id long, sensor_id string, reading_time timestamp_ntz, temperature_c float, temperature_f float, "
         "created_at timestamp_ntz"
     ),
+    "dated_readings": (
+        "id long, sensor_id string, reading_time timestamp_ntz, temperature_c float, temperature_f float, "
+        "created_at timestamp_ntz, ds date"
+    ),
     "credit_customers": (
         "user_id string, income int, loan_amt int, credit_score int, grade string, created_at timestamp_ntz"
     ),
@@ -41,4 +48,4 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """Read a dataset as a stream: the files that it has now, then any that are added, ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(DATASET_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(stream_source(spark, data_dir, name))
+    return reader.options(**FILES_OF_ANY_AGE).parquet(stream_source(spark, data_dir, name))

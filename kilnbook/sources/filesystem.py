@@ -1,20 +1,29 @@
-"""Small metadata files, on whichever file system Spark is configured to use for a path."""
+"""Names, folders and small files, on whichever file system holds a path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: Arrow's file system and path for a mounted folder, HDFS, S3 or GCS as Spark spells it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(path)
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._path_class = self._hadoop.Path
+        self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
-        return self._hadoop.Path(self._root, name)
+        return self._path_class(self._root, name)
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists."""
@@ -41,13 +50,45 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear complete or not at all. Raises FileExistsError if the name is taken."""
-        draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        stream = self._files.create(draft, False)
+    def modified_at(self) -> int:
+        """When the path itself, which may also be a file, was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._root).getModificationTime()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file. Fails if the name is taken."""
+        stream = self._files.create(self._path(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another writer has already published {final.toString()}")
+
+    def make_folder(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._files.mkdirs(self._path(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a free name. Raises FileExistsError if it is taken, even at the last moment."""
+        source, target = self._path(name), self._path(new_name)
+        # Hadoop moves a folder into one that has appeared under the new name, rather than failing.
+        if self.has(new_name) or not self._files.rename(source, target) or self.has(f"{new_name}/{source.getName()}"):
+            raise FileExistsError(f"Another writer has already taken {target.toString()}")
+
+    def replace_file(self, name: str, draft: str) -> None:
+        """Put the file ``draft`` under ``name`` in one step, whether or not there is such a file already."""
+        source, target = self._path(draft), self._path(name)
+        # Hadoop's checksum files for local disks would go stale when another program rewrites the file.
+        is_local = self._files.getUri().getScheme() == "file"
+        if not (self._files.getRawFileSystem() if is_local else self._files).rename(source, target):
+            modes = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            modes[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, modes)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden subfolder. Whatever the block has not moved out of it is removed afterwards."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._path(name), True)

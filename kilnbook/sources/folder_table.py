@@ -1,20 +1,19 @@
-"""A folder of files that changes whole or not at all.
+"""Finished folders per partition, and a job's progress, which become visible together.
 
-Spark's overwrite mode deletes before it writes, so a job that fails, or that reads its own target,
-loses data. Here each write goes to a new subfolder, and a small commit file then names the
-subfolders that count::
+Spark's overwrite mode deletes before it writes, so a job that fails, or that reads its own target, loses data. Here
+Spark writes to a draft folder, which one rename turns into the next numbered write::
 
-    readings/write=00000002-5f0c91d2/ds=2026-03-02/part-....parquet
-    readings/_commits/00000002.json
+    readings/_writes/write=00000002/ds=2026-03-02/part-....parquet
+    readings/_writes/write=00000002/_state.json
 
-Nothing is overwritten or deleted. A table takes any number of readers but one writer at a time: a
-write fails if someone else has committed since the writer last looked at the table.
+Where run dates are only ever replaced, other programs find a date's files in its highest-numbered folder. A table
+takes one writer at a time, on a file system that renames a folder in one step. No finished write is ever deleted.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence, Sized
+from collections.abc import Iterable, Mapping, Sequence, Sized
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilnbook.operators.keyed import merge_by_key, update_by_key, upsert_by_key
+from kilnbook.operators.keyed import merge_by_key, update_by_key
 from kilnbook.schemas import conform, no_rows
 from kilnbook.sources.filesystem import Folder
 from kilnbook.sources.formats import FILE_FORMATS
@@ -34,46 +33,29 @@ PartitionValue = date | int | str | None
 # Spark's folder name for a null partition value. An undivided table has this one partition.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark skips such a name, so reading the table's folder as plain files fails instead of returning replaced rows.
+_WRITES = "_writes"
+
 # A full task can write this many partitions side by side and still make files of several megabytes.
 _PARTITIONS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a table into folders called ``name`` by a SQL ``expression`` over one ``column``.
-
-    An expression that ``scatters`` gives every task rows for every folder, however the input is ordered.
-    """
+    """Divides a table into folders called ``name`` by a SQL ``expression``."""
 
     name: str
-    column: str
     expression: str
-    scatters: bool = False
 
 
 def by_column(column: str) -> Partitioning:
     """One folder per value of a date or number column."""
-    return Partitioning(column, column, column)
+    return Partitioning(column, column)
 
 
 def by_day_of(column: str) -> Partitioning:
     """One folder per calendar day of a time column."""
-    return Partitioning("day", column, f"CAST({column} AS DATE)")
-
-
-def by_month_of(column: str) -> Partitioning:
-    """One folder per calendar month of a time column."""
-    return Partitioning("month", column, f"trunc(CAST({column} AS DATE), 'month')")
-
-
-def by_hash_of(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, so that a change to a few keys rewrites only their buckets."""
-    return Partitioning("bucket", column, f"pmod(xxhash64(CAST({column} AS STRING)), {buckets})", scatters=True)
-
-
-def by_id_range(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders that take turns holding about a million consecutive ids."""
-    return Partitioning("bucket", column, f"pmod(shiftright({column}, 20), {buckets})")
+    return Partitioning("day", f"CAST({column} AS DATE)")
 
 
 BY_RUN_DATE = by_column("ds")
@@ -85,32 +67,30 @@ def too_many_per_task(partitions: Sized) -> bool:
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One state of a table.
+class State:
+    """A table after write number ``version``. Its size depends on the partitions, not on the number of writes.
 
-    ``writes`` lists each partition's write folders and ``changed_in`` the version that last changed
-    it. ``marks`` are a job's notes on its progress, which become visible together with its rows.
-    ``table_id`` stays the same for the table's life, wherever it is moved.
+    ``spans`` holds the first and the last write that count for each partition; the first is the greater if the last
+    one cleared it. ``marks`` are a job's notes on its progress. ``table_id`` stays the same wherever the table moves.
     """
 
     table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     version: int = 0
     layout: dict | None = None
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    changed_in: dict[str, int] = field(default_factory=dict)
+    spans: dict[str, Sequence[int]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def changed_since(self, version: int) -> list[str]:
+        """The partitions that later writes have added to, replaced or cleared."""
+        return sorted(name for name, (_, last) in self.spans.items() if last > version)
+
 
 def _partition_name(value: PartitionValue) -> str:
     return _NO_VALUE if value is None else str(value)
 
 
-def _write_prefix(version: int) -> str:
-    return f"write={version:08d}"
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+def _write_folder(version: int) -> str:
+    return f"{_WRITES}/write={version:08d}"
 
 
 class FolderTable:
@@ -126,22 +106,22 @@ class FolderTable:
     ):
         self.spark, self.path = spark, str(path).rstrip("/")
         self._folder = Folder(spark, self.path)
-        newest = self._folder.last_matching("_commits/*.json")
-        self._last_seen = self._read_commit(int(newest.removesuffix(".json"))) if newest else Commit()
-        if layout := self._last_seen.layout:
+        newest = self._folder.last_matching(f"{_WRITES}/write=*")
+        self._state = self._read_state(int(newest.removeprefix("write="))) if newest else State()
+        if layout := self._state.layout:
             schema, file_format = StructType.fromJson(layout["schema"]), layout["file_format"]
             partitioning = layout["partitioning"] and Partitioning(**layout["partitioning"])
         elif schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        elif self._folder.last_matching("{part-*,*.parquet,ds=*}"):
+        elif self._folder.last_matching("{part-*,*.parquet,*=*}"):
             raise FileExistsError(f"A new table at {self.path} would hide the data files that are already there")
         self.schema, self.partitioning, self.file_format = schema, partitioning, file_format
 
-    def latest(self) -> Commit:
-        """The current state; version 0 if the table has not been created. Earlier commits are not listed again."""
-        while self._folder.has(_commit_file(self._last_seen.version + 1)):
-            self._last_seen = self._read_commit(self._last_seen.version + 1)
-        return self._last_seen
+    def latest(self) -> State:
+        """The current state; version 0 if the table has not been created."""
+        while self._folder.has(_write_folder(self._state.version + 1)):
+            self._state = self._read_state(self._state.version + 1)
+        return self._state
 
     def mark(self, name: str) -> int | None:
         """The progress that a job last committed under ``name``."""
@@ -150,37 +130,31 @@ class FolderTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if self.latest().version == 0:
-            self._publish(Commit(version=1, layout=self._layout()))
+            with self._folder.draft() as draft:
+                self._finish(draft, {}, {}, self._state)
 
-    def folders_of(self, commit: Commit, partition: str, after_version: int = 0) -> list[str]:
+    def folders_of(self, state: State, partition: str) -> list[str]:
         """The folders that hold a partition's finished files."""
-        leaf = f"/{self.partitioning.name}={partition}" if self.partitioning else ""
-        first = _write_prefix(after_version + 1)
-        return [f"{self.path}/{write}{leaf}" for write in commit.writes.get(partition, []) if write >= first]
+        first, last = state.spans.get(partition, (1, 0))
+        names = [f"{_write_folder(version)}{self._leaf(partition)}" for version in range(first, last + 1)]
+        return [f"{self.path}/{name}" for name in names if len(names) < 3 or self._folder.has(name)]
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of this table's folders."""
+        """The rows in some of this table's folders or files."""
         if not folders:
             return no_rows(self.spark, self.schema)
-        rows = FILE_FORMATS[self.file_format].read(self.spark, list(folders), self.schema, basePath=self.path)
-        return rows.select(*self.schema.names)
-
-    def read(self, partitions: Iterable[PartitionValue] | None = None, after_version: int = 0) -> DataFrame:
-        """The current rows, which later writes do not affect.
-
-        Given ``partitions`` or ``after_version``, other partitions and older writes are not even listed.
-        """
-        commit = self.latest()
-        names = sorted(commit.writes if partitions is None else set(map(_partition_name, partitions)))
-        return self.read_folders([path for name in names for path in self.folders_of(commit, name, after_version)])
+        read = FILE_FORMATS[self.file_format].read
+        return read(self.spark, list(folders), self.schema, basePath=f"{self.path}/{_WRITES}").select(self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions into which ``rows`` fall: at most one per calendar day or bucket."""
-        return [row[0] for row in rows.select(self._partition_of_row()).distinct().collect()]
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        """The current rows. Given ``partitions``, the others are not even listed."""
+        state = self.latest()
+        names = sorted(state.spans if partitions is None else set(map(_partition_name, partitions)))
+        return self.read_folders([path for name in names for path in self.folders_of(state, name)])
 
-    def in_partitions(self, partitions: Iterable[PartitionValue]) -> Column:
-        """A condition that holds for rows that fall into ``partitions``."""
-        return self._partition_of_row().isin([_partition_name(value) for value in partitions])
+    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
+        """The partitions into which ``rows`` fall: at most one per calendar day or load."""
+        return [row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()]
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None, gather: bool | None = None) -> None:
         """Add rows."""
@@ -188,35 +162,15 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, gather: bool | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from this table."""
-        self.replace_partitions(rows, self._last_seen.writes, gather=gather)
+        self.replace_partitions(rows, self._state.spans, gather=gather)
 
     def update(self, updates: DataFrame, key: str, columns: Sequence[str], among: Column | None = None) -> None:
-        """Set ``columns`` in the rows whose key occurs in ``updates``; see :func:`update_by_key`."""
-        touched = self._partitions_with_keys(updates, key)
-        self.rewrite(update_by_key(self.read(touched), updates, key, columns, among), touched)
+        """Write the table again with ``columns`` taken from ``updates``; see :func:`update_by_key`."""
+        self.replace(update_by_key(self.read(), updates, key, columns, among))
 
     def merge(self, rows: DataFrame, key: str, columns: Sequence[str]) -> None:
         """Like :meth:`update`, but rows with an unknown key are inserted."""
-        touched = self._partitions_with_keys(rows, key)
-        self.rewrite(merge_by_key(self.read(touched), rows, key, columns), touched)
-
-    def upsert(self, rows: DataFrame, *key: str) -> None:
-        """Add rows in place of those with the same key. A key must always fall into the same partition."""
-        if touched := self.partitions_of(rows):
-            self.rewrite(upsert_by_key(self.read(touched), conform(rows, self.schema), *key), touched)
-        else:
-            self.create()
-
-    def compact(self) -> None:
-        """Rewrite the partitions that several appends have filled, so that readers open fewer and larger files."""
-        if fragmented := [name for name, writes in self.latest().writes.items() if len(writes) > 1]:
-            self.replace_partitions(self.read(fragmented), fragmented, gather=True)
-
-    def rewrite(
-        self, rows: DataFrame, partitions: Collection[PartitionValue], marks: Mapping[str, int] | None = None
-    ) -> None:
-        """:meth:`replace_partitions` for rows that a join or an aggregation has mixed across partitions."""
-        self.replace_partitions(rows, partitions, marks, gather=len(partitions) > 1)
+        self.replace(merge_by_key(self.read(), rows, key, columns))
 
     def replace_partitions(
         self,
@@ -229,46 +183,27 @@ class FolderTable:
 
         Each task writes the rows that it has, so a large partition is shared by all tasks. To avoid
         tiny files, ``gather`` first shuffles the rows by partition, with large ones split by size.
-        Set it for sparse rows. By default it applies to hash buckets and when many partitions are replaced.
+        Set it for sparse or mixed rows. By default it applies when many partitions are replaced.
         """
-        base = self._last_seen
-        version = base.version + 1
-        write = f"{_write_prefix(version)}-{uuid.uuid4().hex[:8]}"
-        dropped = set(map(_partition_name, partitions))
-        if gather is None:
-            gather = self.partitioning is not None and (self.partitioning.scatters or too_many_per_task(dropped))
-        written = self._write_files(rows, write, gather)
-        if base.version and not (dropped or written or marks):
-            return
-        writes = {name: kept for name, kept in base.writes.items() if name not in dropped}
-        writes |= {name: [*writes.get(name, []), write] for name in written}
-        changed_in = base.changed_in | dict.fromkeys([*dropped, *written], version)
-        marks = base.marks | dict(marks or {})
-        self._publish(Commit(base.table_id, version, self._layout(), writes, changed_in, marks))
-        log.info("%s: version %d changed %d partition(s)", self.path, version, len(dropped.union(written)))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced and failed writes, which a retention policy may remove once readers are done."""
-        commit = self.latest()
-        live = {folder for partition in commit.writes for folder in self.folders_of(commit, partition)}
-        names = [write for write in self._folder.matching("write=*") if write < _write_prefix(commit.version + 1)]
-        if self.partitioning:
-            names = [f"{write}/{leaf}" for write in names for leaf in self._folder.matching(f"{write}/*=*")]
-        return sorted({f"{self.path}/{name}" for name in names} - live)
-
-    def _partition_of_row(self) -> Column:
-        value = F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)
-        return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))
-
-    def _partitions_with_keys(self, rows: DataFrame, key: str) -> list[str]:
-        """The partitions that can hold the keys of ``rows``: all of them, unless the key decides the partition."""
-        if self.partitioning and self.partitioning.column == key:
-            return self.partitions_of(rows)
-        return list(self.latest().writes)
-
-    def _write_files(self, rows: DataFrame, write: str, gather: bool) -> list[str]:
+        state, dropped = self._state, set(map(_partition_name, partitions))
+        version = state.version + 1
+        with self._folder.draft() as draft:
+            written = self._write_files(rows, draft, too_many_per_task(dropped) if gather is None else gather)
+            spans = state.spans | dict.fromkeys(dropped, (version + 1, version))
+            for name in written:
+                first, last = spans.get(name, (version, version))
+                spans[name] = (first if first <= last else version, version)
+            for name in dropped.difference(written):
+                self._folder.make_folder(f"{draft}{self._leaf(name)}")
+            if dropped or written or marks or version == 1:
+                self._finish(draft, spans, state.marks | dict(marks or {}), state)
+
+    def _leaf(self, partition: str) -> str:
+        return f"/{self.partitioning.name}={partition}" if self.partitioning else ""
+
+    def _write_files(self, rows: DataFrame, draft: str, gather: bool) -> list[str]:
         """Write rows into a new folder and return the partitions that received any."""
-        write_files, target = FILE_FORMATS[self.file_format].write, f"{self.path}/{write}"
+        write_files, target = FILE_FORMATS[self.file_format].write, f"{self.path}/{draft}"
         rows = conform(rows, self.schema)
         if not self.partitioning:
             write_files(rows.hint("rebalance") if gather else rows, target)
@@ -276,18 +211,20 @@ class FolderTable:
         name = self.partitioning.name
         rows = rows.withColumn(name, F.expr(self.partitioning.expression))
         write_files(rows.hint("rebalance", name) if gather else rows, target, name)
-        return [folder.removeprefix(f"{name}=") for folder in self._folder.matching(f"{write}/{name}=*")]
-
-    def _layout(self) -> dict:
-        partitioning = self.partitioning and asdict(self.partitioning)
-        return {"schema": self.schema.jsonValue(), "partitioning": partitioning, "file_format": self.file_format}
+        return [folder.removeprefix(f"{name}=") for folder in self._folder.matching(f"{draft}/{name}=*")]
 
-    def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+    def _read_state(self, version: int) -> State:
+        return State(**json.loads(self._folder.read_text(f"{_write_folder(version)}/_state.json")))
 
-    def _publish(self, commit: Commit) -> None:
-        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-        self._last_seen = commit
+    def _finish(self, draft: str, spans: dict, marks: dict, before: State) -> None:
+        partitioning = self.partitioning and asdict(self.partitioning)
+        layout = {"schema": self.schema.jsonValue(), "partitioning": partitioning, "file_format": self.file_format}
+        state = State(before.table_id, before.version + 1, layout, spans, marks)
+        self._folder.write_text(f"{draft}/_state.json", json.dumps(asdict(state)))
+        self._folder.make_folder(_WRITES)
+        self._folder.rename(draft, _write_folder(state.version))
+        self._state = state
+        log.info("%s: finished write %d", self.path, state.version)
 
 
 def table_for(

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from kilnbook.functions.clock import FILE_TIME_FORMAT
 from kilnbook.functions.temperature import is_finite
+from kilnbook.sources.filesystem import Folder
 
 Paths = str | Sequence[str]
 
@@ -46,7 +47,7 @@ def write_json_batch(
     """Write rows as files that each hold one standard JSON array. NaN and infinities become null.
 
     Every task packs its own rows into arrays of bounded size, so nothing is shuffled or grouped.
-    Spark's text writer commits the files, which is why their names end in ``.txt``.
+    Spark's text writer commits the files, which are then given the ending ``.json``.
     """
     fields = [
         F.when(is_finite(F.col(field.name)), F.col(field.name)).alias(field.name)
@@ -66,6 +67,10 @@ def write_json_batch(
     else:
         writer = files.select("body").write
     writer.option("maxRecordsPerFile", 1).text(path)
+    written = Folder(rows.sparkSession, path)
+    for folder in written.matching(f"{partition_by}=*") if partition_by else ["."]:
+        for name in written.matching(f"{folder}/part-*.txt"):
+            written.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.json")
 
 
 def _pack_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:

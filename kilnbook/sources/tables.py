@@ -17,31 +17,62 @@ from kilnbook.operators.readings import on_run_dates
 from kilnbook.operators.validation import enforce_schema
 from kilnbook.schemas import CUSTOMERS, READINGS
 from kilnbook.sources.database import Database, DatabaseTable
-from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_hash_of, table_for
+from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_column, table_for
 
 Table = FolderTable | DatabaseTable
 
 _HIGHEST_ID = "highest id"
 _HIGHEST_ID_VERSION = "highest id as of version"
+_NUMBERING_TASKS_PER_CORE = 16
 
 
-def readings_table(spark: SparkSession, location: str, database: Database | None = None) -> Table:
-    """The readings table: a folder divided by run date, or the table called ``location`` in ``database``."""
+def readings_table(
+    spark: SparkSession, location: str, database: Database | None = None, names: Mapping[str, str | None] | None = None
+) -> Table:
+    """The readings table: a folder divided by run date, or the table called ``location`` in ``database``.
+
+    ``names`` says what a database table calls the columns that it names differently, and None for one that it lacks,
+    such as ``{"reading_time": "timestamp", "ds": None}``. Without ``ds`` it takes appends, but no loads by run date.
+    """
     if database:
-        return DatabaseTable(database, location, READINGS, "id", generated_columns=("id", "created_at"))
+        return DatabaseTable(database, location, READINGS, "id", ("id", "created_at"), names)
+    if names:
+        raise ValueError("Only a table in a database can have other column names")
     return FolderTable(spark, location, READINGS, BY_RUN_DATE)
 
 
-def customers_table(
-    spark: SparkSession, location: str, database: Database | None = None, buckets: int | None = None
-) -> Table:
-    """The customers table: a folder, or the table called ``location`` in ``database``.
-
-    A new folder with ``buckets`` is divided by key, so that a small update rewrites only part of it.
-    """
+def customers_table(spark: SparkSession, location: str, database: Database | None = None) -> Table:
+    """The customers table: a folder, or the table called ``location`` in ``database``."""
     if database:
         return DatabaseTable(database, location, CUSTOMERS, "user_id", generated_columns=("created_at",))
-    return FolderTable(spark, location, CUSTOMERS, by_hash_of("user_id", buckets) if buckets else None)
+    return FolderTable(spark, location, CUSTOMERS)
+
+
+class Ledger:
+    """What earlier loads have put into a table, kept in a folder beside it.
+
+    A job first records its entries and then commits ``marks`` with its rows. Entries count only from
+    that commit on, so a stop at any point neither loses an input nor lets it be loaded twice.
+    """
+
+    def __init__(self, table: Table, path: str, fields: str):
+        schema = StructType.fromDDL(f"{fields}, load long")
+        self._entries = ensure_table(FolderTable(table.spark, path, schema, by_column("load")))
+        mark = f"loads of {self._entries.latest().table_id}"
+        self.load = (ensure_table(table).mark(mark) or 0) + 1
+        self.marks = {mark: self.load}
+
+    def read(self) -> DataFrame:
+        """The entries of the loads that the table has committed, each with the number of its ``load``."""
+        return self._entries.read(range(1, self.load))
+
+    def record(self, entries: DataFrame) -> None:
+        """Write the entries of this load, in place of those of an attempt that was stopped."""
+        self._entries.replace_partitions(entries.withColumn("load", F.lit(self.load)), [self.load])
+
+    def clear(self) -> None:
+        """Forget all entries, once they are no longer needed."""
+        self._entries.replace(self._entries.read([]))
 
 
 def ensure_table(table: Table) -> Table:
@@ -90,12 +121,23 @@ def load_run_dates(
         _store_with_ids(rows, table, run_dates, marks, gather)
 
 
-def insert_keyed(rows: DataFrame, table: Table, key: str, now: datetime | None = None) -> None:
+def delete_readings(readings: DataFrame, table: Table) -> None:
+    """Delete stored ``readings`` by their ``id``, in one commit. A folder rewrites only their run dates."""
+    if isinstance(table, DatabaseTable):
+        table.delete(readings)
+    elif run_dates := table.partitions_of(readings):
+        others = table.read(run_dates).join(readings, "id", "left_anti")
+        table.replace_partitions(others, run_dates, _id_marks(table), gather=len(run_dates) > 1)
+
+
+def insert_keyed(
+    rows: DataFrame, table: Table, key: str, now: datetime | None = None, marks: Mapping[str, int] | None = None
+) -> None:
     """Insert rows, leaving the columns that they lack null. One invalid, repeated or stored key rejects them all."""
     stored = table.read().select(key).join(rows.select(key).distinct(), key, "left_semi").first()
     if stored:
         raise ValueError(f"The table already holds {key} {stored[key]!r}")
-    table.append(_as_new_rows(rows, table, key, now))
+    table.append(_as_new_rows(rows, table, key, now), marks)
 
 
 def full_refresh(rows: DataFrame, table: Table, key: str, now: datetime | None = None) -> None:
@@ -153,13 +195,20 @@ def _store_with_ids(
 ) -> None:
     """Number rows above every id that the table has ever held, and commit them.
 
-    The highest id is carried from commit to commit, so only the writes since the last load are
-    scanned for it. Each writing task counts in a range of its own, after the last shuffle, which
-    keeps ids unique without a global sort and even if tasks are run again.
+    Of n possible tasks, each takes every n-th id, after the last shuffle. That keeps ids unique
+    without a pass to count or sort the rows, even if tasks are run again, and a load uses up
+    no more of them than n times the rows of its largest task.
     """
-    newer = table.read(after_version=table.mark(_HIGHEST_ID_VERSION) or 0).agg(F.max("id")).first()[0]
-    highest = max(table.mark(_HIGHEST_ID) or 0, newer or 0)
-    marks = {**(marks or {}), _HIGHEST_ID: highest, _HIGHEST_ID_VERSION: table.latest().version}
-    rows = rows.hint("rebalance", "ds") if gather else rows
-    numbered = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(highest + 1))
-    table.replace_partitions(numbered, replacing, marks, gather=False)
+    id_marks = _id_marks(table)
+    n_tasks = _NUMBERING_TASKS_PER_CORE * table.spark.sparkContext.defaultParallelism
+    rows = (rows.hint("rebalance", "ds") if gather else rows).coalesce(n_tasks)
+    row_in_task = F.monotonically_increasing_id() % (1 << 33)
+    numbered = rows.withColumn("id", row_in_task * n_tasks + F.spark_partition_id() + F.lit(id_marks[_HIGHEST_ID] + 1))
+    table.replace_partitions(numbered, replacing, {**(marks or {}), **id_marks}, gather=False)
+
+
+def _id_marks(table: FolderTable) -> dict[str, int]:
+    """The highest id so far. It is carried from commit to commit, so only run dates changed since are scanned."""
+    changed = table.latest().changed_since(table.mark(_HIGHEST_ID_VERSION) or 0)
+    newer = table.read(changed).agg(F.max("id")).first()[0] if changed else None
+    return {_HIGHEST_ID: max(table.mark(_HIGHEST_ID) or 0, newer or 0), _HIGHEST_ID_VERSION: table.latest().version}

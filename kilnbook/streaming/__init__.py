@@ -6,6 +6,7 @@ as ``"1 minute"``, it keeps running in the background.
 
 Devices deliver up to a week late and with wrong clocks, and every such row has to count, so no job
 sets a watermark. State that stays small (per sensor, customer or window) lives in Spark's state
-store. State that grows with the rows lives in partitioned tables, of which a micro-batch reads and
-rewrites only the partitions that it touches.
+store. State that grows with the rows lives in tables divided by day, of which a micro-batch reads
+only the days that it touches. A batch never rewrites anything: it appends what it changes, and the
+``read`` method of what a job returns picks the current rows.
 """

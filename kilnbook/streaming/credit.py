@@ -9,15 +9,16 @@ from kilnbook.functions.checks import first_reason
 from kilnbook.functions.clock import MINUTE, seconds_between, wall_time
 from kilnbook.functions.scoring import DEFAULT_SEED, GRADES
 from kilnbook.functions.text import is_too_long
-from kilnbook.operators.keyed import latest_per_key
+from kilnbook.operators.keyed import latest_per_key, merge_by_key
 from kilnbook.operators.scoring import add_scores
 from kilnbook.operators.skew import balanced_join
 from kilnbook.operators.validation import invalid_records, valid_records
 from kilnbook.plans.credit.calls import as_sent, check_requests
 from kilnbook.schemas import MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
-from kilnbook.session import cached, shuffle_partitions
-from kilnbook.sources.folder_table import FolderTable, by_id_range, by_month_of
+from kilnbook.session import checkpointed
+from kilnbook.sources.folder_table import FolderTable, by_day_of
 from kilnbook.sources.tables import Table
+from kilnbook.streaming.change_log import ChangeLog, View
 from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
 
 
@@ -33,7 +34,7 @@ def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
         return scored.select("request_id", "sent_at", *SCORE_REQUEST.names, *SCORE_COLUMNS)
 
     checked = check_requests(requests)
-    answers = output_table(answer(checked), f"{folder}/answers", by_month_of("sent_at"))
+    answers = output_table(answer(checked), f"{folder}/answers")
     invalid = output_table(as_sent(checked), f"{folder}/invalid")
 
     def apply(batch: MicroBatch) -> None:
@@ -46,11 +47,14 @@ def score_requests(requests: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
 
 def upsert_scores(
     responses: DataFrame, table: Table, folder: str, now: datetime | None = None, every: str | None = None
-) -> None:
+) -> View:
     """Give each customer the score of their newest usable response, inserting those who are unknown.
 
     The state store holds each customer's newest response, so an older one that arrives late changes
     nothing. Unusable responses travel in the same stream, marked by a ``reason``, to ``quarantine``.
+
+    A database changes just a batch's keys. Files cannot, so for a folder the changes are appended to
+    the log ``scores``: the result is the table with that log applied, until :func:`fold_scores` merges them.
     """
     user = F.col("user_id")
     reason = first_reason(
@@ -64,50 +68,95 @@ def upsert_scores(
     quarantine = output_table(unusable, f"{folder}/quarantine")
     table.create()
 
+    def scores_in(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", *SCORE_COLUMNS, wall_time(now).alias("created_at"))
+
+    log = ChangeLog(scores_in(responses), f"{folder}/scores", ["user_id"]) if isinstance(table, FolderTable) else None
+
     def apply(batch: MicroBatch) -> None:
-        scores = batch.rows.where(F.col("reason").isNull()).select("user_id", *SCORE_COLUMNS)
-        if not scores.isEmpty():
-            table.merge(scores.withColumn("created_at", wall_time(now)), "user_id", SCORE_COLUMNS)
+        scores = scores_in(batch.rows.where(F.col("reason").isNull()))
+        if log:
+            log.record(batch, scores)
+        elif not scores.isEmpty():
+            table.merge(scores, "user_id", SCORE_COLUMNS)
         batch.set_aside(quarantine, batch.rows.where(F.col("reason").isNotNull()))
 
+    def with_log_applied() -> DataFrame:
+        scores = _logged_scores(log.table)
+        return merge_by_key(table.read(), scores, "user_id", SCORE_COLUMNS)
+
     run_stream(newest.unionByName(unusable, allowMissingColumns=True), apply, f"{folder}/checkpoint", every, "update")
+    return View(with_log_applied if log else table.read)
+
+
+def fold_scores(table: FolderTable, folder: str) -> None:
+    """Write the scores that :func:`upsert_scores` has logged into the customers folder, and empty the log.
+
+    Run it between two starts of the stream, and before batch jobs on the table. Running it again does no harm.
+    """
+    log = FolderTable(table.spark, f"{folder}/scores")
+    if not log.read().isEmpty():
+        table.merge(_logged_scores(log), "user_id", SCORE_COLUMNS)
+        log.replace(log.read([]))
+
+
+def _logged_scores(log: FolderTable) -> DataFrame:
+    newest = (F.max_by(name, "revision").alias(name) for name in SCORE_COLUMNS)
+    return log.read().groupBy("user_id").agg(*newest, F.min("created_at").alias("created_at"))
 
 
 def match_responses(
     requests: DataFrame, responses: DataFrame, folder: str, patience: int = 5 * MINUTE, every: str | None = None
-) -> FolderTable:
+) -> ChangeLog:
     """Keep one row in ``outcomes`` per request, with its first answer within ``patience`` seconds of being sent.
 
     A request counts as timed out until such an answer arrives, however late that is logged. Answers
-    that come before their request stay in ``waiting``. Both tables are divided by ranges of request
-    ids, so a batch of recent traffic touches few partitions.
+    that find no request are kept in ``waiting``. Both are divided by day, and a match lies within
+    ``patience``, so a batch looks up only its own ids on its own days, and records only what changes.
     """
     asked = requests.select("request_id", "batch_id", "sent_at")
     answered = responses.where(F.col("request_id").isNotNull()).select("request_id", "response_id", "scored_at")
     events = asked.unionByName(answered, allowMissingColumns=True)
-    by_request = by_id_range("request_id", shuffle_partitions(requests.sparkSession))
-    outcomes = output_table(_with_waits(events), f"{folder}/outcomes", by_request)
-    waiting = output_table(answered, f"{folder}/waiting", outcomes.partitioning)
+    outcomes = ChangeLog(_with_waits(events), f"{folder}/outcomes", ["request_id"], by_day_of("sent_at"))
+    waiting = output_table(answered, f"{folder}/waiting", by_day_of("scored_at"))
+    sent_at, scored_at, longest_wait = F.col("sent_at"), F.col("scored_at"), F.make_dt_interval(secs=F.lit(patience))
+    answer = F.when(scored_at.isNotNull(), F.struct("scored_at", "response_id"))
 
     def apply(batch: MicroBatch) -> None:
-        touched = outcomes.partitions_of(batch.rows)
-        stored = outcomes.read(touched).select(*events.columns)
-        known = stored.unionByName(waiting.read(touched), allowMissingColumns=True).unionByName(batch.rows)
-        sent = known.where(F.col("sent_at").isNotNull()).groupBy("request_id")
-        calls = sent.agg(F.min("batch_id").alias("batch_id"), F.min("sent_at").alias("sent_at"))
-        answers = known.where(F.col("response_id").isNotNull()).select(*answered.columns)
-        with cached(balanced_join(answers, calls, ["request_id"], "left")) as paired:
-            in_time = paired.where(_is_within(patience)).groupBy("request_id")
-            first = in_time.agg(F.min(F.struct("scored_at", "response_id")).alias("first"))
-            matched = calls.join(first.select("request_id", "first.*"), "request_id", "left")
-            # In this order, a stop between the two writes leaves an answer waiting rather than lost.
-            outcomes.replace_partitions(_with_waits(matched), touched)
-            waiting.replace_partitions(paired.where(F.col("sent_at").isNull()).distinct(), touched)
+        if batch.is_in(outcomes.table):
+            return
+        new_calls = batch.rows.where(sent_at.isNotNull())
+        new_answers = batch.rows.where(scored_at.isNotNull()).select(answered.columns)
+        stored = outcomes.read(_days(new_answers, scored_at - longest_wait, scored_at), new_answers.select("request_id"))
+        calls = checkpointed(
+            stored.unionByName(new_calls, allowMissingColumns=True)
+            .groupBy("request_id")
+            .agg(
+                *(F.min(name).alias(name) for name in ("batch_id", "sent_at")),
+                F.min(answer).alias("recorded"),
+                (F.count("timed_out") == 0).alias("is_new"),
+            )
+        )
+        early = waiting.read(_days(new_calls, sent_at, sent_at + longest_wait))
+        answers = new_answers.withColumn("fresh", F.lit(True)).unionByName(early, allowMissingColumns=True)
+        paired = balanced_join(answers, calls, ["request_id"], "left")
+        batch.set_aside(waiting, paired.where(F.col("fresh") & sent_at.isNull()).distinct())
+
+        first = paired.where(_is_within(patience)).groupBy("request_id").agg(F.min(answer).alias("first"))
+        improves = F.coalesce(F.col("first") < F.col("recorded"), F.col("first").isNotNull())
+        changed = calls.join(first, "request_id", "left").where(F.col("is_new") | improves)
+        outcomes.record(batch, _with_waits(changed.select(*asked.columns, "first.*")))
 
     run_stream(events, apply, f"{folder}/checkpoint", every)
     return outcomes
 
 
+def _days(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    """The calendar days that the period of any row touches."""
+    days = rows.select(F.explode(F.sequence(F.unix_date(start.cast("date")), F.unix_date(end.cast("date")))).alias("day"))
+    return [name for (name,) in days.distinct().select(F.date_from_unix_date("day").cast("string")).collect()]
+
+
 def _is_within(patience: int) -> Column:
     deadline = F.col("sent_at") + F.make_dt_interval(secs=F.lit(patience))
     return F.col("scored_at").between(F.col("sent_at"), deadline)

@@ -1,80 +1,61 @@
 """Streaming jobs on sensor readings. No result depends on arrival order, batching or restarts."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from bisect import bisect_left
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilnbook.functions.clock import MINUTE, period_number, to_seconds
+from kilnbook.functions.clock import DAY, MINUTE, period_number, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_finite, is_normal
 from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id, keep_normal, keep_timed
-from kilnbook.operators.skew import balanced_join
 from kilnbook.operators.tuning import spread_over_cores
-from kilnbook.session import cached, checkpointed, shuffle_partitions
-from kilnbook.sources.deliveries import good_writes, parse_json_writes, rejected_writes
-from kilnbook.sources.folder_table import (
-    BY_RUN_DATE,
-    FolderTable,
-    by_day_of,
-    by_hash_of,
-    by_month_of,
-    too_many_per_task,
-)
-from kilnbook.streaming.runner import MicroBatch, keep_current, output_table, run_stream
-
-
-def load_new_files(writes: DataFrame, folder: str, every: str | None = None) -> FolderTable:
-    """Keep the table ``readings`` equal to the normal readings of each path's latest good JSON write.
-
-    ``rejected`` lists broken writes and ``quarantine`` readings whose sensor id is too long. ``files``
-    logs every write that was taken, also an empty one, so that an older write arriving late is
-    ignored. New paths are appended; only a rewrite makes its run date's partition be written again.
+from kilnbook.session import checkpointed
+from kilnbook.sources.deliveries import good_writes, normal_elements, parse_json_writes, rejected_writes
+from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_day_of, too_many_per_task
+from kilnbook.streaming.change_log import ChangeLog, View
+from kilnbook.streaming.runner import MicroBatch, output_table, run_stream
+
+_WRITE = ("file_id", "file_path", "ds")
+_LONGEST_BURST = "longest burst in days"
+
+
+def load_new_files(writes: DataFrame, folder: str, every: str | None = None) -> View:
+    """Load JSON writes as they land. The result is the normal readings of each path's latest good write.
+
+    ``readings`` gets the rows of good writes with their ``file_id``, and then ``files`` lists those writes,
+    empty ones too; the highest listed id of a path counts. So a batch reads neither table, and a rewrite
+    costs only its own rows. ``rejected`` lists broken writes and ``quarantine`` overlong sensor ids.
     """
-    bodies = writes.select("file_id", "file_path", "ds", "body")
+    bodies = writes.select(*_WRITE, "body")
     parsed = parse_json_writes(bodies)
     readings = output_table(_table_rows(parsed), f"{folder}/readings", BY_RUN_DATE)
-    files = output_table(bodies.drop("body"), f"{folder}/files", by_month_of("ds"))
+    files = output_table(bodies.drop("body"), f"{folder}/files")
     rejected = output_table(rejected_writes(parsed), f"{folder}/rejected")
-    quarantine = output_table(_normal_elements(parsed), f"{folder}/quarantine")
+    quarantine = output_table(normal_elements(parsed, *_WRITE), f"{folder}/quarantine")
 
     def apply(batch: MicroBatch) -> None:
         arrived = checkpointed(parse_json_writes(spread_over_cores(batch.rows)))
         good = good_writes(arrived)
         batch.set_aside(rejected, rejected_writes(arrived))
-        batch.set_aside(quarantine, _normal_elements(good).where(has_long_sensor_id()))
-        with cached(_newer_writes(good, files.read())) as newer:
-            if not batch.is_in(readings):
-                _replace_file_rows(newer, readings, batch)
-            batch.append_to(files, newer)
-
-    run_stream(bodies, apply, f"{folder}/checkpoint", every)
-    return readings
-
+        batch.set_aside(quarantine, normal_elements(good, *_WRITE).where(has_long_sensor_id()))
+        batch.append_to(readings, _table_rows(latest_per_key(good, ["file_path"], ["file_id"])).hint("rebalance", "ds"))
+        batch.set_aside(files, good)
 
-def _newer_writes(arrived: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each path's latest write in ``arrived`` unless a later one was taken, with the one it replaces as ``known``."""
-    earlier = taken.join(arrived.select("file_path").distinct(), "file_path", "left_semi")
-    known = earlier.groupBy("file_path").agg(F.max(F.struct("file_id", "ds")).alias("known"))
-    latest = latest_per_key(arrived, ["file_path"], ["file_id"]).join(known, "file_path", "left")
-    return latest.where(F.col("known").isNull() | (F.col("file_id") > F.col("known.file_id")))
+    def current() -> DataFrame:
+        latest = files.read().groupBy("file_path").agg(F.max("file_id").alias("file_id"))
+        return readings.read().join(latest, ["file_id", "file_path"], "left_semi").drop("file_id")
 
-
-def _normal_elements(writes: DataFrame) -> DataFrame:
-    return keep_normal(writes.select("file_id", "file_path", "ds", F.inline("readings")))
+    run_stream(bodies, apply, f"{folder}/checkpoint", every)
+    return View(current)
 
 
 def _table_rows(writes: DataFrame) -> DataFrame:
-    fitting = add_fahrenheit(_normal_elements(writes).where(~has_long_sensor_id()))
+    fitting = add_fahrenheit(normal_elements(writes, *_WRITE).where(~has_long_sensor_id()))
     celsius, fahrenheit = F.col("temperature").cast("float"), F.col("temperature_f").cast("float")
-    return fitting.select("file_path", "ds", "sensor_id", "reading_time", celsius.alias("temperature_c"), fahrenheit)
-
-
-def _replace_file_rows(newer: DataFrame, readings: FolderTable, batch: MicroBatch) -> None:
-    rows = _table_rows(newer)
-    rewritten = newer.where(F.col("known").isNotNull()).select("file_path", "known.ds")
-    if stale_dates := readings.partitions_of(rewritten):
-        others = balanced_join(readings.read(stale_dates), rewritten, ["file_path"], "left_anti")
-        rows = others.unionByName(rows)
-    readings.replace_partitions(rows, stale_dates, batch.marks, gather=True)
+    return fitting.select(*_WRITE, "sensor_id", "reading_time", celsius.alias("temperature_c"), fahrenheit)
 
 
 def deduplicate_readings(
@@ -105,8 +86,8 @@ def deduplicate_readings(
 
 def plant_windows(
     raw: DataFrame, folder: str, length: str = "1 hour", slide: str = "15 minutes", every: str | None = None
-) -> FolderTable:
-    """Keep the table ``windows`` current with the whole plant's figures per sliding window.
+) -> ChangeLog:
+    """Keep the log ``windows`` current with the whole plant's figures per sliding window.
 
     A window counts its readings and anomalies, and holds the highest temperature and the mean of the
     normal ones. It stays open for late readings, which costs one row of state per ``slide``.
@@ -124,13 +105,13 @@ def plant_windows(
     )
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     changes = figures.select(*bounds, "readings", "anomalies", "max_c", "mean_normal_c")
-    windows = output_table(changes, f"{folder}/windows", by_day_of("window_start"))
-    keep_current(changes, windows, "window_start", f"{folder}/checkpoint", every)
+    windows = ChangeLog(changes, f"{folder}/windows", ["window_start"])
+    windows.follow(changes, f"{folder}/checkpoint", every)
     return windows
 
 
-def sensor_board(raw: DataFrame, folder: str, every: str | None = None) -> FolderTable:
-    """Keep the table ``board`` current with each sensor's latest reading, which late readings never roll back.
+def sensor_board(raw: DataFrame, folder: str, every: str | None = None) -> ChangeLog:
+    """Keep the log ``board`` current with each sensor's latest reading, which late readings never roll back.
 
     A row also says whether that reading is ``overheated``, when the sensor last was, and how many
     readings it has sent. Of several readings at the latest time, the hottest is shown.
@@ -148,19 +129,19 @@ def sensor_board(raw: DataFrame, folder: str, every: str | None = None) -> Folde
             F.count("*").alias("readings"),
         )
     )
-    board = output_table(changes, f"{folder}/board", by_hash_of("sensor_id", shuffle_partitions(raw.sparkSession)))
-    keep_current(changes, board, "sensor_id", f"{folder}/checkpoint", every)
+    board = ChangeLog(changes, f"{folder}/board", ["sensor_id"])
+    board.follow(changes, f"{folder}/checkpoint", every)
     return board
 
 
 def overheat_alerts(
     raw: DataFrame, folder: str, max_gap: int = 30 * MINUTE, min_anomalies: int = 3, every: str | None = None
-) -> FolderTable:
+) -> ChangeLog:
     """Keep one row in ``alerts`` per burst of at least ``min_anomalies`` that are at most ``max_gap`` seconds apart.
 
     ``bursts`` also holds the shorter ones, since a late reading can lengthen a burst or join two.
-    Spark's session windows cannot take back a result, so the merging is done here: a batch meets
-    only the stored bursts that reach into its own days, and only their partitions are rewritten.
+    Spark's session windows cannot take back a result, so the merging is done here: a batch meets only
+    its own sensors' bursts around its own days, records those that it changes and withdraws those it absorbs.
     """
     anomalies = keep_timed(raw).where(is_anomaly(F.col("temperature")))
     singles = anomalies.select(
@@ -170,33 +151,38 @@ def overheat_alerts(
         F.lit(1).cast("long").alias("anomalies"),
         F.col("temperature").alias("peak_c"),
     )
-    bursts = output_table(singles, f"{folder}/bursts", by_day_of("ended_at"))
-    alerts = output_table(singles, f"{folder}/alerts", by_day_of("ended_at"))
+    key = ["sensor_id", "ended_at"]
+    bursts, alerts = (ChangeLog(singles, f"{folder}/{name}", key, by_day_of("ended_at")) for name in ("bursts", "alerts"))
+    is_alert = F.col("anomalies") >= min_anomalies
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_in(bursts) or not (new_days := bursts.partitions_of(batch.rows)):
+        if batch.is_in(bursts.table) or not (days := bursts.table.partitions_of(batch.rows)):
             return
         # Readings within one period of max_gap always chain, so a sensor contributes few pieces however hot it is.
         period = period_number(to_seconds(F.col("started_at")), max_gap)
         pieces = _combine_bursts(batch.rows.withColumn("burst", period))
-        is_near = _reaches_into(new_days, max_gap)
-        neighbours = bursts.read().where(is_near)
-        days = {*new_days, *bursts.partitions_of(neighbours)}
-        merged = _chain_bursts(neighbours.unionByName(pieces), max_gap)
-        rows = checkpointed(bursts.read(days).where(~is_near).unionByName(merged))
-        alerts.rewrite(rows.where(F.col("anomalies") >= min_anomalies), days)
-        bursts.rewrite(rows, days, batch.marks)
+        longest, margin = bursts.table.mark(_LONGEST_BURST) or 0, math.ceil(max_gap / DAY)
+        near = _stored_days_near(bursts.table, days, margin, margin + longest)
+        neighbours = checkpointed(bursts.read(near, matching=batch.rows.select("sensor_id")))
+        merged = checkpointed(_chain_bursts(neighbours.unionByName(pieces), max_gap))
+        changed, absorbed = merged.subtract(neighbours), neighbours.join(merged, key, "left_anti")
+        longest = max(longest, merged.agg(F.max(F.datediff("ended_at", "started_at"))).first()[0])
+        alerts.record(batch, changed.where(is_alert), absorbed.where(is_alert))
+        bursts.record(batch, changed, absorbed, {_LONGEST_BURST: longest})
 
     run_stream(singles, apply, f"{folder}/checkpoint", every)
     return alerts
 
 
-def _reaches_into(days: list[str], max_gap: int) -> Column:
-    """True for a burst that a reading on one of ``days`` could join. Its first part lets Parquet skip older files."""
-    gap = F.make_dt_interval(secs=F.lit(max_gap))
-    reached_days = F.sequence((F.col("started_at") - gap).cast("date"), (F.col("ended_at") + gap).cast("date"))
-    recent_enough = F.col("ended_at") >= F.lit(min(days)).cast("timestamp_ntz") - gap
-    return recent_enough & F.arrays_overlap(reached_days, F.lit(days).cast("array<date>"))
+def _stored_days_near(table: FolderTable, days: list[date], before: int, after: int) -> list[str]:
+    """The table's days that lie at most so many days before or after one of ``days``."""
+    numbers = sorted(day.toordinal() for day in days)
+
+    def is_near(name: str) -> bool:
+        number = date.fromisoformat(name).toordinal()
+        return bisect_left(numbers, number - after) < bisect_left(numbers, number + before + 1)
+
+    return list(filter(is_near, table.latest().spans))
 
 
 def _chain_bursts(pieces: DataFrame, max_gap: int) -> DataFrame:

@@ -41,6 +41,7 @@ def odd_datasets(seed=7):
         "score_requests": requests,
         "score_responses": _responses(random, requests),
         "loan_outcomes": [_loan(random, loan_id) for loan_id in range(300)],
+        "dated_readings": _partly_loaded(raw),
     }
 
 
@@ -84,6 +85,17 @@ def _stored_readings(random, raw):
     ]
 
 
+def _partly_loaded(raw):
+    """The first run whole, the second with a row lost, the third with a wrong temperature, and no later run."""
+    normal = [row for row in raw if row[2] is not None and -math.inf < row[2] < 100 and len(row[0] or "") <= 50]
+    first, second, third = ([row for row in normal if row[4] == day] for day in RUN_DATES[:3])
+    loaded = [*first, *second[1:], (*third[0][:2], 1.25, *third[0][3:]), *third[1:]]
+    return [
+        (row_id, sensor, time, celsius, celsius * 9 / 5 + 32, datetime(2026, 3, 5), day)
+        for row_id, (sensor, time, celsius, _, day) in enumerate(loaded)
+    ]
+
+
 def _writes(random, make_body, suffix):
     rows = []
     for write_id in random.sample(range(500), 90):

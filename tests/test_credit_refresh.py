@@ -61,6 +61,7 @@ def test_rescoring_updates_those_due_and_lists_those_it_cannot_score(spark, fram
     assert report.collect() == [("due", "due", limit, 1, *score_and_grade("due", 1))]
     assert bag(customers.read()) == bag([("due", 1, 1, *score_and_grade("due", 1), THEN), *rows[1:]])
     assert listed(spark, f"{work}/unscorable", "user_id", "reason") == {("no income", "due"): 1}
+    assert refresh.rescore_due(customers, frame(responses, "score_responses"), work, NOW).isEmpty()
 
 
 def test_stored_answers_do_not_change_although_the_scorer_is_random(frame, work):

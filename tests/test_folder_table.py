@@ -1,11 +1,12 @@
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_hash_of, store
+from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_column, store
 from kilnbook.sources.tables import overwrite_run_date, read_run_date
 from tests.support.frames import bag
 
@@ -29,7 +30,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, work):
 
 def test_an_existing_table_keeps_its_layout(spark, frame, work):
     store(frame([(1, MONDAY)], DATED), work, BY_RUN_DATE)
-    reopened = FolderTable(spark, work, frame([], "other string").schema, by_hash_of("other", 2), "csv")
+    reopened = FolderTable(spark, work, frame([], "other string").schema, by_column("other"), "csv")
     reopened.create()
     assert (reopened.partitioning, reopened.read().collect()) == (BY_RUN_DATE, [(1, MONDAY)])
 
@@ -49,17 +50,16 @@ def test_an_open_table_sees_later_commits(spark, frame, work):
 
 
 @pytest.mark.parametrize("partitioning", [None, BY_RUN_DATE])
-def test_compaction_merges_files_and_keeps_rows_and_progress(frame, work, partitioning):
+def test_appends_do_not_grow_the_state_and_can_be_written_again_in_fewer_files(frame, work, partitioning):
     table = store(frame([(1, MONDAY), (2, TUESDAY)], DATED), work, partitioning)
-    for number in range(2):
-        table.append(frame([(3, TUESDAY)] * 8, DATED), {"batch": number})
+    for number in range(6):
+        table.append(frame([(3, [MONDAY, TUESDAY][number % 2])], DATED), {"batch": number})
+    assert len({state.stat().st_size for state in sorted(Path(work).glob("_writes/*/_state.json"))[1:]}) == 1
     before = bag(table.read())
-    table.compact()
-    assert (bag(table.read()), table.mark("batch")) == (before, 1)
+    assert before.total() == 8
+    table.replace(table.read(), gather=True)
+    assert (bag(table.read()), table.mark("batch")) == (before, 5)
     assert len(table.read().inputFiles()) == (2 if partitioning else 1)
-    version = table.latest().version
-    table.compact()
-    assert table.latest().version == version
 
 
 def test_a_missing_table_cannot_be_opened_without_a_schema(spark, work):
@@ -90,22 +90,18 @@ def test_of_two_overlapping_writers_the_later_fails(spark, frame, work, write):
     assert bag(FolderTable(spark, work).read()) == bag([(1,), (2,)])
 
 
-def test_an_update_rewrites_only_the_buckets_of_its_keys(frame, work):
-    table = store(frame([(key, 0) for key in range(100)], "key int, value int"), work, by_hash_of("key", 8))
-    before = set(table.read().inputFiles())
-    table.update(frame([(5, 1)], "key long, value int"), "key", ["value"])
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert bag(table.read()) == bag((key, int(key == 5)) for key in range(100))
+def test_other_programs_find_a_rerun_date_in_its_last_folder(spark, frame, work):
+    def values_of(day):
+        folder = max(Path(work).glob(f"_writes/write=*/ds={day}"))
+        return [record["value"] for file in folder.glob("*.json") for record in json.loads(file.read_text())]
 
-
-def test_superseded_folders_are_listed_but_never_removed(frame, work):
-    table = overwrite_run_date(frame([(1, MONDAY), (2, TUESDAY)], DATED), work, [MONDAY, TUESDAY])
-    (replaced,) = table.read([MONDAY]).inputFiles()
-    overwrite_run_date(frame([(3, MONDAY)], DATED), work, MONDAY)
-    (superseded,) = table.superseded_folders()
-    assert superseded in replaced
-    assert not any(superseded in file for file in table.read().inputFiles())
-    assert Path(superseded).exists()
+    days = [MONDAY, TUESDAY, NEXT_MONDAY]
+    overwrite_run_date(frame(enumerate(days), DATED), work, days, "json")
+    overwrite_run_date(frame([(7, MONDAY)], DATED), work, MONDAY)
+    overwrite_run_date(frame([], DATED), work, TUESDAY)
+    assert [values_of(day) for day in days] == [[7], [], [2]]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.json(work)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])

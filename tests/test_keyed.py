@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from kilnbook.operators.keyed import latest_per_key, update_by_key, upsert_by_key
+from kilnbook.operators.keyed import latest_per_key, update_by_key
 from tests.support.frames import bag
 
 TARGET = "key string, score int, note string"
@@ -26,11 +26,6 @@ def test_latest_row_wins_whole(frame):
     assert bag(latest_per_key(rows, ["key"], ["score"])) == bag([("a", 2, None), ("b", 1, "only")])
 
 
-def test_upsert_replaces_and_adds(frame):
-    merged = upsert_by_key(frame([("a", 1), ("b", 2)], UPDATES), frame([("b", 20), ("c", 30)], UPDATES), "key")
-    assert bag(merged) == bag([("a", 1), ("b", 20), ("c", 30)])
-
-
 def test_rows_outside_the_hint_are_kept_also_where_it_is_null(frame):
     target = frame([("a", 1), ("b", 2), ("c", None)], "key string, value int")
     updated = update_by_key(target, frame([("a", 9)], "key string, value int"), "key", ["value"], target.value == 1)

@@ -10,7 +10,9 @@ from tests.support.frames import assert_matches_sql, bag, dataset_rows
 EXPECTED = {
     sensor_jobs.sensor_extract_stage: sensor_jobs.LANDED_READINGS_SQL,
     sensor_jobs.sensor_transform_stage: sensor_jobs.STAGED_READINGS_SQL,
-    sensor_jobs.sensor_catch_up: sensor_jobs.COMPLETE_LOADS_SQL,
+    sensor_jobs.sensor_catch_up: sensor_jobs.REPAIRED_LOADS_SQL,
+    sensor_jobs.sensor_publish_daily_files: sensor_jobs.PUBLISHED_RECORDS_SQL,
+    sensor_jobs.sensor_readings_retention: sensor_jobs.READINGS_AND_HOURS_SQL,
     sensor_jobs.sensor_files_audit: sensor_jobs.FILE_VERDICTS_SQL,
     sensor_jobs.sensor_missing_deliveries: sensor_jobs.MISSING_DELIVERIES_SQL,
     sensor_jobs.sensor_rerun_replace_date: sensor_jobs.FOLDER_AFTER_RERUNS_SQL,

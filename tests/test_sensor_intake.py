@@ -1,13 +1,16 @@
 """All file bodies here are made up, and some are broken on purpose."""
 
+import math
+import os
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from kilnbook.plans.sensors import etl, intake
+from kilnbook.cli import main
+from kilnbook.plans.sensors import etl, intake, rewrites
 from kilnbook.queries.rehearsal import NOW
-from kilnbook.queries.sensor_jobs import sensor_load_stage
+from kilnbook.queries.sensor_jobs import sensor_load_existing_table, sensor_load_stage
 from kilnbook.sources.folder_table import FolderTable
 from kilnbook.sources.tables import readings_table
 from tests.support import by_hand
@@ -25,21 +28,26 @@ def writes(frame):
     return build
 
 
-def test_load_stage_equals_a_load_file_by_file(spark, any_data):
+@pytest.mark.parametrize("query", [sensor_load_stage, sensor_load_existing_table])
+def test_load_stage_equals_a_load_file_by_file(spark, any_data, query):
     files = {}
     for _, path, _, _, body in sorted(dataset_rows(any_data, "staged_files")):
         if (readings := by_hand.parse_csv(body)) is not None:
             files[path] = readings
     expected = [
-        (sensor, time, *(value and float(np.float32(value)) for value in temperatures), NOW)
+        (sensor, time, *(value and float(np.float32(value)) for value in temperatures))
         for readings in files.values()
         for sensor, time, *temperatures in readings
     ]
-    rows, existing = sensor_load_stage(spark, any_data).collect(), dataset_rows(any_data, "sensor_readings")
+    rows, existing = query(spark, any_data).collect(), dataset_rows(any_data, "sensor_readings")
     highest = max((row[0] for row in existing), default=0)
-    assert bag(row[1:] for row in rows if row.id > highest) == bag(expected)
-    assert bag(row for row in rows if row.id <= highest) == bag(existing)
+    assert bag(row[1:5] for row in rows if row.id > highest) == bag(expected)
+    assert bag(row[:6] for row in rows if row.id <= highest) == bag(existing)
     assert len({row.id for row in rows}) == len(rows)
+    if query is sensor_load_stage:
+        assert all(row.created_at == NOW for row in rows if row.id > highest)
+    else:
+        assert all(row.created_at and row.stored_time == (row.timestamp and str(row.timestamp)) for row in rows)
 
 
 def test_no_file_is_loaded_twice_whatever_is_stopped_or_rewritten(spark, writes, readings, work, with_stops):
@@ -65,3 +73,36 @@ def test_staging_again_replaces_a_date_and_hands_it_on_to_the_load(spark, writes
     assert both == bag([(20.0, MONDAY), (30.0, TUESDAY)])
     assert FolderTable(spark, f"{work}/rejected").read().collect() == [(2, "a", MONDAY, "malformed")]
     assert stage_and_load(monday, (4, "a", MONDAY, "[]")) == bag([(30.0, TUESDAY)])
+
+
+def test_a_broken_rewrite_on_disk_is_listed_and_leaves_the_loaded_readings(spark, tmp_path, work):
+    (tmp_path / "files").mkdir()
+    for body, reasons in (('[{"temperature": 20}, {"temperature": -1e999}]', []), ("[{", ["malformed"]), ("", ["empty"])):
+        (tmp_path / "files/site_20260302.json").write_text(body)
+        main(["stage-files", f"--files={work}/files", f"--folder={work}"])
+        main(["load", f"--folder={work}", f"--table={work}/readings"])
+        assert bag(FolderTable(spark, f"{work}/readings").read().select("temperature_c")) == bag([(20.0,), (-math.inf,)])
+        assert [row.reason for row in FolderTable(spark, f"{work}/rejected_json").read().collect()] == reasons
+
+
+def test_rewrites_under_one_name_are_noticed_at_equal_size_and_age(spark, tmp_path, work, with_stops):
+    landing, table = tmp_path / "landing", rewrites.file_readings_table(spark, f"{work}/readings")
+    landing.mkdir()
+    (landing / "other_20260302.json").write_text(f'[{{"temperature": 1}}, {{"temperature": 2, "sensor_id": "{"x" * 51}"}}]')
+
+    def start():
+        return rewrites.pick_up_rewrites(str(landing), f"{work}/staging", table)
+
+    def overwrite(body, run=start):
+        (landing / "site_20260302.json").write_text(body)
+        os.utime(landing / "site_20260302.json", (1_000, 1_000))
+        return [row.outcome for row in run().collect()], sorted(row.temperature_c for row in table.read().collect())
+
+    assert overwrite('[{"temperature": 20}]', lambda: with_stops(start))[1] == [1, 20]
+    assert overwrite('[{"temperature": 30}]') == (["loaded"], [1, 30])
+    assert overwrite("") == (["rejected"], [1, 30])
+    assert overwrite('[{"temperature": 30}]') == (["unchanged"], [1, 30])
+    version = table.latest().version
+    assert start().isEmpty() and table.latest().version == version
+    assert [row.reason for row in FolderTable(spark, f"{work}/staging/rejected").read().collect()] == ["empty"]
+    assert FolderTable(spark, f"{work}/staging/quarantine").read().count() == 1

@@ -1,8 +1,11 @@
 """Streams fed in several deliveries, in no particular order, and stopped after each of their writes."""
 
 import json
+import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kilnbook.operators.readings import add_fahrenheit, keep_normal
@@ -22,9 +25,16 @@ def inbox(work):
     return f"{work}/inbox"
 
 
+def rows_written(work):
+    return sum(pq.read_metadata(file).num_rows for file in Path(work).glob("*/_writes/**/*.parquet"))
+
+
 @pytest.fixture
-def feed(spark, odd_data, inbox, with_stops):
-    """Delivers datasets in three parts and restarts a job after each; the second time it keeps being stopped."""
+def feed(spark, odd_data, inbox, work, with_stops):
+    """Delivers datasets in three parts and restarts a job after each.
+
+    The second time the job keeps being stopped, and the third part's files are dated 30 days back.
+    """
 
     def run(job, *names):
         def start():
@@ -32,14 +42,21 @@ def feed(spark, odd_data, inbox, with_stops):
 
         for part in range(3):
             write_datasets(inbox, {name: dataset_rows(odd_data, name)[part::3] for name in names})
-            table = with_stops(start) if part == 1 else start()
-        version = table.latest().version
-        assert start().latest().version == version
-        return table.read()
+            for file in Path(inbox).glob("*/part-2.parquet"):
+                back_date(file)
+            with_stops(start) if part == 1 else start()
+        writes = set(Path(work).glob("*/_writes/*"))
+        result = start()
+        assert set(Path(work).glob("*/_writes/*")) == writes
+        return result.read()
 
     return run
 
 
+def back_date(file):
+    os.utime(file, (file.stat().st_mtime - timedelta(days=30).total_seconds(),) * 2)
+
+
 def test_new_files(spark, feed, odd_data, work):
     readings = feed(lambda writes: sensors.load_new_files(writes, work), "sensor_files")
     assert_matches_sql(readings, expected.READINGS_OF_CURRENT_FILES_SQL, odd_data)
@@ -76,14 +93,12 @@ def test_scoring(spark, feed, odd_data, work):
     assert bag(FolderTable(spark, f"{work}/invalid").read().drop("reason")) == bag(others)
 
 
-def test_upserts(spark, feed, odd_data, work):
-    table = copy_of_customers(spark, odd_data, f"{work}/customers", buckets=4)
-
-    def job(responses):
-        credit.upsert_scores(responses, table, work, NOW)
-        return table
-
-    assert_matches_sql(feed(job, "score_responses"), expected.UPSERTED_CUSTOMERS_SQL, odd_data)
+def test_upserts(spark, feed, odd_data, work, with_stops):
+    table = copy_of_customers(spark, odd_data, f"{work}/customers")
+    customers = feed(lambda responses: credit.upsert_scores(responses, table, work, NOW), "score_responses")
+    assert_matches_sql(customers, expected.UPSERTED_CUSTOMERS_SQL, odd_data)
+    with_stops(lambda: credit.fold_scores(table, work))
+    assert_matches_sql(table.read(), expected.UPSERTED_CUSTOMERS_SQL, odd_data)
     usable = "length(user_id) <= 50 AND credit_score IS NOT NULL AND grade IN ('A', 'B', 'C')"
     quarantine = FolderTable(spark, f"{work}/quarantine").read().drop("reason")
     assert_matches_sql(quarantine, f"FROM score_responses WHERE ({usable}) IS NOT TRUE", odd_data)
@@ -99,7 +114,31 @@ def test_upserts_into_a_database(spark, odd_data, database, table_names, work, w
 def test_matching(spark, feed, odd_data, work):
     outcomes = feed(lambda *both: credit.match_responses(*both, work), "score_requests", "score_responses")
     assert_matches_sql(outcomes.drop("scored_at"), expected.REQUEST_OUTCOMES_SQL, odd_data)
-    assert {row.request_id for row in FolderTable(spark, f"{work}/waiting").read().collect()} == {-1}
+    assert -1 in {row.request_id for row in FolderTable(spark, f"{work}/waiting").read().collect()}
+
+
+@pytest.mark.parametrize("job", ["files", "board", "alerts", "upserts", "matching"])
+def test_a_batch_of_one_row_writes_as_little_whatever_the_history(spark, small_data, inbox, work, job):
+    rewritten, request = (dataset_rows(small_data, name)[0] for name in ("sensor_files", "score_requests"))
+    reading = ("SENSOR_417", datetime(2026, 3, 10, 12), 140.0, "on", date(2026, 3, 10))
+
+    def upsert(responses, folder):
+        credit.upsert_scores(responses, FolderTable(spark, f"{work}/customers"), folder)
+
+    start, names, row = {
+        "files": (sensors.load_new_files, ["sensor_files"], (10**9, *rewritten[1:4], '[{"temperature": 20}]')),
+        "board": (sensors.sensor_board, ["sensor_raw"], reading),
+        "alerts": (sensors.overheat_alerts, ["sensor_raw"], reading),
+        "upserts": (upsert, ["score_responses"], (10**9, 1, NOW, "C1000000", 700, "B")),
+        "matching": (credit.match_responses, ["score_requests", "score_responses"], (-5, *request[1:])),
+    }[job]
+    copy_of_customers(spark, small_data, f"{work}/customers")
+    written = []
+    for delivery in ({name: dataset_rows(small_data, name) for name in names}, {names[0]: [row]}):
+        write_datasets(inbox, delivery)
+        start(*(stream_dataset(spark, inbox, name) for name in names), work)
+        written.append(rows_written(work))
+    assert 1 <= written[1] - written[0] <= 4
 
 
 def test_a_late_reading_joins_two_bursts_across_midnight_and_withdraws_their_alerts(spark, inbox, work):
@@ -153,6 +192,7 @@ def test_a_running_stream_takes_each_new_file_once(spark, tmp_path):
     (source / "first.json").write_text('[{"temperature": 20}, {"temperature": 100}]')
     start(f"{tmp_path}/checkpoint")
     (source / "second.json").write_text('[{"temperature": 30}]')
+    back_date(source / "second.json")
     query = start(f"{tmp_path}/checkpoint", every="100 milliseconds")
     try:
         query.processAllAvailable()

@@ -70,6 +70,7 @@ def test_appended_readings_keep_repeats_and_get_higher_ids_and_an_insert_time(fr
         append_readings(frame([("S1", MONDAY), ("S1", MONDAY), (None, TUESDAY), ("", None)], LOADS), readings)
     new = readings.read().where("id > 500").collect()
     assert len({row.id for row in new if row.created_at}) == 8
+    assert max(row.id for row in new) < 1_000_000
     assert bag((row.sensor_id,) for row in new) == {("S1",): 4, (None,): 2, ("",): 2}
 
 
