@@ -6,30 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.operators.tuning import unused_name
-from kilnbook.session import new_work_folder
-
-FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Fields = Callable[[Column], dict[str, Column]]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder as Parquet, free the shuffle files that this took, and read them back.
-
-    Besides cutting the lineage, this matters to joins. Spark knows the size of a stored side and broadcasts it only
-    if it is small; and adaptive execution splits hot keys in a join with a stored table, but not with an aggregation.
-    """
-    spark = rows.sparkSession
-    path = new_work_folder(spark)
-    before = spark.conf.get(FREE_SHUFFLES_SETTING)
-    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
-    try:
-        rows.write.option("parquet.block.size", 16 * 1024**2).parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def text_or_empty() -> Column:
     """The document's text, with null read as empty."""
     return F.coalesce("text", F.lit(""))

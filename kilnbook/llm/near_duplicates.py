@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnbook.llm import minhash
-from kilnbook.llm.components import connected_components, relabelled
-from kilnbook.llm.frames import row_key, stored, with_lookup
+from kilnbook.llm.frames import row_key, with_lookup
+from kilnbook.operators.components import connected_components, relabelled
 from kilnbook.operators.tuning import unused_name
+from kilnbook.session import stored
 
 CROWD = 8
 PIVOT_GROWTH = 32

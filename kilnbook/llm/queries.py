@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kilnbook.llm.datasets import read_texts
 from kilnbook.llm.decontamination import with_benchmark_matches
-from kilnbook.llm.frames import stored, text_or_empty
+from kilnbook.llm.frames import text_or_empty
 from kilnbook.llm.identifiers import IDENTIFIERS
 from kilnbook.llm.language_models import train_partial_matching, train_word_model
 from kilnbook.llm.likelihood import with_likelihoods
@@ -22,7 +22,7 @@ from kilnbook.llm.text_statistics import with_statistics
 from kilnbook.llm.url_filter import build_rule_index, with_url_verdicts
 from kilnbook.llm.web_archives import read_index, read_records, write_packages
 from kilnbook.operators.tuning import spread_over_cores
-from kilnbook.session import new_work_folder
+from kilnbook.session import new_work_folder, stored
 
 URL_RULES_SQL = """
     SELECT * FROM (VALUES

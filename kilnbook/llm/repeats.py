@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from kilnbook.llm.arrays import GOLDEN, Spans, Texts, eight_bytes, first_of_runs, lists, mix, structs
 from kilnbook.llm.collection_bwt import build_index
-from kilnbook.llm.frames import let, row_key, stored, text_or_empty, with_lookup
+from kilnbook.llm.frames import let, row_key, text_or_empty, with_lookup
 from kilnbook.llm.tasks import batch_udf
-from kilnbook.session import new_work_folder, shuffle_partitions
+from kilnbook.session import new_work_folder, shuffle_partitions, stored
 
 SLAB_BYTES = 1 << 15
 COLLECTION_STRINGS = 2048

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnbook.llm.frames import let, row_key, stored, text_or_empty, with_lookup
+from kilnbook.llm.frames import let, row_key, text_or_empty, with_lookup
 from kilnbook.llm.identifiers import IDENTIFIERS, Kind, mentions
 from kilnbook.llm.spans import excerpt, fixed_width, located, replaced
 from kilnbook.operators.tuning import evaluate_once, unused_name
+from kilnbook.session import stored
 
 TERM = r"[\p{L}\p{N}]++"
 UNCUT_TERM = rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?!\z)"

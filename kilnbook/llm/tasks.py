@@ -8,7 +8,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ BATCH_BYTES = 512 * 1024
 SUM_BLOCK = 16384
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark spells it: a mounted folder, HDFS, S3 or GCS."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def shared_with_tasks(spark: SparkSession, value: Any, prepare: Callable | None = None) -> Callable[[], Any]:
     """Broadcast a value of bounded size. The result returns it in a task, where it is unpacked and prepared once."""
     broadcast, unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kilnbook.llm import zip_directory
-from kilnbook.llm.frames import stored
-from kilnbook.llm.tasks import file_system
 from kilnbook.llm.warc_records import Capture, parse_record
-from kilnbook.session import shuffle_partitions
+from kilnbook.session import shuffle_partitions, stored
+from kilnbook.sources.filesystem import file_system
 
 ARCHIVE_NAME = "data.warc.gz"
 RECORDS_PER_PACKAGE = 200_000

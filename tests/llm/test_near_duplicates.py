@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilnbook.llm import minhash, queries
-from kilnbook.llm.components import connected_components
 from kilnbook.llm.near_duplicates import with_duplicate_groups, without_near_duplicates
+from kilnbook.operators.components import connected_components
 from tests.llm.prose import ODD_TEXTS, edited, lower, prose, rows_of, words
 
 
