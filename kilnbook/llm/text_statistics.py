@@ -12,6 +12,7 @@ from kilnbook.llm.frames import with_fields
 from kilnbook.llm.tasks import batch_udf
 
 REPEAT_WINDOW = 5
+SEGMENT_WORDS = 50
 SHORT_WORD_BYTES = 3
 SYMBOLS = "#*$%&|<>"
 
@@ -42,7 +43,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the columns named in ``COUNTS``, in one pass over whole texts and without a shuffle.
 
     Words are separated by ASCII white space, and only lines with a word count. ``n_dup_lines`` are those equal to an
-    earlier line; ``n_repeat_words`` are the words in five-word windows that occur twice or more in the text. Words,
+    earlier line; ``n_repeat_words`` are the words in five-word windows that occur twice or more in the text.
+    ``n_distinct_words`` starts afresh every 50 words, since otherwise any long text would look monotonous. Words,
     windows and lines are compared by 64-bit hashes. All counts of a null or empty text are zero.
     """
     count = batch_udf(_count, ", ".join(f"{name} long" for name in COUNTS))
@@ -65,6 +67,7 @@ def _count(batch: pa.Array) -> pa.Array:
     texts = Texts.of(batch)
     words = texts.words()
     hashes, owner = texts.hashes(words), owners_of(words.offsets)
+    segment = words.offsets[owner] + ranges(0, words.counts) // SEGMENT_WORDS
 
     lines = texts.runs(texts.data != ord("\n"))
     worded = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
@@ -77,7 +80,7 @@ def _count(batch: pa.Array) -> pa.Array:
     histogram = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
     return structs(
         n_words=words.counts,
-        n_distinct_words=words.counts - per_text(owner[_recurrences(hashes, owner)[1]]),
+        n_distinct_words=words.counts - per_text(owner[_recurrences(hashes, segment)[1]]),
         n_short_words=per_text(owner[words.ends - words.starts <= SHORT_WORD_BYTES]),
         n_repeat_words=per_text(owner[_in_repeated_window(words, hashes, owner)]),
         n_lines=per_text(line_owner),
@@ -87,7 +90,7 @@ def _count(batch: pa.Array) -> pa.Array:
 
 
 def _recurrences(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions that chain up the equal hashes of each text: n equal hashes give n - 1 pairs."""
+    """Pairs of positions that chain up the equal hashes of each owner: n equal hashes give n - 1 pairs."""
     keys = hashes + mix(owner)
     order = np.argsort(keys)
     again = np.flatnonzero(~first_of_runs(keys[order]))

@@ -63,6 +63,14 @@ def test_learned_rules_hold_for_unseen_labels(spark, medium_data):
     assert outcomes[True, 0] + outcomes[False, 1] <= 1
 
 
+def test_a_rule_against_stuttering_spares_long_clean_texts(documents, frame):
+    clean = [prose(seed, 20 + seed) for seed in range(20)]
+    stuttering = [" ".join(f"{word} {word}" for word in prose(seed, seed // 2).split()) for seed in range(20, 40)]
+    docs = documents(enumerate([*clean, *stuttering, prose(0, 50_000)]))
+    rules = learn_rules(docs, frame([(at, int(at < 20)) for at in range(40)], "doc_id long, quality int"))
+    assert [row.kept for row in with_verdicts(docs, rules).collect()] == [True] * 20 + [False] * 20 + [True]
+
+
 def test_waves_approximate_the_gaussian_kernel():
     draw = np.random.default_rng(1)
     points = draw.standard_normal((20, 3))
