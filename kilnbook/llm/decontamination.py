@@ -6,6 +6,7 @@ word counts by its inverse document frequency, so function words alone prove not
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kilnbook.llm.arrays import first_of_runs, mix, offsets_of, owners_of, ranges, window_hashes
 from kilnbook.llm.frames import with_fields
@@ -22,10 +24,14 @@ from kilnbook.llm.latent_space import STRIDE, LatentSpace, Passages, features_of
 from kilnbook.llm.tasks import batch_bounds, batch_udf, shared_with_tasks
 from kilnbook.session import stored
 
-MATCH_SCHEMA = "item_id long, cosine double, overlap double, verbatim boolean, answer_found boolean"
-MATCH_TYPE = pa.struct(
-    {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "verbatim": pa.bool_(), "answer_found": pa.bool_()}
-)
+MATCH_FIELDS = {
+    "item_id": pa.int64(),
+    "cosine": pa.float64(),
+    "overlap": pa.float64(),
+    "verbatim": pa.bool_(),
+    "answer_found": pa.bool_(),
+}
+MATCHES = pa.list_(pa.struct(MATCH_FIELDS))
 QUERIES_AT_ONCE = 4096
 WORDS_AT_ONCE = 500_000
 SLACK = 2 * STRIDE
@@ -69,16 +75,17 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     strings = {"text": F.col("text"), "answer": answer.cast("string")}
     valid = [F.make_valid_utf8(value).alias(name) for name, value in strings.items()]
-    items = stored(benchmark.select(F.col("item_id").cast("long"), *valid).where("text != ''").distinct().hint("rebalance"))
+    items = benchmark.select(F.col("item_id").cast("long"), *valid).where("text != ''")
+    items = stored(items.distinct().hint("rebalance"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", *strings)) + 64)).first()[0] or 1
     n_blocks = math.ceil(size / search.block_bytes)
     space = fit_latent_space(docs, items, search.rank, search.fit_passages)
 
-    docs = docs.withColumn("matches", F.array().cast(f"array<struct<{MATCH_SCHEMA}>>"))
+    docs = docs.withColumn("matches", F.array().cast(from_arrow_type(MATCHES)))
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
         matcher = shared_with_tasks(docs.sparkSession, (block, space, search), lambda parts: _Matcher(*parts))
-        find = batch_udf(partial(_match, matcher), f"array<struct<{MATCH_SCHEMA}>>")
+        find = batch_udf(partial(_match, matcher), from_arrow_type(MATCHES))
         earlier = stored(docs) if number else docs
         docs = with_fields(earlier, find(F.make_valid_utf8("text")), lambda new: {"matches": F.concat("matches", new)})
     return docs.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
@@ -93,7 +100,7 @@ def common_subsequence_weight(item: np.ndarray, weights: np.ndarray, text: np.nd
     return float(best[-1])
 
 
-def _match(matcher, batch: pa.Array) -> pa.Array:
+def _match(matcher: Callable[[], "_Matcher"], batch: pa.Array) -> pa.Array:
     return matcher().matches(batch)
 
 
@@ -127,22 +134,25 @@ class _Matcher:
                         earlier = best[text[at]].get(item[at], ())
                         best[text[at]][item[at]] = max(earlier, (*found, min(1.0, round(float(cosine[at]), 4))))
         rows = [[(self._ids[item], cosine, *found) for item, (*found, cosine) in own.items()] for own in best]
-        return pa.array(rows, pa.list_(MATCH_TYPE))
+        return pa.array(rows, MATCHES)
 
-    def _regions(self, passages: Passages):
+    def _regions(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """For close pairs of passages: the text, the item, the range of words that could hold it, and the cosine."""
         for first, latent in self._space.embed(passages):
             for first_query in range(0, len(self._queries), QUERIES_AT_ONCE):
                 cosines = latent @ self._queries[first_query : first_query + QUERIES_AT_ONCE].T
                 row, column = np.divmod(np.flatnonzero(cosines >= self._search.min_cosine), cosines.shape[1])
-                text, item = passages.text[first + row], self._items.text[first_query + column]
-                aligned = passages.offsets[text] + passages.position[first + row] - self._items.position[first_query + column]
+                passage, query = first + row, first_query + column
+                text, item = passages.text[passage], self._items.text[query]
+                aligned = passages.offsets[text] + passages.position[passage] - self._items.position[query]
                 slack = SLACK + self._lengths[item] // 4
                 reach = self._lengths[item] + np.diff(self._answers.offsets)[item] + slack
                 start = np.maximum(aligned - slack, passages.offsets[text])
                 yield text, item, start, np.minimum(aligned + reach, passages.offsets[text + 1]), cosines[row, column]
 
-    def _screen(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray):
+    def _screen(
+        self, words: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Which regions could be confirmed, since their common words weigh enough in any order; which are verbatim."""
         region, places = owners_of(offsets_of(end - start)), ranges(start, end - start)
         held, salt = words[places], mix(item)[region]

@@ -76,8 +76,11 @@ def train_partial_matching(docs: DataFrame, order: int = 4) -> LanguageModel:
     top_bit = F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.col("depth"))
     linked = edges.withColumn("shorter", F.col("edge") % top_bit + top_bit)
     linked = linked.join(edges.selectExpr("edge as shorter", "n as n_shorter"), "shorter", "left")
-    sums = F.sum("n").alias("total"), F.count("*").alias("kinds"), F.coalesce(F.sum("n_shorter"), F.lit(0)).alias("shadow")
-    nodes = stored(linked.groupBy(F.shiftright("edge", 8).alias("node")).agg(*sums))
+    nodes = stored(
+        linked.groupBy(F.shiftright("edge", 8).alias("node")).agg(
+            F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("n_shorter").alias("shadow")
+        )
+    )
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return LanguageModel(events, counts, total, partial(_walk_trie, nodes=nodes, edges=edges, order=order))
 

@@ -23,7 +23,9 @@ COMMON_EVENTS = 500_000
 PARTIAL_SCORE = "struct<n_events long, n_known long, log10_p double, rare array<long>>"
 
 
-def with_likelihoods(docs: DataFrame, models: Mapping[str, LanguageModel], common_events: int = COMMON_EVENTS) -> DataFrame:
+def with_likelihoods(
+    docs: DataFrame, models: Mapping[str, LanguageModel], common_events: int = COMMON_EVENTS
+) -> DataFrame:
     """Replace ``text`` by one struct per model, under the model's name, in one pass over the texts.
 
     The struct holds the text's ``n_events``, how many of them occurred in training (``n_known``), and its
@@ -47,7 +49,9 @@ def with_likelihoods(docs: DataFrame, models: Mapping[str, LanguageModel], commo
         prices = stored(models[name].price(rare.select("event").distinct()))
         totals = F.struct(F.count_if("known").alias("n_known"), F.sum("log10_p").alias("log10_p"))
         added = rows.join(rare.join(prices, "event").groupBy(row).agg(totals.alias(rest)), row, "left")
-        whole = ((common[part] + F.coalesce(F.col(rest)[part], F.lit(0))).alias(part) for part in ("n_known", "log10_p"))
+        whole = (
+            (common[part] + F.coalesce(F.col(rest)[part], F.lit(0))).alias(part) for part in ("n_known", "log10_p")
+        )
         return added.withColumn(name, F.struct(common["n_events"].alias("n_events"), *whole)).drop(rest)
 
     return reduce(complete, names, scored).drop(row, sums)

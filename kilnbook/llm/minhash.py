@@ -50,7 +50,8 @@ def _shingle_sets(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.zeros(spaced_offsets[-1], np.uint64)
     spaced[ranges(spaced_offsets[:-1], words.counts)] = texts.hashes(words)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes, offsets = window_hashes(spaced, width)[ranges(spaced_offsets[:-1], counts)].view(np.int64), offsets_of(counts)
+    hashes = window_hashes(spaced, width)[ranges(spaced_offsets[:-1], counts)].view(np.int64)
+    offsets = offsets_of(counts)
     for of_one_text in np.split(hashes, offsets[1:-1]):
         of_one_text.sort()
     distinct = first_of_runs(hashes)

@@ -73,7 +73,8 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     prints = minhash.fingerprint("text", similarity.shingle_words, n_halves)
     rows = stored(docs.select(row_key().alias("key"), prints.alias("print")).select("key", "print.*"))
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    sets = rows.where("size > 0").groupBy("digest", "size").agg(F.min(nulls_last).alias("first"), F.first("halves").alias("halves"))
+    equal_sets = rows.where("size > 0").groupBy("digest", "size")
+    sets = equal_sets.agg(F.min(nulls_last).alias("first"), F.first("halves").alias("halves"))
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
     labels = _link(docs, nodes, similarity)
@@ -93,9 +94,11 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 
     calm = tables.where(F.col("members") <= CROWD).join(wanted.select("node", "crowded"), "node")
     calm = calm.selectExpr("bucket", "node", "size", "size as rest", "true as pivot", "crowded as met_elsewhere")
-    entries = _with_best_pivots(stored(calm.unionByName(_prefix_entries(sets.where("crowded"), similarity))), similarity)
+    entries = stored(calm.unionByName(_prefix_entries(sets.where("crowded"), similarity)))
+    entries = _with_best_pivots(entries, similarity)
 
-    best = entries.where(_may_link(F.struct("*"), F.col("best"), similarity)).groupBy("node").agg(F.max("best").alias("best"))
+    hopeful = entries.where(_may_link(F.struct("*"), F.col("best"), similarity))
+    best = hopeful.groupBy("node").agg(F.max("best").alias("best"))
     links = _confirmed(best.selectExpr("node as a", "best.node as b"), sets, similarity)
     labels, tried = connected_components(links), 0
     while True:
@@ -141,7 +144,9 @@ def _with_best_pivots(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each bucket's number of ``pivots`` and its ``best`` one, and drop the entries that can match none."""
     promise = F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "size", "rest", "met_elsewhere")
     buckets = entries.where("pivot").groupBy("bucket")
-    summary = stored(buckets.agg(F.count("*").alias("pivots"), F.max(promise).alias("best"), F.min("size").alias("least")))
+    summary = stored(
+        buckets.agg(F.count("*").alias("pivots"), F.max(promise).alias("best"), F.min("size").alias("least"))
+    )
     hopeful = similarity.reached(F.col("rest"), F.col("size"), F.col("least"))
     return stored(entries.join(summary, "bucket").where(hopeful).drop("least"))
 

@@ -48,7 +48,12 @@ class QualityModel:
 
 
 def fit_quality_model(
-    statistics: DataFrame, labels: DataFrame, n_waves: int = 384, bandwidth: float = 3, ridge: float = 0.1, seed: int = 0
+    statistics: DataFrame,
+    labels: DataFrame,
+    n_waves: int = 384,
+    bandwidth: float = 3,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
     """Fit to all rows of ``statistics`` (see ``with_statistics``) whose ``doc_id`` has a ``quality`` in ``labels``.
 
@@ -112,5 +117,6 @@ def _calibration(examples: DataFrame, waves: FourierMap, without_fold: np.ndarra
     scores = batch_udf(score_by_all_fits, "array<double>", ROWS_AT_ONCE * len(features()))
     scored = examples.select("quality", scores("vector")[F.col("fold")].alias("score"))
     steps = scored.groupBy(F.floor(F.tanh("score") * CALIBRATION_STEPS))
-    _, ridge_scores, means, counts = np.array(sorted(steps.agg(F.avg("score"), F.avg("quality"), F.count("*")).collect())).T
+    histogram = steps.agg(F.avg("score"), F.avg("quality"), F.count("*")).collect()
+    _, ridge_scores, means, counts = np.array(sorted(histogram)).T
     return ridge_scores, pool_adjacent_violators(means, counts)

@@ -63,7 +63,8 @@ def learn_rules(
     chosen = quality_labels(labels).orderBy(draw).limit(max_examples)
     labelled = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     measures = [value.alias(name) for name, value in features().items()]
-    examples = labelled.where(_fixed_rules().isNull()).select("doc_id", (F.col("quality") == 0).alias("poor"), *measures)
+    poor = (F.col("quality") == 0).alias("poor")
+    examples = labelled.where(_fixed_rules().isNull()).select("doc_id", poor, *measures)
     sample = examples.distinct().orderBy(draw, *features()).limit(max_examples).drop("doc_id")
     return cover(sample.toArrow().to_pandas(), min_support, min_precision)
 

@@ -26,7 +26,10 @@ from kilnbook.session import new_work_folder, stored
 
 URL_RULES_SQL = """
     SELECT * FROM (VALUES
-        ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+        ('net', '/', 'block'),
+        ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
     ) AS rules(host, path, verdict)
 """
 MIN_GOOD_SCORE = 0.3
@@ -77,7 +80,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     return with_sanitised_text(read_texts(spark, data_dir, "documents")).select(
         "doc_id",
@@ -96,8 +100,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the benchmark items that it holds, and the largest share of an item that it repeats."""
     matched = with_benchmark_matches(_documents(spark, data_dir), read_texts(spark, data_dir, "benchmark"))
-    overlap = F.coalesce(F.array_max("matches.overlap"), F.lit(0.0))
-    return matched.select("doc_id", "contaminated", F.col("matches.item_id").alias("item_ids"), overlap.alias("overlap"))
+    overlap = F.coalesce(F.array_max("matches.overlap"), F.lit(0.0)).alias("overlap")
+    return matched.select("doc_id", "contaminated", F.col("matches.item_id").alias("item_ids"), overlap)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

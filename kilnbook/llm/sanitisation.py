@@ -56,7 +56,8 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
     unsafe = stored(_unsafe_terms(docs, neighbours, policy))
     # A term that has to be removed for the sake of one entity is not merely generalised for another.
     chosen = neighbours.join(unsafe, ["entity", "term"]).groupBy("key", "term").agg(F.max("remove").alias("remove"))
-    per_document = chosen.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "remove"))).alias("terms"))
+    as_map = F.map_from_entries(F.collect_list(F.struct("term", "remove")))
+    per_document = chosen.groupBy("key").agg(as_map.alias("terms"))
 
     found, terms = unused_name(docs, "_found"), unused_name(docs, "_terms")
     rows = with_lookup(docs, stored(per_document), lambda row: {terms: row["terms"]})

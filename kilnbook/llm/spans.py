@@ -63,10 +63,12 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column, Column]
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(ends, at - 1), F.lit(0))
             start = F.greatest(done, span["start"])
-            return F.when(span["end"] > done, F.concat(excerpt(wide, done, start), replacement(span, span["end"] - start)))
+            gap_and_span = F.concat(excerpt(wide, done, start), replacement(span, span["end"] - start))
+            return F.when(span["end"] > done, gap_and_span)
 
         rest = excerpt(wide, F.array_max(ends), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    rebuilt = let(fixed_width(text), lambda wide: let(running(spans["end"], F.greatest), lambda ends: rebuild(wide, ends)))
+    reached = running(spans["end"], F.greatest)
+    rebuilt = let(fixed_width(text), lambda wide: let(reached, lambda ends: rebuild(wide, ends)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)

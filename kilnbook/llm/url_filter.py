@@ -1,7 +1,7 @@
 """Allow and block lists for URLs, held as sorted arrays of xxHash64 digests that executors map into memory.
 
 The operating system shares the mapped pages among a machine's tasks and loads only those that are probed, so a list
-may be larger than a task's memory. The pages are neither shuffled nor joined.
+may be larger than a task's memory. The URLs are neither shuffled nor joined.
 """
 
 import math
@@ -46,7 +46,8 @@ def build_rule_index(rules: DataFrame, folder: str, rules_per_shard: int = 1_000
     no rules and are ignored.
     """
     tidy = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    valid = F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)") & F.col("verdict").isin("allow", "block")
+    well_formed = F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
+    valid = well_formed & F.col("verdict").isin("allow", "block")
     distinct = stored(tidy.where(valid).groupBy("host", "path").agg(F.max(F.col("verdict") == "block").alias("blocks")))
     n_rules, depths, lengths = distinct.agg(
         F.count("*"), F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
@@ -118,7 +119,8 @@ def _longest_listed(index: RuleIndex, fitting: pa.ListArray) -> pa.Array:
         with pa.memory_map(SparkFiles.get(name)) as mapped:
             entries = pa.ipc.open_file(mapped).get_batch(0)
             probes = np.flatnonzero(digests % index.n_shards == shard)
-            first, last = (np.searchsorted(entries["digest"].to_numpy(), digests[probes], side) for side in ("left", "right"))
+            keys = entries["digest"].to_numpy()
+            first, last = (np.searchsorted(keys, digests[probes], side) for side in ("left", "right"))
             probes, hits = np.repeat(probes, last - first), entries.take(ranges(first, last - first))
             confirmed = np.asarray(pc.equal(hits["rule"], rules.take(probes)))
             listed[probes[confirmed]] = True

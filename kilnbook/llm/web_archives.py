@@ -47,7 +47,11 @@ RECORD_SCHEMA = pa.schema(
 
 
 def write_packages(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, package_bytes: int = 1024**3, time: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    package_bytes: int = 1024**3,
+    time: datetime | None = None,
 ) -> DataFrame:
     """Archive one record per row of ``pages`` (``page_id``, ``url``, ``html``), and return each ``package`` path.
 
@@ -125,7 +129,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select("page_id", "url", payload.alias("payload"), content.alias("content"), salt.alias("salt"))
 
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    parts = large.groupBy("content", "salt").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "url")).alias("last")
+    parts = large.groupBy("content", "salt").agg(last, F.count("*").alias("n"))
     equal = Window.partitionBy("content")
     groups = parts.select("content", "salt", F.max("last").over(equal).alias("last"), F.sum("n").over(equal).alias("n"))
     joined = rows.join(stored(groups.where("n > 1").drop("n")), ["content", "salt"], "left")
@@ -138,7 +143,8 @@ def _write_package(captures: Iterator[Capture], folder: str, package_bytes: int)
     name = f"{uuid.uuid4().hex}.wacz"
     files, path = file_system(folder)
     files.create_dir(path)
-    with files.open_output_stream(f"{path}/{name}", buffer_size=READ_BYTES) as sink, zipfile.ZipFile(sink, "w") as package:
+    sink = files.open_output_stream(f"{path}/{name}", buffer_size=READ_BYTES)
+    with sink, zipfile.ZipFile(sink, "w") as package:
         lines, size, checksum = [], 0, hashlib.sha256()
         with package.open(f"archive/{ARCHIVE_NAME}", "w", force_zip64=True) as archive:
             for capture in captures:

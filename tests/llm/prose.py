@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 SYLLABLES = ["ka", "lo", "min", "ter", "su", "ré", "bo", "dan", "vi", "ße", "nu", "pal", "ig", "ot", "em", "wa"]
 FUNCTION_WORDS = ["the", "of", "and", "to", "in", "a"]
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\0 \0\0", "a\u00a0b\u2003c\u0085d", "🙂 日本語 \ufeffÉ İ", "y" * 5000, "to be " * 400]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f", "x", "\0 \0\0", "a\u00a0b\u2003c\u0085d", "🙂 日本語 \ufeffÉ İ", "y" * 5000, "to be " * 400
+]
 
 
 def prose(seed, n_words):

@@ -65,7 +65,9 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, tex
 def test_answers_excerpts_and_odd_rows_with_the_benchmark_in_blocks(documents, frame):
     question, story, short = prose(1, 40), prose(2, 600), prose(3, 7)
     items = [(1, question, "Port Zindle"), (2, story, None), (2, story, None), (None, short, ""), (4, "the", None)]
-    benchmark = frame([*items, (5, None, "x"), (6, "", None), (7, "?!", None)], "item_id long, text string, answer string")
+    benchmark = frame(
+        [*items, (5, None, "x"), (6, "", None), (7, "?!", None)], "item_id long, text string, answer string"
+    )
     loose, excerpt = edited(question, 0, 19), " ".join(story.split()[300:330])
     cases = {
         f"{prose(4, 50)} {loose}? It is Port Zindle.": [(1, False, True)],

@@ -55,14 +55,18 @@ def test_both_scores_equal_the_textbook_models(spark, text_data):
     for row in found:
         seen = [counts[token] for token in [*words(lower(docs[row.doc_id])), None]]
         assert row[1:5] == (held_out[row.doc_id], len(seen), sum(n > 0 for n in seen), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
+        )
         assert row.score == pytest.approx(model.score(docs[row.doc_id]))
 
 
 @pytest.mark.parametrize(("order", "common_events"), [(0, 0), (6, 20)])
 def test_scores_do_not_depend_on_what_is_sent_to_the_tasks(documents, order, common_events):
     training, texts = [prose(seed, 60) for seed in range(20)], [prose(0, 60), prose(50, 60), "QXZ", None]
-    model, textbook = train_partial_matching(documents(enumerate(training)), order), TextbookPartialMatching(training, order)
+    model, textbook = train_partial_matching(
+        documents(enumerate(training)), order
+    ), TextbookPartialMatching(training, order)
     found = with_likelihoods(documents(enumerate(texts)), {"model": model}, common_events).orderBy("doc_id").collect()
     assert [row.model.log10_p for row in found] == pytest.approx([textbook.score(text) for text in texts])
     assert found[0].model.n_known == found[0].model.n_events

@@ -61,7 +61,9 @@ def test_half_keys_agree_as_often_as_theory_says(documents):
     docs = documents(enumerate(text for pair in pairs for text in pair))
     halves = dict(docs.select("doc_id", minhash.fingerprint("text", 5, 20)["halves"]).collect())
     agreeing = sum(len({*halves[2 * at]} & {*halves[2 * at + 1]}) for at in range(len(pairs)))
-    expected = sum(20 * (len(shingle_set(a) & shingle_set(b)) / len(shingle_set(a) | shingle_set(b))) ** 3 for a, b in pairs)
+    expected = sum(
+        20 * (len(shingle_set(a) & shingle_set(b)) / len(shingle_set(a) | shingle_set(b))) ** 3 for a, b in pairs
+    )
     assert agreeing == pytest.approx(expected, rel=0.04)
 
 

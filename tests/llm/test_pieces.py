@@ -61,10 +61,14 @@ def test_ids_equal_those_of_sentencepiece(documents, model, library, medium_data
 @pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
 def test_small_models_with_tied_scores_and_unknown_characters(documents, model_type):
     draw = random.Random(model_type)
-    names = {"▁", *"abc", *(draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))}
+    names = {
+        "▁", *"abc", *(draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))
+    }
     content = model_file(model_type, {name: -draw.randint(1, 6) for name in sorted(names)})
     texts = ["".join(draw.choices("aaabbbcc é?", k=draw.randint(0, 60))) for _ in range(500)]
-    found = dict(with_piece_ids(documents(enumerate(texts)), parse_piece_model(content)).select("doc_id", "ids").collect())
+    found = dict(
+        with_piece_ids(documents(enumerate(texts)), parse_piece_model(content)).select("doc_id", "ids").collect()
+    )
     assert [found[at] for at in range(len(texts))] == SentencePieceProcessor(model_proto=content).encode(texts)
 
 

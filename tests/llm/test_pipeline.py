@@ -18,7 +18,9 @@ from kilnbook.llm.repeats import with_repeats_removed
 from kilnbook.llm.text_statistics import with_statistics
 from tests.llm.prose import ODD_TEXTS, edited, prose
 
-CLASHING = ["_work", "_once", "_row", "_found", "key", "size", "KEPT", "spans", "matches", "others", "quality", "score", "a.b"]
+CLASHING = [
+    "_work", "_once", "_row", "_found", "key", "size", "KEPT", "spans", "matches", "others", "quality", "score", "a.b"
+]
 
 
 def with_clashing_columns(docs):
@@ -29,7 +31,9 @@ def test_each_stage_takes_effect(spark, text_data):
     clean, item = {at: prose(at, 200) for at in range(40)}, prose(100, 40)
     junk = {at: prose(at, 200).replace(" ", "### ") for at in range(40, 55)}
     # The address is made up for the test.
-    planted = {60: clean[1], 61: edited(clean[2], 0, 1), 62: f"{prose(62, 90)} {item}", 63: f"{prose(63, 90)} ann@mail.example"}
+    planted = {
+        60: clean[1], 61: edited(clean[2], 0, 1), 62: f"{prose(62, 90)} {item}", 63: f"{prose(63, 90)} ann@mail.example"
+    }
     labels = [(at, int(at in clean)) for at in range(20, 50)]
     rows = [*(clean | junk | planted).items(), (3, clean[3]), (70, None), (71, "")]
     result = corpus_pipeline.run(spark, text_data(documents=rows, labels=labels, benchmark=[(1, item)]))
@@ -45,10 +49,14 @@ def test_stages_take_odd_rows_and_keep_extra_columns(spark, text_data, name, sta
     docs = with_clashing_columns(read_texts(spark, data, "documents"))
     given, result = docs.collect(), stage(spark, docs, data)
     if name == "sentencepiece":
-        assert Counter((row.doc_id, row.n_tokens > 0) for row in result.collect()) == Counter((a, bool(b)) for a, b in rows)
+        assert Counter(
+            (row.doc_id, row.n_tokens > 0) for row in result.collect()
+        ) == Counter((a, bool(b)) for a, b in rows)
     else:
         assert result.dtypes == docs.dtypes
-        assert Counter(result.collect()) == Counter({"quality_rules": given[-2:], "near_duplicates": given[:-1]}.get(name, given))
+        assert Counter(result.collect()) == Counter(
+            {"quality_rules": given[-2:], "near_duplicates": given[:-1]}.get(name, given)
+        )
 
 
 def test_operators_replace_only_the_columns_that_they_add(documents, frame):

@@ -23,7 +23,9 @@ def by_counting_windows(texts, length):
         for at in range(len(data) - length + 1):
             if times[data[at : at + length]] > 1:
                 gone[at : at + length] = b"x" * length
-        yield [run.span() for run in re.finditer(b"x+", gone)], bytes(byte for byte, mark in zip(data, gone) if not mark)
+        yield [run.span() for run in re.finditer(b"x+", gone)], bytes(
+            byte for byte, mark in zip(data, gone) if not mark
+        )
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 1000])
@@ -42,7 +44,9 @@ def test_the_index_equals_sorting_all_suffixes(tmp_path, block_rows, alphabet):
     symbols = [*(bytes([byte]) for byte in sorted({*b"".join(strings)})), b""]
     assert index.suffix_array().tolist() == [row[2] for row in rows]
     assert [symbols[code] for code in index.symbols] == [row[3] for row in rows]
-    assert index.common.tolist() == [0, *(min(6, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(rows, rows[1:]))]
+    assert index.common.tolist() == [
+        0, *(min(6, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(rows, rows[1:]))
+    ]
     assert list(tmp_path.iterdir()) == []
 
 
@@ -56,7 +60,9 @@ def test_removal_equals_counting_every_window(spark, text_data, small_data):
         *(plain[600:750], plain[750:900], plain[600:900], f"{prose(4, 60)}é", f"{prose(4, 60)}è"),
         f"{prose(5, 50)} {prose(6, 30_000)} {prose(5, 50)}",
     ]
-    rows = [*enumerate(texts), *rows_of(small_data, "documents", "doc_id", "text"), *[(None, prose(7, 70)), (3, "x")] * 2]
+    rows = [
+        *enumerate(texts), *rows_of(small_data, "documents", "doc_id", "text"), *[(None, prose(7, 70)), (3, "x")] * 2
+    ]
     expected = Counter(
         (doc_id, size := len((text or "").encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (runs, kept) in zip(rows, by_counting_windows([text for _, text in rows], 200))

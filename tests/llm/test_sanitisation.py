@@ -46,7 +46,9 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark, text_data, small_d
         expected[doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), *spans] += 1
     result = queries.personal_data(spark, text_data(documents=rows))
     kinds = tuple(PLAIN_RULES)
-    assert Counter((*row[:6], *(s for s in row.spans.split(",") if s.startswith(kinds))) for row in result.collect()) == expected
+    assert Counter(
+        (*row[:6], *(s for s in row.spans.split(",") if s.startswith(kinds))) for row in result.collect()
+    ) == expected
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
 
 
