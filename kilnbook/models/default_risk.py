@@ -77,7 +77,7 @@ def compare_with_formula(test_loans: DataFrame, folder: str, seed: int = DEFAULT
     )
     amounts = {"approved": "loans", "approved_defaults": "defaults"}
     by_formula, by_model = (
-        totals_from_top(histogram.where(F.col("scorer") == scorer), "cutoff", amounts) for scorer in ("formula", "model")
+        totals_from_top(histogram.where(F.col("scorer") == name), "cutoff", amounts) for name in ("formula", "model")
     )
     cutoffs = by_formula.unionByName(by_model)
     return (

@@ -40,7 +40,8 @@ def retire_readings(table: Table, hourly: FolderTable, cutoff: datetime) -> None
         return ledger
 
     ledger = finish_last_run()
-    old = checkpointed(table.read().where(F.col("reading_time") < wall_time(cutoff)).drop("temperature_f", "created_at"))
+    is_old = F.col("reading_time") < wall_time(cutoff)
+    old = checkpointed(table.read().where(is_old).drop("temperature_f", "created_at"))
     figures = _as_figures(old)
     if days := hourly.partitions_of(figures):
         ledger.record(old)

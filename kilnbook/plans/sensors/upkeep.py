@@ -118,7 +118,8 @@ def _stored_checksums(lake: FolderTable) -> DataFrame:
     state = lake.latest()
     if changed := state.changed_since(sums.mark(_SUMMED_UP_TO) or 0):
         both = sums.read().unionByName(_day_checksums(lake.read(changed)))
-        sums.replace_partitions(latest_per_key(both, ["reading_date"], ["rows"]), [None], {_SUMMED_UP_TO: state.version})
+        fullest = latest_per_key(both, ["reading_date"], ["rows"])
+        sums.replace_partitions(fullest, [None], {_SUMMED_UP_TO: state.version})
     return sums.read()
 
 

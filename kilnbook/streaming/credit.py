@@ -127,7 +127,8 @@ def match_responses(
             return
         new_calls = batch.rows.where(sent_at.isNotNull())
         new_answers = batch.rows.where(scored_at.isNotNull()).select(answered.columns)
-        stored = outcomes.read(_days(new_answers, scored_at - longest_wait, scored_at), new_answers.select("request_id"))
+        sent_on = _days(new_answers, scored_at - longest_wait, scored_at)
+        stored = outcomes.read(sent_on, matching=new_answers.select("request_id"))
         calls = checkpointed(
             stored.unionByName(new_calls, allowMissingColumns=True)
             .groupBy("request_id")
@@ -153,7 +154,8 @@ def match_responses(
 
 def _days(rows: DataFrame, start: Column, end: Column) -> list[str]:
     """The calendar days that the period of any row touches."""
-    days = rows.select(F.explode(F.sequence(F.unix_date(start.cast("date")), F.unix_date(end.cast("date")))).alias("day"))
+    first, last = (F.unix_date(time.cast("date")) for time in (start, end))
+    days = rows.select(F.explode(F.sequence(first, last)).alias("day"))
     return [name for (name,) in days.distinct().select(F.date_from_unix_date("day").cast("string")).collect()]
 
 

@@ -151,8 +151,8 @@ def overheat_alerts(
         F.lit(1).cast("long").alias("anomalies"),
         F.col("temperature").alias("peak_c"),
     )
-    key = ["sensor_id", "ended_at"]
-    bursts, alerts = (ChangeLog(singles, f"{folder}/{name}", key, by_day_of("ended_at")) for name in ("bursts", "alerts"))
+    key, by_end = ["sensor_id", "ended_at"], by_day_of("ended_at")
+    bursts, alerts = (ChangeLog(singles, f"{folder}/{name}", key, by_end) for name in ("bursts", "alerts"))
     is_alert = F.col("anomalies") >= min_anomalies
 
     def apply(batch: MicroBatch) -> None:

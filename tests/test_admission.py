@@ -40,7 +40,9 @@ def test_a_long_chain_is_settled_without_a_step_per_link(losers):
 
 
 def test_many_chains_are_walked_side_by_side_each_as_its_own_group(frame):
-    chains = [(100 * step + chain, f"{chain}:{step + link}") for chain in range(100) for step in range(20) for link in (0, 1)]
+    chains = [
+        (100 * step + chain, f"{chain}:{step + link}") for chain in range(100) for step in range(20) for link in (0, 1)
+    ]
     found = losing_batches(frame(chains, "call long, user string"), "call", "user", chain_step=50)
     assert "hashpartitioning(group" in plan_of(found) and "SinglePartition" not in plan_of(found)
     assert sorted(row.call for row in found.collect()) == losers_by_hand(chains)

@@ -77,18 +77,24 @@ def test_staging_again_replaces_a_date_and_hands_it_on_to_the_load(spark, writes
 
 def test_a_broken_rewrite_on_disk_is_listed_and_leaves_the_loaded_readings(spark, tmp_path, work):
     (tmp_path / "files").mkdir()
-    for body, reasons in (('[{"temperature": 20}, {"temperature": -1e999}]', []), ("[{", ["malformed"]), ("", ["empty"])):
+    for body, reasons in (
+        ('[{"temperature": 20}, {"temperature": -1e999}]', []), ("[{", ["malformed"]), ("", ["empty"])
+    ):
         (tmp_path / "files/site_20260302.json").write_text(body)
         main(["stage-files", f"--files={work}/files", f"--folder={work}"])
         main(["load", f"--folder={work}", f"--table={work}/readings"])
-        assert bag(FolderTable(spark, f"{work}/readings").read().select("temperature_c")) == bag([(20.0,), (-math.inf,)])
+        assert bag(
+            FolderTable(spark, f"{work}/readings").read().select("temperature_c")
+        ) == bag([(20.0,), (-math.inf,)])
         assert [row.reason for row in FolderTable(spark, f"{work}/rejected_json").read().collect()] == reasons
 
 
 def test_rewrites_under_one_name_are_noticed_at_equal_size_and_age(spark, tmp_path, work, with_stops):
     landing, table = tmp_path / "landing", rewrites.file_readings_table(spark, f"{work}/readings")
     landing.mkdir()
-    (landing / "other_20260302.json").write_text(f'[{{"temperature": 1}}, {{"temperature": 2, "sensor_id": "{"x" * 51}"}}]')
+    (landing / "other_20260302.json").write_text(
+        f'[{{"temperature": 1}}, {{"temperature": 2, "sensor_id": "{"x" * 51}"}}]'
+    )
 
     def start():
         return rewrites.pick_up_rewrites(str(landing), f"{work}/staging", table)
