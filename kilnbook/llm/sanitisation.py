@@ -60,8 +60,10 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
     per_document = chosen.groupBy("key").agg(as_map.alias("terms"))
 
     found, terms = unused_name(docs, "_found"), unused_name(docs, "_terms")
-    rows = with_lookup(docs, stored(per_document), lambda row: {terms: row["terms"]})
-    rows = evaluate_once(rows, **{found: mentions(text_or_empty(), policy.kinds)})
+    rows = evaluate_once(docs, **{found: mentions(text_or_empty(), policy.kinds)})
+    # Only texts with an identifier can have unsafe terms, so the others are spared the join's shuffle.
+    mentioning = with_lookup(rows.where(F.size(found) > 0), stored(per_document), lambda row: {terms: row["terms"]})
+    rows = mentioning.union(rows.where(F.size(found) == 0).withColumn(terms, F.lit(None)))
     rows = evaluate_once(rows, spans=_all_spans(F.col(found), F.col(terms), policy))
     sanitised = replaced(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
     return rows.withColumn("sanitised", sanitised).drop(found, terms)
