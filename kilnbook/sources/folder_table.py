@@ -231,7 +231,7 @@ def table_for(
     rows: DataFrame, path: str, partitioning: Partitioning | None = None, file_format: str = "parquet"
 ) -> FolderTable:
     """The table at ``path`` that takes ``rows`` as they are. Raises ValueError if it exists with other columns."""
-    table = FolderTable(rows.sparkSession, path, rows.schema, partitioning, file_format)
+    table = FolderTable(rows.sparkSession, path, rows.schema.toNullable(), partitioning, file_format)
     if set(table.schema.names) != set(rows.columns):
         raise ValueError(f"The table at {table.path} has the columns {table.schema.names}, not {rows.columns}")
     return table
