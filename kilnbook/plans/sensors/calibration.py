@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.operators.readings import keep_measured, keep_normal
-from kilnbook.operators.skew import exact_medians, route_by_key_size
+from kilnbook.operators.skew import balanced_join, exact_medians, find_hot_keys, split_join
 from kilnbook.session import checkpointed
 
 # Differences below this are floating-point noise and decide nothing.
 _TOLERANCE = 1e-6
 
+# The most distinct temperatures of one sensor that are clipped inside one task.
+MOST_VALUES_IN_TASK = 100_000
+
 _CLIPPED = "sensor_id string, readings long, kept long, rounds int, mean_c double, deviation double"
 _STRETCHES = "sensor_id string, first_ds date, last_ds date, run_dates long, level_c double"
 
@@ -90,12 +93,14 @@ def clipped_limits(raw: DataFrame, sigmas: float = 3.0, max_passes: int = 10, mi
     inside one task; a sensor with very many distinct values is clipped by distributed aggregations.
     """
     counts = checkpointed(keep_measured(raw).groupBy("sensor_id", "temperature").count())
-    clipped = route_by_key_size(
-        counts,
-        ["sensor_id"],
-        ordinary=partial(_clip_in_tasks, sigmas=sigmas, max_passes=max_passes),
-        hot=partial(_clip_across_tasks, sigmas=sigmas, max_passes=max_passes),
-    )
+    sizes = counts.groupBy("sensor_id").count()
+    large = checkpointed(sizes.where(F.col("count") > MOST_VALUES_IN_TASK).select("sensor_id"))
+    if large.isEmpty():
+        clipped = _clip_in_tasks(counts, sigmas, max_passes)
+    else:
+        few, many = (balanced_join(counts, large, ["sensor_id"], how) for how in ("left_anti", "left_semi"))
+        across_tasks = _clip_across_tasks(checkpointed(many), sigmas, max_passes)
+        clipped = _clip_in_tasks(few, sigmas, max_passes).unionByName(across_tasks)
     mean, reach = F.col("mean_c"), sigmas * F.col("deviation")
     limits = clipped.withColumns({"low_c": mean - reach, "high_c": mean + reach}).drop("deviation")
     return limits.where(F.col("readings") >= min_readings)
@@ -124,7 +129,8 @@ def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float, max_passes: int
 
 
 def _clip_across_tasks(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """The same passes as :func:`_clip` for hot sensors, which are few enough to broadcast a row for each."""
+    """The same passes as :func:`_clip` for sensors whose values are spread over the tasks."""
+    join_by_sensor = partial(split_join, keys=["sensor_id"], how="inner", is_hot=find_hot_keys(counts, ["sensor_id"]))
     value, weight, mean = F.col("temperature"), F.col("count"), F.col("mean_c")
     carried = ["sensor_id", "readings", "rounds", "low", "high", "before"]
     state = counts.groupBy("sensor_id").agg(F.sum(weight).alias("readings"))
@@ -133,13 +139,13 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float, max_passes: int) -> Dat
     )
     for finished in range(max_passes + 1):
         bounds = state.withColumn("before", F.col("kept")).select(*carried)
-        remaining = counts.join(F.broadcast(bounds), "sensor_id").where(value.between(F.col("low"), F.col("high")))
+        remaining = join_by_sensor(counts, bounds).where(value.between(F.col("low"), F.col("high")))
         means = remaining.groupBy("sensor_id").agg((F.sum(value * weight) / F.sum(weight)).alias("mean_c"))
         deviation = F.sqrt(F.sum((value - mean) ** 2 * weight) / F.sum(weight))
         reach = sigmas * F.col("deviation") + _TOLERANCE
         shrank = F.col("kept") < F.col("before")
         state = checkpointed(
-            remaining.join(F.broadcast(means), "sensor_id")
+            join_by_sensor(remaining, means)
             .groupBy(*carried, "mean_c")
             .agg(F.sum(weight).alias("kept"), deviation.alias("deviation"))
             .withColumn("rounds", F.col("rounds") + shrank.cast("int"))

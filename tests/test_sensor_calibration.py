@@ -35,9 +35,10 @@ def test_clipped_limits_equal_clipping_by_hand(spark, any_data):
 
 
 @pytest.mark.parametrize("as_hot_sensors", [False, True])
-def test_clipping_stops_after_ten_passes_or_when_nothing_goes(frame, request, as_hot_sensors):
+def test_clipping_stops_after_ten_passes_or_when_nothing_goes(frame, request, monkeypatch, as_hot_sensors):
     if as_hot_sensors:
         request.getfixturevalue("small_keys_are_hot")
+        monkeypatch.setattr("kilnbook.plans.sensors.calibration.MOST_VALUES_IN_TASK", 10)
     random = Random(2)
     sensors = {
         "endless": [random.gauss(60, 1) for _ in range(60)] + [70 + 4.0**power for power in range(13)],
