@@ -101,7 +101,7 @@ def export_readings(readings: DataFrame, folder: str) -> FolderTable:
     dated = readings.withColumn("reading_date", time.cast("date"))
     lake = ensure_table(table_for(dated, folder, _BY_READING_DATE))
     if differing := lake.partitions_of(_day_checksums(dated).subtract(_stored_checksums(lake))):
-        on_these_days = F.coalesce(F.col("reading_date").isin([day for day in differing if day]), F.lit(False))
+        on_these_days = F.col("reading_date").cast("string").isin([str(day) for day in differing if day])
         candidates = dated.where(around_days(time, differing) & (on_these_days | time.isNull()))
         lake.append(candidates.join(lake.read(differing), "id", "left_anti"), gather=too_many_per_task(differing))
         _stored_checksums(lake)

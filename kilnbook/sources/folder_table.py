@@ -137,7 +137,8 @@ class FolderTable:
         """The folders that hold a partition's finished files."""
         first, last = state.spans.get(partition, (1, 0))
         names = [f"{_write_folder(version)}{self._leaf(partition)}" for version in range(first, last + 1)]
-        return [f"{self.path}/{name}" for name in names if len(names) < 3 or self._folder.has(name)]
+        # Only the writes between the first and the last may have brought nothing for this partition.
+        return [f"{self.path}/{name}" for name in names if name in (names[0], names[-1]) or self._folder.has(name)]
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of this table's folders or files."""
