@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding of whole texts, without a shuffle."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from kilnbook.llm.arrays import Texts, lists
 from kilnbook.llm.frames import text_or_empty
 from kilnbook.llm.piece_lattice import Segmenter
-from kilnbook.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from kilnbook.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from kilnbook.llm.tasks import batch_udf, shared_with_tasks, small_batches
 
 ENCODED_BYTES = 8 * 1024**2
@@ -72,14 +74,20 @@ def _decode(batch: pa.ListArray, model: PieceModel) -> pa.Array:
     ends = pieces.offsets[np.cumsum(batch.value_lengths().fill_null(0).to_numpy())].tolist()
     starts = [0, *ends[:-1]]
     leading = (np.searchsorted(pieces.offsets, starts, "right") - 1).tolist()
+    controls = pieces.offsets[np.flatnonzero(model.kinds[ids] == CONTROL)]
 
     def text(start: int, end: int, first: int) -> str:
-        content = pieces.data[start:end].tobytes()
-        if content and (model.adds_space or model.squeezes_spaces) and model.kinds[ids[first]] == NORMAL:
-            content = content.removeprefix(b" ")
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return content.decode(errors="surrogateescape").translate(STRAY_BYTES)
+        # Byte pieces on either side of a control piece never form one character.
+        cuts = [start, *controls[slice(*np.searchsorted(controls, (start, end)))], end]
+        decoded = "".join(_characters(pieces.data[left:right].tobytes()) for left, right in pairwise(cuts))
+        has_prefix = decoded and (model.adds_space or model.squeezes_spaces) and model.kinds[ids[first]] == NORMAL
+        return decoded.removeprefix(" ") if has_prefix else decoded
 
     return pa.array(map(text, starts, ends, leading), pa.string())
+
+
+def _characters(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode(errors="surrogateescape").translate(STRAY_BYTES)
