@@ -3,7 +3,7 @@
 This is the method of Bauer, Cox and Rosone (2013), with the extension to common prefixes by Cox, Garofalo, Rosone and
 Sciortino (2016). Step j inserts the suffix of length j of every string, that is one symbol per string. The transform
 so far is in a file, which each step reads once and writes anew, block by block and in order. Only a few numbers per
-string are carried from one step to the next.
+string are carried from one step to the next. Symbols may be any integers.
 """
 
 import uuid
@@ -16,15 +16,15 @@ import pyarrow as pa
 from kilnbook.llm.arrays import Texts, offsets_of
 from kilnbook.sources.filesystem import file_system
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 15
 
 
 @dataclass(frozen=True)
 class CollectionIndex:
     """One row per suffix, in sorted order; the first ``n_strings`` are the empty suffixes, of the longest string first.
 
-    ``symbols`` are the ranks of the bytes before the suffixes, with ``start_mark`` before whole strings. ``common`` is
-    the number of bytes that each suffix shares with the one above, up to the cap given when building.
+    ``symbols`` are the ranks of the symbols before the suffixes, with ``start_mark`` before whole strings. ``common``
+    is the number of symbols that each suffix shares with the one above, up to the cap given when building.
     """
 
     symbols: np.ndarray
@@ -46,10 +46,10 @@ class CollectionIndex:
 
 def build_index(strings: Texts, cap: int, folder: str, block_rows: int = BLOCK_ROWS) -> CollectionIndex:
     """Index at least one string. Two working files are made in ``folder`` and removed again."""
-    present = np.bincount(strings.data, minlength=256) > 0
-    start_mark = int(present.sum())
+    alphabet, ranks = np.unique(strings.data, return_inverse=True)
+    start_mark = len(alphabet)
     field = np.min_scalar_type(max(start_mark, cap))
-    codes = np.append((np.cumsum(present) - 1).astype(field)[strings.data], field.type(0))
+    codes = np.append(ranks, 0).astype(field)
     longest_first = np.argsort(-np.diff(strings.offsets), kind="stable")
     lengths, ends = np.diff(strings.offsets)[longest_first], strings.offsets[1:][longest_first]
 
@@ -112,7 +112,7 @@ class _Step:
             block = packed.view(field).reshape(-1, 2)
             block[self._rows[followed] + 1 - start, 1] = self._below[followed]
             block[places, 0], block[places, 1] = self._symbols[inside], self._above[inside]
-            self._survey(block, places, inside)
+            self._rank_new_rows(block, places, inside, is_last=start + size == n_rows)
             yield packed
 
     def extended(self, n_strings: int, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +122,7 @@ class _Step:
         shared = (np.minimum(least[order] + 1, cap) for least in (self._to_previous, self._to_next))
         return order, rows, *(values.astype(self._symbols.dtype) for values in shared)
 
-    def _survey(self, block: np.ndarray, places: np.ndarray, inside: np.ndarray) -> None:
+    def _rank_new_rows(self, block: np.ndarray, places: np.ndarray, inside: np.ndarray, is_last: bool) -> None:
         symbols, common = (np.concatenate([self._summary[:, at], block[:, at]]) for at in (0, 1))
         places = np.concatenate([self._waiting_rows, places + len(self._summary)])
         suffixes = np.concatenate([self._waiting, inside])
@@ -130,8 +130,7 @@ class _Step:
         is_new[places] = True
 
         by_symbol = np.argsort(symbols, kind="stable")
-        alphabet = np.arange(self._start_mark + 1, dtype=symbols.dtype)
-        bounds = np.append(np.searchsorted(symbols, alphabet, sorter=by_symbol), len(symbols))
+        bounds = offsets_of(np.bincount(symbols, minlength=len(self._seen)))
         own, slots = symbols[places].astype(np.intp), np.empty(len(places), np.intp)
         slots[np.argsort(symbols[places], kind="stable")] = np.flatnonzero(is_new.take(by_symbol))
 
@@ -143,6 +142,8 @@ class _Step:
         has = np.flatnonzero(slots + 1 < bounds[own + 1])
         self._to_next[suffixes[has]] = _least_between(common, places[has], by_symbol[slots[has] + 1])
 
+        if is_last:
+            return
         last = np.sort(by_symbol[bounds[1:][np.diff(bounds) > 0] - 1])
         self._summary = np.column_stack([symbols[last], np.minimum.reduceat(common, np.append(0, last[:-1] + 1))])
         self._waiting_rows = np.flatnonzero(is_new[last])

@@ -8,6 +8,9 @@ One suffix array cannot span a cluster, so the corpus is cut into collections su
 4. Each collection is indexed column by column (see ``collection_bwt``). A window is repeated if its suffix has a
    window's length in common with a neighbour.
 
+The work of step 4 grows with the square of the number of columns. Since equal windows hold their anchor at the same
+place, the fragments can be read in symbols of seven bytes, counted from the anchor, without losing a match.
+
 Hashes only decide where bytes go; whether two windows are equal is always decided on their bytes.
 """
 
@@ -16,17 +19,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilnbook.llm.arrays import GOLDEN, Spans, Texts, eight_bytes, first_of_runs, lists, mix, structs
+from kilnbook.llm.arrays import GOLDEN, Texts, eight_bytes, first_of_runs, lists, mix, offsets_of, ranges, structs
 from kilnbook.llm.collection_bwt import build_index
 from kilnbook.llm.frames import let, row_key, text_or_empty, with_lookup
 from kilnbook.llm.tasks import batch_udf
 from kilnbook.session import new_work_folder, shuffle_partitions, stored
 
 SLAB_BYTES = 1 << 15
-COLLECTION_STRINGS = 2048
+SYMBOL_BYTES = 7
+COLLECTION_STRINGS = 768
 MAX_ANCHOR_STRINGS = 8192
 
 
@@ -57,7 +62,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, max_strin
     """Spans (``key``, ``start``, ``end``) that together cover just the repeated windows of ``texts``."""
     spark = texts.sparkSession
     cuts = _fragments_with_shared_anchors(texts, length, anchor_length)
-    distinct = stored(cuts.groupBy("anchor", "bytes").agg((F.count("*") > 1).alias("copied")))
+    distinct = stored(cuts.groupBy("anchor", "lead", "bytes").agg((F.count("*") > 1).alias("copied")))
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("strings"), F.min("copied").alias("all_copied"))
     undecided = stored(sizes.where("strings > 1 and not all_copied"))
     too_large = F.col("strings") > max_strings if anchor_length < length else F.lit(False)
@@ -65,7 +70,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, max_strin
     named = distinct.withColumn("fragment", _name(F.col("bytes")))
     found = named.where("copied").select("fragment", F.lit(0).alias("start"), F.length("bytes").alias("end"))
     collections = named.join(undecided.where(~too_large), "anchor", "semi").drop("copied")
-    collections = collections.repartition(shuffle_partitions(spark), F.xxhash64("anchor")).sortWithinPartitions("anchor")
+    collections = collections.repartition(
+        shuffle_partitions(spark), F.xxhash64("anchor")
+    ).sortWithinPartitions("anchor")
     search = partial(_search_collections, length=length, folder=new_work_folder(spark))
     found = found.union(collections.mapInArrow(search, "fragment binary, start int, end int"))
     if not undecided.where(too_large).isEmpty():
@@ -82,11 +89,11 @@ def _name(fragment: Column) -> Column:
 
 def _fragments_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The ``bytes`` and ``offset`` of each fragment whose ``anchor`` occurs again. Only those are ever cut out."""
-    schema = "array<struct<anchor long, offset int, size int>>"
+    schema = "array<struct<anchor long, lead int, offset int, size int>>"
     anchored = batch_udf(partial(_fragments, length=length, anchor_length=anchor_length), schema)
     fragments = stored(texts.select("key", anchored("bytes").alias("all")).select("key", F.inline("all")))
     shared = stored(fragments.groupBy("anchor").count().where("count > 1").drop("count"))
-    places = F.collect_set(F.struct("offset", "size", "anchor"))
+    places = F.collect_set(F.struct("offset", "size", "anchor", "lead"))
     wanted = stored(fragments.join(shared, "anchor", "semi").groupBy("key").agg(F.sort_array(places).alias("places")))
 
     def cut(whole: Column) -> Column:
@@ -96,10 +103,13 @@ def _fragments_with_shared_anchors(texts: DataFrame, length: int, anchor_length:
 
 
 def _fragments(batch: pa.Array, length: int, anchor_length: int) -> pa.Array:
-    """Cut each text into fragments: runs of windows in which the same occurrence of a substring is the anchor."""
+    """Cut each text into fragments: runs of windows in which the same occurrence of a substring is the anchor.
+
+    ``lead`` is the number of a fragment's bytes before its anchor.
+    """
     texts, choices = Texts.of(batch), length - anchor_length + 1
     n_windows = max(0, len(texts.data) - length + 1)
-    starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    starts, leads, anchors = ([np.zeros(0, kind)] for kind in (np.int64, np.int32, np.uint64))
     begins_text = np.zeros(len(texts.data) + 1, bool)
     begins_text[texts.offsets] = True
     for slab in range(0, n_windows, SLAB_BYTES):
@@ -111,12 +121,14 @@ def _fragments(batch: pa.Array, length: int, anchor_length: int) -> pa.Array:
         begins[1:] |= hashes[: len(least) - 1] == least[:-1]
         begins[0] = slab == 0
         starts.append(first + np.flatnonzero(begins))
+        leads.append(sliding_window_view(hashes, choices)[begins].argmin(axis=1).astype(np.int32))
         anchors.append(least[begins])
 
     starts, anchors = np.concatenate(starts), np.concatenate(anchors).view(np.int64)
     text = np.searchsorted(texts.offsets, starts, "right") - 1
     sizes = np.minimum(np.diff(starts, append=n_windows) + length - 1, texts.offsets[text + 1] - starts)
-    places = structs(anchor=anchors, offset=(starts - texts.offsets[text]).astype(np.int32), size=sizes.astype(np.int32))
+    offsets = (starts - texts.offsets[text]).astype(np.int32)
+    places = structs(anchor=anchors, lead=np.concatenate(leads), offset=offsets, size=sizes.astype(np.int32))
     whole = sizes >= length
     return lists(np.searchsorted(starts[whole], texts.offsets), places.filter(whole))
 
@@ -132,17 +144,50 @@ def _doubled(values: np.ndarray, width: int, target: int, combine) -> np.ndarray
 def _search_collections(batches: Iterator[pa.RecordBatch], length: int, folder: str) -> Iterator[pa.RecordBatch]:
     for collection in _collections(batches):
         strings = Texts.of(collection["bytes"])
-        index = build_index(strings, length, folder)
-        matches_above = np.flatnonzero(index.common >= length)
-        positions, repeated = index.suffix_array(), np.zeros(len(strings.data), bool)
-        repeated[positions[matches_above]] = repeated[positions[matches_above - 1]] = True
-        yield _as_rows(strings.runs(repeated), strings, collection["fragment"], length)
+        runs = strings.runs(_repeated_windows(strings, collection["lead"].to_numpy(), length, folder))
+        owner = np.repeat(np.arange(len(strings)), runs.counts)
+        start, end = ((at - strings.offsets[owner]).astype(np.int32) for at in (runs.starts, runs.ends + length - 1))
+        yield pa.record_batch({"fragment": collection["fragment"].take(owner), "start": start, "end": end})
 
 
-def _as_rows(runs: Spans, strings: Texts, names: pa.Array, length: int) -> pa.RecordBatch:
-    owner = np.repeat(np.arange(len(strings)), runs.counts)
-    start, end = ((at - strings.offsets[owner]).astype(np.int32) for at in (runs.starts, runs.ends + length - 1))
-    return pa.record_batch({"fragment": names.take(owner), "start": start, "end": end})
+def _repeated_windows(strings: Texts, leads: np.ndarray, length: int, folder: str) -> np.ndarray:
+    """Marks the bytes of a collection at which a repeated window starts.
+
+    A window that starts some bytes before a symbol is repeated if, among the neighbouring suffixes that share the rest
+    of it, another one is preceded by the same bytes.
+    """
+    places, room_before, common = _sorted_suffixes(strings, leads, length, folder)
+    limbs, repeated = eight_bytes(strings.data), np.zeros(len(strings.data), bool)
+    for early in range(SYMBOL_BYTES):
+        continues = common >= length - early
+        rows = np.flatnonzero((continues | np.roll(continues, -1)) & (room_before >= early))
+        starts, run = places[rows] - early, np.cumsum(~continues)[rows]
+        heads = limbs[starts] & np.uint64((1 << 8 * early) - 1)
+        order = np.argsort(heads, kind="stable")
+        again = np.flatnonzero(~first_of_runs(heads[order]) & ~first_of_runs(run[order]))
+        repeated[starts[order[again]]] = repeated[starts[order[again - 1]]] = True
+    return repeated
+
+
+def _sorted_suffixes(strings: Texts, leads: np.ndarray, length: int, folder: str) -> tuple[np.ndarray, ...]:
+    """For the suffixes that start with a symbol, in order: their place, the bytes before, and those shared above."""
+    first = strings.offsets[:-1] + leads % SYMBOL_BYTES
+    counts = -((first - strings.offsets[1:]) // SYMBOL_BYTES)
+    owner = np.repeat(np.arange(len(strings)), counts)
+    places = first[owner] + SYMBOL_BYTES * ranges(0, counts)
+    room_after = strings.offsets[owner + 1] - places
+    # A symbol is its bytes followed by their number, which sorts a shorter last symbol before its extensions.
+    sizes = np.minimum(room_after, SYMBOL_BYTES).astype(np.uint64)
+    symbols = eight_bytes(strings.data, ">u8")[places] >> 64 - 8 * sizes << 64 - 8 * sizes | sizes
+
+    index = build_index(Texts(symbols, offsets_of(counts)), length // SYMBOL_BYTES, folder)
+    order, whole = index.suffix_array()[len(strings) :], index.common[len(strings) :].astype(np.int64)
+    above = np.roll(order, 1)
+    difference = symbols.take(order + whole, mode="clip") ^ symbols.take(above + whole, mode="clip")
+    more = sum(difference < 1 << 64 - 8 * count for count in range(1, SYMBOL_BYTES + 1))
+    common = np.minimum(SYMBOL_BYTES * whole + more, np.minimum(room_after[order], room_after[above]))
+    common[0] = 0
+    return places[order], (places - strings.offsets[owner])[order], common
 
 
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
