@@ -14,6 +14,7 @@ from kilnbook.llm.piece_lattice import Segmenter
 from kilnbook.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from kilnbook.llm.tasks import batch_udf, shared_with_tasks, small_batches
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ENCODED_BYTES = 8 * 1024**2
 INDEXED_BYTES = 384 * 1024
 DECODED_IDS = 512 * 1024
@@ -27,8 +28,12 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     No piece reaches across the start of a word, so each distinct word of a batch is put into the suffix array once.
     Null and empty texts give no ids. Each row is encoded alone, so its id and any copies of it do not matter.
+
+    Ids take more room than their text, so this limits the session's Arrow batches to 8 MB unless it has its own limit.
     """
-    shared = shared_with_tasks(docs.sparkSession, model, Segmenter)
+    spark = docs.sparkSession
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(ENCODED_BYTES)))
+    shared = shared_with_tasks(spark, model, Segmenter)
     text = F.make_valid_utf8(text_or_empty())
     if model.squeezes_spaces:
         text = F.regexp_replace(F.trim(text), " +", " ")
