@@ -86,7 +86,7 @@ class Spans:
 
 @dataclass(frozen=True)
 class Texts:
-    """Concatenated bytes. Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
+    """Concatenated bytes, or other symbols. Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
 
     data: np.ndarray
     offsets: np.ndarray
