@@ -30,6 +30,7 @@ from kilnbook.llm.tasks import batch_udf
 from kilnbook.session import new_work_folder, shuffle_partitions, stored
 
 SLAB_BYTES = 1 << 15
+STRETCH_BYTES = 1 << 18
 SYMBOL_BYTES = 7
 COLLECTION_STRINGS = 768
 MAX_ANCHOR_STRINGS = 8192
@@ -94,7 +95,9 @@ def _fragments_with_shared_anchors(texts: DataFrame, length: int, anchor_length:
     fragments = stored(texts.select("key", anchored("bytes").alias("all")).select("key", F.inline("all")))
     shared = stored(fragments.groupBy("anchor").count().where("count > 1").drop("count"))
     places = F.collect_set(F.struct("offset", "size", "anchor", "lead"))
-    wanted = stored(fragments.join(shared, "anchor", "semi").groupBy("key").agg(F.sort_array(places).alias("places")))
+    # In a periodic text nearly every window is a fragment, so a long text is cut up one stretch at a time.
+    stretches = fragments.join(shared, "anchor", "semi").groupBy("key", F.floor(F.col("offset") / STRETCH_BYTES))
+    wanted = stored(stretches.agg(F.sort_array(places).alias("places")).select("key", "places"))
 
     def cut(whole: Column) -> Column:
         return F.transform("places", lambda at: at.withField("bytes", F.substring(whole, at["offset"] + 1, at["size"])))

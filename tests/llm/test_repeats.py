@@ -59,6 +59,7 @@ def test_removal_equals_counting_every_window(spark, text_data, small_data):
         *(f"<{plain[:199]}>", f"[{plain[:199]}]", f"<{plain[300:500]}>", f"[{plain[300:500]}]"),
         *(plain[600:750], plain[750:900], plain[600:900], f"{prose(4, 60)}é", f"{prose(4, 60)}è"),
         f"{prose(5, 50)} {prose(6, 30_000)} {prose(5, 50)}",
+        f"start {'again ' * 60_000}end",
     ]
     rows = [
         *enumerate(texts), *rows_of(small_data, "documents", "doc_id", "text"), *[(None, prose(7, 70)), (3, "x")] * 2
