@@ -31,9 +31,11 @@ def with_lookup(docs: DataFrame, table: DataFrame, fields: Fields) -> DataFrame:
 
     The column ``key`` of ``table`` holds distinct values of :func:`row_key`.
     """
-    name = unused_name(docs)
-    joined = docs.join(table.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], "left")
-    return joined.withColumns(fields(F.col(name))).drop(name)
+    key, found = unused_name(docs, "_key"), unused_name(docs)
+    # With the key as a column of its own, the text is left out of the shuffle unless it is needed afterwards.
+    keyed = docs.withColumn(key, row_key())
+    joined = keyed.join(table.select(F.struct("*").alias(found)), F.col(key) == F.col(found)["key"], "left")
+    return joined.withColumns(fields(F.col(found))).drop(key, found)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

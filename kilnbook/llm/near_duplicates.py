@@ -89,7 +89,8 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     tables = _table_entries(nodes)
     crowded = tables.groupBy("node").agg((F.max("members") > CROWD).alias("crowded"))
     wanted = stored(nodes.join(crowded, "node").select("first.key", "node", "size", "crowded"))
-    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
+    # A hash join streams the corpus past the wanted keys; a merge join would sort all of its texts first.
+    texts = docs.select(row_key().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     sets = stored(texts.withColumn("shingles", minhash.shingles("text", similarity.shingle_words)).drop("key", "text"))
 
     calm = tables.where(F.col("members") <= CROWD).join(wanted.select("node", "crowded"), "node")
