@@ -24,10 +24,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand, logging each commit to standard error."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    keeps_running = getattr(options, "every", None)
+    if keeps_running and options.fold:
+        parser.error("--fold needs the streams to have stopped, so it cannot be combined with --every")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kilnbook").setLevel(logging.INFO)
     call = Invocation(options)
     options.command(call)
-    if getattr(options, "every", None):
+    if keeps_running:
         call.spark.streams.awaitAnyTermination()

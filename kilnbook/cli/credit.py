@@ -90,11 +90,11 @@ def scorecard_refresh(call: Invocation) -> None:
     scorecard.refresh_with_scorecard(call.dataset("loan_outcomes"), call.customers(), call.folder)
 
 
-@commands.add("--data", "--folder", *TABLE_OPTIONS, "--seed", "--now", "--every", "--output")
+@commands.add("--data", "--folder", *TABLE_OPTIONS, "--seed", "--now", "--every", "--fold", "--output")
 def stream_credit(call: Invocation) -> None:
     """Score requests, match them with their answers and upsert the answers into the customers table."""
     requests, responses, given = call.stream("score_requests"), call.stream("score_responses"), call.options
-    call.snapshot(
+    call.finish_streams(
         answers=streams.score_requests(requests, f"{call.folder}/scoring", given.seed, every=given.every),
         outcomes=streams.match_responses(requests, responses, f"{call.folder}/matching", every=given.every),
         customers=streams.upsert_scores(responses, call.customers(), f"{call.folder}/upserts", given.now, given.every),

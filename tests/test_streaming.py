@@ -163,6 +163,24 @@ def test_a_reading_inside_a_long_burst_and_a_reset_clock_rewrite_no_other_day(sp
     assert alerts.read([date(2026, 3, 2)]).inputFiles() == earlier_files
 
 
+def test_folding_a_log_keeps_its_result_its_progress_and_its_quiet_days(spark, inbox, work):
+    def deliver(*times):
+        rows = [("S1", datetime.fromisoformat(f"2026-03-{time}"), 120.0, "on", date(2026, 3, 6)) for time in times]
+        write_datasets(inbox, {"sensor_raw": rows})
+        return sensors.overheat_alerts(stream_dataset(spark, inbox, "sensor_raw"), work)
+
+    quiet_files = deliver(*["01 08:00", "02 23:30", "03 00:30"] * 3).read([date(2026, 3, 1)]).inputFiles()
+    alerts = deliver("03 00:00")
+    current, marks = bag(alerts.read()), alerts.table.latest().marks
+    assert alerts.table.read().count() == 5
+    alerts.fold()
+    folded = alerts.table.latest()
+    alerts.fold()
+    assert (bag(alerts.read()), alerts.table.read().count(), alerts.table.latest()) == (current, 2, folded)
+    assert folded.marks == marks and alerts.read([date(2026, 3, 1)]).inputFiles() == quiet_files
+    assert bag(deliver("03 00:40").read().select("anomalies")) == {(3,): 1, (8,): 1}
+
+
 def test_a_dataset_divided_by_run_date_is_streamed_with_its_dates(spark, odd_data, inbox, work):
     read_dataset(spark, odd_data, "sensor_raw").write.parquet(f"{inbox}/sensor_raw.parquet", partitionBy="ds")
     readings = sensors.deduplicate_readings(stream_dataset(spark, inbox, "sensor_raw"), work).read()
