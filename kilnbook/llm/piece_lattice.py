@@ -45,7 +45,7 @@ class Segmenter:
     """Encodes words with one model, and remembers which pieces may be neighbours."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
+        self.model = model
         pieces = model.surfaces.take(model.searched).to_pylist()
         self._depth = max(map(len, pieces))
         self._lowest = np.array(pieces, f"S{self._depth}")
@@ -59,8 +59,8 @@ class Segmenter:
         edges, size = self._edges(words), len(words.data) + 1
         spanned = np.cumsum(np.bincount(edges.start + 1, minlength=size) - np.bincount(edges.end, minlength=size))
         cut = spanned == 0
-        relax = self._relax_by_merges if self._model.merges else self._relax_by_scores
-        last, origin = np.full(size, self._model.unknown, np.int32), np.zeros(size, np.int32)
+        relax = self._relax_by_merges if self.model.merges else self._relax_by_scores
+        last, origin = np.full(size, self.model.unknown, np.int32), np.zeros(size, np.int32)
         for winners in relax(_by_position(edges, cut), cut, last):
             last[winners.end], origin[winners.end] = winners.piece, winners.start
 
@@ -81,7 +81,7 @@ class Segmenter:
         first = np.searchsorted(suffixes, self._lowest, "left", order)
         counts = np.searchsorted(suffixes, self._highest, "right", order) - first
         start = order[ranges(first, counts)].astype(np.int32)
-        found = Edges(start, start + np.repeat(self._lengths, counts), np.repeat(self._model.searched, counts))
+        found = Edges(start, start + np.repeat(self._lengths, counts), np.repeat(self.model.searched, counts))
 
         known = np.zeros(len(data), bool)
         known[start[np.repeat(self._one_character, counts)]] = True
@@ -91,7 +91,7 @@ class Segmenter:
         return Edges(
             np.concatenate([found.start, characters[missing]]),
             np.concatenate([found.end, characters[missing + 1]]),
-            np.concatenate([found.piece, np.full(len(missing), self._model.unknown, np.int32)]),
+            np.concatenate([found.piece, np.full(len(missing), self.model.unknown, np.int32)]),
         )
 
     def _relax_by_merges(self, steps: Iterator[Edges], cut: np.ndarray, last: np.ndarray) -> Iterator[Edges]:
@@ -100,20 +100,20 @@ class Segmenter:
         This is because a sequence of pieces is the encoding of its text if and only if all neighbours stay apart.
         """
         for edges in steps:
-            before = np.where(cut[edges.start], self._model.unknown, last[edges.start])
-            pairs = before.astype(np.int64) * len(self._model.scores) + edges.piece
+            before = np.where(cut[edges.start], self.model.unknown, last[edges.start])
+            pairs = before.astype(np.int64) * len(self.model.scores) + edges.piece
             slots = (pairs.view(np.uint64) * GOLDEN >> 64 - MEMO_BITS).view(np.int64)
             verdicts = self._memo[slots]
             if len(new := np.flatnonzero(verdicts >> 1 != pairs)):
                 distinct, which = np.unique(pairs[new], return_inverse=True)
-                apart = self._model.merges.stay_apart(*np.divmod(distinct, len(self._model.scores)))
+                apart = self.model.merges.stay_apart(*np.divmod(distinct, len(self.model.scores)))
                 self._memo[slots[new]] = verdicts[new] = (distinct << 1 | apart)[which]
             yield edges[np.flatnonzero(verdicts & 1)]
 
     def _relax_by_scores(self, steps: Iterator[Edges], cut: np.ndarray, last: np.ndarray) -> Iterator[Edges]:
         """For unigram models: the edge on the path of highest total score wins, and of equals the longest."""
-        scores, best = self._model.scores.astype(np.float64), np.zeros(len(last))
-        scores[self._model.unknown] = scores.min() - 10
+        scores, best = self.model.scores.astype(np.float64), np.zeros(len(last))
+        scores[self.model.unknown] = scores.min() - 10
         for edges in steps:
             totals = np.where(cut[edges.start], 0, best[edges.start]) + scores[edges.piece]
             order = np.lexsort((edges.start, -totals, edges.end))
@@ -123,15 +123,15 @@ class Segmenter:
 
     def _spell_out_unknown(self, path: Edges, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Turn unknown characters into byte pieces or, if the model has none, each run of them into one piece."""
-        unknown = path.piece == self._model.unknown
-        if self._model.byte_ids is None:
+        unknown = path.piece == self.model.unknown
+        if self.model.byte_ids is None:
             counts = (~unknown | first_of_runs(path.piece) | np.isin(path.start, words.offsets)).astype(np.int64)
             ids = np.repeat(path.piece, counts)
         else:
             counts = np.where(unknown, path.end - path.start, 1)
             ids = np.repeat(path.piece, counts)
             spelled = words.data[ranges(path.start[unknown], counts[unknown])]
-            ids[np.repeat(unknown, counts)] = self._model.byte_ids[spelled]
+            ids[np.repeat(unknown, counts)] = self.model.byte_ids[spelled]
         return ids, offsets_of(counts)[np.searchsorted(path.start, words.offsets)]
 
 

@@ -1,15 +1,16 @@
 """SentencePiece encoding and decoding of whole texts, without a shuffle."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnbook.llm.arrays import Texts, lists
-from kilnbook.llm.frames import text_or_empty
+from kilnbook.llm.arrays import Texts, lists, structs
+from kilnbook.llm.frames import text_or_empty, with_fields
 from kilnbook.llm.piece_lattice import Segmenter
 from kilnbook.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from kilnbook.llm.tasks import batch_udf, shared_with_tasks, small_batches
@@ -31,16 +32,9 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Ids take more room than their text, so this limits the session's Arrow batches to 8 MB unless it has its own limit.
     """
-    spark = docs.sparkSession
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(ENCODED_BYTES)))
-    shared = shared_with_tasks(spark, model, Segmenter)
-    text = F.make_valid_utf8(text_or_empty())
-    if model.squeezes_spaces:
-        text = F.regexp_replace(F.trim(text), " +", " ")
-    text = F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
-    adds_space = model.adds_space
-    encode = batch_udf(lambda batch: _encode(batch, shared(), adds_space), "array<int>", ENCODED_BYTES)
-    return docs.withColumn("ids", encode(text))
+    segmenter = _shared_segmenter(docs.sparkSession, model)
+    encode = batch_udf(lambda batch: _encode(batch, segmenter()), "array<int>", ENCODED_BYTES)
+    return docs.withColumn("ids", encode(_normalised_text(model)))
 
 
 def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -53,8 +47,36 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("text", batch_udf(lambda batch: _decode(batch, shared()), "string", DECODED_IDS)("ids"))
 
 
-def _encode(batch: pa.Array, segmenter: Segmenter, adds_space: bool) -> pa.Array:
-    if adds_space:
+def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``ids`` as :func:`with_piece_ids` does, and ``decoded``, what :func:`with_decoded_text` makes of them.
+
+    Both steps run in one Python worker, so a task needs one worker instead of two and the ids are handed over once.
+    """
+    segmenter = _shared_segmenter(docs.sparkSession, model)
+
+    def encode_and_decode(batch: pa.Array) -> pa.Array:
+        ids = _encode(batch, segmenter())
+        texts = [_decode(part, segmenter().model) for part in small_batches(ids, DECODED_IDS)]
+        return structs(ids=ids, decoded=pa.concat_arrays(texts))
+
+    both = batch_udf(encode_and_decode, "ids array<int>, decoded string", ENCODED_BYTES)(_normalised_text(model))
+    return with_fields(docs, both, lambda result: {name: result[name] for name in ("ids", "decoded")})
+
+
+def _shared_segmenter(spark: SparkSession, model: PieceModel) -> Callable[[], Segmenter]:
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(ENCODED_BYTES)))
+    return shared_with_tasks(spark, model, Segmenter)
+
+
+def _normalised_text(model: PieceModel) -> Column:
+    text = F.make_valid_utf8(text_or_empty())
+    if model.squeezes_spaces:
+        text = F.regexp_replace(F.trim(text), " +", " ")
+    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+
+
+def _encode(batch: pa.Array, segmenter: Segmenter) -> pa.Array:
+    if segmenter.model.adds_space:
         batch = pc.if_else(pc.equal(batch, ""), batch, pc.binary_replace_slice(batch, 0, 0, " "))
     texts = Texts.of(batch)
     space = texts.data == ord(" ")

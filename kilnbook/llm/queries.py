@@ -13,7 +13,7 @@ from kilnbook.llm.language_models import train_partial_matching, train_word_mode
 from kilnbook.llm.likelihood import with_likelihoods
 from kilnbook.llm.near_duplicates import Similarity, with_duplicate_groups
 from kilnbook.llm.piece_model import load_piece_model
-from kilnbook.llm.pieces import with_decoded_text, with_piece_ids
+from kilnbook.llm.pieces import with_round_trip
 from kilnbook.llm.quality_classifier import fit_quality_model, with_quality_scores
 from kilnbook.llm.quality_rules import learn_rules, with_verdicts
 from kilnbook.llm.repeats import with_repeats_removed
@@ -37,10 +37,9 @@ MIN_GOOD_SCORE = 0.3
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids, decode those, and say whether that gives the text back."""
-    model, checksum = load_piece_model(spark), F.xxhash64(text_or_empty())
-    encoded = with_piece_ids(_documents(spark, data_dir), model).select("doc_id", "ids", checksum.alias("original"))
-    round_trip = (checksum == F.col("original")).alias("round_trip")
-    return with_decoded_text(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip)
+    encoded = with_round_trip(_documents(spark, data_dir), load_piece_model(spark))
+    round_trip = (F.col("decoded") == text_or_empty()).alias("round_trip")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

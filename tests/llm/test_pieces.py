@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from kilnbook.llm import queries
 from kilnbook.llm.piece_lattice import suffix_array
 from kilnbook.llm.piece_model import BPE, DEFAULT_MODEL, NORMAL, UNIGRAM, UNKNOWN, load_piece_model, parse_piece_model
-from kilnbook.llm.pieces import with_decoded_text, with_piece_ids
+from kilnbook.llm.pieces import with_decoded_text, with_piece_ids, with_round_trip
 from tests.llm.prose import ODD_TEXTS, prose, rows_of
 
 
@@ -96,3 +96,10 @@ def test_every_document_survives_the_round_trip(spark, text_data):
     result = queries.encoded_documents(spark, text_data(documents=rows)).collect()
     assert len(result) == len(rows)
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in result)
+
+
+def test_the_round_trip_in_one_step_equals_sentencepiece(documents, model, library):
+    texts = [*ODD_TEXTS, "a▁mark", prose(5, 300_000), prose(6, 20)]
+    result = with_round_trip(documents(enumerate(texts)).coalesce(1), model).collect()
+    assert [row.ids for row in result] == library.encode([text or "" for text in texts])
+    assert [row.decoded for row in result] == [library.decode(row.ids) for row in result]
