@@ -21,6 +21,7 @@ from kilnbook.session import stored
 TERM = r"[\p{L}\p{N}]++"
 UNCUT_TERM = rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?!\z)"
 REMOVED = "[REMOVED]"
+TERM_SLOTS = 256
 
 
 def initial(term: Column) -> Column:
@@ -56,8 +57,8 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
     unsafe = stored(_unsafe_terms(docs, neighbours, policy))
     # A term that has to be removed for the sake of one entity is not merely generalised for another.
     chosen = neighbours.join(unsafe, ["entity", "term"]).groupBy("key", "term").agg(F.max("remove").alias("remove"))
-    as_map = F.map_from_entries(F.collect_list(F.struct("term", "remove")))
-    per_document = chosen.groupBy("key").agg(as_map.alias("terms"))
+    slots = chosen.groupBy("key", _slot(F.col("term")).alias("slot")).agg(_as_map("term", "remove").alias("terms"))
+    per_document = slots.groupBy("key").agg(_as_map("slot", "terms").alias("terms"))
 
     found, terms = unused_name(docs, "_found"), unused_name(docs, "_terms")
     rows = evaluate_once(docs, **{found: mentions(text_or_empty(), policy.kinds)})
@@ -69,8 +70,17 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
     return rows.withColumn("sanitised", sanitised).drop(found, terms)
 
 
+def _slot(term: Column) -> Column:
+    """Spark searches a map entry by entry, so a document's terms are divided among many small maps."""
+    return F.pmod(F.hash(term), F.lit(TERM_SLOTS))
+
+
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def _all_spans(found: Column, terms: Column, policy: Policy) -> Column:
-    """The identifiers ``found``, and each occurrence of the ``terms``, a map from a term to whether it is removed."""
+    """The identifiers ``found``, and each occurrence of the ``terms``, which say by slot and term if it is removed."""
 
     def entry(at: Column, rank: Column, kind: Column, replacement: Column) -> Column:
         start, end = at["start"].alias("start"), at["end"].alias("end")
@@ -84,7 +94,7 @@ def _all_spans(found: Column, terms: Column, policy: Policy) -> Column:
         term, rank = F.lower(at["value"]), F.lit(len(policy.kinds))
         removed = entry(at, rank, F.lit("removed"), F.lit(REMOVED))
         generalised = entry(at, rank, F.lit("generalised"), policy.broader(term))
-        return F.when(terms[term], removed).when(~terms[term], generalised)
+        return let(terms[_slot(term)][term], lambda remove: F.when(remove, removed).when(~remove, generalised))
 
     revealing = F.array_compact(F.transform(let(_blanked(found), lambda text: located(text, TERM)), of_term))
     entries = F.concat(F.transform(found, of_identifier), F.when(terms.isNotNull(), revealing).otherwise(F.array()))
@@ -105,16 +115,18 @@ def _neighbours(docs: DataFrame, policy: Policy) -> DataFrame:
 
     def pairs(padded: Column, span: Column) -> Column:
         around = excerpt(padded, F.greatest(span["start"] - policy.reach, F.lit(0)), span["end"] + policy.reach + 2)
-        entity = F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity")
+        entity = F.xxhash64(span["kind"], F.lower(span["value"])).cast("string")
         near = F.array_append(_terms(around, UNCUT_TERM), F.lit(None).cast("string"))
-        return F.transform(near, lambda term: F.struct(entity, term.alias("term")))
+        # Pairs are strings, because array_distinct hashes those but compares every struct with all earlier ones.
+        return let(entity, lambda name: F.transform(near, lambda term: F.concat_ws(" ", name, term)))
 
     found = F.col("found")
     rows = evaluate_once(docs.select("doc_id", "text"), found=mentions(text_or_empty(), policy.kinds))
     padded = fixed_width(F.concat(F.lit(" "), _blanked(found), F.lit(" ")))
     near = let(padded, lambda wide: F.flatten(F.transform(found, lambda span: pairs(wide, span))))
     mentioning = rows.where(F.size(found) > 0).select(row_key().alias("key"), F.array_distinct(near).alias("near"))
-    return mentioning.select("key", F.inline_outer("near"))
+    listed, parts = mentioning.select("key", F.explode_outer("near").alias("pair")), F.split("pair", " ")
+    return listed.select("key", parts[0].cast("long").alias("entity"), F.get(parts, 1).alias("term"))
 
 
 def _unsafe_terms(docs: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:

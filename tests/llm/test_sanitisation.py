@@ -92,3 +92,11 @@ def test_the_threshold_is_a_share_of_the_entitys_information(documents):
     for limit, expected in ((0.69, "[ILLNESS] [REMOVED] 0"), (0.71, "[ILLNESS] colchicine 0")):
         policy = Policy(kinds=[Kind("illness", r"\bgout\b")], max_disclosure=limit)
         assert with_sanitised_text(docs, policy).where("doc_id = 0").first().sanitised == expected
+
+
+def test_long_directories_of_different_people_lose_every_name_and_address(documents):
+    directory = "".join(f"name{n} user{n}@mail.example\n" for n in range(10_000))
+    texts = [directory + "." * edition for edition in range(5)] + ["nobody"] * 20
+    result = with_sanitised_text(documents(enumerate(texts))).orderBy("doc_id").select("sanitised").collect()
+    expected = ["n* [EMAIL]\n" * 10_000 + "." * edition for edition in range(5)] + ["nobody"] * 20
+    assert [row.sanitised for row in result] == expected
