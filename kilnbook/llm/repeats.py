@@ -80,8 +80,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, max_strin
         crowd = named.join(undecided.where(too_large), "anchor", "semi").selectExpr("fragment as key", "bytes")
         found = found.union(_repeated_spans(stored(crowd), length, length, max_strings))
 
-    places = cuts.select("key", "offset", _name(F.col("bytes")).alias("fragment"))
-    return places.join(stored(found), "fragment").selectExpr("key", "offset + start as start", "offset + end as end")
+    places = cuts.select("key", "offset", "echo", _name(F.col("bytes")).alias("fragment"))
+    spans = places.join(stored(found), "fragment")
+    return spans.selectExpr("key", "offset + start as start", "offset + end + echo as end")
 
 
 def _name(fragment: Column) -> Column:
@@ -90,12 +91,12 @@ def _name(fragment: Column) -> Column:
 
 def _fragments_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The ``bytes`` and ``offset`` of each fragment whose ``anchor`` occurs again. Only those are ever cut out."""
-    schema = "array<struct<anchor long, lead int, offset int, size int>>"
+    schema = "array<struct<anchor long, lead int, offset int, size int, echo int>>"
     anchored = batch_udf(partial(_fragments, length=length, anchor_length=anchor_length), schema)
     fragments = stored(texts.select("key", anchored("bytes").alias("all")).select("key", F.inline("all")))
     shared = stored(fragments.groupBy("anchor").count().where("count > 1").drop("count"))
-    places = F.collect_set(F.struct("offset", "size", "anchor", "lead"))
-    # In a periodic text nearly every window is a fragment, so a long text is cut up one stretch at a time.
+    places = F.collect_set(F.struct("offset", "size", "anchor", "lead", "echo"))
+    # Fragments overlap, so a long text is cut up one stretch at a time to keep the rows small.
     stretches = fragments.join(shared, "anchor", "semi").groupBy("key", F.floor(F.col("offset") / STRETCH_BYTES))
     wanted = stored(stretches.agg(F.sort_array(places).alias("places")).select("key", "places"))
 
@@ -108,7 +109,7 @@ def _fragments_with_shared_anchors(texts: DataFrame, length: int, anchor_length:
 def _fragments(batch: pa.Array, length: int, anchor_length: int) -> pa.Array:
     """Cut each text into fragments: runs of windows in which the same occurrence of a substring is the anchor.
 
-    ``lead`` is the number of a fragment's bytes before its anchor.
+    ``lead`` is the number of a fragment's bytes before its anchor. For ``echo``, see :func:`_fold_periods`.
     """
     texts, choices = Texts.of(batch), length - anchor_length + 1
     n_windows = max(0, len(texts.data) - length + 1)
@@ -130,10 +131,38 @@ def _fragments(batch: pa.Array, length: int, anchor_length: int) -> pa.Array:
     starts, anchors = np.concatenate(starts), np.concatenate(anchors).view(np.int64)
     text = np.searchsorted(texts.offsets, starts, "right") - 1
     sizes = np.minimum(np.diff(starts, append=n_windows) + length - 1, texts.offsets[text + 1] - starts)
-    offsets = (starts - texts.offsets[text]).astype(np.int32)
-    places = structs(anchor=anchors, lead=np.concatenate(leads), offset=offsets, size=sizes.astype(np.int32))
-    whole = sizes >= length
-    return lists(np.searchsorted(starts[whole], texts.offsets), places.filter(whole))
+    alike = ~(first_of_runs(anchors) | first_of_runs(sizes) | first_of_runs(text))
+    needed, echoes = _fold_periods(texts.data, starts, sizes, alike, length)
+    offsets, sizes = (starts - texts.offsets[text]).astype(np.int32), sizes.astype(np.int32)
+    places = structs(anchor=anchors, lead=np.concatenate(leads), offset=offsets, size=sizes, echo=echoes)
+    return lists(np.searchsorted(starts[needed], texts.offsets), places.filter(needed))
+
+
+def _fold_periods(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, alike: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which fragments are needed, and their echoes. ``alike`` marks those that may be copies of the one before.
+
+    A periodic stretch gives the same fragment once per period, up to ``length`` times its own bytes in all. Two copies
+    prove it repeated, so the rest are left out, and the second one's echo is the number of bytes that they add to it.
+    """
+    needed, echoes = sizes >= length, np.zeros(len(starts), np.int32)
+    copies = np.zeros(len(starts), bool)
+    for first, last in _long_runs(alike & needed):
+        stretch, period = data[starts[first] : starts[last] + sizes[last]], starts[first + 1] - starts[first]
+        flaws, earlier = starts[first] + np.flatnonzero(stretch[period:] != stretch[:-period]), starts[first:last]
+        copies[first + 1 : last + 1] = np.searchsorted(flaws, earlier) == np.searchsorted(flaws, earlier + sizes[first])
+    for first, last in _long_runs(copies):
+        needed[first + 2 : last + 1], echoes[first + 1] = False, starts[last] - starts[first + 1]
+    return needed, echoes
+
+
+def _long_runs(continues: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first and last index of each run of three or more elements, given which continue the one before."""
+    firsts = np.flatnonzero(~continues)
+    lasts = np.append(firsts, len(continues))[1:] - 1
+    long = lasts - firsts > 1
+    return zip(firsts[long], lasts[long])
 
 
 def _doubled(values: np.ndarray, width: int, target: int, combine) -> np.ndarray:

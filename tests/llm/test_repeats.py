@@ -10,7 +10,7 @@ import pytest
 from kilnbook.llm import queries
 from kilnbook.llm.arrays import Texts
 from kilnbook.llm.collection_bwt import build_index
-from kilnbook.llm.repeats import with_repeats_removed
+from kilnbook.llm.repeats import _fragments, with_repeats_removed
 from tests.llm.prose import ODD_TEXTS, edited, prose, rows_of
 
 
@@ -76,3 +76,25 @@ def test_crowded_anchors_are_split_without_changing_the_result(documents):
     texts = ["".join(draw.choices("ab", k=draw.randrange(120))) for _ in range(300)]
     found = with_repeats_removed(documents(enumerate(texts)), length=19, max_anchor_strings=10).orderBy("doc_id")
     assert [(row.removed, row.kept_bytes) for row in found.collect()] == list(by_counting_windows(texts, 19))
+
+
+@pytest.mark.parametrize("length", [19, 200])
+def test_periodic_stretches_with_flaws_and_edges_equal_counting_every_window(documents, length):
+    draw = random.Random(length)
+
+    def letters(most):
+        return "".join(draw.choices("abcdefghé", k=draw.randint(1, most)))
+
+    def stretches(unit):
+        sizes = (draw.randrange(5 * length) for _ in range(draw.randint(1, 3)))
+        return letters(2).join((unit * size)[:size] for size in sizes)
+
+    units = [letters(draw.choice([4, length // 2, length])) for _ in range(400)]
+    texts = [letters(length)[1:] + stretches(unit) + draw.choice(["", letters(length)]) for unit in units]
+    found = with_repeats_removed(documents(enumerate(texts)), length).orderBy("doc_id")
+    assert [(row.removed, row.kept_bytes) for row in found.collect()] == list(by_counting_windows(texts, length))
+
+
+def test_a_periodic_text_gives_few_fragments_however_long():
+    texts = pa.array([b"=" * 1_000_000, b"start " + b"again " * 100_000 + b"end"])
+    assert max(_fragments(texts, 200, 100).value_lengths().to_pylist()) < 20
