@@ -42,6 +42,16 @@ def test_each_stage_takes_effect(spark, text_data):
     assert decoded == [*clean.items(), (63, f"{prose(63, 90)} [EMAIL]")]
 
 
+def test_the_command_writes_the_ids_and_reports_each_stage(spark, text_data, work, capsys):
+    item = prose(100, 40)
+    texts = [prose(1, 80), prose(2, 80), prose(2, 80), f"{prose(3, 80)} {item}", "too short"]
+    data = text_data(documents=enumerate(texts), benchmark=[(1, item)])
+    corpus_pipeline.main(["--data", data, "--output", f"{work}/ids"])
+    reported = [f"{name}: {kept}" for (name, _), kept in zip(corpus_pipeline.STAGES, (4, 3, 2, 2, 2))]
+    assert capsys.readouterr().out.splitlines() == reported
+    assert sorted(row.doc_id for row in spark.read.parquet(f"{work}/ids").collect()) == [0, 1]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_keep_extra_columns(spark, text_data, name, stage):
     rows = [*enumerate(ODD_TEXTS), *[(None, prose(1, 50))] * 2]
