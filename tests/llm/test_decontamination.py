@@ -62,6 +62,27 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, tex
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_short_excerpts_are_recalled_as_by_searching_every_window(spark, text_data, medium_data):
+    width, draw = Search().verbatim_words, random.Random(3)
+
+    def windows(text):
+        found = re.findall(r"\w+", text.lower())
+        return [" ".join(found[at : at + width]) for at in range(len(found) - width + 1)]
+
+    items = rows_of(medium_data, "benchmark", "item_id", "text")
+    item_of = {window: item_id for item_id, text in items for window in windows(text)}
+    docs = dict(rows_of(medium_data, "documents", "doc_id", "text"))
+    for doc_id, excerpt in enumerate(draw.sample(list(item_of), 300)):
+        host = docs[doc_id].split(" ")
+        host.insert(draw.randrange(len(host) + 1), excerpt)
+        docs[doc_id] = " ".join(host)
+
+    expected = {(doc_id, item_of[run]) for doc_id, text in docs.items() for run in windows(text) if run in item_of}
+    result = queries.benchmark_leaks(spark, text_data(documents=docs.items(), benchmark=items)).collect()
+    found = {(row.doc_id, item_id) for row in result for item_id in row.item_ids}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_answers_excerpts_and_odd_rows_with_the_benchmark_in_blocks(documents, frame):
     question, story, short = prose(1, 40), prose(2, 600), prose(3, 7)
     items = [(1, question, "Port Zindle"), (2, story, None), (2, story, None), (None, short, ""), (4, "the", None)]
