@@ -35,6 +35,8 @@ MATCHES = pa.list_(pa.struct(MATCH_FIELDS))
 QUERIES_AT_ONCE = 4096
 WORDS_AT_ONCE = 500_000
 SLACK = 2 * STRIDE
+TRIAL_EXCERPTS = 2000
+CHANCE_COSINE = 0.3
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,9 @@ class Search:
     """How candidates are found, and what confirms them.
 
     The space has ``rank`` dimensions and is fitted on all items and about ``fit_passages`` corpus passages. A pair
-    of passages is a candidate from ``min_cosine`` on. It is confirmed in any of these cases:
+    of passages is a candidate from ``min_cosine`` on. The more items share the space, the less an excerpt stands out
+    from the words around it, so that limit is lowered until it finds the share ``recall`` of trial excerpts; but not
+    below 0.3, which many unrelated passages reach. A candidate is confirmed in any of these cases:
 
     - the document repeats ``verbatim_words`` consecutive words of the item, or all words of a shorter one;
     - the common subsequence carries ``min_evidence`` nats and ``min_overlap`` of the item's weight;
@@ -55,6 +59,7 @@ class Search:
     rank: int = 128
     fit_passages: int = 20_000
     min_cosine: float = 0.5
+    recall: float = 0.97
     verbatim_words: int = 13
     min_evidence: float = 40
     min_overlap: float = 0.6
@@ -79,7 +84,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search
     items = stored(items.distinct().hint("rebalance"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", *strings)) + 64)).first()[0] or 1
     n_blocks = math.ceil(size / search.block_bytes)
-    space = fit_latent_space(docs, items, search.rank, search.fit_passages)
+    space = fit_latent_space(docs, items, search.rank, search.fit_passages).levelled()
 
     docs = docs.withColumn("matches", F.array().cast(from_arrow_type(MATCHES)))
     for number in range(n_blocks):
@@ -108,9 +113,10 @@ class _Matcher:
     """One block of benchmark items, prepared for searching."""
 
     def __init__(self, block: pa.Table, space: LatentSpace, search: Search):
+        block = block.sort_by("text")
         self._space, self._search, self._ids = space, search, block["item_id"].to_pylist()
         self._items, self._answers = (Passages.of(block[name].combine_chunks()) for name in ("text", "answer"))
-        self._queries = np.vstack([space.vectors[:0], *(latent for _, latent in space.embed(self._items))])
+        self._queries = space.embed_all(self._items)
         words, offsets = self._items.words, self._items.offsets
         self._lengths, owner = np.diff(offsets), owners_of(offsets)
         self._weights = space.idf[features_of(words)].astype(np.float64)
@@ -120,6 +126,7 @@ class _Matcher:
         self._vocabulary, self._vocabulary_weights = pd.Index(distinct), np.bincount(which, self._weights)
         starts = ranges(offsets[:-1], np.maximum(self._lengths - search.verbatim_words + 1, 0))
         self._runs = pd.Index(np.unique((window_hashes(words, search.verbatim_words) + mix(owner))[starts]))
+        self._min_cosine = min(search.min_cosine, max(CHANCE_COSINE, self._excerpt_cosine(starts, owner)))
 
     def matches(self, batch: pa.Array) -> pa.Array:
         """For each text, its best confirmed match with each item."""
@@ -136,12 +143,30 @@ class _Matcher:
         rows = [[(self._ids[item], cosine, *found) for item, (*found, cosine) in own.items()] for own in best]
         return pa.array(rows, MATCHES)
 
+    def _excerpt_cosine(self, starts: np.ndarray, owner: np.ndarray) -> float:
+        """The cosine with their own item that the wanted share of the excerpts at ``starts`` reach amid other words."""
+        if not len(starts):
+            return 1.0
+        random, width = np.random.default_rng(0), self._search.verbatim_words
+        starts = random.choice(starts, TRIAL_EXCERPTS)[:, None]
+        hosts = self._space.random_words(random, (TRIAL_EXCERPTS, width + 4 * STRIDE))
+        places = random.integers(STRIDE, 2 * STRIDE, starts.shape) + np.arange(width)
+        np.put_along_axis(hosts, places, self._items.words[starts + np.arange(width)], axis=1)
+        trials = Passages.of_words(hosts.ravel(), hosts.shape[1] * np.arange(TRIAL_EXCERPTS + 1))
+        latent = self._space.embed_all(trials).reshape(TRIAL_EXCERPTS, -1, self._queries.shape[1])
+
+        item = owner[starts]
+        first, end = (np.searchsorted(self._items.text, item, side) for side in ("left", "right"))
+        nearby = first + (starts - self._items.offsets[item]) // STRIDE + np.arange(-1, width // STRIDE + 2)
+        cosines = latent @ self._queries[np.clip(nearby, first, end - 1)].swapaxes(1, 2)
+        return math.floor(100 * np.quantile(cosines.max(axis=(1, 2)), 1 - self._search.recall)) / 100
+
     def _regions(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """For close pairs of passages: the text, the item, the range of words that could hold it, and the cosine."""
         for first, latent in self._space.embed(passages):
             for first_query in range(0, len(self._queries), QUERIES_AT_ONCE):
                 cosines = latent @ self._queries[first_query : first_query + QUERIES_AT_ONCE].T
-                row, column = np.divmod(np.flatnonzero(cosines >= self._search.min_cosine), cosines.shape[1])
+                row, column = np.divmod(np.flatnonzero(cosines >= self._min_cosine), cosines.shape[1])
                 passage, query = first + row, first_query + column
                 text, item = passages.text[passage], self._items.text[query]
                 aligned = passages.offsets[text] + passages.position[passage] - self._items.position[query]

@@ -83,6 +83,21 @@ def test_short_excerpts_are_recalled_as_by_searching_every_window(spark, text_da
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_short_excerpts_of_a_large_benchmark_are_recalled(spark, text_data, medium_data):
+    width, draw = Search().verbatim_words, random.Random(4)
+    hosts = [re.findall(r"[a-z]+", text.lower()) for (text,) in rows_of(medium_data, "documents", "text")]
+    corpus_words = [word for host in hosts for word in host]
+    items = [draw.choices(corpus_words, k=draw.randint(25, 60)) for _ in range(10_000)]
+    for host, item in zip(hosts[:600], items):
+        start, at = draw.randint(0, len(item) - width), draw.randint(0, len(host))
+        host[at:at] = item[start : start + width]
+
+    data = text_data(documents=enumerate(map(" ".join, hosts)), benchmark=enumerate(map(" ".join, items)))
+    found = {(row.doc_id, item) for row in queries.benchmark_leaks(spark, data).collect() for item in row.item_ids}
+    assert found <= {(at, at) for at in range(600)}
+    assert len(found) >= 0.9 * 600
+
+
 def test_answers_excerpts_and_odd_rows_with_the_benchmark_in_blocks(documents, frame):
     question, story, short = prose(1, 40), prose(2, 600), prose(3, 7)
     items = [(1, question, "Port Zindle"), (2, story, None), (2, story, None), (None, short, ""), (4, "the", None)]
