@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from kilnbook.llm.character_map import CharacterMap
+
 # Codes of the model file format: the kinds of model, and the kinds of piece.
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -64,6 +66,8 @@ class PieceModel:
     unknown: int
     byte_ids: np.ndarray | None
     merges: Merges | None
+    spans_words: bool
+    character_map: CharacterMap | None
     adds_space: bool
     squeezes_spaces: bool
 
@@ -83,7 +87,7 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
 
 
 def parse_piece_model(content: bytes) -> PieceModel:
-    """Parse a unigram or BPE model. Raises ValueError for character maps and for user-defined or unused pieces."""
+    """Parse a unigram or BPE model. Raises ValueError for trailing spaces and for user-defined or unused pieces."""
     fields = list(_message(content))
     pieces = [dict(_message(value)) for number, value in fields if number == 1]
     trainer, normaliser = (dict(_message(b"".join(v for n, v in fields if n == number))) for number in (2, 3))
@@ -93,8 +97,8 @@ def parse_piece_model(content: bytes) -> PieceModel:
 
     model_type, space_as_suffix, byte_fallback = trainer.get(3, UNIGRAM), trainer.get(24), trainer.get(35)
     character_map, adds_space, squeezes_spaces = normaliser.get(2), normaliser.get(3, 1), normaliser.get(4, 1)
-    if model_type not in (UNIGRAM, BPE) or character_map or space_as_suffix or not normaliser.get(5, 1):
-        raise ValueError("Only unigram and BPE models with identity normalisation and leading spaces are supported")
+    if model_type not in (UNIGRAM, BPE) or space_as_suffix or not normaliser.get(5, 1):
+        raise ValueError("Only unigram and BPE models with leading spaces are supported")
     if set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
         raise ValueError("User-defined and unused pieces are not supported")
 
@@ -110,6 +114,8 @@ def parse_piece_model(content: bytes) -> PieceModel:
         unknown=kinds.index(UNKNOWN),
         byte_ids=np.array(byte_ids, np.int32) if byte_fallback else None,
         merges=merges,
+        spans_words=any(" " in name.lstrip(" ") for name in ids),
+        character_map=CharacterMap.parse(character_map) if character_map else None,
         adds_space=bool(adds_space),
         squeezes_spaces=bool(squeezes_spaces),
     )

@@ -27,14 +27,15 @@ STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, the pieces that SentencePiece gives for ``text``, without marks for its start and end.
 
-    No piece reaches across the start of a word, so each distinct word of a batch is put into the suffix array once.
-    Null and empty texts give no ids. Each row is encoded alone, so its id and any copies of it do not matter.
+    Texts are normalised by the model's own rules. Each distinct word of a batch is put into the suffix array once, or
+    each distinct text if the model has pieces that reach across words. Null and empty texts give no ids. Each row is
+    encoded alone, so its id and any copies of it do not matter.
 
     Ids take more room than their text, so this limits the session's Arrow batches to 8 MB unless it has its own limit.
     """
     segmenter = _shared_segmenter(docs.sparkSession, model)
     encode = batch_udf(lambda batch: _encode(batch, segmenter()), "array<int>", ENCODED_BYTES)
-    return docs.withColumn("ids", encode(_normalised_text(model)))
+    return docs.withColumn("ids", encode(_valid_text()))
 
 
 def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -59,7 +60,7 @@ def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
         texts = [_decode(part, segmenter().model) for part in small_batches(ids, DECODED_IDS)]
         return structs(ids=ids, decoded=pa.concat_arrays(texts))
 
-    both = batch_udf(encode_and_decode, "ids array<int>, decoded string", ENCODED_BYTES)(_normalised_text(model))
+    both = batch_udf(encode_and_decode, "ids array<int>, decoded string", ENCODED_BYTES)(_valid_text())
     return with_fields(docs, both, lambda result: {name: result[name] for name in ("ids", "decoded")})
 
 
@@ -68,20 +69,30 @@ def _shared_segmenter(spark: SparkSession, model: PieceModel) -> Callable[[], Se
     return shared_with_tasks(spark, model, Segmenter)
 
 
-def _normalised_text(model: PieceModel) -> Column:
-    text = F.make_valid_utf8(text_or_empty())
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty())
+
+
+def _normalised(batch: pa.Array, model: PieceModel) -> pa.Array:
+    """The texts as the model segments them, with a plain space for each space mark."""
+    empty = pc.equal(batch, "")
+    if model.character_map:
+        parts = [model.character_map.apply(Texts.of(part)).to_arrow() for part in small_batches(batch)]
+        batch = pa.concat_arrays(parts).cast(pa.large_string())
     if model.squeezes_spaces:
-        text = F.regexp_replace(F.trim(text), " +", " ")
-    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+        trimmed = pc.utf8_rtrim(pc.utf8_ltrim(batch, " "), f" {SPACE_MARK}")
+        batch, empty = pc.replace_substring_regex(trimmed, "  +", " "), pc.equal(trimmed, "")
+    if model.adds_space:
+        batch = pc.if_else(empty, batch, pc.binary_replace_slice(batch, 0, 0, " "))
+    return pc.replace_substring(batch, SPACE_MARK, " ")
 
 
 def _encode(batch: pa.Array, segmenter: Segmenter) -> pa.Array:
-    if segmenter.model.adds_space:
-        batch = pc.if_else(pc.equal(batch, ""), batch, pc.binary_replace_slice(batch, 0, 0, " "))
-    texts = Texts.of(batch)
-    space = texts.data == ord(" ")
-    begins = np.zeros(len(space) + 1, bool)
-    begins[1:-1] = space[1:] > space[:-1]
+    texts = Texts.of(_normalised(batch, segmenter.model))
+    begins = np.zeros(len(texts.data) + 1, bool)
+    if not segmenter.model.spans_words:
+        space = texts.data == ord(" ")
+        begins[1:-1] = space[1:] > space[:-1]
     begins[texts.offsets] = True
     bounds = np.flatnonzero(begins)
     words = Texts(texts.data, bounds).to_arrow().dictionary_encode()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from kilnbook.llm import queries
 from kilnbook.llm.piece_lattice import suffix_array
@@ -24,12 +24,15 @@ def model(spark):
     return load_piece_model(spark)
 
 
+def field(number, content):
+    """A Protocol Buffers field, with its length in five bytes. A later field of one number amends an earlier one."""
+    length = [len(content) >> 7 * at & 0x7F | 0x80 * (at < 4) for at in range(5)]
+    return bytes([8 * number + 2, *length]) + content
+
+
 def model_file(model_type, scores, kind=NORMAL):
     """A model written by hand. It has no byte pieces, and squeezes spaces."""
 
-    def field(number, content):
-        return bytes([8 * number + 2, len(content)]) + content
-
     def piece(name, score, kind):
         return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
@@ -72,6 +75,32 @@ def test_small_models_with_tied_scores_and_unknown_characters(documents, model_t
     assert [found[at] for at in range(len(texts))] == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+@pytest.mark.parametrize("rules, squeezes_spaces", [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_character_maps_are_applied_as_in_sentencepiece(documents, library, rules, squeezes_spaces):
+    normaliser, draw = SentencePieceNormalizer(rule_name=rules), random.Random(rules)
+    switches = bytes([0x18, True, 0x20, squeezes_spaces, 0x28, True])
+    content = library.serialized_model_proto() + field(3, normaliser.serialized_normalizer_spec() + switches)
+    # Accents, Hangul letters and voicing marks that compose, forms that expand, and spaces and controls of all sorts.
+    alphabet = "aeAU\u0301\u0308\u0304\u1100\u1161\u11a8ｶﾞﬁ①™¨ﷺ🙂  \t\n\0\x01\u00a0\u200b\u3000▁"
+    texts = [
+        *ODD_TEXTS,
+        *("".join(draw.choices(alphabet, k=draw.randint(1, 12))) for _ in range(3000)),
+        "".join(map(chr, range(1, 0xD800))),
+    ]
+    docs = documents(enumerate(texts))
+    found = dict(with_piece_ids(docs, parse_piece_model(content)).select("doc_id", "ids").collect())
+    expected = SentencePieceProcessor(model_proto=content).encode([text or "" for text in texts])
+    assert [text for at, text in enumerate(texts) if found[at] != expected[at]] == []
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_pieces_may_reach_across_words(documents, model_type):
+    content = model_file(model_type, {"▁": -4, "a": -4, "b": -4, "▁a": -3, "▁b": -2, "▁a▁b": -1, "b▁": -1.5})
+    texts = ["a b", "b a b b a", "ab ba a bb", ""]
+    result = with_piece_ids(documents(enumerate(texts)), parse_piece_model(content)).orderBy("doc_id").collect()
+    assert [row.ids for row in result] == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_models_that_would_be_encoded_wrongly_are_refused():
     with pytest.raises(ValueError, match="User-defined"):
         parse_piece_model(model_file(BPE, {"a": 0}, kind=4))
