@@ -28,6 +28,7 @@ def load_new_files(writes: DataFrame, folder: str, every: str | None = None) ->
     ``readings`` gets the rows of good writes with their ``file_id``, and then ``files`` lists those writes,
     empty ones too; the highest listed id of a path counts. So a batch reads neither table, and a rewrite
     costs only its own rows. ``rejected`` lists broken writes and ``quarantine`` overlong sensor ids.
+    Folding the result writes the run dates that hold replaced writes again without them.
     """
     bodies = writes.select(*_WRITE, "body")
     parsed = parse_json_writes(bodies)
@@ -48,8 +49,16 @@ def load_new_files(writes: DataFrame, folder: str, every: str | None = None) ->
         latest = files.read().groupBy("file_path").agg(F.max("file_id").alias("file_id"))
         return readings.read().join(latest, ["file_id", "file_path"], "left_semi").drop("file_id")
 
+    def fold() -> None:
+        latest = latest_per_key(files.read(), ["file_path"], ["file_id"])
+        replaced = files.read().join(latest, ["file_id", "file_path"], "left_anti")
+        if days := readings.partitions_of(replaced):
+            # Rows of unlisted writes stay: a batch that was stopped halfway will list them but not append them again.
+            readings.replace_partitions(readings.read(days).join(replaced, ["file_id", "file_path"], "left_anti"), days)
+            files.replace(latest, gather=True)
+
     run_stream(bodies, apply, f"{folder}/checkpoint", every)
-    return View(current)
+    return View(current, fold)
 
 
 def _table_rows(writes: DataFrame) -> DataFrame:

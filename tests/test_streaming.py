@@ -197,6 +197,28 @@ def test_an_empty_rewrite_is_remembered_when_an_older_write_arrives_late(spark,
     assert [deliver(1, 20), deliver(3), deliver(2, 30)] == [[20.0], [], []]
 
 
+def test_folding_loaded_files_drops_only_the_rows_of_replaced_writes(spark, inbox, work):
+    def deliver(*writes):
+        rows = [(at, path, date(2026, 3, day), NOW, json.dumps([{"temperature": at}])) for at, path, day in writes]
+        write_datasets(inbox, {"sensor_files": rows})
+        return sensors.load_new_files(stream_dataset(spark, inbox, "sensor_files"), work)
+
+    def ids_in(name):
+        return sorted(row.file_id for row in FolderTable(spark, f"{work}/{name}").read().collect())
+
+    deliver((1, "a.json", 1), (2, "b.json", 2), (3, "c.json", 2))
+    loaded, readings = deliver((5, "b.json", 2)), FolderTable(spark, f"{work}/readings")
+    current, quiet_files = bag(loaded.read()), readings.read([date(2026, 3, 1)]).inputFiles()
+    # A batch that is stopped between its two appends leaves rows whose write is not listed yet.
+    readings.append(readings.read().where("file_id = 5").replace(5, 9, "file_id"))
+    loaded.fold()
+    folded = readings.latest()
+    loaded.fold()
+    assert (bag(loaded.read()), ids_in("readings"), ids_in("files")) == (current, [1, 3, 5, 9], [1, 3, 5])
+    assert readings.latest() == folded and readings.read([date(2026, 3, 1)]).inputFiles() == quiet_files
+    assert bag(deliver((4, "b.json", 2)).read()) == current
+
+
 def test_a_running_stream_takes_each_new_file_once(spark, tmp_path):
     source, sink = tmp_path / "source", FolderTable(spark, f"{tmp_path}/sink", STAGED_READING)
     source.mkdir()
