@@ -39,7 +39,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``text``, decoded from ``ids``. This undoes the encoding, except that U+2581 comes back as a space.
+    """Add ``text``, decoded from ``ids``. This gives the normalised text, with a space for each U+2581.
 
     A null list is empty. Null ids and those outside the vocabulary decode like the unknown piece, control pieces
     to nothing, and byte pieces that form no character to U+FFFD.
