@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from kilnbook.llm.frames import let, row_key, text_or_empty, with_lookup
 from kilnbook.llm.identifiers import IDENTIFIERS, Kind, mentions
-from kilnbook.llm.spans import excerpt, fixed_width, located, replaced
+from kilnbook.llm.spans import located, replaced
 from kilnbook.operators.tuning import evaluate_once, unused_name
 from kilnbook.session import stored
 
 TERM = r"[\p{L}\p{N}]++"
-UNCUT_TERM = rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?!\z)"
 REMOVED = "[REMOVED]"
 TERM_SLOTS = 256
 
@@ -33,7 +32,7 @@ def initial(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity if it stands within ``reach`` code points of it. It is unsafe if that happens in at
+    A term co-occurs with an entity if it stands anywhere in the same document. It is unsafe if that happens in at
     least ``min_texts`` different texts, so that neither chance nor exact copies count as evidence, and if its
     disclosure PMI / IC is above ``max_disclosure``. ``broader`` maps a lower-case term to its generalisation.
     """
@@ -41,24 +40,24 @@ class Policy:
     kinds: Sequence[Kind] = IDENTIFIERS
     max_disclosure: float = 0.9
     min_texts: int = 5
-    reach: int = 80
     broader: Callable[[Column], Column] = initial
 
 
 def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` (``kind``, ``start``, ``end``, ``replacement``; in code points, by start) and ``sanitised``.
 
-    Identifiers become placeholders such as ``[EMAIL]``. Where an unsafe term stands near the identifier that it
-    reveals, all of its occurrences in that document become spans of the kind ``generalised`` or ``removed``. Documents
-    without an identifier stay as they are; a null text has no spans and stays null. Texts are read whole, ids may be
-    null or shared, and repeated rows get the same result.
+    Identifiers become placeholders such as ``[EMAIL]``. In every document that mentions an identifier, all occurrences
+    of the terms that reveal it become spans of the kind ``generalised`` or ``removed``. Documents without an identifier
+    stay as they are; a null text has no spans and stays null. Texts are read whole, ids may be null or shared, and
+    repeated rows get the same result.
     """
-    neighbours = stored(_neighbours(docs, policy))
-    unsafe = stored(_unsafe_terms(docs, neighbours, policy))
-    # A term that has to be removed for the sake of one entity is not merely generalised for another.
-    chosen = neighbours.join(unsafe, ["entity", "term"]).groupBy("key", "term").agg(F.max("remove").alias("remove"))
-    slots = chosen.groupBy("key", _slot(F.col("term")).alias("slot")).agg(_as_map("term", "remove").alias("terms"))
-    per_document = slots.groupBy("key").agg(_as_map("slot", "terms").alias("terms"))
+    contents = _contents(docs, policy)
+    protected = stored(contents.where(F.size("entities") > 0))
+    chosen = _unsafe_terms(protected, stored(_document_frequencies(contents, policy)), docs.count(), policy)
+    slots = chosen.groupBy("text_hash", _slot(F.col("term")).alias("slot"))
+    slots = slots.agg(_as_map("term", "remove").alias("terms"))
+    per_text = stored(slots.groupBy("text_hash").agg(_as_map("slot", "terms").alias("terms")))
+    per_document = stored(protected.select("key", "key.text_hash").distinct()).join(per_text, "text_hash")
 
     found, terms = unused_name(docs, "_found"), unused_name(docs, "_terms")
     rows = evaluate_once(docs, **{found: mentions(text_or_empty(), policy.kinds)})
@@ -106,62 +105,71 @@ def _blanked(found: Column) -> Column:
     return replaced(F.col("text"), found, lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _terms(text: Column, pattern: str = TERM) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda term: F.lower(term)))
-
+def _contents(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Per row, its ``key`` and the distinct ``entities`` and ``terms`` of its whole text."""
+    rows = evaluate_once(docs.select("doc_id", "text"), found=mentions(text_or_empty(), policy.kinds))
+    entities = F.array_distinct(F.transform("found", lambda span: F.xxhash64(span["kind"], F.lower(span["value"]))))
+    words = F.regexp_extract_all(_blanked(F.col("found")), F.lit(TERM), 0)
+    terms = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    return rows.select(row_key().alias("key"), entities.alias("entities"), terms.alias("terms"))
 
-def _neighbours(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per row, each entity that it mentions with each term near it, and once with a null term."""
 
-    def pairs(padded: Column, span: Column) -> Column:
-        around = excerpt(padded, F.greatest(span["start"] - policy.reach, F.lit(0)), span["end"] + policy.reach + 2)
-        entity = F.xxhash64(span["kind"], F.lower(span["value"])).cast("string")
-        near = F.array_append(_terms(around, UNCUT_TERM), F.lit(None).cast("string"))
-        # Pairs are strings, because array_distinct hashes those but compares every struct with all earlier ones.
-        return let(entity, lambda name: F.transform(near, lambda term: F.concat_ws(" ", name, term)))
+def _each_term(rows: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """One row for each of a row's ``terms``, and one that ``is_broad`` for each of their distinct broader terms."""
 
-    found = F.col("found")
-    rows = evaluate_once(docs.select("doc_id", "text"), found=mentions(text_or_empty(), policy.kinds))
-    padded = fixed_width(F.concat(F.lit(" "), _blanked(found), F.lit(" ")))
-    near = let(padded, lambda wide: F.flatten(F.transform(found, lambda span: pairs(wide, span))))
-    mentioning = rows.where(F.size(found) > 0).select(row_key().alias("key"), F.array_distinct(near).alias("near"))
-    listed, parts = mentioning.select("key", F.explode_outer("near").alias("pair")), F.split("pair", " ")
-    return listed.select("key", parts[0].cast("long").alias("entity"), F.get(parts, 1).alias("term"))
-
-
-def _unsafe_terms(docs: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that disclose too much, and whether the broader term does too."""
-    pairs = neighbours.dropna(subset="term")
-    per_text = pairs.groupBy("entity", "term", "key.text_hash").count()
-    together = per_text.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("count").alias("with_term"))
-    supported = together.where(F.col("texts") >= policy.min_texts).withColumn("broad", policy.broader(F.col("term")))
-
-    copies = pairs.groupBy("key", "entity", "term").count().withColumn("broad", policy.broader(F.col("term")))
-    with_broad = copies.drop("term").distinct().groupBy("entity", "broad").agg(F.sum("count").alias("with_broad"))
-    entities = neighbours.where(F.col("term").isNull()).groupBy("entity").agg(F.count("*").alias("n_entity"))
-
-    frequencies = stored(_document_frequencies(docs, policy))
-    of_terms = frequencies.where(~F.col("is_broad")).select("term", F.col("count").alias("n_term"))
-    of_broad = frequencies.where("is_broad").select(F.col("term").alias("broad"), F.col("count").alias("n_broad"))
-    counted = stored(supported).join(of_terms, "term").join(stored(entities), "entity")
-    counted = counted.join(of_broad, "broad", "left").join(stored(with_broad), ["entity", "broad"], "left")
+    def with_broader(terms: Column) -> Column:
+        return F.array(terms, F.array_distinct(F.transform(terms, lambda term: policy.broader(term))))
 
-    # One imagined document without the entity keeps its information above zero.
-    information = F.log((docs.count() + 1) / F.col("n_entity"))
+    levels = rows.select(*kept, F.posexplode_outer(let(F.col("terms"), with_broader)).alias("level", "terms"))
+    return levels.select(*kept, (F.col("level") == 1).alias("is_broad"), F.explode("terms").alias("term"))
 
-    def discloses(both: str, alone: str) -> Column:
-        return information + F.log(F.col(both) / F.col(alone)) > policy.max_disclosure * information
 
-    remove = F.coalesce(discloses("with_broad", "n_broad"), F.lit(True))
-    return counted.where(discloses("with_term", "n_term")).select("entity", "term", remove.alias("remove"))
+def _document_frequencies(contents: DataFrame, policy: Policy) -> DataFrame:
+    """In how many of all documents each term and each broader term occurs. Rarer ones cannot be unsafe."""
+    counted = _each_term(contents, policy).groupBy("is_broad", "term").agg(F.count("*").alias("n_term"))
+    return counted.where(F.col("n_term") >= policy.min_texts)
 
 
-def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
-    """In how many of all documents each term and each broader term occurs. Rarer ones cannot be unsafe."""
+def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's entities, with the numbers of documents and of different texts that mention them.
 
-    def with_broader(terms: Column) -> Column:
-        return F.array(terms, F.array_distinct(F.transform(terms, lambda term: policy.broader(term))))
+    Entities that stand in exactly the same texts are revealed by the same terms, so one of them speaks for all. This
+    keeps a long directory from pairing each of its addresses with each of its names.
+    """
+    listed = texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    counted = listed.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("entity_texts"),
+        F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("checksum"),
+    )
+    alike = counted.where(F.col("entity_texts") >= policy.min_texts).groupBy("n_entity", "entity_texts", "checksum")
+    return listed.drop("copies").join(stored(alike.agg(F.min("entity").alias("entity")).drop("checksum")), "entity")
+
+
+def _unsafe_terms(protected: DataFrame, frequencies: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """Per ``text_hash``, each ``term`` that discloses too much of an entity there, and whether the broader one does."""
+    by_text = protected.groupBy("key.text_hash")
+    texts = stored(by_text.agg(F.count("*").alias("copies"), *(F.first(of).alias(of) for of in ("entities", "terms"))))
+    entities = stored(_entities(texts, policy))
+    terms = _each_term(texts.join(entities, "text_hash", "left_semi"), policy, "text_hash", "copies")
+    terms = stored(terms.join(frequencies, ["is_broad", "term"]))
 
-    levels = docs.select(F.posexplode_outer(let(_terms(text_or_empty()), with_broader)).alias("level", "terms"))
-    terms = levels.select((F.col("level") == 1).alias("is_broad"), F.explode("terms").alias("term"))
-    return terms.groupBy("is_broad", "term").count().where(F.col("count") >= policy.min_texts)
+    # One imagined document without the entity keeps its information above zero.
+    information = F.log((n_docs + 1) / F.col("n_entity"))
+
+    def discloses(both: str) -> Column:
+        return information + F.log(F.col(both) / F.col("n_term")) > policy.max_disclosure * information
+
+    # A term that would be safe even if it stood in every document of the entity need not be counted with it.
+    pairs = terms.join(entities, "text_hash").where(discloses("n_entity"))
+    together = pairs.groupBy("entity", "is_broad", "term", "n_entity", "entity_texts", "n_term")
+    together = together.agg(F.count("*").alias("shared_texts"), F.sum("copies").alias("n_both"))
+    revealing = stored(together.where(discloses("n_both") & (F.col("shared_texts") >= policy.min_texts)))
+
+    broad = revealing.where("is_broad").select("entity", F.col("term").alias("broad"), F.lit(True).alias("reveals"))
+    unsafe = revealing.where(~F.col("is_broad"))
+    unsafe = unsafe.withColumn("broad", policy.broader(F.col("term"))).join(broad, ["entity", "broad"], "left")
+    unsafe = stored(unsafe.select("entity", "term", F.coalesce("reveals", F.col("broad").isNull()).alias("remove")))
+    chosen = pairs.where(~F.col("is_broad")).join(unsafe, ["entity", "term"])
+    # A term that has to be removed for the sake of one entity is not merely generalised for another.
+    return chosen.groupBy("text_hash", "term").agg(F.max("remove").alias("remove"))

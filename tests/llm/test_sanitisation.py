@@ -100,3 +100,18 @@ def test_long_directories_of_different_people_lose_every_name_and_address(docume
     result = with_sanitised_text(documents(enumerate(texts))).orderBy("doc_id").select("sanitised").collect()
     expected = ["n* [EMAIL]\n" * 10_000 + "." * edition for edition in range(5)] + ["nobody"] * 20
     assert [row.sanitised for row in result] == expected
+
+
+def sanitised(documents, texts):
+    return [row.sanitised for row in with_sanitised_text(documents(enumerate(texts))).orderBy("doc_id").collect()]
+
+
+def test_a_name_is_replaced_however_far_it_stands_from_the_address(documents):
+    clean = [f"{'and so on ' * 50} kiln quay {n}" for n in range(200)]
+    far = [f"Kowalczyk {'and so on ' * 50}{n} kowalczyk@mail.example" for n in range(6)]
+    unnamed = [f"{n} kowalczyk@mail.example" for n in range(10, 20)]
+    mixed = [f"Quimby {'and so on ' * 50 * (n == 0)}{n} 10.1.2.3" for n in range(6)]
+    letters = far + unnamed + mixed
+    hidden = [text.replace("kowalczyk@mail.example", "[EMAIL]").replace("10.1.2.3", "[IP]") for text in letters]
+    expected = [text.replace("Kowalczyk", "k*").replace("Quimby", "q*") for text in hidden]
+    assert sanitised(documents, clean + letters) == clean + expected
