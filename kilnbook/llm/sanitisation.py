@@ -32,14 +32,15 @@ def initial(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity if it stands anywhere in the same document. It is unsafe if that happens in at
-    least ``min_texts`` different texts, so that neither chance nor exact copies count as evidence, and if its
-    disclosure PMI / IC is above ``max_disclosure``. ``broader`` maps a lower-case term to its generalisation.
+    A term co-occurs with an entity if it stands anywhere in the same document. It is unsafe if its disclosure PMI / IC
+    is above ``max_disclosure`` and the number of different texts that they share is significant at the level
+    ``max_chance``. Every word of a text meets its identifiers once, so the first shared text and its exact copies are
+    no evidence. ``broader`` maps a lower-case term to its generalisation.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     max_disclosure: float = 0.9
-    min_texts: int = 5
+    max_chance: float = 0.05
     broader: Callable[[Column], Column] = initial
 
 
@@ -125,13 +126,13 @@ def _each_term(rows: DataFrame, policy: Policy, *kept: str) -> DataFrame:
 
 
 def _document_frequencies(contents: DataFrame, policy: Policy) -> DataFrame:
-    """In how many of all documents each term and each broader term occurs. Rarer ones cannot be unsafe."""
+    """In how many of all documents each term and each broader term occurs, if it recurs at all."""
     counted = _each_term(contents, policy).groupBy("is_broad", "term").agg(F.count("*").alias("n_term"))
-    return counted.where(F.col("n_term") >= policy.min_texts)
+    return counted.where(F.col("n_term") > 1)
 
 
-def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's entities, with the numbers of documents and of different texts that mention them.
+def _entities(texts: DataFrame) -> DataFrame:
+    """Each text's recurring entities, with the numbers of documents and of different texts that mention them.
 
     Entities that stand in exactly the same texts are revealed by the same terms, so one of them speaks for all. This
     keeps a long directory from pairing each of its addresses with each of its names.
@@ -142,15 +143,32 @@ def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
         F.count("*").alias("entity_texts"),
         F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("checksum"),
     )
-    alike = counted.where(F.col("entity_texts") >= policy.min_texts).groupBy("n_entity", "entity_texts", "checksum")
+    alike = counted.where(F.col("entity_texts") > 1).groupBy("n_entity", "entity_texts", "checksum")
     return listed.drop("copies").join(stored(alike.agg(F.min("entity").alias("entity")).drop("checksum")), "entity")
 
 
+def _chance(n_docs: int) -> Column:
+    """A bound on the probability that a term which has met an entity once meets it in ``shared_texts`` by chance.
+
+    It is the hypergeometric chance that some ``shared_texts - 1`` of the term's other texts all mention the entity,
+    summed over all such choices. Each of the entity's texts puts its own words to this test, so the bound grows with
+    their number; otherwise an entity with many texts would collect many coincidences.
+    """
+    term_texts = F.col("n_term") - F.col("n_both") + F.col("shared_texts")
+
+    def meet_again(total: Column, met: Column) -> Column:
+        return total + F.log((term_texts - met) / met * (F.col("entity_texts") - met) / (n_docs - met))
+
+    log_chance = F.aggregate(F.sequence(F.lit(1), F.col("shared_texts") - 1), F.lit(0.0), meet_again)
+    tries = F.col("entity_texts") / F.col("shared_texts")
+    return F.least(F.when(F.col("shared_texts") > 1, tries * F.exp(log_chance)), F.lit(1.0))
+
+
 def _unsafe_terms(protected: DataFrame, frequencies: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
     """Per ``text_hash``, each ``term`` that discloses too much of an entity there, and whether the broader one does."""
     by_text = protected.groupBy("key.text_hash")
     texts = stored(by_text.agg(F.count("*").alias("copies"), *(F.first(of).alias(of) for of in ("entities", "terms"))))
-    entities = stored(_entities(texts, policy))
+    entities = stored(_entities(texts))
     terms = _each_term(texts.join(entities, "text_hash", "left_semi"), policy, "text_hash", "copies")
     terms = stored(terms.join(frequencies, ["is_broad", "term"]))
 
@@ -164,10 +182,10 @@ def _unsafe_terms(protected: DataFrame, frequencies: DataFrame, n_docs: int, pol
     pairs = terms.join(entities, "text_hash").where(discloses("n_entity"))
     together = pairs.groupBy("entity", "is_broad", "term", "n_entity", "entity_texts", "n_term")
     together = together.agg(F.count("*").alias("shared_texts"), F.sum("copies").alias("n_both"))
-    revealing = stored(together.where(discloses("n_both") & (F.col("shared_texts") >= policy.min_texts)))
+    revealing = stored(together.where(discloses("n_both")))
 
     broad = revealing.where("is_broad").select("entity", F.col("term").alias("broad"), F.lit(True).alias("reveals"))
-    unsafe = revealing.where(~F.col("is_broad"))
+    unsafe = revealing.where(~F.col("is_broad") & (_chance(n_docs) <= policy.max_chance))
     unsafe = unsafe.withColumn("broad", policy.broader(F.col("term"))).join(broad, ["entity", "broad"], "left")
     unsafe = stored(unsafe.select("entity", "term", F.coalesce("reveals", F.col("broad").isNull()).alias("remove")))
     chosen = pairs.where(~F.col("is_broad")).join(unsafe, ["entity", "term"])

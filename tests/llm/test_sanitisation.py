@@ -115,3 +115,16 @@ def test_a_name_is_replaced_however_far_it_stands_from_the_address(documents):
     hidden = [text.replace("kowalczyk@mail.example", "[EMAIL]").replace("10.1.2.3", "[IP]") for text in letters]
     expected = [text.replace("Kowalczyk", "k*").replace("Quimby", "q*") for text in hidden]
     assert sanitised(documents, clean + letters) == clean + expected
+
+
+def test_people_in_two_to_four_texts_lose_their_names_but_chance_words_stay(documents):
+    clean = [f"write to the kiln quay zone {n}" for n in range(200)]
+    people = {"Kowalczyk": 2, "Quimby": 3, "Zebulon": 4}
+    cases = {
+        f"{name} {n} write to p{count}@mail.example": f"{name[0].lower()}* {n} write to [EMAIL]"
+        for name, count in people.items()
+        for n in range(count)
+    }
+    by_chance = ["heron write to one@mail.example", *(f"{'walrus ' * (n < 2)}{n} all@mail.example" for n in range(60))]
+    cases |= {text: re.sub(r"\S+@\S+", "[EMAIL]", text) for text in by_chance}
+    assert sanitised(documents, [*clean, *cases]) == [*clean, *cases.values()]
