@@ -1,8 +1,9 @@
 """Finds benchmark items in a corpus, whether copied or reworded.
 
 Every passage of every document is projected into a latent semantic space and compared by cosine with the passages of
-the items. Around each close pair, the item is aligned with the document by a longest common subsequence of words. Each
-word counts by its inverse document frequency, so function words alone prove nothing. The corpus is not shuffled.
+the items. A lookup of word hashes adds the pairs that share a verbatim run, whatever their cosine. Around each pair,
+the item is aligned with the document by a longest common subsequence of words. Each word counts by its inverse document
+frequency, so function words alone prove nothing. The corpus is not shuffled.
 """
 
 import math
@@ -46,7 +47,8 @@ class Search:
     The space has ``rank`` dimensions and is fitted on all items and about ``fit_passages`` corpus passages. A pair
     of passages is a candidate from ``min_cosine`` on. The more items share the space, the less an excerpt stands out
     from the words around it, so that limit is lowered until it finds the share ``recall`` of trial excerpts; but not
-    below 0.3, which many unrelated passages reach. A candidate is confirmed in any of these cases:
+    below 0.3, which many unrelated passages reach. Verbatim copies are candidates at any cosine. A candidate is
+    confirmed in any of these cases:
 
     - the document repeats ``verbatim_words`` consecutive words of the item, or all words of a shorter one;
     - the common subsequence carries ``min_evidence`` nats and ``min_overlap`` of the item's weight;
@@ -109,6 +111,42 @@ def _match(matcher: Callable[[], "_Matcher"], batch: pa.Array) -> pa.Array:
     return matcher().matches(batch)
 
 
+class _VerbatimRuns:
+    """The items' runs of ``verbatim_words`` words and the shorter items as a whole, by hash."""
+
+    def __init__(self, items: Passages, search: Search):
+        lengths = np.diff(items.offsets)
+        widths = np.where(lengths >= search.min_words, np.minimum(lengths, search.verbatim_words), 0)
+        self._widths, self._n_queries = np.unique(widths[widths > 0]), len(items.text)
+        hashes, queries = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for width in self._widths:
+            starts = ranges(items.offsets[:-1], np.where(widths == width, lengths - width + 1, 0))
+            hashes.append(window_hashes(items.words, width)[starts])
+            queries.append(items.holding(starts))
+        distinct, run = np.unique(np.concatenate(hashes), return_inverse=True)
+        self._runs, self._holders = pd.Index(distinct), np.unique(run * self._n_queries + np.concatenate(queries))
+
+    def found_in(self, passages: Passages) -> np.ndarray:
+        """Two rows: the passages in which a listed run begins, in order, and the numbers of those runs."""
+        found = [np.empty((2, 0), np.int64)]
+        for width in self._widths:
+            run = self._runs.get_indexer(window_hashes(passages.words, width))
+            starts = np.flatnonzero(run >= 0)
+            passage = passages.holding(starts)
+            in_one_text = starts + width <= passages.offsets[passages.text[passage] + 1]
+            found.append(np.stack([passage, run[starts]])[:, in_one_text])
+        return np.unique(np.hstack(found), axis=1)
+
+    def pairs(self, found: np.ndarray, passages: range, queries: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which of some passages share a ``found`` run with which of some item passages, as places in the ranges."""
+        passage, run = found[:, slice(*np.searchsorted(found[0], [passages.start, passages.stop]))]
+        start, end = np.searchsorted(self._holders, run * self._n_queries + [[queries.start], [queries.stop]])
+        for first, last in batch_bounds(end - start, WORDS_AT_ONCE):
+            counts = (end - start)[first:last]
+            query = self._holders[ranges(start[first:last], counts)] % self._n_queries
+            yield np.repeat(passage[first:last], counts) - passages.start, query - queries.start
+
+
 class _Matcher:
     """One block of benchmark items, prepared for searching."""
 
@@ -127,6 +165,7 @@ class _Matcher:
         starts = ranges(offsets[:-1], np.maximum(self._lengths - search.verbatim_words + 1, 0))
         self._runs = pd.Index(np.unique((window_hashes(words, search.verbatim_words) + mix(owner))[starts]))
         self._min_cosine = min(search.min_cosine, max(CHANCE_COSINE, self._excerpt_cosine(starts, owner)))
+        self._verbatim = _VerbatimRuns(self._items, search)
 
     def matches(self, batch: pa.Array) -> pa.Array:
         """For each text, its best confirmed match with each item."""
@@ -162,11 +201,16 @@ class _Matcher:
         return math.floor(100 * np.quantile(cosines.max(axis=(1, 2)), 1 - self._search.recall)) / 100
 
     def _regions(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
-        """For close pairs of passages: the text, the item, the range of words that could hold it, and the cosine."""
+        """For each candidate: the text, the item, the range of words that could hold it, and the cosine."""
+        copied = self._verbatim.found_in(passages)
         for first, latent in self._space.embed(passages):
             for first_query in range(0, len(self._queries), QUERIES_AT_ONCE):
                 cosines = latent @ self._queries[first_query : first_query + QUERIES_AT_ONCE].T
-                row, column = np.divmod(np.flatnonzero(cosines >= self._min_cosine), cosines.shape[1])
+                candidates = cosines >= self._min_cosine
+                rows, columns = range(first, first + len(latent)), range(first_query, first_query + cosines.shape[1])
+                for row, column in self._verbatim.pairs(copied, rows, columns):
+                    candidates[row, column] = True
+                row, column = np.divmod(np.flatnonzero(candidates), cosines.shape[1])
                 passage, query = first + row, first_query + column
                 text, item = passages.text[passage], self._items.text[query]
                 aligned = passages.offsets[text] + passages.position[passage] - self._items.position[query]

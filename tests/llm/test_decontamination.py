@@ -98,6 +98,21 @@ def test_short_excerpts_of_a_large_benchmark_are_recalled(spark, text_data, medi
     assert len(found) >= 0.9 * 600
 
 
+def test_every_verbatim_copy_of_a_short_item_or_excerpt_is_found(spark, text_data, medium_data):
+    width, draw = Search().verbatim_words, random.Random(5)
+    hosts = [re.findall(r"[a-z]+", text.lower()) for (text,) in rows_of(medium_data, "documents", "text")]
+    corpus_words = [word for host in hosts for word in host]
+    items = [draw.choices(corpus_words, k=5 + at % 8 if at < 600 else draw.randint(25, 60)) for at in range(3000)]
+    for host, item in zip(hosts[:900], items):
+        start, at = draw.randint(0, max(len(item) - width, 0)), draw.randint(0, len(host))
+        host[at:at] = item[start : start + width]
+
+    data = text_data(documents=enumerate(map(" ".join, hosts)), benchmark=enumerate(map(" ".join, items)))
+    found = {(row.doc_id, item) for row in queries.benchmark_leaks(spark, data).collect() for item in row.item_ids}
+    short, excerpts = {(at, at) for at in range(600)}, {(at, at) for at in range(600, 900)}
+    assert (len(found & short), len(found & excerpts), len(found - short - excerpts)) == (600, 300, 0)
+
+
 def test_answers_excerpts_and_odd_rows_with_the_benchmark_in_blocks(documents, frame):
     question, story, short = prose(1, 40), prose(2, 600), prose(3, 7)
     items = [(1, question, "Port Zindle"), (2, story, None), (2, story, None), (None, short, ""), (4, "the", None)]
