@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilnbook.session import new_work_folder
+
 # Probabilities are compared in steps of 1/100,000 for the area under the curve.
 _PROBABILITY_STEPS = 100_000
 
@@ -27,7 +29,11 @@ def fit_classifier(cases: DataFrame, features: Sequence[str], label: str) -> Pip
     observed = derive.transform(cases).select(*names, F.col(label).cast("double").alias("label"))
     neutral = cases.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in names), F.col("id").cast("double"))
     regression = LogisticRegression(regParam=1e-4, tol=1e-5).fit(assemble.transform(observed.union(neutral)))
-    return PipelineModel([derive, assemble, regression])
+    # A fresh model holds the session in its training summary, and a session that has ever made an Observation
+    # cannot be sent to tasks. A saved model has no summary.
+    saved = new_work_folder(cases.sparkSession)
+    regression.save(saved)
+    return PipelineModel([derive, assemble, LogisticRegressionModel.load(saved)])
 
 
 def add_probability(cases: DataFrame, model: PipelineModel) -> DataFrame:

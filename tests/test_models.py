@@ -6,6 +6,7 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kilnbook.models import anomalies
@@ -280,3 +281,13 @@ def test_stored_profiles_find_the_overheating_in_runs_that_they_have_not_seen(sp
     ordinary = (scored.temperature < 100) & (scored.temperature < level + 10)
     assert scored.is_anomaly[overheated].mean() >= 0.9
     assert scored.is_anomaly[ordinary].mean() <= 0.05
+
+
+def test_overheating_is_predicted_in_a_session_that_has_observed_a_job(spark, frame):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    times = [datetime(2026, 3, day) for day in range(1, 11)]
+    rows = [(name, time, celsius, "on", time.date()) for time in times for name, celsius in (("A", 50.0), ("B", 120.0))]
+    predicted = predict_overheating(frame(rows, "sensor_raw"), test_days=1).collect()
+    assert {row.sensor_id: row.probability > 0.5 for row in predicted} == {"A": False, "B": True}
