@@ -9,7 +9,8 @@ from kilnbook.operators.keyed import latest_per_key
 from kilnbook.operators.readings import add_fahrenheit, has_long_sensor_id
 from kilnbook.operators.skew import balanced_join
 from kilnbook.session import checkpointed
-from kilnbook.sources.deliveries import GOOD, normal_elements, parse_json_writes, read_files, run_date_in_name
+from kilnbook.sources.deliveries import GOOD, normal_elements, parse_json_writes, run_date_in_name
+from kilnbook.sources.file_tree import read_file_tree
 from kilnbook.sources.folder_table import BY_RUN_DATE, FolderTable, by_column, table_for
 from kilnbook.sources.tables import Ledger
 
@@ -35,7 +36,7 @@ def pick_up_rewrites(landing: str, staging: str, table: FolderTable) -> DataFram
     """
     ledger = Ledger(table, f"{staging}/seen", _SEEN_FILES)
     known = latest_per_key(ledger.read(), ["file_path"], ["load"]).drop("load")
-    files = read_files(table.spark, landing, "*.json").withColumn("digest", F.sha2("body", 256))
+    files = read_file_tree(table.spark, landing, "json").withColumn("digest", F.sha2("body", 256))
     digest, verdict = F.col("digest"), F.col("verdict")
     changed = files.join(known, "file_path", "left").where(~digest.eqNullSafe(F.col("seen_digest")))
     outcome = first_reason(rejected=verdict != GOOD, unchanged=digest == F.col("good_digest"), loaded=F.lit(True))
