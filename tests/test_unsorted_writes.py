@@ -48,3 +48,10 @@ def test_the_load_writes_readings_as_they_come(spark, impatient, work):
 def test_landing_writes_readings_as_they_come(spark, impatient, work):
     landing = etl.landing_folder(spark, work)
     assert_complete(landing.read(landing.replace(impatient, RUN_DATES)))
+
+
+def test_the_daily_job_writes_readings_as_they_come(spark, impatient, work, monkeypatch):
+    monkeypatch.setattr(etl, "spread_over_cores", lambda rows, *order: rows)
+    table = tables.readings_table(spark, f"{work}/readings")
+    etl.sensor_etl(impatient, etl.SensorFolders.under(work), table, RUN_DATES)
+    assert_complete(table.read())
