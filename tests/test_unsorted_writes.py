@@ -55,3 +55,8 @@ def test_the_daily_job_writes_readings_as_they_come(spark, impatient, work, monk
     table = tables.readings_table(spark, f"{work}/readings")
     etl.sensor_etl(impatient, etl.SensorFolders.under(work), table, RUN_DATES)
     assert_complete(table.read())
+
+
+def test_staging_writes_readings_as_they_come(spark, impatient, work):
+    staging = etl.staging_folder(spark, work)
+    assert_complete(staging.read(staging.replace(impatient, RUN_DATES)))
