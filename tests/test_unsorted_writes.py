@@ -60,3 +60,9 @@ def test_the_daily_job_writes_readings_as_they_come(spark, impatient, work, monk
 def test_staging_writes_readings_as_they_come(spark, impatient, work):
     staging = etl.staging_folder(spark, work)
     assert_complete(staging.read(staging.replace(impatient, RUN_DATES)))
+
+
+def test_the_extract_of_a_large_input_writes_readings_as_they_come(spark, impatient, work, monkeypatch):
+    monkeypatch.setattr(etl, "spread_over_cores", lambda rows, *order: rows)
+    hand_off = etl.extract(impatient, work, RUN_DATES)
+    assert_complete(etl.landing_folder(spark, work).read(hand_off))
