@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilnbook.plans.sensors import etl
-from kilnbook.sources import tables
+from kilnbook.sources import formats, tables
 
 RUN_DATES = [date(2026, 3, 2), date(2026, 3, 3)]
 BATCHES, BATCH_ROWS = 150, 1000
@@ -66,3 +66,15 @@ def test_the_extract_of_a_large_input_writes_readings_as_they_come(spark, impati
     monkeypatch.setattr(etl, "spread_over_cores", lambda rows, *order: rows)
     hand_off = etl.extract(impatient, work, RUN_DATES)
     assert_complete(etl.landing_folder(spark, work).read(hand_off))
+
+
+def test_json_arrays_are_written_as_they_fill_up(spark, impatient, work):
+    formats.write_json_batch(impatient, f"{work}/out", "ds")
+    assert_complete(formats.read_json_batch(spark, f"{work}/out", impatient.schema))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_json_rows_reach_their_folders_when_arrays_are_closed_early(spark, work):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id", "nullif(int(id % 50), 7) AS part")
+    formats.write_json_batch(rows, f"{work}/out", "part", file_bytes=20_000)
+    assert sorted(formats.read_json_batch(spark, f"{work}/out", rows.schema).collect()) == rows.collect()
