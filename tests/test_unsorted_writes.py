@@ -78,3 +78,9 @@ def test_json_rows_reach_their_folders_when_arrays_are_closed_early(spark, work)
     rows = spark.range(0, 30_000, 1, 1).selectExpr("id", "nullif(int(id % 50), 7) AS part")
     formats.write_json_batch(rows, f"{work}/out", "part", file_bytes=20_000)
     assert sorted(formats.read_json_batch(spark, f"{work}/out", rows.schema).collect()) == rows.collect()
+
+
+def test_a_table_with_run_dates_takes_appended_rows_as_they_come(spark, impatient, work):
+    table = tables.readings_table(spark, work)
+    tables.append_readings(impatient, table)
+    assert_complete(table.read())
