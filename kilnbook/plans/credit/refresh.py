@@ -20,7 +20,7 @@ from kilnbook.operators.scoring import (
 )
 from kilnbook.operators.validation import invalid_records, require_rows, valid_records, validate_records
 from kilnbook.schemas import AMOUNT_COLUMNS, MAX_GRADE_LENGTH, MAX_KEY_LENGTH, SCORE_COLUMNS, SCORE_REQUEST
-from kilnbook.session import checkpointed
+from kilnbook.session import checkpointed, stored
 from kilnbook.sources.folder_table import store, table_for
 from kilnbook.sources.tables import Table, ensure_table, full_refresh, store_changes
 
@@ -67,13 +67,17 @@ def credit_refresh(
 def _score_and_update(
     customers: DataFrame, table: Table, folder: str, seed: int, scorer: Scorer | None, among: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Returns the customers who were scored, as they were before, and their new scores."""
-    checked = checkpointed(validate_records(customers, SCORE_REQUEST))
+    """Returns the customers who were scored, as they were before, and their new scores.
+
+    Spark takes validated rows for far smaller than they are, also after a checkpoint, and would broadcast millions
+    of scores. Stored rows have their true size.
+    """
+    checked = stored(validate_records(customers, SCORE_REQUEST))
     store(invalid_records(checked), f"{folder}/unscorable", gather=True)
     scorable = valid_records(checked)
     scores = score_customers(scorable, seed, scorer)
     if scorer is not None:
-        scores = checkpointed(scores)
+        scores = stored(scores)
     if not scorable.isEmpty():
         table.update(scores, "user_id", SCORE_COLUMNS, among)
     return scorable, scores

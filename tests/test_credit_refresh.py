@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from kilnbook.operators.scorers import formula_scorer
 from kilnbook.plans.credit import refresh
 from kilnbook.sources.folder_table import FolderTable
 from kilnbook.sources.tables import customers_table, ensure_table
 from tests.support.by_hand import score_and_grade
-from tests.support.frames import bag
+from tests.support.frames import bag, plan_of
 
 THEN, NOW = datetime(2025, 1, 1), datetime(2026, 3, 30)
 STORED = [
@@ -92,3 +93,23 @@ def test_merging_a_feed_again_changes_no_stored_value(frame, stored, work):
     assert bag(merged.select("outcome")) == {("updated",): 1, ("inserted",): 1, ("unchanged",): 2}
     assert bag(refresh.merge_feed(feed, stored, work).select("outcome")) == {("unchanged",): 4}
     assert bag(stored.read()) == bag(merged.drop("outcome"))
+
+
+def test_scores_above_the_broadcast_limit_are_not_sent_to_every_task(spark, work, monkeypatch):
+    feed = spark.range(20_000).selectExpr("id AS line_id", "md5(string(id)) AS user_id", "1 AS income", "1 AS loan_amt")
+    table, plans = customers_table(spark, f"{work}/customers"), []
+    refresh.reload_customers(feed, table, work, NOW)
+    replace = table.replace
+
+    def record_plan(rows):
+        plans.append(plan_of(rows))
+        replace(rows)
+
+    monkeypatch.setattr(table, "replace", record_plan)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        refresh.credit_refresh(table, work, scorer=formula_scorer())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+    assert table.read().where("credit_score IS NOT NULL").count() == 20_000
