@@ -84,3 +84,7 @@ def test_a_table_with_run_dates_takes_appended_rows_as_they_come(spark, impatien
     table = tables.readings_table(spark, work)
     tables.append_readings(impatient, table)
     assert_complete(table.read())
+
+
+def test_run_dates_are_overwritten_as_their_rows_come(impatient, work):
+    assert_complete(tables.overwrite_run_date(impatient, work, RUN_DATES).read())
