@@ -44,11 +44,11 @@ CHANCE_COSINE = 0.3
 class Search:
     """How candidates are found, and what confirms them.
 
-    The space has ``rank`` dimensions and is fitted on all items and about ``fit_passages`` corpus passages. A pair
-    of passages is a candidate from ``min_cosine`` on. The more items share the space, the less an excerpt stands out
-    from the words around it, so that limit is lowered until it finds the share ``recall`` of trial excerpts; but not
-    below 0.3, which many unrelated passages reach. Verbatim copies are candidates at any cosine. A candidate is
-    confirmed in any of these cases:
+    The space has ``rank`` dimensions and is fitted on all items and the whole corpus, which weighs as much as the items
+    but no more than ``fit_passages`` of their passages. A pair of passages is a candidate from ``min_cosine`` on. The
+    more items share the space, the less an excerpt stands out from the words around it, so that limit is lowered until
+    it finds the share ``recall`` of trial excerpts; but not below 0.3, which many unrelated passages reach. Verbatim
+    copies are candidates at any cosine. A candidate is confirmed in any of these cases:
 
     - the document repeats ``verbatim_words`` consecutive words of the item, or all words of a shorter one;
     - the common subsequence carries ``min_evidence`` nats and ``min_overlap`` of the item's weight;

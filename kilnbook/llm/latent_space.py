@@ -6,6 +6,7 @@ partition multiplies its own passages with the current basis, and Spark adds up
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnbook.llm.arrays import Texts, first_of_runs, offsets_of, owners_of, ranges
-from kilnbook.llm.tasks import small_batches, summed
+from kilnbook.llm.tasks import batch_udf, small_batches, summed
 from kilnbook.session import stored
 
 N_FEATURES = 1 << 15
@@ -23,7 +24,8 @@ PADDING = N_FEATURES
 STRIDE = 16
 OVERSAMPLING = 10
 POWER_STEPS = 3
-PASSAGES_PER_TASK = 8_000
+FEWEST_PASSAGES_PER_TASK = 8_000
+MOST_PASSAGES_PER_TASK = 1_000_000
 ROWS_AT_ONCE = 512
 LEVELLING = 0.75
 
@@ -123,24 +125,28 @@ def features_of(words: np.ndarray) -> np.ndarray:
 def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, fit_passages: int, seed: int = 0) -> LatentSpace:
     """Fit a space in which to compare passages of the ``text`` of ``docs`` with those of ``queries``.
 
-    Document frequencies are counted over the blocks of all documents. The SVD sees all queries and about
-    ``fit_passages`` corpus passages, from documents chosen by a hash of their text. Both sides get the same total
-    weight, so that the space keeps the words that set the queries apart however large the corpus is.
+    Document frequencies are counted over the blocks of all documents, and the SVD sees every passage of both sides.
+    The corpus as a whole gets the weight of the queries, or that of ``fit_passages`` query passages if this is less,
+    so that the space keeps the words that set the queries apart however large the corpus is. The texts are split
+    into words once; the passes of the SVD read their stored features, which take two bytes a word.
     """
-    corpus, queries = (rows.select(F.make_valid_utf8("text").alias("text")) for rows in (docs, queries))
+    text = F.make_valid_utf8("text")
+    packed = batch_udf(_packed_blocks, "binary")(text).alias("blocks")
+    corpus = stored(docs.select(packed))
     frequencies = summed(corpus, _add_frequencies, (N_FEATURES + 1,))
     n_blocks = frequencies[PADDING]
     idf = np.log1p((n_blocks + 1) / (frequencies + 1)).astype(np.float32)
     idf[PADDING] = 0
 
-    n_words = F.regexp_count("text", F.lit(r"\S+"))
+    n_words = F.regexp_count(text, F.lit(r"\S+"))
     n_queries = queries.agg(F.sum(F.ceil(n_words / STRIDE))).first()[0] or 1
-    n_sampled = min(n_blocks, fit_passages)
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
-    sample_weight = min(1.0, float(n_queries / (n_sampled + 1)))
-    sample = corpus.where(draw * n_blocks < fit_passages).withColumn("weight", F.lit(sample_weight))
-    both = sample.union(queries.withColumn("weight", F.lit(1.0)))
-    fitted = stored(both).coalesce(int(n_sampled + n_queries) // PASSAGES_PER_TASK + 1)
+    corpus_weight = float(min(n_blocks, n_queries, fit_passages) / max(n_blocks, 1))
+    full_weight = F.lit(1.0).alias("weight")
+    both = corpus.withColumn("weight", F.lit(corpus_weight)).union(stored(queries.select(packed, full_weight)))
+    # Every task sends on a whole product, so there are no more of them than the cores or the size call for.
+    n_passages, cores = int(n_blocks + n_queries), docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, n_passages // FEWEST_PASSAGES_PER_TASK + 1), n_passages // MOST_PASSAGES_PER_TASK)
+    fitted = both.coalesce(n_tasks)
 
     product = np.random.default_rng(seed).standard_normal((N_FEATURES + 1, rank + OVERSAMPLING), np.float32)
     for _ in range(POWER_STEPS):
@@ -151,10 +157,38 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, fit_passage
     return LatentSpace(idf, idf[:, None] * (basis @ rotation[:, strongest]))
 
 
+def _packed_blocks(texts: pa.Array) -> pa.Array:
+    """The features of each text's blocks, as 16-bit numbers."""
+    passages = Passages.of(texts)
+    n_passages = np.bincount(passages.text, minlength=len(texts))
+    blocks, offsets = passages.blocks.astype(np.uint16), offsets_of(n_passages + (n_passages > 0))
+    return pa.array([blocks[start:end].tobytes() for start, end in pairwise(offsets.tolist())], pa.binary())
+
+
+def _unpacked_blocks(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.uint16).reshape(-1, STRIDE)
+
+
+def _row_sums(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each column of ``chosen``, the sum of the rows that it names. A product with ones is the fastest sum."""
+    terms = rows.take(chosen, axis=0).reshape(len(chosen), -1)
+    sums = np.ones(len(chosen), rows.dtype).dot(terms) if len(chosen) > 1 else terms
+    return sums.reshape(-1, rows.shape[1])
+
+
+def _block_sums(vectors: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """For each block, the sum of its features' vectors."""
+    sums = np.empty((len(blocks), vectors.shape[1]), vectors.dtype)
+    step = ROWS_AT_ONCE // STRIDE
+    for start in range(0, len(blocks), step):
+        sums[start : start + step] = _row_sums(vectors, blocks[start : start + step].T)
+    return sums
+
+
 def _add_frequencies(total: np.ndarray, batch: pa.RecordBatch) -> None:
     """Count the blocks that hold each feature. The padding feature counts all blocks."""
-    for texts in small_batches(batch["text"]):
-        blocks = np.sort(Passages.of(texts).blocks, axis=1)
+    for packed in small_batches(batch["blocks"]):
+        blocks = np.sort(_unpacked_blocks(packed).astype(np.int32), axis=1)
         distinct = first_of_runs(blocks.ravel())
         distinct[::STRIDE] = True
         total[:PADDING] += np.bincount(blocks.ravel()[distinct], minlength=N_FEATURES + 1)[:PADDING]
@@ -170,21 +204,66 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
 
 def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times ``basis``, where the rows of A are the unit TF-IDF vectors of passages, scaled by their weight."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis.T))
+    shared = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(idf[:, None] * basis))
 
     def add_passages(total: np.ndarray, batch: pa.RecordBatch) -> None:
         text_weights = batch["weight"].to_numpy()
-        for part in small_batches(batch["text"]):
-            passages = Passages.of(part)
-            features = np.hstack([passages.blocks[passages.block], passages.blocks[passages.block + 1]]).astype(np.intp)
-            counts = (features[:, :, None] == features[:, None, :]).sum(axis=2)
-            values = idf[features]
-            values *= np.sqrt(text_weights[passages.text] / (counts * values**2).sum(axis=1))[:, None]
-            for direction, result in zip(shared.value, total):
-                coordinates = np.einsum("ij,ij->i", direction[features], values)
-                result += np.bincount(features.ravel(), (values * coordinates[:, None]).ravel(), N_FEATURES + 1)
-            text_weights = text_weights[len(part) :]
-
-    product = summed(texts, add_passages, basis.T.shape, np.float32).T
+        for packed in small_batches(batch["blocks"]):
+            _add_gram_product(total, packed, text_weights[: len(packed)], idf, shared.value)
+            text_weights = text_weights[len(packed) :]
+
+    product = idf[:, None] * summed(texts, add_passages, basis.shape, np.float32)
     shared.destroy()
     return product
+
+
+def _add_gram_product(
+    total: np.ndarray, packed: pa.Array, weights: np.ndarray, idf: np.ndarray, vectors: np.ndarray
+) -> None:
+    """Project each passage onto ``vectors``, and add the result to the row of each of its words.
+
+    Both ways lead through the blocks, so that a word is handled once although it stands in two passages.
+    """
+    blocks = _unpacked_blocks(packed)
+    n_blocks = pc.binary_length(packed).to_numpy() // (STRIDE * blocks.itemsize)
+    n_passages = np.maximum(n_blocks - 1, 0)
+    if not n_passages.any():
+        return
+    first = ranges(offsets_of(n_blocks)[:-1], n_passages)
+    scale = np.zeros((len(blocks) - 1, 1), np.float32)
+    scale[first, 0] = np.repeat(weights, n_passages) / _squared_norms(blocks, first, idf)
+
+    sums = _block_sums(vectors, blocks)
+    coordinates = sums[:-1] + sums[1:]
+    coordinates *= scale
+    sums[0], sums[-1] = coordinates[0], coordinates[-1]
+    np.add(coordinates[:-1], coordinates[1:], out=sums[1:-1])
+    _add_to_features(total, blocks, sums)
+
+
+def _squared_norms(blocks: np.ndarray, first: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared lengths of the TF-IDF vectors of the passages that begin with the blocks ``first``."""
+    features = np.sort(np.hstack([blocks[first], blocks[first + 1]], dtype=np.int32), axis=1).ravel()
+    distinct = first_of_runs(features)
+    distinct[:: 2 * STRIDE] = True
+    starts = np.flatnonzero(distinct)
+    values = np.zeros((len(first), 2 * STRIDE), np.float32)
+    values.ravel()[starts] = np.diff(starts, append=len(features))
+    values *= idf.take(features).reshape(values.shape)
+    return np.einsum("ij,ij->i", values, values)
+
+
+def _add_to_features(total: np.ndarray, blocks: np.ndarray, rows: np.ndarray) -> None:
+    """Add each block's row to the total of each of its features. Equally frequent features are summed together."""
+    holders = np.argsort(blocks.ravel(), kind="stable") // STRIDE
+    counts = np.bincount(blocks.ravel())[:PADDING]
+    starts, present = offsets_of(counts), np.flatnonzero(counts)
+    present = present[np.argsort(counts[present])]
+    for alike in np.split(present, np.flatnonzero(np.diff(counts[present])) + 1):
+        repeats = np.arange(counts[alike[0]])[:, None]
+        step = ROWS_AT_ONCE // (len(repeats) + 2) + 1
+        for at in range(0, len(alike), step):
+            features = alike[at : at + step]
+            sums = _row_sums(rows, holders.take(starts[features] + repeats))
+            sums += total.take(features, axis=0)
+            total[features] = sums

@@ -36,6 +36,21 @@ def test_the_randomised_svd_captures_as_much_as_the_exact_one(documents):
     assert np.linalg.norm(matrix / norms @ space.vectors, axis=0) == pytest.approx(exact, rel=0.01)
 
 
+def test_every_passage_of_the_corpus_enters_the_svd(documents):
+    texts, items = [edited(prose(seed % 6, 20 + seed), seed, 6) for seed in range(60)], [prose(9, 32), prose(10, 32)]
+    docs = documents(enumerate([None, *texts, "", "?!"]))
+    space = fit_latent_space(docs, documents(enumerate(items)), rank=8, fit_passages=4)
+    passages = Passages.of(pa.array(texts + items))
+    matrix = np.zeros((len(passages.block), N_FEATURES + 1))
+    for row, block in zip(matrix, passages.block):
+        np.add.at(row, passages.blocks[block : block + 2].ravel(), 1)
+    weights = np.where(passages.text < len(texts), 4 / len(Passages.of(pa.array(texts)).blocks), 1)
+    matrix *= (np.sqrt(weights) / np.linalg.norm(matrix * space.idf, axis=1))[:, None]
+    exact = np.linalg.svd(matrix * space.idf, compute_uv=False)[:8]
+    assert np.linalg.norm(matrix @ space.vectors, axis=0) == pytest.approx(exact, rel=0.05)
+    assert space.vectors[np.setdiff1d(passages.blocks, N_FEATURES)].any(axis=1).all()
+
+
 def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, text_data, medium_data):
     items = dict(rows_of(medium_data, "benchmark", "item_id", "text"))
     docs, draw, expected = dict(rows_of(medium_data, "documents", "doc_id", "text")), random.Random(2), set()
