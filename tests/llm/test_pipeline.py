@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from kilnbook.llm import queries
+from kilnbook.llm import latent_space, queries
 from kilnbook.llm.datasets import read_texts
 from kilnbook.llm.language_models import train_word_model
 from kilnbook.llm.likelihood import with_likelihoods
@@ -101,3 +101,18 @@ def test_operators_replace_only_the_columns_that_they_add(documents, frame):
 )
 def test_empty_tables_give_no_rows(spark, text_data, query):
     assert query(spark, text_data()).collect() == []
+
+
+def test_leaks_are_sought_in_a_space_fitted_on_all_documents(spark, text_data, monkeypatch):
+    item, texts = prose(1000, 40), [prose(seed, 2000) for seed in range(300)]
+    data = text_data(documents=enumerate([f"{texts[0]} {item}", *texts[1:]]), benchmark=[(1, item)])
+    product, rows_per_pass = latent_space._gram_product, []
+
+    def counted(rows, *arguments):
+        rows_per_pass.append(rows.count())
+        return product(rows, *arguments)
+
+    monkeypatch.setattr(latent_space, "_gram_product", counted)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, read_texts(spark, data, "documents"), data)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, len(texts)))
+    assert rows_per_pass == [len(texts) + 1] * latent_space.POWER_STEPS
