@@ -72,3 +72,9 @@ def test_a_header_alone_is_no_rows_and_another_header_is_an_error(spark, tmp_pat
     (tmp_path / "staged.csv").write_text(",".join(reversed(STAGED_READING.names)) + "\n")
     with pytest.raises(Py4JJavaError, match="header"):
         read_csv_stage(spark, str(tmp_path), STAGED_READING).collect()
+
+
+def test_a_large_task_divides_its_csv_into_files_of_bounded_size(spark, work):
+    write_csv_stage(spark.range(0, 1_200_000, 1, 1), f"{work}/out")
+    records = [len(file.read_text().splitlines()) - 1 for file in Path(work, "out").glob("part-*")]
+    assert sorted(records) == [200_000, 500_000, 500_000]
