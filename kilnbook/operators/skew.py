@@ -15,6 +15,9 @@ from kilnbook.session import shuffle_partitions
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
 
+# A task is given about this many rows if it has to keep a group for nearly each.
+GROUPS_PER_TASK = 400_000
+
 # Spark's frequent-items sketch takes at most a million counters.
 _MOST_HOT_KEYS = 100_000
 _COUNTERS_PER_ITEM = 10
@@ -76,6 +79,18 @@ def route_by_key_size(
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def aggregate_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``aggregate``, which groups by at least ``keys``, to rows that are mostly alone in their group.
+
+    Aggregating such rows where they are read saves nothing, and holds a whole split of the input in memory. They are
+    therefore dealt out first, over as many tasks as their number calls for. Only hot keys collapse before the shuffle.
+    """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / GROUPS_PER_TASK))
+    return route_by_key_size(rows, keys, lambda ordinary: aggregate(ordinary.repartition(n_tasks, *keys)), aggregate)
+
+
 def split_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key. ``how`` is inner, left, left_semi or left_anti.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kilnbook.functions.temperature import is_anomaly, is_finite, is_normal
 from kilnbook.operators.readings import keep_measured
 from kilnbook.operators.sequences import with_absent_dates
+from kilnbook.operators.skew import aggregate_small_groups
 
 
 def reconcile_runs(raw: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def reconcile_runs(raw: DataFrame) -> DataFrame:
     }
     counts = {name: F.when(condition, F.col("count")).otherwise(0) for name, condition in kinds.items()}
     counts["repeated_rows"] = F.col("count") - 1
-    distinct_rows = raw.groupBy(*raw.columns).count()
+    # Spark normalises a floating-point key before it groups by it, which would take a second shuffle.
+    keys = raw.drop("temperature").columns
+    distinct_rows = aggregate_small_groups(raw, keys, lambda rows: rows.groupBy(*raw.columns).count())
     runs = distinct_rows.groupBy("ds").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     missed = F.col("absent")
     return with_absent_dates(runs, [], "ds").select(
