@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from kilnbook.plans.sensors import etl
 from kilnbook.sources import formats, tables
+from kilnbook.sources.folder_table import BY_RUN_DATE
+from kilnbook.streaming import runner
 
 RUN_DATES = [date(2026, 3, 2), date(2026, 3, 3)]
 BATCHES, BATCH_ROWS = 150, 1000
@@ -88,3 +90,9 @@ def test_a_table_with_run_dates_takes_appended_rows_as_they_come(spark, impatien
 
 def test_run_dates_are_overwritten_as_their_rows_come(impatient, work):
     assert_complete(tables.overwrite_run_date(impatient, work, RUN_DATES).read())
+
+
+def test_a_micro_batch_is_written_as_its_rows_come(spark, impatient, work):
+    sink = runner.output_table(impatient, work, BY_RUN_DATE)
+    runner.MicroBatch(impatient, "stream", 0).append_to(sink, impatient)
+    assert_complete(sink.read())
