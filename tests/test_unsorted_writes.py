@@ -96,3 +96,8 @@ def test_a_micro_batch_is_written_as_its_rows_come(spark, impatient, work):
     sink = runner.output_table(impatient, work, BY_RUN_DATE)
     runner.MicroBatch(impatient, "stream", 0).append_to(sink, impatient)
     assert_complete(sink.read())
+
+
+def test_csv_files_are_written_as_their_rows_come(spark, impatient, work):
+    formats.write_csv_stage(impatient, f"{work}/out", "ds")
+    assert_complete(formats.read_csv_stage(spark, f"{work}/out", impatient.schema))
