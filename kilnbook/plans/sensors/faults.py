@@ -7,6 +7,7 @@ from kilnbook.functions.clock import DAY, to_seconds
 from kilnbook.functions.temperature import is_anomaly, is_normal
 from kilnbook.functions.text import folded
 from kilnbook.operators.readings import keep_timed, switch_state
+from kilnbook.operators.skew import aggregate_small_groups
 from kilnbook.session import checkpointed
 
 
@@ -34,13 +35,14 @@ def conflicting_readings(raw: DataFrame) -> DataFrame:
 
     Where ``straddles_limit`` holds, the table gets a normal reading for a second that was also an anomaly.
     """
-    state = switch_state(F.col("status"))
-    seconds = keep_timed(raw).groupBy("sensor_id", "reading_time").agg(
+    keys, state = ["sensor_id", "reading_time"], switch_state(F.col("status"))
+    figures = (
         F.count("*").alias("readings"),
         F.min("temperature").alias("min_c"),
         F.max("temperature").alias("max_c"),
         (~F.bool_and(state).eqNullSafe(F.bool_or(state))).alias("on_and_off"),
     )
+    seconds = aggregate_small_groups(keep_timed(raw), keys, lambda rows: rows.groupBy(*keys).agg(*figures))
     lowest, highest = F.col("min_c"), F.col("max_c")
     conflicts = seconds.where((lowest < highest) | F.col("on_and_off"))
     return conflicts.withColumn("straddles_limit", is_normal(lowest) & is_anomaly(highest))
