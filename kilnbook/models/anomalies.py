@@ -15,7 +15,7 @@ from kilnbook.functions.temperature import is_finite
 from kilnbook.operators.readings import switch_state
 from kilnbook.operators.skew import balanced_join, find_hot_keys, split_join
 from kilnbook.operators.tuning import spread_over_cores
-from kilnbook.session import checkpointed
+from kilnbook.session import checkpointed, stored
 from kilnbook.sources.folder_table import FolderTable, store
 
 # A cycle is followed in steps of 10 minutes until it has settled; a longer silence starts a new one.
@@ -33,48 +33,112 @@ MIN_SPREAD_C = 1.5
 _QUANTILES = [0.16, 0.25, 0.5]
 _QUANTILE_ACCURACY = 1_000
 _PLACE = ["is_on", "step"]
-_SLICE_MINUTES = 7 * 24 * 60
+_WEEK = ["_week", "sensor_id", "slice"]
+_DAY_MINUTES = 24 * 60
+_SLICE_MINUTES = 7 * _DAY_MINUTES
+
+# More readings than this are kept as Parquet, which is much faster to read again than a checkpoint.
+_MOST_CHECKPOINTED = 1_000_000
 
 
 def place_in_cycle(raw: DataFrame) -> DataFrame:
     """Add ``is_on`` and ``step``. From ``SETTLED_STEP`` on, the steps stand for the hours of the day.
 
-    A reading without a sensor or a time gets ``UNKNOWN_STEP``.
+    A reading without a sensor or a time gets ``UNKNOWN_STEP``. The others meet the switches of their sensor's week
+    by a hash, which is much faster to sort by than an id; the id and the time then pick out their own stretch.
     """
     readings = raw.withColumn("minute", period_number(to_seconds(F.col("reading_time")), MINUTE))
-    keys = ["sensor_id", "minute"]
-    hot = find_hot_keys(readings, keys)
-    placed = split_join(spread_over_cores(readings), _steps_by_minute(readings), keys, "left", hot)
-    return placed.select(*raw.columns, *_PLACE).fillna({"is_on": True, "step": UNKNOWN_STEP})
+    sensor, minute, stretch = F.col("sensor_id"), F.col("minute"), F.col("_stretch")
+    week = F.when(sensor.isNotNull() & minute.isNotNull(), _week_hash(period_number(minute, _SLICE_MINUTES)))
+    hot = find_hot_keys(readings.withColumn("_week", week), ["_week"])
+    weeks = stored(_stretches_by_week(_reports(readings)))
+
+    is_own = minute.between(stretch["first"], stretch["last"]) & (sensor == F.col("_sensor"))
+    steps = F.floor((minute - stretch["switch"]) / STEP_MINUTES)
+    hour_of_day = F.pmod(F.floor(minute / 60), F.lit(24))
+    step = F.when(steps >= SETTLED_STEP, SETTLED_STEP + hour_of_day).otherwise(steps)
+    return (
+        split_join(spread_over_cores(readings).withColumn("_week", week), weeks, ["_week"], "left", hot)
+        .withColumn("_stretch", F.explode_outer(F.try_element_at("_days", period_number(minute, _DAY_MINUTES))))
+        .where(F.col("_week").isNull() | is_own)
+        .select(*raw.columns, "_stretch.is_on", step.alias("step"))
+        .fillna({"is_on": True, "step": UNKNOWN_STEP})
+    )
 
 
-def _steps_by_minute(readings: DataFrame) -> DataFrame:
-    """Find the switches on one row per sensor and minute, a week at a time.
+def _week_hash(time_slice: Column) -> Column:
+    return F.xxhash64("sensor_id", time_slice)
 
-    A lone report of off amid reports of on is a slip of the status and no switch. A step depends only
-    on the hours around it, so each week is given just those of its neighbours.
+
+def _reports(readings: DataFrame) -> DataFrame:
+    """Whether a sensor ``is_on`` from a ``minute`` ``until`` another, dealt out by sensor and week.
+
+    The minutes are shuffled as the bits of one row per hour. An hour with a minute of off then gives a row for each
+    minute with a reading, and any other just one, since no switch can lie within it. A step depends only on the hours
+    around it, so each week's ``slice`` is given just those of its neighbours.
     """
-    in_order = Window.partitionBy("sensor_id", "slice").orderBy("minute")
-    minute, is_on = F.col("minute"), F.col("is_on")
-    first_slice = period_number(minute - IDLE_MINUTES, _SLICE_MINUTES)
-    last_slice = period_number(minute + 2 * IDLE_MINUTES + SETTLED_STEP * STEP_MINUTES, _SLICE_MINUTES)
-    previous_minute, next_minute = F.lag(minute).over(in_order), F.lead(minute).over(in_order)
-    was_on, will_be_on = F.lag(is_on).over(in_order), F.lead(is_on).over(in_order)
-    amid_on = was_on & will_be_on & (next_minute - previous_minute <= IDLE_MINUTES)
-    goes_on = (was_on == is_on) & (minute - previous_minute <= IDLE_MINUTES)
-    steps = F.floor((minute - F.col("last_switch")) / STEP_MINUTES)
-    hour_of_day = F.pmod(F.floor(minute / 60), F.lit(24))
+    state, bit, start, past, reported, on = map(F.col, ("state", "bit", "start", "past", "reported", "on"))
+    said_on, said_off = (F.bit_or(F.when(said, bit).otherwise(0)) for said in (state, ~state))
+    first_slice = period_number(start - IDLE_MINUTES, _SLICE_MINUTES)
+    last_slice = period_number(start + 59 + 2 * IDLE_MINUTES + SETTLED_STEP * STEP_MINUTES, _SLICE_MINUTES)
+    earliest, latest = F.bit_count(reported.bitwiseAND(-reported) - 1), F.length(F.bin(reported)) - 1
+    steady = on == reported
     return (
-        readings.dropna(subset=["sensor_id", "minute"])
-        .groupBy("sensor_id", "minute")
-        .agg(F.coalesce(F.bool_or(switch_state(F.col("status"))), F.lit(True)).alias("is_on"))
+        readings.dropna(subset=["sensor_id", "reading_time"])
+        .withColumns({"state": switch_state(F.col("status")), "bit": F.expr("shiftleft(1L, int(pmod(minute, 60)))")})
+        .groupBy("sensor_id", (60 * period_number(F.col("minute"), 60)).alias("start"))
+        .agg(F.bit_or(bit).alias("reported"), said_on.bitwiseOR(F.bit_or(bit) - said_off).alias("on"))
         .withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
-        .withColumn("is_on", F.when(amid_on, True).otherwise(is_on))
-        .withColumn("switch", F.when(goes_on, None).otherwise(minute))
-        .withColumn("last_switch", F.max("switch").over(in_order))
-        .withColumn("step", F.when(steps < SETTLED_STEP, steps).otherwise(SETTLED_STEP + hour_of_day))
-        .where(F.col("slice") == period_number(minute, _SLICE_MINUTES))
-        .select("sensor_id", "minute", *_PLACE)
+        .withColumn("_week", _week_hash(F.col("slice")))
+        .repartition("_week")
+        .withColumn("past", F.explode(F.sequence(earliest, F.when(steady, earliest).otherwise(latest))))
+        .where(F.bit_get(reported, past) == 1)
+        .select(
+            *_WEEK,
+            (start + past).alias("minute"),
+            (start + F.when(steady, latest).otherwise(past)).alias("until"),
+            (F.bit_get(on, past) == 1).alias("is_on"),
+        )
+    )
+
+
+def _stretches_by_week(reports: DataFrame) -> DataFrame:
+    """One row per sensor and week, which lists by day the minutes ``first`` to ``last`` that follow each ``switch``.
+
+    A lone report of off amid reports of on is a slip of the status and no switch. A sensor's stretches do not
+    overlap, so a day has at most as many of them as it has minutes.
+    """
+    in_order = Window.partitionBy(*_WEEK).orderBy("minute")
+    neighbours = {
+        "earlier": F.lag("until", 2).over(in_order),
+        "previous": F.lag("until").over(in_order),
+        "following": F.lead("minute").over(in_order),
+        "had_been_on": F.lag("is_on", 2).over(in_order),
+        "was_on": F.lag("is_on").over(in_order),
+        "will_be_on": F.lead("is_on").over(in_order),
+    }
+    earlier, previous, following, had_been_on, was_on, will_be_on = map(F.col, neighbours)
+    minute, until, is_on, is_switch = map(F.col, ("minute", "until", "is_on", "is_switch"))
+    on_now = F.when(was_on & will_be_on & (following - previous <= IDLE_MINUTES), True).otherwise(is_on)
+    on_before = F.when(had_been_on & is_on & (minute - earlier <= IDLE_MINUTES), True).otherwise(was_on)
+    goes_on = (on_before == on_now) & (minute - previous <= IDLE_MINUTES)
+
+    end = F.coalesce(F.lead(F.when(is_switch, previous).otherwise(until)).over(in_order), until)
+    slice_start = F.col("slice") * _SLICE_MINUTES
+    bounds = {"first": F.greatest(minute, slice_start), "last": F.least(end, slice_start + _SLICE_MINUTES - 1)}
+    days = F.sequence(*(period_number(F.col(bound), _DAY_MINUTES) for bound in bounds))
+    return (
+        reports.withColumns(neighbours)
+        .withColumns({"is_on": on_now, "is_switch": ~goes_on.eqNullSafe(True)})
+        .where(is_switch | following.isNull())
+        .withColumns(bounds)
+        .where(is_switch & (F.col("first") <= F.col("last")))
+        .withColumn("day", F.explode(days))
+        .groupBy(*_WEEK, "day")
+        .agg(F.collect_list(F.struct(*bounds, minute.alias("switch"), is_on)).alias("stretches"))
+        .groupBy(*_WEEK)
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "stretches"))).alias("_days"))
+        .select("_week", F.col("sensor_id").alias("_sensor"), "_days")
     )
 
 
@@ -112,13 +176,13 @@ def score_readings(placed: DataFrame, profiles: DataFrame, threshold: float = 4.
     """
     profiles = profiles.unionByName(_whole_cycles(profiles))
     figures, named = F.struct("expected_c", "low_c", "high_c", "spread_c"), F.col("sensor_id").isNotNull()
-    place, anywhere = F.struct(*_PLACE), F.struct(*_unknown_place())
+    place, anywhere = _place_number(*map(F.col, _PLACE)), _place_number(*_unknown_place())
 
     # A cycle has at most 67 places, which bounds both a sensor's map and the plant's broadcast.
     by_place = F.map_from_entries(F.collect_list(F.struct(place, figures)))
     own = profiles.where(named).groupBy("sensor_id").agg(by_place.alias("own"))
     plant = F.broadcast(profiles.where(~named).select(*_PLACE, figures.alias("plant")))
-    profiled = balanced_join(placed, own, ["sensor_id"], "left").join(plant, _PLACE, "left")
+    profiled = balanced_join(placed, own.hint("shuffle_hash"), ["sensor_id"], "left").join(plant, _PLACE, "left")
 
     temperature = F.col("temperature")
     usual = F.coalesce(F.try_element_at("own", place), F.try_element_at("own", anywhere), "plant")
@@ -135,14 +199,20 @@ def score_readings(placed: DataFrame, profiles: DataFrame, threshold: float = 4.
 
 def detect_anomalies(raw: DataFrame, folder: str, threshold: float = 4.0) -> DataFrame:
     """Learn profiles from ``raw``, store them in ``folder`` for later runs, and score every reading."""
-    placed = checkpointed(place_in_cycle(raw))
+    placed = _placed_once(raw)
     return score_readings(placed, store(fit_profiles(placed), folder).read(), threshold)
 
 
 def score_later_run(raw: DataFrame, folder: str, threshold: float = 4.0) -> DataFrame:
     """Score new readings against the profiles that :func:`detect_anomalies` stored in ``folder``."""
     profiles = FolderTable(raw.sparkSession, folder).read()
-    return score_readings(checkpointed(place_in_cycle(raw)), profiles, threshold)
+    return score_readings(_placed_once(raw), profiles, threshold)
+
+
+def _placed_once(raw: DataFrame) -> DataFrame:
+    """The placed readings, kept for several passes. A checkpoint also keeps the order in which quantiles are merged."""
+    keep = stored if raw.count() > _MOST_CHECKPOINTED else checkpointed
+    return keep(place_in_cycle(raw))
 
 
 def _whole_cycles(profiles: DataFrame) -> DataFrame:
@@ -160,6 +230,10 @@ def _unknown_place() -> list[Column]:
     return [F.lit(True).alias("is_on"), F.lit(UNKNOWN_STEP).cast("long").alias("step")]
 
 
+def _place_number(is_on: Column, step: Column) -> Column:
+    return 2 * step + is_on.cast("long")
+
+
 def _phase() -> Column:
     step = F.col("step")
     return first_reason(

@@ -22,7 +22,7 @@ from kilnbook.queries.sql_parts import MEASURED_SQL, SCORABLE_SQL, TIMED_SQL
 from kilnbook.sources.datasets import read_dataset
 from kilnbook.sources.folder_table import FolderTable
 from tests.support.by_hand import grouped, is_finite, measured, score_and_grade
-from tests.support.frames import assert_matches_sql, bag, dataset_rows, run_sql
+from tests.support.frames import assert_matches_sql, bag, dataset_rows, plan_of, run_sql
 
 LOANS_SQL = f"""
 SELECT *, opened_at::DATE > (SELECT max(opened_at)::DATE - 28 FROM loan_outcomes) AS is_test
@@ -238,6 +238,67 @@ def test_places_in_the_cycle_do_not_depend_on_the_time_slices(spark, odd_data, m
     assert placed[0] == placed[1]
 
 
+def erratic_readings():
+    """Made-up readings with slips, silences of about the idle time and shared minutes, on both sides of 1970."""
+    random, raw = Random(6), []
+    for sensor, share_off in (("A", 0.05), ("B", 0.3), ("", 0.8)):
+        time = datetime(1969, 12, 20)
+        for _ in range(600):
+            time += timedelta(minutes=random.choice([0, 1, 1, 7, 15, 15, 59, 95, 190, 191]))
+            status = random.choice([" OFF", "off"] if random.random() < share_off else ["on", "On", "idle", None])
+            raw.append((sensor, time, random.gauss(60, 5), status, time.date()))
+    return [*raw, (None, time, 60.0, "off", time.date()), ("A", None, 60.0, "off", time.date())]
+
+
+def places_by_hand(raw):
+    idle, places = timedelta(minutes=anomalies.IDLE_MINUTES), {}
+    for sensor in {row[0] for row in raw} - {None}:
+        said = {(time, (status or "").strip().lower()) for name, time, _, status, _ in raw if name == sensor and time}
+        times = sorted({time for time, _ in said})
+        states = [(time, "on") in said or (time, "off") not in said for time in times]
+        for at, time in enumerate(times):
+            close = 0 < at < len(times) - 1 and times[at + 1] - times[at - 1] <= idle
+            is_on = states[at] or (close and states[at - 1] and states[at + 1])
+            if at == 0 or is_on != places[sensor, times[at - 1]][0] or time - times[at - 1] > idle:
+                switch = time
+            step = (time - switch) // timedelta(minutes=anomalies.STEP_MINUTES)
+            places[sensor, time] = is_on, step if step < anomalies.SETTLED_STEP else anomalies.SETTLED_STEP + time.hour
+    return [(*row, *places.get(row[:2], (True, anomalies.UNKNOWN_STEP))) for row in raw]
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_erratic_readings_are_placed_as_by_hand(frame):
+    raw = erratic_readings()
+    assert bag(anomalies.place_in_cycle(frame(raw, "sensor_raw"))) == bag(places_by_hand(raw))
+
+
+def test_weeks_that_share_a_hash_keep_their_own_switches(frame, monkeypatch):
+    monkeypatch.setattr(anomalies, "_week_hash", lambda time_slice: F.pmod(time_slice, F.lit(2)))
+    raw = erratic_readings()
+    assert bag(anomalies.place_in_cycle(frame(raw, "sensor_raw"))) == bag(places_by_hand(raw))
+
+
+def test_readings_are_neither_joined_by_minute_nor_sorted_to_be_scored(spark, frame, work):
+    raw, setting = frame(erratic_readings(), "sensor_raw"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        placing, scoring = plan_of(anomalies.place_in_cycle(raw)), plan_of(detect_anomalies(raw, work))
+    finally:
+        spark.conf.set(setting, before)
+    assert not [line for line in placing.splitlines() if "Join" in line and "minute" in line]
+    assert "SortMergeJoin" not in scoring
+
+
+def test_many_readings_are_kept_as_parquet_and_scored_alike(frame, work, monkeypatch):
+    raw = frame(erratic_readings(), "sensor_raw")
+    few = detect_anomalies(raw, f"{work}/few")
+    monkeypatch.setattr(anomalies, "_MOST_CHECKPOINTED", 0)
+    many = detect_anomalies(raw, f"{work}/many")
+    assert "ExistingRDD" not in plan_of(many)
+    assert bag(many) == bag(few)
+
+
 def test_every_reading_is_scored(spark, any_data):
     scored = learned.sensor_anomaly_model(spark, any_data).collect()
     assert bag(row[:5] for row in scored) == bag(dataset_rows(any_data, "sensor_raw"))
