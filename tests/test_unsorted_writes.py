@@ -1,10 +1,13 @@
 """Writes by run date must not hold back a task's rows, or their memory would grow with the input."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kilnbook.plans.sensors import etl
@@ -101,3 +104,24 @@ def test_a_micro_batch_is_written_as_its_rows_come(spark, impatient, work):
 def test_csv_files_are_written_as_their_rows_come(spark, impatient, work):
     formats.write_csv_stage(impatient, f"{work}/out", "ds")
     assert_complete(formats.read_csv_stage(spark, f"{work}/out", impatient.schema))
+
+
+def test_a_write_that_ends_does_not_disturb_one_that_began_later(spark, impatient, work, monkeypatch):
+    save, first_begun, second_begun = DataFrameWriter.save, Event(), Event()
+
+    def save_in_turn(writer, path, **options):
+        if path.endswith("first"):
+            first_begun.set()
+            assert second_begun.wait(60)
+        else:
+            second_begun.set()
+            first.result()
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_in_turn)
+    with ThreadPoolExecutor(1) as pool:
+        first = pool.submit(formats.write_csv_stage, spark.range(1), f"{work}/first")
+        assert first_begun.wait(60)
+        formats.write_csv_stage(impatient, f"{work}/second", "ds")
+    assert_complete(formats.read_csv_stage(spark, f"{work}/second", impatient.schema))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
