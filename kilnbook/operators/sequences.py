sensor_sudden_spikes: copy points after the shuffle, not before

Symptom: Finding spikes in 49 MB of readings (7.8 million rows) wrote and read 586 MB of shuffle.
Evidence: with_trailing_figures doubled every point before its window shuffle, which carried 14.8 million rows and 443 MB.
Fix: Shuffle by sensor and day, so that only a day's last two hours travel twice, and make the other copies inside the task; the session's partition count is stated so that tasks are not merged into larger ones.
Effect: at 1 GB of input CPU 1065 -> 902 s, shuffle 6.10 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5510 -> 4403 s, shuffle 36.16 -> 17.28 GB, spill 8.60 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 1025 -> 833 s, shuffle 5.32 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,12 +8,13 @@ edges from one slice to the next.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kilnbook.functions.clock import DAY, period_number
 from kilnbook.operators.skew import route_by_key_size
-from kilnbook.session import checkpointed
+from kilnbook.operators.tuning import unused_name
+from kilnbook.session import checkpointed, shuffle_partitions
 
 
 def with_day_slices(points: DataFrame) -> DataFrame:
@@ -99,27 +100,29 @@ def with_trailing_figures(points: DataFrame, key: str, value: str, span: int) ->
     The span includes its start and excludes the point itself. Spark recomputes a sliding frame for
     every row, which is quadratic in a busy key's rate. So time is cut into blocks of one span: each
     frame is then the end of the previous block plus the start of its own, and both are running totals.
+
+    A point thus counts in two blocks. A day's blocks are shuffled together as one slice, so only the points
+    of its last block travel twice. All others are copied inside the task, and the copies dropped once counted.
+    The number of tasks is stated, because Spark would merge partitions by their size before that copying.
     """
-    copies = points.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
-        {
-            "_block": period_number(F.col("second"), span) + F.when(F.col("_own"), 0).otherwise(1),
-            "_offset": F.pmod(F.col("second"), F.lit(span)),
-        }
+    second, own, slice_name = F.col("second"), F.col("_own"), unused_name(points, "slice")
+    home, blocks_per_slice = period_number(second, span), max(DAY // span, 1)
+    slices = F.sequence(period_number(home, blocks_per_slice), period_number(home + 1, blocks_per_slice))
+    copies = (
+        points.withColumn(slice_name, F.explode_outer(slices))
+        .repartition(shuffle_partitions(points.sparkSession), key, slice_name)
+        .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumns({"_block": home + F.when(own, 0).otherwise(1), "_offset": F.pmod(second, F.lit(span))})
+        .where(period_number(F.col("_block"), blocks_per_slice).eqNullSafe(F.col(slice_name)))
+    )
+    block = Window.partitionBy(key, slice_name, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        copies.withColumn("_tail", _figures(F.when(~own, F.col(value)), block.orderBy(F.desc("_offset"), own)))
+        .where(own)
+        .withColumn("_head", _figures(F.col(value), block.orderBy(second)))
     )
-    block = Window.partitionBy(key, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = {
-        "_head": (F.when(F.col("_own"), F.col(value)), block.orderBy("_offset")),
-        "_tail": (F.when(~F.col("_own"), F.col(value)), block.orderBy(F.desc("_offset"), "_own")),
-    }
-    for name, (part, frame) in parts.items():
-        figures = F.struct(
-            F.count(part).over(frame).alias("count"),
-            F.max(part).over(frame).alias("max"),
-            F.coalesce(F.sum(part).over(frame), F.lit(0.0)).alias("sum"),
-        )
-        copies = copies.withColumn(name, figures)
     count = F.col("_head.count") + F.col("_tail.count")
-    return copies.where("_own").select(
+    return parts.select(
         *points.columns,
         count.alias("trailing_count"),
         F.greatest("_head.max", "_tail.max").alias("trailing_max"),
@@ -127,6 +130,14 @@ def with_trailing_figures(points: DataFrame, key: str, value: str, span: int) ->
     )
 
 
+def _figures(value: Column, frame: WindowSpec) -> Column:
+    return F.struct(
+        F.count(value).over(frame).alias("count"),
+        F.max(value).over(frame).alias("max"),
+        F.coalesce(F.sum(value).over(frame), F.lit(0.0)).alias("sum"),
+    )
+
+
 def maximal_runs(
     sliced: DataFrame,
     key: str,

@@ -55,6 +55,22 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Computes a DataFrame and gives the number of rows in each of its shuffles, from the scans upwards."""
+
+    def under(node):
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        children = node.children()
+        counts = [count for at in range(children.size()) for count in under(children.apply(at))]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    rows.collect()
+    return under(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -89,3 +89,19 @@ def test_trailing_figures_include_the_start_of_the_span_but_not_the_point(frame,
         mean = sum(before) / len(before) if before else None
         expected.append((key, second, value, len(before), max(before, default=None), mean))
     assert bag(with_trailing_figures(frame(points, POINTS), "key", "value", span)) == bag(expected)
+
+
+@pytest.mark.parametrize("span", [1, DAY // 12, 25_000, DAY, 3 * DAY])
+def test_trailing_figures_cross_slices_for_any_span_and_with_null_keys_and_values(frame, points, span):
+    rows = [
+        (None if key == "dense" else key, second, None if at % 7 == 0 else float(at % 11), "kept")
+        for at, (key, second, _) in enumerate(points)
+    ]
+    expected = []
+    for row in rows:
+        before = [v for k, s, v, _ in rows if k == row[0] and row[1] - span <= s < row[1] and v is not None]
+        expected.append((*row, len(before), max(before, default=None), sum(before) / len(before) if before else None))
+    timeless = ("steady", None, 1.0, "kept")
+    found = with_trailing_figures(frame([*rows, timeless], f"{POINTS}, slice string"), "key", "value", span)
+    assert bag(found.dropna(subset="second")) == bag(expected)
+    assert [row[:4] for row in found.where("second IS NULL").collect()] == [timeless]
