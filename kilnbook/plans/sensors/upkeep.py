@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kilnbook.functions.checks import first_reason
@@ -77,8 +77,8 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
         no_reading_time=F.col("reading_time").isNull(),
     )
     time = F.col("reading_time")
-    run_dates, days = raw.agg(F.collect_set("ds"), F.collect_set(time.cast("date"))).first()
-    _set_aside(normal, reason, quarantine, run_dates)
+    unusable, run_dates, days = _unusable_rows_and_dates(raw, reason)
+    _set_aside(unusable, reason, quarantine, run_dates)
 
     identity = ["sensor_id", "reading_time", "temperature_c"]
     candidates = (
@@ -90,6 +90,19 @@ def merge_readings(raw: DataFrame, table: Table, quarantine: str, now: datetime
     append_readings(candidates.join(held, identity, "left_anti"), table, now, gather=too_many_per_task(run_dates))
 
 
+def _unusable_rows_and_dates(raw: DataFrame, reason: Column) -> tuple[DataFrame, list[date], list[date]]:
+    """In one pass: the normal readings that have a ``reason``, and all run dates and days of measurement in ``raw``.
+
+    The readings wait in a checkpoint, because the quarantine must know which run dates to replace before it writes.
+    Dates are observed as text, which keeps them clear of the JVM's calendar and time zone.
+    """
+    seen, columns = Observation(), ("ds", "reading_time")
+    dates = [F.collect_set(F.col(name).cast("date")).cast("array<string>").alias(name) for name in columns]
+    unusable = checkpointed(keep_normal(raw.observe(seen, *dates)).where(reason.isNotNull()))
+    run_dates, days = ([date.fromisoformat(day) for day in seen.get[name]] for name in columns)
+    return unusable, run_dates, days
+
+
 def export_readings(readings: DataFrame, folder: str) -> FolderTable:
     """Copy the rows whose ``id`` is not yet in ``folder`` there, divided by day of measurement.
 
